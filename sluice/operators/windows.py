@@ -11,8 +11,9 @@ that arrive after that are dropped as late.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sluice.operators.scan import Running, add_bucket, row_index, running
@@ -138,3 +139,24 @@ def count_windows_sliding(df: DataFrame, keys: Sequence[str], arrival: str, size
         F.count(F.lit(1)).alias("rows"),
         F.sum(value).cast("long").alias("vc_sum"))
     return grouped.where(F.col("seq").isNotNull()).drop("_fire")
+
+
+def apply_per_window(windowed: DataFrame, group: Sequence[str], fields: Sequence[str],
+                     fn: Callable[[tuple, list[dict]], dict], schema: str) -> DataFrame:
+    """Call ``fn(group_values, rows)`` once per window with every row of the
+    window (as dicts of ``fields``), in the manner of a window process
+    function.  Rows are gathered per window by ``collect_list`` (a window is
+    bounded by its time span), and whole batches of windows go through one
+    pandas call, so there is no per-group round trip to Python.
+    """
+    gathered = windowed.groupBy(*group).agg(
+        F.collect_list(F.struct(*[F.col(f) for f in fields])).alias("_rows"))
+    out_cols = [part.strip().split(" ")[0] for part in schema.split(",")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            keys = list(zip(*[pdf[g] for g in group]))
+            results = [fn(k, [dict(r) for r in rows]) for k, rows in zip(keys, pdf["_rows"])]
+            yield pd.DataFrame(results, columns=out_cols)
+
+    return gathered.mapInPandas(run, schema)

@@ -124,6 +124,21 @@ def sensor_window_late_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _window_counts(counted)
 
 
+SENSOR_WINDOW_LATE_COUNTS_SQL = """
+WITH p AS (SELECT line_id, string_split(value, ',') AS f FROM sensor_lines),
+c AS (SELECT line_id, f[1] AS id,
+             CASE WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS ts,
+             CASE WHEN regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS vc
+      FROM p WHERE len(f) >= 3),
+v AS (SELECT * FROM c WHERE id <> '' AND ts IS NOT NULL AND vc IS NOT NULL),
+m AS (SELECT id, ts, max(ts) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2001 AS wm,
+             ts - ts % 5000 AS ws FROM v)
+SELECT id, to_timestamp(0) + to_microseconds(ws * 1000) AS window_start,
+       to_timestamp(0) + to_microseconds((ws + 5000) * 1000) AS window_end, count(*) AS cnt
+FROM m WHERE wm IS NULL OR wm < ws + 5000 - 1 + 10000 GROUP BY id, ws
+"""
+
+
 # --- windows that count every row ------------------------------------------------
 
 def window_all(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,22 +228,23 @@ GROUP BY id, ws
 """
 
 
-def _sum_window_rows(key, pdf):
-    """Window function that sees the key, the window bounds and every row."""
-    import pandas as pd
-    vc = pdf["vc"].dropna()
-    return pd.DataFrame({"id": [key[0]], "window_start": [key[1]], "window_end": [key[2]],
-                         "rows": [len(pdf)], "vc_sum": [int(vc.sum()) if len(vc) else None]})
+def sum_window_levels(key: tuple, rows: list[dict]) -> dict:
+    """Window process function: sees the key and bounds (``key``) and every
+    row of the window; returns the row count and the level sum."""
+    levels = [r["vc"] for r in rows if r["vc"] is not None]
+    sensor, start, end = key
+    return {"id": sensor, "window_start": start, "window_end": end, "rows": len(rows),
+            "vc_sum": sum(levels) if levels else None}
 
 
 def window_process_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and 30 s arrival-time window, a Python function over the
-    key, the window bounds and all of the window's rows; it sums the levels.
-    Each group is one sensor's 30 s of readings, bounded by the window."""
+    key, the window bounds and all of the window's rows; it sums the levels."""
     rows = _arrival_windows(spark, base_dir, "30 seconds").select(
         "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "vc")
     schema = "id string, window_start timestamp, window_end timestamp, rows bigint, vc_sum bigint"
-    return rows.groupBy("id", "window_start", "window_end").applyInPandas(_sum_window_rows, schema)
+    return windows.apply_per_window(rows, ["id", "window_start", "window_end"], ["vc"],
+                                    sum_window_levels, schema)
 
 
 WINDOW_PROCESS_SUM_SQL = """
