@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sluice.session import cut_lineage
 from sluice.operators.scan import BUCKET, Running, add_bucket, running
 
 
@@ -93,10 +94,11 @@ def rising_alerts(df: DataFrame, key: str, order: list[str], time: Column, arriv
     prev = running(marked, ["_key"], order, order[0],
                    [Running("_prev", "last", F.col(value), inclusive=False)], bucket=BUCKET)
     rise = F.col("_prev").isNull() | (F.col(value) > F.col("_prev"))
-    flagged = prev.withColumn("_rise", rise)
+    flagged = cut_lineage(prev).withColumn("_rise", rise)
     numbered = running(flagged, ["_key"], order, order[0],
                        [Running("_run", "sum", F.when(F.col("_rise"), 0).otherwise(1))],
                        bucket=BUCKET)
+    numbered = cut_lineage(numbered)
     rises = numbered.where(F.col("_rise"))
     terminators = numbered.where(~F.col("_rise")).select(
         F.col("_key").alias("_tk"), (F.col("_run") - 1).alias("_tr"), F.col("_t").alias("_term"))

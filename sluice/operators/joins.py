@@ -7,14 +7,16 @@ order.  In the consuming form a row matches the other side's waiting row and
 clears it, or else becomes its own side's waiting row, replacing any earlier
 one; in the retaining form the side seen first is kept forever and every row
 of the other side reports.  Both are window computations partitioned by the
-payment id.
+payment id, as prefix scans per id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from sluice.functions.timecols import window_floor
+from sluice.session import cut_lineage
+from sluice.operators.scan import BUCKET, ORDINALS_PER_BUCKET, Running, add_bucket, running
 
 PAY, RECEIPT = 0, 1
 
@@ -46,7 +48,8 @@ def _merged(pays: DataFrame, receipts: DataFrame) -> DataFrame:
     return p.unionByName(r)
 
 
-def reconcile_consuming(pays: DataFrame, receipts: DataFrame) -> DataFrame:
+def reconcile_consuming(pays: DataFrame, receipts: DataFrame,
+                        rows_per_bucket: int | None = None) -> DataFrame:
     """One row per match of the consuming reconciliation: ``tx_id``,
     ``order_id``, ``pay_seq``, ``receipt_seq``, ``pay_time``,
     ``receipt_time``, ``pay_channel``.
@@ -56,27 +59,38 @@ def reconcile_consuming(pays: DataFrame, receipts: DataFrame) -> DataFrame:
     last row of a run of two or more rows always waits; a single-row run
     waits exactly when the row before it did not, so waiting alternates along
     a stretch of single-row runs from the last longer run (or the start).
+
+    Every step is a prefix scan per id (previous side, run number, last
+    longer run, previous run), bucketed so that an id with very many rows is
+    still spread over many tasks.
     """
     merged = _merged(pays, receipts)
-    w = Window.partitionBy("tx_id").orderBy("event_time", "side", "seq")
+    order = ["event_time", "side", "seq"]
+    marked = add_bucket(merged, "event_time", rows_per_bucket)
+    prev = running(marked, ["tx_id"], order, "event_time",
+                   [Running("_prev_side", "last", F.col("side"), inclusive=False)], bucket=BUCKET)
+    starts = cut_lineage(prev).withColumn(
+        "_start", F.when(F.col("_prev_side") == F.col("side"), 0).otherwise(1))
+    numbered = running(starts, ["tx_id"], order, "event_time",
+                       [Running("_run", "sum", F.col("_start").cast("long"))], bucket=BUCKET)
     row = F.struct("side", "seq", "event_time", "order_id", "pay_channel")
-    runs = (merged.withColumn("_start", F.when(F.lag("side").over(w) == F.col("side"), 0).otherwise(1))
-            .withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("tx_id", "_run")
-            .agg(F.count(F.lit(1)).alias("_len"),
-                 F.min_by(row, F.struct("event_time", "side", "seq")).alias("_first"),
-                 F.max_by(row, F.struct("event_time", "side", "seq")).alias("_last")))
-    wr = Window.partitionBy("tx_id").orderBy("_run")
-    anchor = F.max(F.when(F.col("_len") >= 2, F.col("_run"))).over(
-        wr.rowsBetween(Window.unboundedPreceding, 0))
-    dist = F.col("_run") - F.coalesce(anchor, F.lit(0))
+    runs = numbered.groupBy("tx_id", "_run").agg(
+        F.count(F.lit(1)).alias("_len"),
+        F.min_by(row, F.struct(*order)).alias("_first"),
+        F.max_by(row, F.struct(*order)).alias("_last"))
+    runs = cut_lineage(add_bucket(runs, "_run", name="_run_bucket", width=rows_per_bucket or ORDINALS_PER_BUCKET))
+    anchored = running(runs, ["tx_id"], ["_run"], "_run",
+                       [Running("_anchor", "max", F.when(F.col("_len") >= 2, F.col("_run")))],
+                       bucket="_run_bucket")
+    dist = F.col("_run") - F.coalesce(F.col("_anchor"), F.lit(0))
     waits = (F.when(F.col("_len") >= 2, True)
-             .when(anchor.isNull(), F.pmod(dist, F.lit(2)) == 1)
+             .when(F.col("_anchor").isNull(), F.pmod(dist, F.lit(2)) == 1)
              .otherwise(F.pmod(dist, F.lit(2)) == 0))
-    runs = runs.withColumn("_waits", waits)
-    paired = runs.select("tx_id", "_first",
-                         F.lag("_waits").over(wr).alias("_prev_waits"),
-                         F.lag("_last").over(wr).alias("_prev_last")).where(F.col("_prev_waits"))
+    flagged = cut_lineage(anchored).withColumn("_waits", waits)
+    paired = running(flagged, ["tx_id"], ["_run"], "_run",
+                     [Running("_prev_waits", "last", F.col("_waits"), inclusive=False),
+                      Running("_prev_last", "last", F.col("_last"), inclusive=False)],
+                     bucket="_run_bucket").where(F.col("_prev_waits"))
     pay = F.when(F.col("_first.side") == PAY, F.col("_first")).otherwise(F.col("_prev_last"))
     rec = F.when(F.col("_first.side") == RECEIPT, F.col("_first")).otherwise(F.col("_prev_last"))
     return paired.select(
@@ -87,10 +101,11 @@ def reconcile_consuming(pays: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def reconcile_retaining(pays: DataFrame, receipts: DataFrame) -> DataFrame:
     """One row per row of the side that did not come first for its id:
-    ``tx_id``, ``side`` ('pay' or 'receipt'), ``seq``, ``event_time``."""
+    ``tx_id``, ``side`` ('pay' or 'receipt'), ``seq``, ``event_time``.  The
+    first side per id is a partially aggregated ``min_by``, joined back."""
     merged = _merged(pays, receipts)
-    whole = Window.partitionBy("tx_id")
-    first_side = F.min_by("side", F.struct("event_time", "side", "seq")).over(whole)
-    emitting = merged.withColumn("_first_side", first_side).where(F.col("side") != F.col("_first_side"))
+    firsts = merged.groupBy("tx_id").agg(
+        F.min_by("side", F.struct("event_time", "side", "seq")).alias("_first_side"))
+    emitting = merged.join(firsts, "tx_id").where(F.col("side") != F.col("_first_side"))
     return emitting.select("tx_id", F.when(F.col("side") == PAY, "pay").otherwise("receipt").alias("side"),
                            "seq", "event_time")

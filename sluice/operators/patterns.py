@@ -3,41 +3,54 @@
 * ``order_timeouts``: a start event directly followed by an end event within a
   time limit, else a timeout (keyed, strict ``next``).
 * ``failure_streaks``: every contiguous sub-run of at least two consecutive
-  failures spanning less than a time bound (keyed, ``times(2+).consecutive``).
+  failures spanning less than a time bound (keyed, ``times(2+).consecutive``),
+  found by a range join on time slots.
 * ``adjacent_pairs``: directly neighbouring rows, in one global order, that
   both satisfy a condition (unkeyed ``next``).
 * ``greedy_repeat_then``: one to three A rows followed directly by a B row,
   matched greedily (unkeyed).
 
-Global order is a row number from a bucketed scan; neighbours are then found
-by equi-joins on that number, never by one window over the whole table.
+Order is a row number from a bucketed scan, per key or over the whole table;
+neighbours are then found by equi-joins on that number, never by one window
+over a key or over the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from sluice.session import cut_lineage
 from sluice.operators.scan import BUCKET, Running, add_bucket, row_index, running
 
 
+def next_rows(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
+              rows_per_bucket: int | None = None) -> DataFrame:
+    """Each row with its key's next row in ``order`` (``next_<c>`` columns,
+    null for the last row).  The next row is found by an equi-join on a
+    scanned row number, so a hot key is not one window partition."""
+    indexed = cut_lineage(row_index(df, keys, order, order[0], "_idx", rows_per_bucket))
+    nxt = indexed.select(*keys, (F.col("_idx") - 1).alias("_idx"),
+                         *[F.col(c).alias(f"next_{c}") for c in carry])
+    return indexed.join(nxt, [*keys, "_idx"], "left").drop("_idx")
+
+
 def order_timeouts(events: DataFrame, key: str, time: str, arrival: str, kind: str,
-                   start: str, end: str, limit: int) -> DataFrame:
+                   start: str, end: str, limit: int, rows_per_bucket: int | None = None) -> DataFrame:
     """For each ``start`` row, look at the key's next row in ``(time, arrival)``
     order: an ``end`` row less than ``limit`` later is ``matched``; any other
     row less than ``limit`` later ends the attempt with no output; a next row
     ``limit`` or more later, or none, is a ``timeout``.  Columns: key,
     ``create_seq``, ``create_time``, ``pay_time``, ``status``."""
-    w = Window.partitionBy(key).orderBy(time, arrival)
-    nxt = events.select(key, arrival, time, kind,
-                        F.lead(F.struct(F.col(kind).alias("k"), F.col(time).alias("t"))).over(w)
-                        .alias("_next"))
-    starts = nxt.where(F.col(kind) == start)
-    gap = F.col("_next.t") - F.col(time)
-    status = (F.when(F.col("_next").isNull() | (gap >= limit), F.lit("timeout"))
-              .when(F.col("_next.k") == end, F.lit("matched")))
+    rows = events.select(key, arrival, time, kind)
+    paired = next_rows(rows, [key], [time, arrival], [kind, time], rows_per_bucket)
+    starts = paired.where(F.col(kind) == start)
+    nk, nt = F.col(f"next_{kind}"), F.col(f"next_{time}")
+    gap = nt - F.col(time)
+    status = (F.when(nt.isNull() | (gap >= limit), F.lit("timeout"))
+              .when(nk == end, F.lit("matched")))
     return (starts.withColumn("status", status).where(F.col("status").isNotNull())
             .select(key, F.col(arrival).alias("create_seq"), F.col(time).alias("create_time"),
-                    F.when(F.col("status") == "matched", F.col("_next.t")).cast("long").alias("pay_time"),
+                    F.when(F.col("status") == "matched", nt).cast("long").alias("pay_time"),
                     "status"))
 
 
@@ -50,29 +63,25 @@ def failure_streaks(events: DataFrame, key: str, time: str, arrival: str, kind:
     ``within``.  Times are integers.  Columns: key, ``first_seq``,
     ``last_seq``, ``first_time``, ``last_time``, ``fails``.
 
-    Failure runs are numbered by a bucketed scan (a hot key spreads over its
-    time buckets); each run is then its own window partition.  For each row,
-    a range frame finds the last row of the run in reach, and every end in
-    reach becomes one match.
+    Row numbers and failure-run numbers come from one bucketed scan per key.
+    Matching is a range join on time slots ``within`` wide: a row can only
+    end a match started in its own slot or the one before, so each row is
+    compared with its neighbours in time, never with a whole run.
     """
     marked = add_bucket(events.select(key, time, arrival, kind), time, rows_per_bucket)
-    runs = running(marked, [key], [time, arrival], time,
-                   [Running("_run", "sum", F.when(F.col(kind) == fail, 0).otherwise(1))],
-                   bucket=BUCKET)
-    fails = runs.where(F.col(kind) == fail).drop(BUCKET)
-    in_run = Window.partitionBy(key, "_run").orderBy(time, arrival)
-    reach = (Window.partitionBy(key, "_run").orderBy(time)
-             .rangeBetween(Window.unboundedPreceding, within - 1))
-    fails = (fails.withColumn("_i", F.row_number().over(in_run))
-             .withColumn("_reach", F.count(F.lit(1)).over(reach)))
-    first_end = F.col("_i") + (min_rows - 1)
-    starts = fails.where(F.col("_reach") >= first_end).select(
-        key, "_run", F.col(arrival).alias("first_seq"), F.col(time).alias("first_time"), "_i",
-        F.explode(F.sequence(first_end, F.col("_reach"))).alias("_j"))
-    ends = fails.select(F.col(key).alias("_ek"), F.col("_run").alias("_er"), F.col("_i").alias("_ej"),
-                        F.col(arrival).alias("last_seq"), F.col(time).alias("last_time"))
-    pairs = starts.join(ends, (starts[key] == ends["_ek"]) & (starts["_run"] == ends["_er"])
-                        & (starts["_j"] == ends["_ej"]))
+    scanned = running(marked, [key], [time, arrival], time,
+                      [Running("_run", "sum", F.when(F.col(kind) == fail, 0).otherwise(1)),
+                       Running("_rn", "count", F.lit(1))], bucket=BUCKET)
+    fails = cut_lineage(scanned.where(F.col(kind) == fail)).withColumn(
+        "_slot", F.floor(F.col(time) / F.lit(within)).cast("long"))
+    starts = fails.select(key, "_run", "_slot", F.col("_rn").alias("_i"),
+                          F.col(arrival).alias("first_seq"), F.col(time).alias("first_time"))
+    ends = fails.select(key, "_run", F.explode(F.array(F.col("_slot"), F.col("_slot") - 1)).alias("_slot"),
+                        F.col("_rn").alias("_j"), F.col(arrival).alias("last_seq"),
+                        F.col(time).alias("last_time"))
+    pairs = starts.join(ends, [key, "_run", "_slot"]).where(
+        (F.col("_j") - F.col("_i") + 1 >= min_rows)
+        & (F.col("last_time") - F.col("first_time") < within))
     return pairs.select(key, "first_seq", "last_seq", "first_time", "last_time",
                         (F.col("_j") - F.col("_i") + 1).cast("long").alias("fails"))
 
@@ -89,8 +98,8 @@ def adjacent_pairs(df: DataFrame, order: list[str], condition: Column, carry: li
     """Pairs of neighbouring rows in ``order`` where both rows satisfy
     ``condition``; overlapping pairs are all reported.  Columns ``first_<c>``
     and ``second_<c>`` for each carried column."""
-    indexed = global_index(df.select(*set(order + carry), condition.alias("_hit")),
-                           order, "_idx", rows_per_bucket).where(F.col("_hit"))
+    indexed = cut_lineage(global_index(df.select(*set(order + carry), condition.alias("_hit")),
+                                       order, "_idx", rows_per_bucket).where(F.col("_hit")))
     first = indexed.select((F.col("_idx") + 1).alias("_to"), *[F.col(c).alias(f"first_{c}") for c in carry])
     second = indexed.select(F.col("_idx").alias("_to"), *[F.col(c).alias(f"second_{c}") for c in carry])
     return first.join(second, "_to").drop("_to")
@@ -108,8 +117,8 @@ def greedy_repeat_then(df: DataFrame, order: list[str], arrival: str, is_a: Colu
     Columns: ``a_seqs``, ``a_count``, ``b_seq``.
     """
     rows = df.select(*set(order + [arrival]), is_a.alias("_a"), is_b.alias("_b"))
-    indexed = global_index(rows, order, "_idx", rows_per_bucket)
-    a_rows = global_index(indexed.where(F.col("_a")), order, "_aidx", rows_per_bucket)
+    indexed = cut_lineage(global_index(rows, order, "_idx", rows_per_bucket))
+    a_rows = cut_lineage(global_index(indexed.where(F.col("_a")), order, "_aidx", rows_per_bucket))
     nxt = indexed.select((F.col("_idx") - 1).alias("_idx"), F.col(arrival).alias("_n_seq"),
                          F.col("_a").alias("_n_a"), F.col("_b").alias("_n_b"))
     hits = a_rows.join(nxt, "_idx").where(F.col("_n_b"))

@@ -28,6 +28,8 @@ MAX_BUCKETS = 1 << 15
 #: Session setting that overrides ``ROWS_PER_BUCKET`` (tests set it low so
 #: every carry path runs on small inputs).
 ROWS_PER_BUCKET_CONF = "sluice.scan.rowsPerBucket"
+#: Bucket width for dense ordinals (see ``add_bucket``).
+ORDINALS_PER_BUCKET = 1 << 16
 
 BUCKET = "_scan_bucket"
 
@@ -57,11 +59,18 @@ def _rows_per_bucket(df: DataFrame, rows_per_bucket: int | None) -> int:
 
 
 def add_bucket(df: DataFrame, order_value: Column | str, rows_per_bucket: int | None = None,
-               max_buckets: int = MAX_BUCKETS, name: str = BUCKET) -> DataFrame:
+               max_buckets: int = MAX_BUCKETS, name: str = BUCKET, width: int | None = None) -> DataFrame:
     """Add column ``name``: contiguous equal-width ranges of the numeric
     ``order_value``, sized from one min/max/count pass so that a bucket holds
-    about ``rows_per_bucket`` rows and there are at most ``max_buckets``."""
+    about ``rows_per_bucket`` rows and there are at most ``max_buckets``.
+
+    For a dense ordinal (a row or run number counted from 1 per key) pass
+    ``width`` instead: buckets of ``width`` consecutive values need no pass
+    over the data.
+    """
     value = F.col(order_value) if isinstance(order_value, str) else order_value
+    if width is not None:
+        return df.withColumn(name, (value.cast("long") / F.lit(width)).cast("long"))
     lo, hi, n = df.agg(F.min(value), F.max(value), F.count(value)).first()
     per_bucket = _rows_per_bucket(df, rows_per_bucket)
     if not n:
@@ -84,19 +93,6 @@ def _within(spec: Running, frame) -> Column:
     return F.last(v, ignorenulls=True).over(frame)
 
 
-def _summary(spec: Running, order: Sequence[Column]) -> Column:
-    v = spec.value
-    if spec.kind == "sum":
-        return F.sum(v)
-    if spec.kind == "count":
-        return F.count(v)
-    if spec.kind == "max":
-        return F.max(v)
-    if spec.kind == "min":
-        return F.min(v)
-    return F.max_by(v, F.when(v.isNotNull(), F.struct(*order)))
-
-
 def _carry(kind: str, col: Column, frame) -> Column:
     if kind in ("sum", "count"):
         return F.sum(col).over(frame)
@@ -139,12 +135,17 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     frames = {True: part.rowsBetween(Window.unboundedPreceding, Window.currentRow),
               False: part.rowsBetween(Window.unboundedPreceding, -1)}
     inner_names = [f"_in_{i}" for i in range(len(specs))]
+    # Each bucket's summary is read off the inclusive running value at its
+    # last row, so the summary is an aggregate over the scanned rows (already
+    # hash partitioned by key and bucket) and the input is shuffled only once.
+    total_names = [n if s.inclusive else f"_tot_{i}" for i, (s, n) in enumerate(zip(specs, inner_names))]
+    extra = [_within(s, frames[True]).alias(t)
+             for s, n, t in zip(specs, inner_names, total_names) if t != n]
     scanned = df.select("*", *[_within(s, frames[s.inclusive]).alias(n)
-                               for s, n in zip(specs, inner_names)])
-
+                               for s, n in zip(specs, inner_names)], *extra)
     summ_names = [f"_sm_{i}" for i in range(len(specs))]
-    summary = df.groupBy(*keys, bucket_name).agg(
-        *[_summary(s, order).alias(n) for s, n in zip(specs, summ_names)])
+    summary = scanned.groupBy(*keys, bucket_name).agg(
+        *[F.max_by(F.col(t), F.struct(*order)).alias(n) for t, n in zip(total_names, summ_names)])
     carry_frame = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(
         bucket_name).rowsBetween(Window.unboundedPreceding, -1)
     carry_names = [f"_cy_{i}" for i in range(len(specs))]

@@ -16,6 +16,7 @@ from typing import Callable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sluice.session import cut_lineage
 from sluice.operators.scan import Running, add_bucket, row_index, running
 
 WM = "wm"
@@ -94,7 +95,7 @@ def sessions(df: DataFrame, keys: Sequence[str], t: str, gap: Column, tiebreak:
     marked = add_bucket(df.withColumn("_gap", gap), t, rows_per_bucket, name=bucket)
     prev = running(marked, keys, order, t,
                    [Running("_prev_t", "last", F.col(t), inclusive=False)], bucket=bucket)
-    flagged = prev.withColumn(
+    flagged = cut_lineage(prev).withColumn(
         "_new", F.when(F.col("_prev_t").isNull() | (F.col(t) - F.col("_prev_t") > F.col("_gap")), 1)
                  .otherwise(0))
     numbered = running(flagged, keys, order, t, [Running("_session", "sum", F.col("_new"))],

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC clock arithmetic and adaptive execution,
 #: which coalesces small shuffle partitions, splits skewed join partitions and
@@ -49,27 +49,45 @@ def build_session(app_name: str = "sluice", master: str | None = None,
     return spark
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the shared checkpoint folder for one job run.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint folder, made the context's checkpoint folder.
 
-    The base is ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    The base is the context's checkpoint folder or ``spark.checkpoint.dir``.
     When neither is set and the session runs in local mode, a private
-    temporary folder becomes the checkpoint folder; on a cluster an unset
-    folder is an error, since a machine-local folder is not shared.
+    temporary folder is taken; on a cluster an unset folder is an error,
+    since a machine-local folder is not shared.
     """
+    base = spark.sparkContext.getCheckpointDir()
+    if base:
+        return base
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
     if not base:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="sluice-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir() or base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh sub-folder of the shared checkpoint folder for one job run."""
+    base = checkpoint_base(spark)
     path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Multi-pass operators read an intermediate result more than once; without
+    the cut, each read would recompute the whole plan before it.  The
+    checkpoint keeps the rows' partitioning, and it is reliable storage, so a
+    lost executor does not lose it.
+    """
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
