@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sluice.session import cut_lineage
-from sluice.operators.scan import BUCKET, Running, add_bucket, running
+from sluice.operators.scan import flagged_runs
 
 
 def side_output_flag(df: DataFrame, condition: Column, name: str = "alert") -> DataFrame:
@@ -90,15 +90,10 @@ def rising_alerts(df: DataFrame, key: str, order: list[str], time: Column, arriv
     rows = df.where(F.col(value).isNotNull()).select(
         F.col(key).alias("_key"), *[F.col(o) for o in order if o != arrival],
         F.col(arrival), F.col(value), time.cast("long").alias("_t"))
-    marked = add_bucket(rows, order[0], rows_per_bucket)
-    prev = running(marked, ["_key"], order, order[0],
-                   [Running("_prev", "last", F.col(value), inclusive=False)], bucket=BUCKET)
-    rise = F.col("_prev").isNull() | (F.col(value) > F.col("_prev"))
-    flagged = cut_lineage(prev).withColumn("_rise", rise)
-    numbered = running(flagged, ["_key"], order, order[0],
-                       [Running("_run", "sum", F.when(F.col("_rise"), 0).otherwise(1))],
-                       bucket=BUCKET)
-    numbered = cut_lineage(numbered)
+    non_rise = lambda prev, cur: F.when(prev.isNotNull() & (cur <= prev), 1).otherwise(0)
+    numbered = cut_lineage(flagged_runs(rows, ["_key"], order, order[0], F.col(value), non_rise, "_run",
+                                        rows_per_bucket))
+    numbered = numbered.withColumn("_rise", F.col("_run_flag") == 0)
     rises = numbered.where(F.col("_rise"))
     terminators = numbered.where(~F.col("_rise")).select(
         F.col("_key").alias("_tk"), (F.col("_run") - 1).alias("_tr"), F.col("_t").alias("_term"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from sluice.functions.timecols import window_floor
 from sluice.session import cut_lineage
-from sluice.operators.scan import BUCKET, ORDINALS_PER_BUCKET, Running, add_bucket, running
+from sluice.operators.scan import ORDINALS_PER_BUCKET, Running, add_bucket, flagged_runs, running
 
 PAY, RECEIPT = 0, 1
 
@@ -60,37 +60,36 @@ def reconcile_consuming(pays: DataFrame, receipts: DataFrame,
     waits exactly when the row before it did not, so waiting alternates along
     a stretch of single-row runs from the last longer run (or the start).
 
-    Every step is a prefix scan per id (previous side, run number, last
-    longer run, previous run), bucketed so that an id with very many rows is
-    still spread over many tasks.
+    Two bucketed scans per id do the work (run numbers over the rows, then
+    the previous run and the last longer run over the runs), so an id with
+    very many rows is still spread over many tasks.
     """
     merged = _merged(pays, receipts)
     order = ["event_time", "side", "seq"]
-    marked = add_bucket(merged, "event_time", rows_per_bucket)
-    prev = running(marked, ["tx_id"], order, "event_time",
-                   [Running("_prev_side", "last", F.col("side"), inclusive=False)], bucket=BUCKET)
-    starts = cut_lineage(prev).withColumn(
-        "_start", F.when(F.col("_prev_side") == F.col("side"), 0).otherwise(1))
-    numbered = running(starts, ["tx_id"], order, "event_time",
-                       [Running("_run", "sum", F.col("_start").cast("long"))], bucket=BUCKET)
+    numbered = flagged_runs(merged, ["tx_id"], order, "event_time", F.col("side"),
+                            lambda prev, cur: F.when(prev.isNull() | (prev != cur), 1).otherwise(0),
+                            "_run", rows_per_bucket)
     row = F.struct("side", "seq", "event_time", "order_id", "pay_channel")
     runs = numbered.groupBy("tx_id", "_run").agg(
         F.count(F.lit(1)).alias("_len"),
         F.min_by(row, F.struct(*order)).alias("_first"),
         F.max_by(row, F.struct(*order)).alias("_last"))
-    runs = cut_lineage(add_bucket(runs, "_run", name="_run_bucket", width=rows_per_bucket or ORDINALS_PER_BUCKET))
-    anchored = running(runs, ["tx_id"], ["_run"], "_run",
-                       [Running("_anchor", "max", F.when(F.col("_len") >= 2, F.col("_run")))],
-                       bucket="_run_bucket")
-    dist = F.col("_run") - F.coalesce(F.col("_anchor"), F.lit(0))
-    waits = (F.when(F.col("_len") >= 2, True)
-             .when(F.col("_anchor").isNull(), F.pmod(dist, F.lit(2)) == 1)
-             .otherwise(F.pmod(dist, F.lit(2)) == 0))
-    flagged = cut_lineage(anchored).withColumn("_waits", waits)
-    paired = running(flagged, ["tx_id"], ["_run"], "_run",
-                     [Running("_prev_waits", "last", F.col("_waits"), inclusive=False),
-                      Running("_prev_last", "last", F.col("_last"), inclusive=False)],
-                     bucket="_run_bucket").where(F.col("_prev_waits"))
+    runs = cut_lineage(add_bucket(runs, "_run", name="_run_bucket",
+                                  width=rows_per_bucket or ORDINALS_PER_BUCKET))
+    # The previous run's length, last row and the last longer run before it
+    # decide whether the previous run's last row is still waiting.
+    prior = running(runs, ["tx_id"], ["_run"], "_run",
+                    [Running("_prev_len", "last", F.col("_len"), inclusive=False),
+                     Running("_prev_anchor", "max", F.when(F.col("_len") >= 2, F.col("_run")), inclusive=False),
+                     Running("_prev_last", "last", F.col("_last"), inclusive=False)],
+                    bucket="_run_bucket")
+    prev_run = F.col("_run") - 1
+    dist = prev_run - F.coalesce(F.col("_prev_anchor"), F.lit(0))
+    prev_waits = (F.when(F.col("_prev_len").isNull(), False)
+                  .when(F.col("_prev_len") >= 2, True)
+                  .when(F.col("_prev_anchor").isNull(), F.pmod(dist, F.lit(2)) == 1)
+                  .otherwise(F.pmod(dist, F.lit(2)) == 0))
+    paired = prior.where(prev_waits)
     pay = F.when(F.col("_first.side") == PAY, F.col("_first")).otherwise(F.col("_prev_last"))
     rec = F.when(F.col("_first.side") == RECEIPT, F.col("_first")).otherwise(F.col("_prev_last"))
     return paired.select(

@@ -169,3 +169,47 @@ def row_index(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     """Add a 1-based row number in ``order`` within each key (or the table)."""
     return running(df, keys, order, order_value, [Running(name, "count", F.lit(1))],
                    rows_per_bucket, bucket)
+
+
+def flagged_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                 order_value: Column | str, value: Column, flag, name: str,
+                 rows_per_bucket: int | None = None, bucket: str | None = None) -> DataFrame:
+    """Number runs per key in one scan: ``flag(previous, current)`` (0 or 1)
+    compares each row's ``value`` with the key's previous row's (``previous``
+    is null for a key's first row), and ``name`` is the running sum of the
+    flags; ``<name>_flag`` holds each row's flag.
+
+    Within a bucket the previous value is a ``lag``; a bucket's first row is
+    compared with the last row of the key's previous bucket at the summary
+    level, so runs that cross bucket boundaries need no second pass.
+    """
+    order = [F.col(o) if isinstance(o, str) else o for o in order]
+    keys = list(keys)
+    if bucket is None:
+        df = add_bucket(df, order_value, rows_per_bucket)
+        bucket_name = BUCKET
+    else:
+        bucket_name = bucket
+    part = Window.partitionBy(*keys, bucket_name).orderBy(*order)
+    prev = F.lag(value).over(part)
+    scanned = df.select("*", value.alias("_fv"), prev.alias("_fp"))
+    inner_flag = F.when(F.col("_fp").isNull(), F.lit(0)).otherwise(flag(F.col("_fp"), F.col("_fv")))
+    scanned = scanned.withColumn("_fi", inner_flag.cast("long")).withColumn(
+        "_fs", F.sum("_fi").over(part.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    ordering = F.struct(*order)
+    summary = scanned.groupBy(*keys, bucket_name).agg(
+        F.min_by("_fv", ordering).alias("_first"), F.max_by("_fv", ordering).alias("_last"),
+        F.max_by("_fs", ordering).alias("_internal"))
+    over_buckets = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(bucket_name)
+    boundary = flag(F.lag("_last").over(over_buckets), F.col("_first")).cast("long")
+    carry = summary.select(*keys, bucket_name, boundary.alias("_boundary"), "_internal")
+    carry = carry.select(*keys, bucket_name, "_boundary", F.coalesce(
+        F.sum(F.col("_internal") + F.col("_boundary")).over(
+            over_buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_carry"))
+    if not keys:
+        carry = F.broadcast(carry)
+    joined = scanned.join(carry, on=[*keys, bucket_name], how="inner")
+    return joined.select(
+        *[F.col(c) for c in df.columns if c != BUCKET or bucket is not None],
+        F.when(F.col("_fp").isNull(), F.col("_boundary")).otherwise(F.col("_fi")).alias(f"{name}_flag"),
+        (F.col("_carry") + F.col("_boundary") + F.col("_fs")).alias(name))

@@ -16,8 +16,7 @@ from typing import Callable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sluice.session import cut_lineage
-from sluice.operators.scan import Running, add_bucket, row_index, running
+from sluice.operators.scan import Running, flagged_runs, row_index, running
 
 WM = "wm"
 WINDOW_START = "_w_start"
@@ -90,16 +89,11 @@ def sessions(df: DataFrame, keys: Sequence[str], t: str, gap: Column, tiebreak:
     apart stay together.  One row per session: keys, ``start`` (first ``t``),
     ``end`` (last ``t`` plus the gap) and ``cnt``.
     """
-    bucket = "_session_bucket"
     order = [t, tiebreak]
-    marked = add_bucket(df.withColumn("_gap", gap), t, rows_per_bucket, name=bucket)
-    prev = running(marked, keys, order, t,
-                   [Running("_prev_t", "last", F.col(t), inclusive=False)], bucket=bucket)
-    flagged = cut_lineage(prev).withColumn(
-        "_new", F.when(F.col("_prev_t").isNull() | (F.col(t) - F.col("_prev_t") > F.col("_gap")), 1)
-                 .otherwise(0))
-    numbered = running(flagged, keys, order, t, [Running("_session", "sum", F.col("_new"))],
-                       bucket=bucket)
+    rows = df.withColumn("_gap", gap)
+    value = F.struct(F.col(t).alias("t"), F.col("_gap").alias("gap"))
+    new_session = lambda prev, cur: F.when(prev.isNull() | (cur["t"] - prev["t"] > cur["gap"]), 1).otherwise(0)
+    numbered = flagged_runs(rows, keys, order, t, value, new_session, "_session", rows_per_bucket)
     return (numbered.groupBy(*keys, "_session")
             .agg(F.min(t).alias("start"), (F.max(t) + F.max("_gap")).alias("end"),
                  F.count(F.lit(1)).alias("cnt"))
