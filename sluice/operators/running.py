@@ -111,19 +111,27 @@ def _top_k_carry(k: int):
 
 
 def _top_k_rows(k: int, arrival: str, key: str, value: str):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(arrival)
-        carry = pdf["_carry"].iloc[0]
-        best = [int(x) for x in carry] if carry is not None else []
-        out = []
-        for v in pdf[value]:
-            v = int(v)
-            if len(best) < k or v > best[-1]:
-                best.append(v)
-                best.sort(reverse=True)
-                del best[k:]
-            out.append(list(best))
-        return pd.DataFrame({arrival: pdf[arrival].values, key: pdf[key].values, "topk": out})
+    """Scan rows sorted by (key, bucket, arrival), batch by batch, holding the
+    current key's ``k`` best values; memory stays ``k`` values per task."""
+    def scan(batches):
+        current, best = None, []
+        for pdf in batches:
+            keys, buckets = pdf[key].to_numpy(dtype=object), pdf[BUCKET].to_numpy()
+            values, carries = pdf[value].to_numpy(), pdf["_carry"].to_numpy(dtype=object)
+            out = []
+            for i in range(len(pdf)):
+                group = (keys[i], buckets[i])
+                if group != current:
+                    current = group
+                    carry = carries[i]
+                    best = [int(x) for x in carry] if carry is not None else []
+                v = int(values[i])
+                if len(best) < k or v > best[-1]:
+                    best.append(v)
+                    best.sort(reverse=True)
+                    del best[k:]
+                out.append(list(best))
+            yield pd.DataFrame({arrival: pdf[arrival].to_numpy(), key: keys, "topk": out})
     return scan
 
 
@@ -136,7 +144,8 @@ def running_top_k(df: DataFrame, key: str, arrival: str, value: str, k: int,
     top ``k`` for the summary (a window group limit, applied before the
     shuffle); a scan over a key's bucket summaries, at most ``k`` values per
     bucket, gives each bucket's carry-in; then each bucket, a bounded group,
-    is scanned in arrival order by a pandas function holding ``k`` values.
+    is scanned in arrival order by a pandas pass over sorted partitions that
+    holds only ``k`` values.
     """
     rows = add_bucket(df.where(F.col(value).isNotNull()).select(key, arrival, value),
                       arrival, rows_per_bucket)
@@ -151,8 +160,9 @@ def running_top_k(df: DataFrame, key: str, arrival: str, value: str, k: int,
     value_type = df.schema[value].dataType.simpleString()
     key_type = df.schema[key].dataType.simpleString()
     schema = f"{arrival} bigint, {key} {key_type}, topk array<{value_type}>"
-    return (joined.select(key, arrival, value, BUCKET, "_carry")
-            .groupBy(key, BUCKET).applyInPandas(_top_k_rows(k, arrival, key, value), schema))
+    ordered = (joined.select(key, arrival, value, BUCKET, "_carry")
+               .repartition(key, BUCKET).sortWithinPartitions(key, BUCKET, arrival))
+    return ordered.mapInPandas(_top_k_rows(k, arrival, key, value), schema)
 
 
 def top_k_per_key(df: DataFrame, key: str, value: str, k: int) -> DataFrame:

@@ -51,3 +51,27 @@ def test_change_fed_table_matches_batch(spark, data_dir, scratch_dir):
         cdc.start_current_table(stream, state, checkpoint).awaitTermination()
     got = cdc.current_table(spark, state)
     assert canonical(got.collect()) == canonical(changes.current_rows(records).collect())
+
+
+def test_keyed_running_state_stream_equals_batch(spark, data_dir, scratch_dir):
+    from sluice.operators import running
+    from sluice.sources.tables import read_table_stream
+    from sluice.streaming import keyed_state
+
+    base = f"{data_dir}/odd"
+    rows = read_table(spark, base, "sensor_readings", "seq", "id", "ts", "vc", "arrived_at")
+    landing = f"{scratch_dir}/landing"
+    lo, hi = rows.agg(F.min("seq"), F.max("seq")).first()
+    step = (hi - lo) // 3 + 1
+    for part in range(3):
+        rows.where((F.col("seq") >= lo + part * step) & (F.col("seq") < lo + (part + 1) * step)) \
+            .coalesce(1).write.mode("append").parquet(landing)
+    stream = read_table_stream(spark, landing, "sensor_readings", max_files_per_trigger=1)
+    levels = keyed_state.jump_alerts(keyed_state.running_levels(stream))
+    query = (levels.writeStream.format("parquet").option("path", f"{scratch_dir}/out")
+             .option("checkpointLocation", f"{scratch_dir}/chk").trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = spark.read.parquet(f"{scratch_dir}/out").select("seq", "run_sum", "prev_vc", "alert")
+    totals = running.running_totals(rows, "id", "seq", "vc").select("seq", "run_sum")
+    flags = running.jump_flags(rows, "id", "seq", "vc", 10).select("seq", "prev_vc", "alert")
+    assert canonical(got.collect()) == canonical(totals.join(flags, "seq").collect())
