@@ -249,3 +249,27 @@ LOGIN_FAIL_USERS_SQL = """
 SELECT user_id, count(*) AS matches, min(first_time) AS first_time, max(last_time) AS last_time
 FROM (""" + LOGIN_FAIL_STREAKS_SQL + """) GROUP BY user_id
 """
+
+
+def order_receipt_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments and receipts left without a partner by the consuming
+    reconciliation: every pay or receipt row (with a payment id) that is in
+    no match.  One row per such row: ``side``, ``seq``, ``tx_id``,
+    ``event_time``.  An anti-join on each side's unique ``seq``."""
+    pays, receipts = _pays_and_receipts(spark, base_dir)
+    matches = joins.reconcile_consuming(pays, receipts)
+    lone_pays = pays.join(matches.select(F.col("pay_seq").alias("seq")), "seq", "left_anti").select(
+        F.lit("pay").alias("side"), "seq", "tx_id", "event_time")
+    lone_receipts = receipts.join(matches.select(F.col("receipt_seq").alias("seq")), "seq", "left_anti").select(
+        F.lit("receipt").alias("side"), "seq", "tx_id", "event_time")
+    return lone_pays.unionByName(lone_receipts)
+
+
+ORDER_RECEIPT_UNMATCHED_SQL = """
+WITH x AS (""" + ORDER_RECEIPT_MATCH_SQL + """)
+SELECT 'pay' AS side, seq, tx_id, event_time FROM order_events
+WHERE event_type = 'pay' AND tx_id IS NOT NULL AND tx_id <> '' AND seq NOT IN (SELECT pay_seq FROM x)
+UNION ALL
+SELECT 'receipt', seq, tx_id, event_time FROM receipts
+WHERE tx_id IS NOT NULL AND tx_id <> '' AND seq NOT IN (SELECT receipt_seq FROM x)
+"""

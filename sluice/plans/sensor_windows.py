@@ -61,6 +61,26 @@ FROM m WHERE wm IS NULL OR wm < ws + 5000 - 1 GROUP BY id, ws
 """
 
 
+def sensor_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The readings that the 5 s, 2 s-disorder window job drops as late: one
+    row per dropped reading with its window and the watermark at its arrival.
+    Together with :func:`tumbling_out_of_order` it accounts for every row."""
+    rows = readings(spark, base_dir, "seq", "id", "ts")
+    marked = windows.with_watermark(rows, "seq", "ts", DISORDER_MS + 1)
+    placed = windows.assign_windows(marked, "ts", 5 * SECOND_MS)
+    late = placed.where(F.col(windows.WM) >= F.col(WINDOW_END) - 1)
+    return late.select("seq", "id", "ts", *ms_window_columns(), F.col(windows.WM).alias("watermark"))
+
+
+SENSOR_LATE_ROWS_SQL = """
+WITH m AS (SELECT seq, id, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2001 AS wm,
+                  ts - ts % 5000 AS ws FROM sensor_readings)
+SELECT seq, id, ts, to_timestamp(0) + to_microseconds(ws * 1000) AS window_start,
+       to_timestamp(0) + to_microseconds((ws + 5000) * 1000) AS window_end, wm AS watermark
+FROM m WHERE wm >= ws + 5000 - 1
+"""
+
+
 def tumbling_field_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """5 s event-time level sums per sensor, other fields from the window's
     first counted reading."""

@@ -16,15 +16,26 @@ from sluice.sources.lines import parse_sensor_lines, read_landed_lines
 from sluice.streaming.sinks import batch_writer, latest_by_key
 
 
+def window_counts(readings: DataFrame, size: str, slide: str | None = None, disorder_ms: int = 0,
+                  lateness_ms: int = 0, keys: tuple[str, ...] = ("id",), event_ms: str = "ts") -> DataFrame:
+    """Per key and event-time window (tumbling, or sliding by ``slide``), the
+    count of accepted rows of a stream of readings with epoch-millisecond
+    times.  The watermark trails by the disorder plus the lateness (plus 1 ms,
+    so a row exactly on the watermark is kept)."""
+    timed = readings.withColumn("rt", F.timestamp_millis(event_ms))
+    delay = f"{disorder_ms + lateness_ms + 1} milliseconds"
+    window = F.window("rt", size, slide) if slide else F.window("rt", size)
+    return (timed.withWatermark("rt", delay).groupBy(*keys, window.alias("w"))
+            .agg(F.count(F.lit(1)).alias("cnt"))
+            .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"))
+
+
 def late_window_counts(lines: DataFrame, size: str = "5 seconds", disorder_ms: int = 2000,
                        lateness_ms: int = 10_000) -> DataFrame:
-    """Per sensor and tumbling event-time window, the count of accepted rows."""
+    """Per sensor and tumbling event-time window, the count of accepted rows
+    of landed sensor lines."""
     valid, _ = parse_sensor_lines(lines)
-    timed = valid.withColumn("rt", F.timestamp_millis("ts"))
-    delay = f"{disorder_ms + lateness_ms + 1} milliseconds"
-    return (timed.withWatermark("rt", delay).groupBy("id", F.window("rt", size).alias("w"))
-            .agg(F.count(F.lit(1)).alias("cnt"))
-            .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"))
+    return window_counts(valid, size, None, disorder_ms, lateness_ms)
 
 
 def start_late_window_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,

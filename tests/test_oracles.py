@@ -90,6 +90,8 @@ CASES = [
     (sensor_windows.session_dynamic_gap, sensor_windows.SESSION_DYNAMIC_GAP_SQL),
     (sensor_windows.count_window_tumbling, sensor_windows.COUNT_WINDOW_TUMBLING_SQL),
     (sensor_windows.count_window_sliding, sensor_windows.COUNT_WINDOW_SLIDING_SQL),
+    (sensor_windows.sensor_late_rows, sensor_windows.SENSOR_LATE_ROWS_SQL),
+    (orders.order_receipt_unmatched, orders.ORDER_RECEIPT_UNMATCHED_SQL),
 ]
 
 
