@@ -67,3 +67,12 @@ SELECT position,
              CASE WHEN img.vc IS NOT NULL THEN '"vc":' || CAST(img.vc AS VARCHAR) END) || '}' END AS data
 FROM n
 """
+
+
+def publish_flat_changes(spark: SparkSession, base_dir: str, servers: str, topic: str) -> None:
+    """Send every flat change record to a message topic as a JSON value."""
+    from pyspark.sql import functions as F
+
+    from sluice.sinks.topics import write_topic
+    flat = cdc_flatten_records(spark, base_dir)
+    write_topic(flat.select(F.to_json(F.struct(*flat.columns)).alias("value")), servers, topic)

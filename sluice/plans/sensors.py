@@ -341,3 +341,22 @@ WITH s AS (SELECT DISTINCT id,
 SELECT id, CAST(i - 1 AS INTEGER) AS pos, parts[i] AS word, CAST(length(parts[i]) AS INTEGER) AS word_len
 FROM s, generate_series(1, len(parts)) AS g(i)
 """
+
+
+def write_side_outputs(spark: SparkSession, base_dir: str, main_path: str, alert_path: str) -> None:
+    """Write every reading to the main output and readings above level 5 to
+    the alert output (one pass, the flagged rows cached for both writes)."""
+    flagged = high_level_side_output(spark, base_dir).persist()
+    try:
+        main, alert_rows = alerts.split_outputs(flagged)
+        main.write.mode("overwrite").parquet(main_path)
+        alert_rows.write.mode("overwrite").parquet(alert_path)
+    finally:
+        flagged.unpersist()
+
+
+def write_rising_alerts(spark: SparkSession, base_dir: str, main_path: str, alert_path: str) -> None:
+    """Pass every reading through to the main output and write the
+    processing-time rising alerts to a separate output."""
+    readings(spark, base_dir).write.mode("overwrite").parquet(main_path)
+    rising_alert_processing_time(spark, base_dir).write.mode("overwrite").parquet(alert_path)

@@ -58,3 +58,8 @@ WITH s AS (SELECT CASE WHEN value = '' THEN ['']
      FROM text_lines)
 SELECT word, count(*) AS cnt FROM (SELECT unnest(parts) AS word FROM s) GROUP BY word
 """
+
+
+def word_count_files(spark: SparkSession, path: str, weight: int = 1) -> DataFrame:
+    """Word counts over text files read line by line."""
+    return count_words(spark.read.text(path), "value", weight)

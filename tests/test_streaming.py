@@ -75,3 +75,22 @@ def test_keyed_running_state_stream_equals_batch(spark, data_dir, scratch_dir):
     totals = running.running_totals(rows, "id", "seq", "vc").select("seq", "run_sum")
     flags = running.jump_flags(rows, "id", "seq", "vc", 10).select("seq", "prev_vc", "alert")
     assert canonical(got.collect()) == canonical(totals.join(flags, "seq").collect())
+
+
+def test_topic_ingest_stream_splits_readings_and_quarantine(spark, data_dir, scratch_dir):
+    from sluice.sources import topics as topic_sources
+    from sluice.sources.tables import read_table_stream
+    from sluice.streaming.topics import start_topic_ingest
+
+    base = f"{data_dir}/odd"
+    messages = read_table(spark, base, "topic_messages")
+    landing = f"{scratch_dir}/landing"
+    for part in range(2):
+        messages.where(F.col("partition") % 2 == part).write.mode("append").parquet(landing)
+    stream = read_table_stream(spark, landing, "topic_messages", max_files_per_trigger=1)
+    start_topic_ingest(stream, "json", f"{scratch_dir}/ok", f"{scratch_dir}/bad", f"{scratch_dir}/chk",
+                       available_now=True).awaitTermination()
+    got = spark.read.parquet(f"{scratch_dir}/ok").drop("batch_id")
+    expected, quarantined = topic_sources.json_sensor_readings(messages)
+    assert canonical(got.collect()) == canonical(expected.collect())
+    assert spark.read.parquet(f"{scratch_dir}/bad").count() == quarantined.count()
