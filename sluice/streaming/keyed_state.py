@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 STATE_SCHEMA = StructType([StructField("run_sum", LongType()), StructField("run_rows", LongType()),
                            StructField("last_vc", IntegerType())])
@@ -74,3 +74,123 @@ def changelog(levels: DataFrame) -> DataFrame:
     changes = (F.when(F.col("run_rows") == 1, F.array(add)).when(v != 0, F.array(retract, add))
                .otherwise(F.array().cast("array<struct<is_add:boolean,vc_sum:bigint>>")))
     return levels.select("id", "seq", F.inline(changes))
+
+
+FIRST_SEEN_SCHEMA = StructType([StructField("first_seq", LongType()), StructField("first_ts", LongType())])
+
+
+class FirstSeen(StatefulProcessor):
+    """Per (sensor, level): the first reading seen, kept in value state."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first", FIRST_SEEN_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        if self.first.exists():
+            first_seq, first_ts = self.first.get()
+        else:
+            first_seq, first_ts = int(pdf["seq"].iloc[0]), int(pdf["ts"].iloc[0])
+            self.first.update((first_seq, first_ts))
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": pdf["id"].to_numpy(),
+                            "vc": pd.array(pdf["vc"], dtype="Int32"),
+                            "first_seq": first_seq, "first_ts": first_ts})
+
+    def close(self) -> None:
+        pass
+
+
+def first_seen_stream(readings: DataFrame) -> DataFrame:
+    """Every reading with the first reading of its (sensor, level) pair; a
+    null level is one key value.  The pair is grouped as one text key (the
+    level's digits or 'null' after the id)."""
+    pair = F.concat_ws("\u0000", F.col("id"), F.coalesce(F.col("vc").cast("string"), F.lit("null")))
+    return (readings.select("seq", "id", "ts", "vc", pair.alias("_pair")).groupBy("_pair")
+            .transformWithStateInPandas(FirstSeen(), "seq bigint, id string, vc int, first_seq bigint, "
+                                        "first_ts bigint", "Append", "None"))
+
+
+TOP_K_SCHEMA = StructType([StructField("top", ArrayType(IntegerType()))])
+
+
+class RunningTopK(StatefulProcessor):
+    """Per sensor: the ``k`` largest levels so far."""
+
+    def __init__(self, k: int = 3):
+        self.k = k
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.best = handle.getValueState("best", TOP_K_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True)
+        pdf = pdf[pdf["vc"].notna()].sort_values("seq", kind="stable")
+        if pdf.empty:
+            return
+        best = list(self.best.get()[0]) if self.best.exists() else []
+        out = []
+        for v in pdf["vc"].astype("int64"):
+            best = sorted(best + [int(v)], reverse=True)[: self.k]
+            out.append(list(best))
+        self.best.update((best,))
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": key[0], "topk": out})
+
+    def close(self) -> None:
+        pass
+
+
+def running_top_k_stream(readings: DataFrame, k: int = 3) -> DataFrame:
+    """After each reading, its sensor's ``k`` highest levels so far."""
+    return (readings.select("seq", "id", "vc").groupBy("id")
+            .transformWithStateInPandas(RunningTopK(k), "seq bigint, id string, topk array<int>",
+                                        "Append", "None"))
+
+
+COUNT_WINDOW_SCHEMA = StructType([StructField("rows", LongType()),
+                                  StructField("recent_seq", ArrayType(LongType())),
+                                  StructField("recent_vc", ArrayType(LongType()))])
+
+
+class SlidingCountWindow(StatefulProcessor):
+    """Per sensor: every ``slide``-th reading fires a sum over the last up to
+    ``size`` readings; the state keeps the row count and the last ``size``
+    levels."""
+
+    def __init__(self, size: int = 5, slide: int = 2):
+        self.size, self.slide = size, slide
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("recent", COUNT_WINDOW_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        if self.state.exists():
+            n, seqs, vcs = self.state.get()
+            seqs, vcs = list(seqs), list(vcs)
+        else:
+            n, seqs, vcs = 0, [], []
+        fired = []
+        for seq, vc in zip(pdf["seq"], pdf["vc"]):
+            n += 1
+            seqs = (seqs + [int(seq)])[-self.size:]
+            vcs = (vcs + [None if pd.isna(vc) else int(vc)])[-self.size:]
+            if n % self.slide == 0:
+                present = [v for v in vcs if v is not None]
+                fired.append((int(seq), len(vcs), sum(present) if present else None))
+        self.state.update((n, seqs, vcs))
+        if fired:
+            out = pd.DataFrame(fired, columns=["seq", "rows", "vc_sum"])
+            out.insert(0, "id", key[0])
+            out["vc_sum"] = pd.array(out["vc_sum"], dtype="Int64")
+            yield out
+
+    def close(self) -> None:
+        pass
+
+
+def count_window_sliding_stream(readings: DataFrame, size: int = 5, slide: int = 2) -> DataFrame:
+    """Per sensor, at every ``slide``-th reading, the level sum over the last
+    up to ``size`` readings."""
+    return (readings.select("seq", "id", "vc").groupBy("id")
+            .transformWithStateInPandas(SlidingCountWindow(size, slide),
+                                        "id string, seq bigint, rows bigint, vc_sum bigint", "Append", "None"))

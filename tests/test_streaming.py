@@ -94,3 +94,42 @@ def test_topic_ingest_stream_splits_readings_and_quarantine(spark, data_dir, scr
     expected, quarantined = topic_sources.json_sensor_readings(messages)
     assert canonical(got.collect()) == canonical(expected.collect())
     assert spark.read.parquet(f"{scratch_dir}/bad").count() == quarantined.count()
+
+
+def _landed_readings(spark, base, landing):
+    rows = read_table(spark, base, "sensor_readings", "seq", "id", "ts", "vc", "arrived_at")
+    lo, hi = rows.agg(F.min("seq"), F.max("seq")).first()
+    step = (hi - lo) // 3 + 1
+    for part in range(3):
+        rows.where((F.col("seq") >= lo + part * step) & (F.col("seq") < lo + (part + 1) * step)) \
+            .coalesce(1).write.mode("append").parquet(landing)
+    return rows
+
+
+def _run_to_folder(df, out, checkpoint):
+    query = (df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def test_arrival_order_state_streams_equal_batch(spark, data_dir, scratch_dir):
+    from sluice.operators import running, windows
+    from sluice.sources.tables import read_table_stream
+    from sluice.streaming import keyed_state
+
+    rows = _landed_readings(spark, f"{data_dir}/odd", f"{scratch_dir}/landing")
+    jobs = {
+        "first": (keyed_state.first_seen_stream,
+                  running.first_seen(rows, ["id", "vc"], "seq", ["ts"]).select(
+                      "seq", "id", "vc", "first_seq", "first_ts")),
+        "top": (keyed_state.running_top_k_stream,
+                running.running_top_k(rows, "id", "seq", "vc", 3).select("seq", "id", "topk")),
+        "count": (keyed_state.count_window_sliding_stream,
+                  windows.count_windows_sliding(rows, ["id"], "seq", 5, 2, "vc").select(
+                      "id", "seq", "rows", "vc_sum")),
+    }
+    for name, (job, expected) in jobs.items():
+        stream = read_table_stream(spark, f"{scratch_dir}/landing", "sensor_readings", max_files_per_trigger=1)
+        _run_to_folder(job(stream), f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-chk")
+        got = spark.read.parquet(f"{scratch_dir}/{name}").select(*expected.columns)
+        assert canonical(got.collect()) == canonical(expected.collect()), name
