@@ -133,3 +133,23 @@ def test_arrival_order_state_streams_equal_batch(spark, data_dir, scratch_dir):
         _run_to_folder(job(stream), f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-chk")
         got = spark.read.parquet(f"{scratch_dir}/{name}").select(*expected.columns)
         assert canonical(got.collect()) == canonical(expected.collect()), name
+
+
+def test_rising_alert_stream_equals_batch(spark, data_dir, scratch_dir):
+    from sluice.plans import sensors
+    from sluice.sources.tables import read_table_stream
+    from sluice.streaming.timers import rising_alert_stream
+
+    base = f"{data_dir}/sf0.001"
+    landing = f"{scratch_dir}/landing"
+    rows = _landed_readings(spark, base, landing)
+    # A made-up reading a day later moves the watermark past every real row.
+    last = rows.agg(F.max("seq"), F.max("ts")).first()
+    spark.createDataFrame([(last[0] + 1, "flush", last[1] + 86_400_000, 0, None)],
+                          "seq bigint, id string, ts bigint, vc int, arrived_at timestamp") \
+        .write.mode("append").parquet(landing)
+    stream = read_table_stream(spark, landing, "sensor_readings", max_files_per_trigger=1)
+    _run_to_folder(rising_alert_stream(stream), f"{scratch_dir}/alerts", f"{scratch_dir}/chk")
+    got = spark.read.parquet(f"{scratch_dir}/alerts").where(F.col("id") != "flush")
+    expected = sensors.rising_alert_event_time(spark, base)
+    assert canonical(got.collect()) == canonical(expected.collect())
