@@ -18,7 +18,7 @@ from typing import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 PENDING_SCHEMA = StructType([StructField("ts", LongType()), StructField("seq", LongType()),
                              StructField("vc", IntegerType())])
@@ -97,3 +97,96 @@ def rising_alert_stream(readings: DataFrame, delay_ms: int = 5000, disorder: str
     timed = readings.select("seq", "id", "ts", "vc", F.timestamp_millis("ts").alias("rt"))
     return (timed.withWatermark("rt", disorder).groupBy("id")
             .transformWithStateInPandas(RisingAlert(delay_ms), ALERT_SCHEMA, "Append", "EventTime"))
+
+
+ORDER_PENDING_SCHEMA = StructType([StructField("t", LongType()), StructField("seq", LongType()),
+                                   StructField("kind", StringType())])
+OUTCOME_SCHEMA = "order_id bigint, create_seq bigint, create_time bigint, pay_time bigint, status string"
+
+
+class OrderTimeout(StatefulProcessor):
+    """Per order: a create directly followed by a pay less than ``limit``
+    seconds later is matched; a create followed by nothing, or by anything
+    ``limit`` or more later, times out; any other next row ends the attempt.
+
+    Rows become final once the watermark reaches them and are taken in
+    ``(time, seq)`` order; the last final row is kept so the next final row
+    can resolve it, and a create with no next row is resolved as a timeout
+    once the watermark is ``limit`` past it (any later row would be at least
+    that late).
+    """
+
+    def __init__(self, start: str = "create", end: str = "pay", limit: int = 900):
+        self.start, self.end, self.limit = start, end, limit
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", ORDER_PENDING_SCHEMA)
+        self.last = handle.getValueState("last", ORDER_PENDING_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        fresh = [(int(t), int(s), k) for t, s, k in zip(pdf["event_time"], pdf["seq"], pdf["event_type"])]
+        if fresh:
+            self.pending.appendList(fresh)
+            for t in {t for t, _, _ in fresh}:
+                self.handle.registerTimer(t * 1000)
+        yield from self._drain(key, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
+        yield from self._drain(key, watermark)
+
+    def _resolve(self, create, nxt):
+        t, seq, _ = create
+        if nxt is None or nxt[0] - t >= self.limit:
+            return (seq, t, None, "timeout")
+        if nxt[2] == self.end:
+            return (seq, t, nxt[0], "matched")
+        return None
+
+    def _drain(self, key, watermark_ms: int) -> Iterator[pd.DataFrame]:
+        if watermark_ms is None or watermark_ms < 0:
+            return
+        watermark = watermark_ms // 1000
+        buffered = sorted(tuple(r) for r in self.pending.get()) if self.pending.exists() else []
+        ready = [r for r in buffered if r[0] <= watermark]
+        last = tuple(self.last.get()) if self.last.exists() else None
+        outcomes = []
+        for row in ready:
+            if last is not None and last[2] == self.start:
+                outcome = self._resolve(last, row)
+                if outcome:
+                    outcomes.append(outcome)
+            last = row
+        if last is not None and last[2] == self.start:
+            if watermark - last[0] >= self.limit:
+                outcomes.append(self._resolve(last, None))
+                last = (last[0], last[1], "resolved")
+            else:
+                self.handle.registerTimer((last[0] + self.limit) * 1000)
+        if ready:
+            rest = [r for r in buffered if r[0] > watermark]
+            self.pending.clear()
+            if rest:
+                self.pending.appendList(rest)
+        if last is not None:
+            self.last.update(last)
+        if outcomes:
+            out = pd.DataFrame(outcomes, columns=["create_seq", "create_time", "pay_time", "status"])
+            out.insert(0, "order_id", key[0])
+            out["pay_time"] = pd.array(out["pay_time"], dtype="Int64")
+            yield out
+
+    def close(self) -> None:
+        pass
+
+
+def order_timeout_stream(events: DataFrame, limit: int = 900, disorder: str = "1 hour") -> DataFrame:
+    """Order-timeout outcomes from a stream of order events (``seq,
+    order_id, event_type, event_time`` in epoch seconds) whose times may lag
+    by up to ``disorder``."""
+    timed = events.select("seq", "order_id", "event_type", "event_time",
+                          F.timestamp_seconds("event_time").alias("et"))
+    return (timed.withWatermark("et", disorder).groupBy("order_id")
+            .transformWithStateInPandas(OrderTimeout(limit=limit), OUTCOME_SCHEMA, "Append", "EventTime"))

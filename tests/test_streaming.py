@@ -153,3 +153,28 @@ def test_rising_alert_stream_equals_batch(spark, data_dir, scratch_dir):
     got = spark.read.parquet(f"{scratch_dir}/alerts").where(F.col("id") != "flush")
     expected = sensors.rising_alert_event_time(spark, base)
     assert canonical(got.collect()) == canonical(expected.collect())
+
+
+def test_order_timeout_stream_equals_batch(spark, data_dir, scratch_dir):
+    from sluice.plans import orders
+    from sluice.sources.tables import read_table_stream
+    from sluice.streaming.timers import order_timeout_stream
+
+    base = f"{data_dir}/odd"
+    landing = f"{scratch_dir}/landing"
+    events = read_table(spark, base, "order_events", "seq", "order_id", "event_type", "tx_id", "event_time")
+    lo, hi = events.agg(F.min("seq"), F.max("seq")).first()
+    step = (hi - lo) // 3 + 1
+    for part in range(3):
+        events.where((F.col("seq") >= lo + part * step) & (F.col("seq") < lo + (part + 1) * step)) \
+            .coalesce(1).write.mode("append").parquet(landing)
+    # A made-up event a day later moves the watermark past every real row.
+    last = events.agg(F.max("seq"), F.max("event_time")).first()
+    spark.createDataFrame([(last[0] + 1, -1, "flush", None, last[1] + 86_400)],
+                          "seq bigint, order_id bigint, event_type string, tx_id string, event_time bigint") \
+        .write.mode("append").parquet(landing)
+    stream = read_table_stream(spark, landing, "order_events", max_files_per_trigger=1)
+    _run_to_folder(order_timeout_stream(stream), f"{scratch_dir}/out", f"{scratch_dir}/chk")
+    got = spark.read.parquet(f"{scratch_dir}/out")
+    expected = orders.order_pay_timeout(spark, base)
+    assert canonical(got.collect()) == canonical(expected.collect())
