@@ -62,14 +62,16 @@ def first_seen(df: DataFrame, keys: list[str], arrival: str, carry: list[str]) -
     """For every row, the ``carry`` columns of its key's row with the lowest
     ``arrival``, prefixed ``first_``.  Null key parts match each other.
 
-    The first rows come from a grouped ``min_by`` (partially aggregated before
-    the shuffle) and are joined back; adaptive execution splits a hot key's
-    partition on the big side.
+    The first rows come from grouped ``min``/``min_by`` on fixed-width
+    columns (hash aggregation, partially aggregated before the shuffle) and
+    are joined back; adaptive execution splits a hot key's partition on the
+    big side.
     """
     firsts = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*[F.col(c).alias(f"first_{c}") for c in [arrival, *carry]]),
-                 F.col(arrival)).alias("_first"))
-    firsts = firsts.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_first.*")
+        F.min(arrival).alias(f"first_{arrival}"),
+        *[F.min_by(c, arrival).alias(f"first_{c}") for c in carry])
+    firsts = firsts.select(*[F.col(k).alias(f"_k_{k}") for k in keys], f"first_{arrival}",
+                           *[f"first_{c}" for c in carry])
     cond = [df[k].eqNullSafe(firsts[f"_k_{k}"]) for k in keys]
     joined = df.join(firsts, on=cond, how="inner")
     return joined.drop(*[f"_k_{k}" for k in keys])
@@ -77,9 +79,8 @@ def first_seen(df: DataFrame, keys: list[str], arrival: str, carry: list[str]) -
 
 def first_rows(df: DataFrame, keys: list[str], arrival: str, carry: list[str]) -> DataFrame:
     """One row per key: the key's row with the lowest ``arrival``."""
-    picked = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*[F.col(c) for c in [arrival, *carry]]), F.col(arrival)).alias("_r"))
-    return picked.select(*keys, "_r.*")
+    return df.groupBy(*keys).agg(F.min(arrival).alias(arrival),
+                                 *[F.min_by(c, arrival).alias(c) for c in carry])
 
 
 def last_write_fold(df: DataFrame, key: str, arrival: str, time: str, value: str) -> DataFrame:
@@ -92,10 +93,10 @@ def last_write_fold(df: DataFrame, key: str, arrival: str, time: str, value: str
 
 
 def latest_rows(df: DataFrame, key: str, arrival: str, columns: list[str]) -> DataFrame:
-    """Per key, the row with the highest ``arrival`` (last write wins)."""
-    picked = df.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(arrival)).alias("_r"))
-    return picked.select("_r.*")
+    """Per key, the row with the highest ``arrival`` (last write wins); one
+    ``max_by`` per column keeps the aggregation buffers fixed-width."""
+    picked = df.groupBy(key).agg(*[F.max_by(c, arrival).alias(c) for c in columns if c != key])
+    return picked.select(*columns)
 
 
 def _top_k_carry(k: int):

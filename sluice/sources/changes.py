@@ -35,8 +35,8 @@ def snapshot_then_changes(changes: DataFrame, tables: Iterable[tuple[str, str]])
     listed = F.lit(False)
     for db, table in tables:
         listed = listed | ((F.col("database") == db) & (F.col("table_name") == table))
-    rows = named.where(listed).dropDuplicates(
-        ["position", "topic", "op", "before", "after", "ts_ms"])
+    rows = named.where(listed).select(
+        "position", "topic", "op", "before", "after", "ts_ms", "database", "table_name").distinct()
     snapshots = (rows.where(F.col("op") == "r").groupBy("database", "table_name")
                  .agg(F.max("position").alias("_snapshot_at")))
     joined = rows.join(F.broadcast(snapshots), ["database", "table_name"], "left")
@@ -61,12 +61,12 @@ def flatten_changes(changes: DataFrame) -> DataFrame:
 def current_rows(changes: DataFrame) -> DataFrame:
     """Current contents of the replicated tables: per ``(database,
     table_name, id)``, the change with the highest position decides; a delete
-    removes the key.  Replayed copies change nothing.  ``max_by`` is
-    partially aggregated before the shuffle, so a very busy key costs no more
-    than the others."""
+    removes the key.  Replayed copies change nothing.  ``max_by`` on
+    fixed-width columns is hash-aggregated and partially combined before the
+    shuffle, so a very busy key costs no more than the others."""
     named = with_table_names(changes).withColumn("id", row_image().getField("id"))
+    deleted = F.when(F.col("op") == "d", 1).otherwise(0)
     last = named.groupBy("database", "table_name", "id").agg(
-        F.max_by(F.struct("op", "after", "position"), F.col("position")).alias("_last"))
-    return last.where(F.col("_last.op") != "d").select(
-        "database", "table_name", "id", F.col("_last.after.ts").alias("ts"),
-        F.col("_last.after.vc").alias("vc"), F.col("_last.position").alias("position"))
+        F.max("position").alias("position"), F.max_by(deleted, "position").alias("_deleted"),
+        F.max_by(F.col("after.ts"), "position").alias("ts"), F.max_by(F.col("after.vc"), "position").alias("vc"))
+    return last.where(F.col("_deleted") == 0).select("database", "table_name", "id", "ts", "vc", "position")

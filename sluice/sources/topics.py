@@ -15,9 +15,10 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message id ``(topic, partition, offset)``; a message that
-    landed twice is an exact copy, so either copy may be kept."""
-    return messages.dropDuplicates(MESSAGE_ID)
+    """One row per message id ``(topic, partition, offset)``.  A message that
+    landed twice is an exact copy, so whole-row ``distinct`` (a hash
+    aggregation with no buffers) removes the copy."""
+    return messages.distinct()
 
 
 def utf8_text(value: Column) -> Column:
