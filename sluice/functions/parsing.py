@@ -7,6 +7,8 @@ trim spaces and accept other forms, so the pattern is checked first.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, functions as F
 
 #: An optional minus sign and ASCII digits, anchored at the absolute end.
@@ -18,14 +20,14 @@ def strict_integer(field: Column, type_name: str) -> Column:
     return F.when(field.rlike(INTEGER_PATTERN), field.try_cast(type_name))
 
 
-def parse_sensor_csv(text: Column) -> tuple[Column, Column, Column, Column]:
-    """Parse ``id,ts,vc`` text without trimming.
+def parse_sensor_csv(text: Column, sep: str = ",") -> tuple[Column, Column, Column, Column]:
+    """Parse ``id,ts,vc`` text (fields separated by ``sep``) without trimming.
 
     Returns ``(id, ts, vc, reason)``; ``reason`` is null for a readable line and
     otherwise names the first rule the line breaks.  Fields after the third
     are ignored.
     """
-    parts = F.split(text, ",", -1)
+    parts = F.split(text, re.escape(sep), -1)
     id_, ts_txt, vc_txt = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
     ts = strict_integer(ts_txt, "bigint")
     vc = strict_integer(vc_txt, "int")

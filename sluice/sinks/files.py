@@ -23,3 +23,9 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
 
 #: Schema of the sensor file table.
 SENSOR_FILE_SCHEMA = "id string, ts bigint, vc int"
+
+
+def stream_delimited(df: DataFrame, path: str, checkpoint: str, sep: str = ","):
+    """Append a stream's rows as header-less delimited files (append mode)."""
+    return (df.writeStream.format("csv").option("sep", sep).option("header", "false")
+            .option("path", path).option("checkpointLocation", checkpoint).start())

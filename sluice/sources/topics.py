@@ -14,11 +14,21 @@ from sluice.functions.parsing import parse_sensor_csv
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
+#: How long after a message a re-delivered copy may still arrive on a stream.
+REDELIVERY_WINDOW = "1 hour"
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message id ``(topic, partition, offset)``.  A message that
-    landed twice is an exact copy, so whole-row ``distinct`` (a hash
-    aggregation with no buffers) removes the copy."""
-    return messages.distinct()
+    landed twice is an exact copy, so in batch a whole-row ``distinct`` (a
+    hash aggregation with no buffers) removes the copy.  On a stream with
+    broker timestamps, copies arriving within ``REDELIVERY_WINDOW`` are
+    dropped and the deduplication state expires with the watermark."""
+    if not messages.isStreaming:
+        return messages.distinct()
+    if "timestamp" in messages.columns:
+        return messages.withWatermark("timestamp", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    return messages.dropDuplicates(MESSAGE_ID)
 
 
 def utf8_text(value: Column) -> Column:

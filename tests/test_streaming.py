@@ -178,3 +178,37 @@ def test_order_timeout_stream_equals_batch(spark, data_dir, scratch_dir):
     got = spark.read.parquet(f"{scratch_dir}/out")
     expected = orders.order_pay_timeout(spark, base)
     assert canonical(got.collect()) == canonical(expected.collect())
+
+
+def test_builtin_streams_equal_batch(spark, data_dir, scratch_dir):
+    from sluice.plans import sensors, sensor_windows, topics as topic_jobs
+    from sluice.sources.tables import read_table_stream
+    from sluice.streaming import relay
+
+    base = f"{data_dir}/sf0.001"
+    landing = f"{scratch_dir}/landing"
+    _landed_readings(spark, base, landing)
+    # A made-up reading a day later moves the watermark past every real row.
+    last = read_table(spark, base, "sensor_readings").agg(F.max("seq"), F.max("ts")).first()
+    spark.createDataFrame([(last[0] + 1, "flush", last[1] + 86_400_000, 0, None)],
+                          "seq bigint, id string, ts bigint, vc int, arrived_at timestamp") \
+        .write.mode("append").parquet(landing)
+    stream = read_table_stream(spark, landing, "sensor_readings", max_files_per_trigger=1)
+    _run_to_folder(relay.event_timer_stream(stream, disorder="1 hour"), f"{scratch_dir}/timers",
+                   f"{scratch_dir}/timers-chk")
+    got = spark.read.parquet(f"{scratch_dir}/timers").where(F.col("id") != "flush")
+    assert canonical(got.collect()) == canonical(sensors.event_timer(spark, base).collect())
+
+    stream = read_table_stream(spark, landing, "sensor_readings", max_files_per_trigger=1)
+    timed = stream.withColumn("rt", F.timestamp_millis("ts"))
+    _run_to_folder(relay.session_stream(timed, "rt", "5 seconds", "1 hour"), f"{scratch_dir}/sessions",
+                   f"{scratch_dir}/sessions-chk")
+    got = spark.read.parquet(f"{scratch_dir}/sessions").where(F.col("id") != "flush")
+    assert canonical(got.collect()) == canonical(sensor_windows.session_event_time(spark, base).collect())
+
+    messages = read_table(spark, base, "topic_messages")
+    messages.write.mode("append").parquet(f"{scratch_dir}/topic")
+    topic_stream = read_table_stream(spark, f"{scratch_dir}/topic", "topic_messages")
+    _run_to_folder(relay.relay_stream(spark, topic_stream), f"{scratch_dir}/relay", f"{scratch_dir}/relay-chk")
+    got = spark.read.parquet(f"{scratch_dir}/relay")
+    assert canonical(got.collect()) == canonical(topic_jobs.topic_sql_relay(spark, base).collect())
