@@ -18,7 +18,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sluice.session import cut_lineage
 from sluice.operators.scan import flagged_runs
 
 
@@ -40,42 +39,39 @@ def event_timers(df: DataFrame, key: str, time: str, delay: int) -> DataFrame:
 
 
 def _replay_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay rise runs sorted by (key, run, order); emit (key, deadline, setter)."""
-    pending: tuple | None = None   # (key, run, deadline, setter, terminator)
+    """Replay rows sorted by (key, group, order).  A group holds one run of
+    rises and, last, the reading that ended it (``_rise`` false); emit
+    (key, deadline, setter) for every deadline that fires."""
+    group = None
+    deadline = setter = None
     for pdf in batches:
         keys = pdf["_key"].to_numpy(dtype=object)
-        runs = pdf["_run"].to_numpy()
+        groups = pdf["_group"].to_numpy()
         times = pdf["_t"].to_numpy()
         seqs = pdf["_seq"].to_numpy()
-        terms = pdf["_term"].to_numpy(dtype=object)
+        rises = pdf["_rise"].to_numpy()
         delays = pdf["_delay"].to_numpy()
         out_k, out_t, out_s = [], [], []
         for i in range(len(pdf)):
-            k, r, t = keys[i], runs[i], times[i]
-            if pending is not None and (pending[0] != k or pending[1] != r):
-                pk, _, d, s, term = pending
-                if d is not None and (term is None or d < term):
-                    out_k.append(pk); out_t.append(d); out_s.append(s)
-                pending = None
-            if pending is None:
-                term = terms[i]
-                term = None if term is None or (isinstance(term, float) and np.isnan(term)) else int(term)
-                pending = (k, r, None, None, term)
-            pk, pr, d, s, term = pending
-            if d is not None and d < t:
-                out_k.append(pk); out_t.append(d); out_s.append(s)
-                d = None
-            if d is None:
-                d, s = int(t) + int(delays[i]), int(seqs[i])
-            pending = (pk, pr, d, s, term)
+            current = (keys[i], groups[i])
+            if current != group:
+                if deadline is not None:
+                    out_k.append(group[0]); out_t.append(deadline); out_s.append(setter)
+                group, deadline, setter = current, None, None
+            t = int(times[i])
+            if deadline is not None and deadline < t:
+                out_k.append(keys[i]); out_t.append(deadline); out_s.append(setter)
+                deadline = None
+            if not rises[i]:
+                deadline = None
+            elif deadline is None:
+                deadline, setter = t + int(delays[i]), int(seqs[i])
         if out_k:
             yield pd.DataFrame({"_key": out_k, "_deadline": np.array(out_t, dtype="int64"),
                                 "set_seq": np.array(out_s, dtype="int64")})
-    if pending is not None:
-        pk, _, d, s, term = pending
-        if d is not None and (term is None or d < term):
-            yield pd.DataFrame({"_key": [pk], "_deadline": np.array([d], dtype="int64"),
-                                "set_seq": np.array([s], dtype="int64")})
+    if deadline is not None:
+        yield pd.DataFrame({"_key": [group[0]], "_deadline": np.array([deadline], dtype="int64"),
+                            "set_seq": np.array([setter], dtype="int64")})
 
 
 def rising_alerts(df: DataFrame, key: str, order: list[str], time: Column, arrival: str,
@@ -91,17 +87,14 @@ def rising_alerts(df: DataFrame, key: str, order: list[str], time: Column, arriv
         F.col(key).alias("_key"), *[F.col(o) for o in order if o != arrival],
         F.col(arrival), F.col(value), time.cast("long").alias("_t"))
     non_rise = lambda prev, cur: F.when(prev.isNotNull() & (cur <= prev), 1).otherwise(0)
-    numbered = cut_lineage(flagged_runs(rows, ["_key"], order, order[0], F.col(value), non_rise, "_run",
-                                        rows_per_bucket))
-    numbered = numbered.withColumn("_rise", F.col("_run_flag") == 0)
-    rises = numbered.where(F.col("_rise"))
-    terminators = numbered.where(~F.col("_rise")).select(
-        F.col("_key").alias("_tk"), (F.col("_run") - 1).alias("_tr"), F.col("_t").alias("_term"))
-    runs = rises.join(terminators, (rises["_key"] == terminators["_tk"])
-                      & (rises["_run"] == terminators["_tr"]), "left")
-    prepared = runs.select("_key", "_run", "_t", F.col(arrival).alias("_seq"), "_term",
-                           F.lit(delay).cast("long").alias("_delay"), *order)
-    ordered = (prepared.repartition("_key", "_run")
-               .sortWithinPartitions("_key", "_run", *order))
-    return ordered.select("_key", "_run", "_t", "_seq", "_term", "_delay").mapInPandas(
+    numbered = flagged_runs(rows, ["_key"], order, order[0], F.col(value), non_rise, "_run", rows_per_bucket)
+    # A reading that does not rise starts run g + 1 and ends run g: it joins
+    # group g as that group's last row, so each group is self-contained.
+    rise = F.col("_run_flag") == 0
+    prepared = numbered.select(
+        "_key", F.when(rise, F.col("_run")).otherwise(F.col("_run") - 1).alias("_group"), "_t",
+        F.col(arrival).alias("_seq"), rise.alias("_rise"), F.lit(delay).cast("long").alias("_delay"), *order)
+    ordered = (prepared.repartition("_key", "_group")
+               .sortWithinPartitions("_key", "_group", *order))
+    return ordered.select("_key", "_group", "_t", "_seq", "_rise", "_delay").mapInPandas(
         _replay_runs, f"_key {df.schema[key].dataType.simpleString()}, _deadline bigint, set_seq bigint")

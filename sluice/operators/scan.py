@@ -93,6 +93,19 @@ def _within(spec: Running, frame) -> Column:
     return F.last(v, ignorenulls=True).over(frame)
 
 
+def _summary(spec: Running, order: Sequence[Column]) -> Column:
+    v = spec.value
+    if spec.kind == "sum":
+        return F.sum(v)
+    if spec.kind == "count":
+        return F.count(v)
+    if spec.kind == "max":
+        return F.max(v)
+    if spec.kind == "min":
+        return F.min(v)
+    return F.max_by(v, F.when(v.isNotNull(), F.struct(*order)))
+
+
 def _carry(kind: str, col: Column, frame) -> Column:
     if kind in ("sum", "count"):
         return F.sum(col).over(frame)
@@ -135,17 +148,13 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     frames = {True: part.rowsBetween(Window.unboundedPreceding, Window.currentRow),
               False: part.rowsBetween(Window.unboundedPreceding, -1)}
     inner_names = [f"_in_{i}" for i in range(len(specs))]
-    # Each bucket's summary is read off the inclusive running value at its
-    # last row, so the summary is an aggregate over the scanned rows (already
-    # hash partitioned by key and bucket) and the input is shuffled only once.
-    total_names = [n if s.inclusive else f"_tot_{i}" for i, (s, n) in enumerate(zip(specs, inner_names))]
-    extra = [_within(s, frames[True]).alias(t)
-             for s, n, t in zip(specs, inner_names, total_names) if t != n]
     scanned = df.select("*", *[_within(s, frames[s.inclusive]).alias(n)
-                               for s, n in zip(specs, inner_names)], *extra)
+                               for s, n in zip(specs, inner_names)])
+    # Bucket totals straight from the input: a partial aggregation next to the
+    # scan, so only one small row per (key, bucket) and task is shuffled.
     summ_names = [f"_sm_{i}" for i in range(len(specs))]
-    summary = scanned.groupBy(*keys, bucket_name).agg(
-        *[F.max_by(F.col(t), F.struct(*order)).alias(n) for t, n in zip(total_names, summ_names)])
+    summary = df.groupBy(*keys, bucket_name).agg(
+        *[_summary(s, order).alias(n) for s, n in zip(specs, summ_names)])
     carry_frame = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(
         bucket_name).rowsBetween(Window.unboundedPreceding, -1)
     carry_names = [f"_cy_{i}" for i in range(len(specs))]

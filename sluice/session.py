@@ -81,13 +81,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and
+    continue from that table.
 
     Multi-pass operators read an intermediate result more than once; without
-    the cut, each read would recompute the whole plan before it.  The
-    checkpoint keeps the rows' partitioning, and it is reliable storage, so a
-    lost executor does not lose it.
+    the cut, each read would recompute the whole plan before it.  The table
+    is columnar (later reads prune columns and push filters down) and lives
+    on shared storage, so a lost executor does not lose it.
     """
-    checkpoint_base(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
