@@ -117,8 +117,12 @@ def greedy_repeat_then(df: DataFrame, order: list[str], arrival: str, is_a: Colu
     Columns: ``a_seqs``, ``a_count``, ``b_seq``.
     """
     rows = df.select(*set(order + [arrival]), is_a.alias("_a"), is_b.alias("_b"))
-    indexed = cut_lineage(global_index(rows, order, "_idx", rows_per_bucket))
-    a_rows = cut_lineage(global_index(indexed.where(F.col("_a")), order, "_aidx", rows_per_bucket))
+    # One scan numbers every row and, among A rows, the A rows.
+    indexed = cut_lineage(running(rows, [], order, order[0],
+                                  [Running("_idx", "count", F.lit(1)),
+                                   Running("_aidx", "sum", F.when(F.col("_a"), F.lit(1)).otherwise(F.lit(0)))],
+                                  rows_per_bucket))
+    a_rows = indexed.where(F.col("_a"))
     nxt = indexed.select((F.col("_idx") - 1).alias("_idx"), F.col(arrival).alias("_n_seq"),
                          F.col("_a").alias("_n_a"), F.col("_b").alias("_n_b"))
     hits = a_rows.join(nxt, "_idx").where(F.col("_n_b"))
