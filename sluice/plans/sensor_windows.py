@@ -416,3 +416,20 @@ def window_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("a_seq", "b_partition", "b_offset", "id", "a_ts",
                          (F.col("a_vc").cast("long") + F.col("b_vc").cast("long")).alias("vc_total"),
                          "window_start")
+
+
+WINDOW_JOIN_SQL = """
+WITH m AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", "timestamp", try(decode(value)) AS t
+           FROM topic_messages WHERE topic = 'sensor_json'),
+d AS (SELECT partition, "offset", "timestamp", t FROM m WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'),
+b AS (SELECT partition AS b_partition, "offset" AS b_offset,
+             CASE WHEN json_type(t, '$.id') = 'VARCHAR' THEN t ->> '$.id' END AS id,
+             CASE WHEN json_type(t, '$.vc') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(t ->> '$.vc' AS INTEGER) END AS b_vc,
+             epoch_us("timestamp") - epoch_us("timestamp") % 20000000 AS ws
+      FROM d),
+a AS (SELECT seq AS a_seq, id, ts AS a_ts, vc AS a_vc, epoch_us(arrived_at) - epoch_us(arrived_at) % 20000000 AS ws
+      FROM sensor_readings)
+SELECT a_seq, b_partition, b_offset, a.id, a_ts, CAST(a_vc AS BIGINT) + CAST(b_vc AS BIGINT) AS vc_total,
+       to_timestamp(0) + to_microseconds(a.ws) AS window_start
+FROM a JOIN b ON a.id = b.id AND a.ws = b.ws
+"""

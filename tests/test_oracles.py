@@ -91,6 +91,7 @@ CASES = [
     (sensor_windows.count_window_tumbling, sensor_windows.COUNT_WINDOW_TUMBLING_SQL),
     (sensor_windows.count_window_sliding, sensor_windows.COUNT_WINDOW_SLIDING_SQL),
     (sensor_windows.sensor_late_rows, sensor_windows.SENSOR_LATE_ROWS_SQL),
+    (sensor_windows.window_join, sensor_windows.WINDOW_JOIN_SQL),
     (orders.order_receipt_unmatched, orders.ORDER_RECEIPT_UNMATCHED_SQL),
 ]
 
