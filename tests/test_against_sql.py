@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from sluice.plans import changes, lines, orders, publish, sensor_windows, sensors, shop, text, topics, udf_jobs
-from tests.oracle import canonical, duck
+from tests.sql_check import canonical, duck
 
 CASES = [
     (changes.cdc_snapshot_then_changes, changes.CDC_SNAPSHOT_THEN_CHANGES_SQL),

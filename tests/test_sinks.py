@@ -11,7 +11,7 @@ import uuid
 
 from sluice.plans import publish
 from sluice.sinks import files, keyvalue, relational
-from tests.oracle import canonical
+from tests.sql_check import canonical
 
 
 class FileStore:

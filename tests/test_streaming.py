@@ -11,7 +11,7 @@ from sluice.plans.text import count_words
 from sluice.sources import changes
 from sluice.sources.tables import read_table
 from sluice.streaming import cdc, late_windows, word_count
-from tests.oracle import canonical
+from tests.sql_check import canonical
 
 
 def test_word_count_resumes_without_loss_or_double_counting(spark, data_dir, scratch_dir):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans import sensors, shop, topics
-from tests.oracle import canonical, duck
+from tests.sql_check import canonical, duck
 
 FOLDERS = ["sf0.001", "odd"]
 
