@@ -1,0 +1,223 @@
+"""Keyed event-time replay on a stream, for jobs whose batch form walks each
+key's rows in event-time order: payment reconciliation (consuming and
+retaining) and failed-login streaks.
+
+Each key buffers its rows in list state until the watermark reaches them.
+Rows at or below the watermark are final (a later row would be dropped as
+late, or come after them in ``(time, seq)`` order), so they are replayed in
+order through the job's state machine and leave the buffer.  An event-time
+timer per buffered time wakes the key when the watermark moves on, so the
+stream gives the batch result whatever the micro-batch boundaries.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+
+PAY, RECEIPT = 0, 1
+
+
+class EventTimeReplay(StatefulProcessor):
+    """Base processor: subclasses give the buffered row schema (event time in
+    ms first, then the order's tie-breakers), ``rows_of`` to turn input into
+    buffered tuples, ``setup`` for their own state and ``replay`` to walk
+    final rows and return output tuples."""
+
+    pending_schema: StructType
+    output_columns: list[str]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", self.pending_schema)
+        self.setup(handle)
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        pass
+
+    def rows_of(self, pdf: pd.DataFrame) -> list[tuple]:
+        raise NotImplementedError
+
+    def replay(self, key, ready: list[tuple]) -> list[tuple]:
+        raise NotImplementedError
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        fresh = self.rows_of(pd.concat(list(rows), ignore_index=True))
+        if fresh:
+            self.pending.appendList(fresh)
+            for t in {r[0] for r in fresh}:
+                self.handle.registerTimer(t)
+        yield from self._drain(key, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
+        yield from self._drain(key, watermark)
+
+    def _drain(self, key, watermark: int) -> Iterator[pd.DataFrame]:
+        if watermark is None or watermark < 0 or not self.pending.exists():
+            return
+        buffered = sorted(tuple(r) for r in self.pending.get())
+        ready = [r for r in buffered if r[0] <= watermark]
+        if not ready:
+            return
+        rest = buffered[len(ready):]
+        self.pending.clear()
+        if rest:
+            self.pending.appendList(rest)
+        out = self.replay(key, ready)
+        if out:
+            yield pd.DataFrame(out, columns=self.output_columns)
+
+    def close(self) -> None:
+        pass
+
+
+PAYMENT_SCHEMA = StructType([StructField("t", LongType()), StructField("side", IntegerType()),
+                             StructField("seq", LongType()), StructField("order_id", LongType()),
+                             StructField("pay_channel", StringType())])
+MATCH_SCHEMA = ("tx_id string, order_id bigint, pay_seq bigint, receipt_seq bigint, pay_time bigint, "
+                "receipt_time bigint, pay_channel string")
+
+
+def _payment_rows(pdf: pd.DataFrame) -> list[tuple]:
+    return [(int(t) * 1000, int(side), int(seq), None if pd.isna(o) else int(o), None if pd.isna(c) else c)
+            for t, side, seq, o, c in zip(pdf["event_time"], pdf["side"], pdf["seq"],
+                                          pdf["order_id"], pdf["pay_channel"])]
+
+
+class ConsumingReconciliation(EventTimeReplay):
+    """Per payment id, at most one waiting row: a row of the other side
+    matches it and clears it, a row of the same side replaces it."""
+
+    pending_schema = PAYMENT_SCHEMA
+    output_columns = ["tx_id", "order_id", "pay_seq", "receipt_seq", "pay_time", "receipt_time", "pay_channel"]
+
+    def setup(self, handle):
+        self.waiting = handle.getValueState("waiting", PAYMENT_SCHEMA)
+
+    def rows_of(self, pdf):
+        return _payment_rows(pdf)
+
+    def replay(self, key, ready):
+        waiting = tuple(self.waiting.get()) if self.waiting.exists() else None
+        out = []
+        for row in ready:
+            if waiting is not None and waiting[1] != row[1]:
+                pay, rec = (waiting, row) if row[1] == RECEIPT else (row, waiting)
+                out.append((key[0], pay[3], pay[2], rec[2], pay[0] // 1000, rec[0] // 1000, rec[4]))
+                waiting = None
+            else:
+                waiting = row
+        if waiting is None:
+            self.waiting.clear()
+        else:
+            self.waiting.update(waiting)
+        return out
+
+
+class RetainingReconciliation(EventTimeReplay):
+    """Per payment id, the side of the first row is kept; every row of the
+    other side reports."""
+
+    pending_schema = PAYMENT_SCHEMA
+    output_columns = ["tx_id", "side", "seq", "event_time"]
+
+    def setup(self, handle):
+        self.first = handle.getValueState("first", StructType([StructField("side", IntegerType())]))
+
+    def rows_of(self, pdf):
+        return _payment_rows(pdf)
+
+    def replay(self, key, ready):
+        first = self.first.get()[0] if self.first.exists() else None
+        out = []
+        for t, side, seq, _, _ in ready:
+            if first is None:
+                first = side
+                self.first.update((side,))
+            elif side != first:
+                out.append((key[0], "pay" if side == PAY else "receipt", seq, t // 1000))
+        return out
+
+
+def _payments(pays: DataFrame, receipts: DataFrame) -> DataFrame:
+    p = pays.select("tx_id", F.lit(PAY).alias("side"), "seq", "event_time", "order_id",
+                    F.lit(None).cast("string").alias("pay_channel"))
+    r = receipts.select("tx_id", F.lit(RECEIPT).alias("side"), "seq", "event_time",
+                        F.lit(None).cast("long").alias("order_id"), "pay_channel")
+    return p.unionByName(r).withColumn("et", F.timestamp_seconds("event_time"))
+
+
+def reconcile_stream(pays: DataFrame, receipts: DataFrame, retaining: bool = False,
+                     disorder: str = "1 hour") -> DataFrame:
+    """Reconciliation of a payment stream with a receipt stream (both with
+    ``tx_id``, ``seq``, ``event_time`` in epoch seconds; payments with
+    ``order_id``, receipts with ``pay_channel``), in append mode."""
+    merged = _payments(pays, receipts).withWatermark("et", disorder).groupBy("tx_id")
+    if retaining:
+        return merged.transformWithStateInPandas(
+            RetainingReconciliation(), "tx_id string, side string, seq bigint, event_time bigint",
+            "Append", "EventTime")
+    return merged.transformWithStateInPandas(ConsumingReconciliation(), MATCH_SCHEMA, "Append", "EventTime")
+
+
+LOGIN_SCHEMA = StructType([StructField("t", LongType()), StructField("seq", LongType()),
+                           StructField("fail", IntegerType())])
+RUN_SCHEMA = StructType([StructField("count", LongType()), StructField("times", ArrayType(LongType())),
+                         StructField("seqs", ArrayType(LongType())), StructField("index", ArrayType(LongType()))])
+
+
+class FailureStreaks(EventTimeReplay):
+    """Per user, the current run of failures: its length and the failures
+    recent enough to start a match with a later one.  Every new failure is
+    matched with each kept failure less than ``within`` seconds earlier."""
+
+    pending_schema = LOGIN_SCHEMA
+    output_columns = ["user_id", "first_seq", "last_seq", "first_time", "last_time", "fails"]
+
+    def __init__(self, fail: str = "fail", within: int = 2, min_rows: int = 2):
+        self.fail_kind, self.within, self.min_rows = fail, within, min_rows
+
+    def setup(self, handle):
+        self.run = handle.getValueState("run", RUN_SCHEMA)
+
+    def rows_of(self, pdf):
+        return [(int(t) * 1000, int(s), int(k == self.fail_kind))
+                for t, s, k in zip(pdf["event_time"], pdf["seq"], pdf["event_type"])]
+
+    def replay(self, key, ready):
+        if self.run.exists():
+            count, times, seqs, index = self.run.get()
+            times, seqs, index = list(times), list(seqs), list(index)
+        else:
+            count, times, seqs, index = 0, [], [], []
+        out = []
+        for t_ms, seq, fail in ready:
+            t = t_ms // 1000
+            if not fail:
+                count, times, seqs, index = 0, [], [], []
+                continue
+            count += 1
+            keep = [i for i, ti in enumerate(times) if t - ti < self.within]
+            times, seqs, index = [times[i] for i in keep], [seqs[i] for i in keep], [index[i] for i in keep]
+            for ti, si, ii in zip(times, seqs, index):
+                if count - ii + 1 >= self.min_rows:
+                    out.append((key[0], si, seq, ti, t, count - ii + 1))
+            times.append(t); seqs.append(seq); index.append(count)
+        self.run.update((count, times, seqs, index))
+        return out
+
+
+def failure_streak_stream(logins: DataFrame, within: int = 2, disorder: str = "1 hour") -> DataFrame:
+    """Failed-login streaks from a stream of login events (``seq, user_id,
+    event_type, event_time`` in epoch seconds), in append mode."""
+    timed = logins.select("seq", "user_id", "event_type", "event_time",
+                          F.timestamp_seconds("event_time").alias("et"))
+    return (timed.withWatermark("et", disorder).groupBy("user_id")
+            .transformWithStateInPandas(FailureStreaks(within=within),
+                                        "user_id bigint, first_seq bigint, last_seq bigint, first_time bigint, "
+                                        "last_time bigint, fails bigint", "Append", "EventTime"))

@@ -212,3 +212,48 @@ def test_builtin_streams_equal_batch(spark, data_dir, scratch_dir):
     _run_to_folder(relay.relay_stream(spark, topic_stream), f"{scratch_dir}/relay", f"{scratch_dir}/relay-chk")
     got = spark.read.parquet(f"{scratch_dir}/relay")
     assert canonical(got.collect()) == canonical(topic_jobs.topic_sql_relay(spark, base).collect())
+
+
+def _land_in_three(spark, df, landing, flush_row, schema):
+    lo, hi = df.agg(F.min("seq"), F.max("seq")).first()
+    step = (hi - lo) // 3 + 1
+    for part in range(3):
+        df.where((F.col("seq") >= lo + part * step) & (F.col("seq") < lo + (part + 1) * step)) \
+            .coalesce(1).write.mode("append").parquet(landing)
+    # A made-up row a day later moves the watermark past every real row.
+    spark.createDataFrame([flush_row], schema).write.mode("append").parquet(landing)
+
+
+def test_replayed_event_time_jobs_equal_batch(spark, data_dir, scratch_dir):
+    from sluice.plans import orders
+    from sluice.sources.tables import SCHEMAS, read_table_stream
+    from sluice.streaming import replay
+
+    base = f"{data_dir}/odd"
+    pays = read_table(spark, base, "order_events").where(
+        (F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
+    receipts = read_table(spark, base, "receipts").where(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
+    day = 86_400
+    last_pay = pays.agg(F.max("seq"), F.max("event_time")).first()
+    last_rec = receipts.agg(F.max("seq"), F.max("event_time")).first()
+    _land_in_three(spark, pays, f"{scratch_dir}/pays", (last_pay[0] + 1, -1, "pay", "flush", last_pay[1] + day),
+                   SCHEMAS["order_events"])
+    _land_in_three(spark, receipts, f"{scratch_dir}/receipts", (last_rec[0] + 1, "flush", None, last_rec[1] + day),
+                   SCHEMAS["receipts"])
+    for retaining, expected in [(False, orders.order_receipt_match(spark, base)),
+                                (True, orders.order_receipt_match_retained(spark, base))]:
+        p = read_table_stream(spark, f"{scratch_dir}/pays", "order_events", max_files_per_trigger=1)
+        r = read_table_stream(spark, f"{scratch_dir}/receipts", "receipts", max_files_per_trigger=1)
+        out = f"{scratch_dir}/match-{retaining}"
+        _run_to_folder(replay.reconcile_stream(p, r, retaining), out, f"{out}-chk")
+        got = spark.read.parquet(out).where(F.col("tx_id") != "flush")
+        assert canonical(got.collect()) == canonical(expected.collect()), retaining
+
+    logins = read_table(spark, base, "login_events")
+    last = logins.agg(F.max("seq"), F.max("event_time")).first()
+    _land_in_three(spark, logins, f"{scratch_dir}/logins", (last[0] + 1, -1, None, "success", last[1] + day),
+                   SCHEMAS["login_events"])
+    stream = read_table_stream(spark, f"{scratch_dir}/logins", "login_events", max_files_per_trigger=1)
+    _run_to_folder(replay.failure_streak_stream(stream), f"{scratch_dir}/streaks", f"{scratch_dir}/streaks-chk")
+    got = spark.read.parquet(f"{scratch_dir}/streaks")
+    assert canonical(got.collect()) == canonical(orders.login_fail_streaks(spark, base).collect())
