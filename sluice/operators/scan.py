@@ -69,15 +69,17 @@ def add_bucket(df: DataFrame, order_value: Column | str, rows_per_bucket: int |
     over the data.
     """
     value = F.col(order_value) if isinstance(order_value, str) else order_value
+    # Rows whose order value is null sort first, so they form bucket -1.
     if width is not None:
-        return df.withColumn(name, (value.cast("long") / F.lit(width)).cast("long"))
+        return df.withColumn(name, F.coalesce((value.cast("long") / F.lit(width)).cast("long"), F.lit(-1)))
     lo, hi, n = df.agg(F.min(value), F.max(value), F.count(value)).first()
     per_bucket = _rows_per_bucket(df, rows_per_bucket)
     if not n:
-        return df.withColumn(name, F.lit(0).cast("long"))
+        return df.withColumn(name, F.when(value.isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
     buckets = min(max_buckets, max(1, -(-n // per_bucket)))
     width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-    return df.withColumn(name, ((value - F.lit(int(lo))).cast("long") / F.lit(width)).cast("long"))
+    bucket = ((value - F.lit(int(lo))).cast("long") / F.lit(width)).cast("long")
+    return df.withColumn(name, F.coalesce(bucket, F.lit(-1)).cast("long"))
 
 
 def _within(spec: Running, frame) -> Column:
