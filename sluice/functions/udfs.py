@@ -4,7 +4,8 @@
 * Table functions are Python UDTFs, registered by name and used with
   ``LATERAL`` in SQL.
 * Aggregate and table-aggregate functions are accumulators with ``create``,
-  ``add`` (a pandas Series at a time), ``merge`` and ``finish``.
+  ``add`` (a pandas Series at a time), ``merge`` and ``finish`` (or ``emit``,
+  which also sees the key, as a window process function sees its window).
   :func:`aggregate` runs them in two phases: every task folds its rows into
   one accumulator per key, and only those partial accumulators are shuffled
   and merged, so a hot key sends one small state per task instead of all of
@@ -69,6 +70,10 @@ class Accumulator:
     def finish(self, acc: Any) -> list[tuple]:
         raise NotImplementedError
 
+    def emit(self, key: tuple, acc: Any) -> list[tuple]:
+        """Output rows for one key; by default ``finish``'s rows after the key."""
+        return [(*key, *row) for row in self.finish(acc)]
+
 
 class Average(Accumulator):
     """Average of non-null values as a double; null when there are none."""
@@ -137,38 +142,44 @@ def _state_columns(acc: Accumulator) -> list[str]:
     return [part.strip().split(" ")[0] for part in acc.state_schema.split(",")]
 
 
-def aggregate(df: DataFrame, key: str, value: str, function: str | Accumulator,
+def aggregate(df: DataFrame, key: str | list[str], value: str, function: str | Accumulator,
               output_schema: str) -> DataFrame:
-    """Run an accumulator per ``key`` over ``value`` in two phases and return
-    ``finish``'s rows, each prefixed with the key (``output_schema`` names the
-    key column first)."""
+    """Run an accumulator per ``key`` (one or more columns) over ``value`` in
+    two phases and return its rows: by default ``finish``'s rows prefixed with
+    the key values (``output_schema`` names the key columns first)."""
     acc = AGGREGATES[function] if isinstance(function, str) else function
-    key_type = df.schema[key].dataType.simpleString()
+    keys = [key] if isinstance(key, str) else list(key)
     states = _state_columns(acc)
-    partial_schema = f"{key} {key_type}, {acc.state_schema}"
+    key_ddl = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
+    partial_schema = f"{key_ddl}, {acc.state_schema}"
+    out_cols = [part.strip().split(" ")[0] for part in output_schema.split(",")]
+
+    def as_tuple(k) -> tuple:
+        return k if isinstance(k, tuple) else (k,)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict = {}
         for pdf in batches:
-            for k, values in pdf.groupby(key, sort=False, dropna=False)[value]:
+            grouper = keys if len(keys) > 1 else keys[0]
+            for k, values in pdf.groupby(grouper, sort=False, dropna=False)[value]:
+                k = as_tuple(k)
                 held[k] = acc.add(held.get(k, acc.create()), values)
         if held:
-            rows = [(k, *acc.to_state(a)) for k, a in held.items()]
-            yield pd.DataFrame(rows, columns=[key, *states])
+            rows = [(*k, *acc.to_state(a)) for k, a in held.items()]
+            yield pd.DataFrame(rows, columns=[*keys, *states])
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict = {}
         for pdf in batches:
-            for row in zip(pdf[key], *[pdf[c] for c in states]):
-                k, state = row[0], acc.from_state(row[1:])
+            for row in zip(*[pdf[c] for c in keys], *[pdf[c] for c in states]):
+                k, state = tuple(row[:len(keys)]), acc.from_state(row[len(keys):])
                 held[k] = acc.merge(held[k], state) if k in held else state
-        out_cols = [part.strip().split(" ")[0] for part in output_schema.split(",")]
-        rows = [(k, *r) for k, a in held.items() for r in acc.finish(a)]
+        rows = [r for k, a in held.items() for r in acc.emit(k, a)]
         if rows:
             yield pd.DataFrame(rows, columns=out_cols)
 
-    partials = df.select(key, value).mapInPandas(partial, partial_schema)
-    return partials.repartition(key).mapInPandas(final, output_schema)
+    partials = df.select(*keys, value).mapInPandas(partial, partial_schema)
+    return partials.repartition(*keys).mapInPandas(final, output_schema)
 
 
 def register_sql_functions(spark: SparkSession) -> None:

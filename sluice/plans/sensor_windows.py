@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sluice.functions import udfs
 from sluice.functions.strings import code_point_length
 from sluice.operators import windows
 from sluice.operators.joins import window_join as join_in_windows
@@ -248,23 +249,43 @@ GROUP BY id, ws
 """
 
 
-def sum_window_levels(key: tuple, rows: list[dict]) -> dict:
-    """Window process function: sees the key and bounds (``key``) and every
-    row of the window; returns the row count and the level sum."""
-    levels = [r["vc"] for r in rows if r["vc"] is not None]
-    sensor, start, end = key
-    return {"id": sensor, "window_start": start, "window_end": end, "rows": len(rows),
-            "vc_sum": sum(levels) if levels else None}
+class WindowLevels(udfs.Accumulator):
+    """Window process function with incremental state: it sees every row of
+    a window (``add``) and the key and bounds (``emit``), and returns the row
+    count and the level sum.  Its state merges, so a busy window is combined
+    per task before the shuffle instead of being buffered whole."""
+
+    state_schema = "rows bigint, vc_sum bigint, present bigint"
+
+    def create(self):
+        return [0, 0, 0]
+
+    def add(self, acc, values):
+        levels = values.dropna()
+        return [acc[0] + len(values), acc[1] + int(levels.sum()), acc[2] + len(levels)]
+
+    def merge(self, a, b):
+        return [a[0] + b[0], a[1] + b[1], a[2] + b[2]]
+
+    def to_state(self, acc):
+        return tuple(acc)
+
+    def from_state(self, state):
+        return [int(x) for x in state]
+
+    def emit(self, key, acc):
+        sensor, start, end = key
+        return [(sensor, start, end, acc[0], acc[1] if acc[2] else None)]
 
 
 def window_process_sum(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per sensor and 30 s arrival-time window, a Python function over the
-    key, the window bounds and all of the window's rows; it sums the levels."""
+    """Per sensor and 30 s arrival-time window, a function over the key, the
+    window bounds and all of the window's rows; it counts them and sums the
+    levels."""
     rows = _arrival_windows(spark, base_dir, "30 seconds").select(
         "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "vc")
     schema = "id string, window_start timestamp, window_end timestamp, rows bigint, vc_sum bigint"
-    return windows.apply_per_window(rows, ["id", "window_start", "window_end"], ["vc"],
-                                    sum_window_levels, schema)
+    return udfs.aggregate(rows, ["id", "window_start", "window_end"], "vc", WindowLevels(), schema)
 
 
 WINDOW_PROCESS_SUM_SQL = """
