@@ -194,3 +194,39 @@ def count_window_sliding_stream(readings: DataFrame, size: int = 5, slide: int =
     return (readings.select("seq", "id", "vc").groupBy("id")
             .transformWithStateInPandas(SlidingCountWindow(size, slide),
                                         "id string, seq bigint, rows bigint, vc_sum bigint", "Append", "None"))
+
+
+class AccumulatorState(StatefulProcessor):
+    """Runs a mergeable accumulator (see :mod:`sluice.functions.udfs`) per key
+    on a stream: the accumulator's state lives in value state, and every
+    micro-batch emits the key's updated rows with the batch's highest
+    arrival number, so readers keep the newest rows per key."""
+
+    def __init__(self, accumulator, value: str, arrival: str = "seq"):
+        self.acc, self.value, self.arrival = accumulator, value, arrival
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("acc", self.acc.state_schema)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True)
+        current = self.acc.from_state(tuple(self.state.get())) if self.state.exists() else self.acc.create()
+        current = self.acc.add(current, pdf[self.value])
+        self.state.update(self.acc.to_state(current))
+        version = int(pdf[self.arrival].max())
+        out = [(*row, version) for row in self.acc.emit(tuple(key), current)]
+        if out:
+            yield pd.DataFrame(out)
+
+    def close(self) -> None:
+        pass
+
+
+def aggregate_stream(readings: DataFrame, key: str, value: str, accumulator, output_schema: str,
+                     arrival: str = "seq") -> DataFrame:
+    """Per-key results of an accumulator over a stream, one row set per key
+    and micro-batch; ``output_schema`` names the key first and ends with the
+    ``version`` column (the highest arrival number folded in)."""
+    return (readings.select(key, value, arrival).groupBy(key)
+            .transformWithStateInPandas(AccumulatorState(accumulator, value, arrival),
+                                        output_schema, "Append", "None"))

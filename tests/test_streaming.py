@@ -257,3 +257,26 @@ def test_replayed_event_time_jobs_equal_batch(spark, data_dir, scratch_dir):
     _run_to_folder(replay.failure_streak_stream(stream), f"{scratch_dir}/streaks", f"{scratch_dir}/streaks-chk")
     got = spark.read.parquet(f"{scratch_dir}/streaks")
     assert canonical(got.collect()) == canonical(orders.login_fail_streaks(spark, base).collect())
+
+
+def test_user_aggregates_on_a_stream_equal_batch(spark, data_dir, scratch_dir):
+    from pyspark.sql import functions as F2
+
+    from sluice.functions import udfs
+    from sluice.plans import sensors, udf_jobs
+    from sluice.sources.tables import read_table_stream
+    from sluice.streaming import keyed_state
+
+    base = f"{data_dir}/odd"
+    _landed_readings(spark, base, f"{scratch_dir}/landing")
+    cases = [("avg", udfs.Average(), "id string, vc_avg double, version bigint", udf_jobs.udf_aggregate_avg),
+             ("top2", udfs.TopK(2), "id string, vc int, rnk int, version bigint", sensors.top2_per_sensor)]
+    for name, acc, schema, batch_job in cases:
+        stream = read_table_stream(spark, f"{scratch_dir}/landing", "sensor_readings", max_files_per_trigger=1)
+        out = f"{scratch_dir}/{name}"
+        _run_to_folder(keyed_state.aggregate_stream(stream, "id", "vc", acc, schema), out, f"{out}-chk")
+        written = spark.read.parquet(out)
+        newest = written.groupBy("id").agg(F2.max("version").alias("version"))
+        got = written.join(newest, ["id", "version"]).drop("version")
+        expected = batch_job(spark, base)
+        assert canonical(got.select(*expected.columns).collect()) == canonical(expected.collect()), name
