@@ -190,3 +190,56 @@ def order_timeout_stream(events: DataFrame, limit: int = 900, disorder: str = "1
                           F.timestamp_seconds("event_time").alias("et"))
     return (timed.withWatermark("et", disorder).groupBy("order_id")
             .transformWithStateInPandas(OrderTimeout(limit=limit), OUTCOME_SCHEMA, "Append", "EventTime"))
+
+
+class RisingAlertProcessingTime(StatefulProcessor):
+    """Per sensor, the rising-level alert on the wall clock: a strict rise
+    sets a processing-time timer ``delay`` ms ahead when none is pending, a
+    reading that does not rise deletes it, and the timer firing raises the
+    alert.  Rows of a micro-batch are taken in arrival order."""
+
+    def __init__(self, delay_ms: int = 5000):
+        self.delay = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.machine = handle.getValueState("machine", MACHINE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        pdf = pdf[pdf["vc"].notna()].sort_values("seq", kind="stable")
+        if self.machine.exists():
+            prev, deadline, setter = self.machine.get()
+        else:
+            prev = deadline = setter = None
+        now = timerValues.getCurrentProcessingTimeInMs()
+        for seq, vc in zip(pdf["seq"], pdf["vc"]):
+            vc = int(vc)
+            if prev is None or vc > prev:
+                if deadline is None:
+                    deadline, setter = now + self.delay, int(seq)
+                    self.handle.registerTimer(deadline)
+            elif deadline is not None:
+                self.handle.deleteTimer(deadline)
+                deadline = setter = None
+            prev = vc
+        self.machine.update((prev, deadline, setter))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        prev, deadline, setter = self.machine.get()
+        if deadline is not None and deadline == expiredTimerInfo.getExpiryTimeInMs():
+            self.machine.update((prev, None, None))
+            yield pd.DataFrame({"id": [key[0]], "alert_time": pd.to_datetime([deadline], unit="ms"),
+                                "set_seq": [setter]})
+
+    def close(self) -> None:
+        pass
+
+
+def rising_alert_wall_clock(readings: DataFrame, delay_ms: int = 5000) -> DataFrame:
+    """Rising-level alerts on a live stream using processing-time timers (the
+    alert time is the wall-clock deadline)."""
+    return (readings.select("seq", "id", "vc").groupBy("id")
+            .transformWithStateInPandas(RisingAlertProcessingTime(delay_ms), ALERT_SCHEMA, "Append",
+                                        "ProcessingTime"))

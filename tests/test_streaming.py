@@ -280,3 +280,25 @@ def test_user_aggregates_on_a_stream_equal_batch(spark, data_dir, scratch_dir):
         got = written.join(newest, ["id", "version"]).drop("version")
         expected = batch_job(spark, base)
         assert canonical(got.select(*expected.columns).collect()) == canonical(expected.collect()), name
+
+
+def test_wall_clock_rising_alert_fires_after_the_delay(spark, scratch_dir):
+    import time
+
+    from sluice.streaming.timers import rising_alert_wall_clock
+
+    landing = f"{scratch_dir}/landing"
+    rows = [(1, "a", 0, 1), (2, "a", 0, 2), (3, "b", 0, 5), (4, "b", 0, 4)]
+    spark.createDataFrame(rows, "seq bigint, id string, ts bigint, vc int").write.parquet(landing)
+    stream = spark.readStream.schema("seq bigint, id string, ts bigint, vc int").parquet(landing)
+    query = (rising_alert_wall_clock(stream, delay_ms=1000).writeStream.format("memory")
+             .queryName("wall_clock_alerts").option("checkpointLocation", f"{scratch_dir}/chk")
+             .trigger(processingTime="500 milliseconds").start())
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.table("wall_clock_alerts").count() == 0:
+            time.sleep(0.5)
+        got = [(r.id, r.set_seq) for r in spark.table("wall_clock_alerts").collect()]
+    finally:
+        query.stop()
+    assert got == [("a", 1)]
