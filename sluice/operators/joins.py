@@ -60,28 +60,32 @@ def reconcile_consuming(pays: DataFrame, receipts: DataFrame,
     waits exactly when the row before it did not, so waiting alternates along
     a stretch of single-row runs from the last longer run (or the start).
 
-    Two bucketed scans per id do the work (run numbers over the rows, then
-    the previous run and the last longer run over the runs), so an id with
-    very many rows is still spread over many tasks.
+    Two bucketed scans per id do the work (run numbers and each row's
+    predecessor over the rows, then the previous run's length and the last
+    longer run over the runs), so an id with very many rows is still spread
+    over many tasks.  Runs are described by fixed-width values (hash
+    aggregation); the receipt's channel is joined back on its unique seq.
     """
     merged = _merged(pays, receipts)
     order = ["event_time", "side", "seq"]
-    numbered = flagged_runs(merged, ["tx_id"], order, "event_time", F.col("side"),
-                            lambda prev, cur: F.when(prev.isNull() | (prev != cur), 1).otherwise(0),
-                            "_run", rows_per_bucket)
-    row = F.struct("side", "seq", "event_time", "order_id", "pay_channel")
-    runs = numbered.groupBy("tx_id", "_run").agg(
-        F.count(F.lit(1)).alias("_len"),
-        F.min_by(row, F.struct(*order)).alias("_first"),
-        F.max_by(row, F.struct(*order)).alias("_last"))
+    row = F.struct("side", "seq", "event_time", "order_id")
+    numbered = flagged_runs(merged, ["tx_id"], order, "event_time", row,
+                            lambda prev, cur: F.when(prev.isNull() | (prev["side"] != cur["side"]), 1).otherwise(0),
+                            "_run", rows_per_bucket, previous="_prev")
+    # A run's first row carries the previous run's last row, so one hash
+    # aggregation of fixed-width values describes each run.
+    start = F.col("_run_flag") == 1
+    picked = [F.max(F.when(start, F.col(c))).alias(f"_first_{c}") for c in ("side", "seq", "event_time", "order_id")]
+    picked += [F.max(F.when(start, F.col(f"_prev.{c}"))).alias(f"_prev_{c}")
+               for c in ("side", "seq", "event_time", "order_id")]
+    runs = numbered.groupBy("tx_id", "_run").agg(F.count(F.lit(1)).alias("_len"), *picked)
     runs = cut_lineage(add_bucket(runs, "_run", name="_run_bucket",
                                   width=rows_per_bucket or ORDINALS_PER_BUCKET))
-    # The previous run's length, last row and the last longer run before it
-    # decide whether the previous run's last row is still waiting.
+    # The previous run's length and the last longer run before it decide
+    # whether the previous run's last row is still waiting.
     prior = running(runs, ["tx_id"], ["_run"], "_run",
                     [Running("_prev_len", "last", F.col("_len"), inclusive=False),
-                     Running("_prev_anchor", "max", F.when(F.col("_len") >= 2, F.col("_run")), inclusive=False),
-                     Running("_prev_last", "last", F.col("_last"), inclusive=False)],
+                     Running("_prev_anchor", "max", F.when(F.col("_len") >= 2, F.col("_run")), inclusive=False)],
                     bucket="_run_bucket")
     prev_run = F.col("_run") - 1
     dist = prev_run - F.coalesce(F.col("_prev_anchor"), F.lit(0))
@@ -90,12 +94,16 @@ def reconcile_consuming(pays: DataFrame, receipts: DataFrame,
                   .when(F.col("_prev_anchor").isNull(), F.pmod(dist, F.lit(2)) == 1)
                   .otherwise(F.pmod(dist, F.lit(2)) == 0))
     paired = prior.where(prev_waits)
-    pay = F.when(F.col("_first.side") == PAY, F.col("_first")).otherwise(F.col("_prev_last"))
-    rec = F.when(F.col("_first.side") == RECEIPT, F.col("_first")).otherwise(F.col("_prev_last"))
-    return paired.select(
-        "tx_id", pay.getField("order_id").alias("order_id"), pay.getField("seq").alias("pay_seq"),
-        rec.getField("seq").alias("receipt_seq"), pay.getField("event_time").alias("pay_time"),
-        rec.getField("event_time").alias("receipt_time"), rec.getField("pay_channel").alias("pay_channel"))
+
+    def pick(side: int, field: str):
+        return F.when(F.col("_first_side") == side, F.col(f"_first_{field}")).otherwise(F.col(f"_prev_{field}"))
+
+    matches = paired.select("tx_id", pick(PAY, "order_id").alias("order_id"), pick(PAY, "seq").alias("pay_seq"),
+                            pick(RECEIPT, "seq").alias("receipt_seq"), pick(PAY, "event_time").alias("pay_time"),
+                            pick(RECEIPT, "event_time").alias("receipt_time"))
+    channels = receipts.select(F.col("seq").alias("receipt_seq"), "pay_channel")
+    return matches.join(channels, "receipt_seq").select(
+        "tx_id", "order_id", "pay_seq", "receipt_seq", "pay_time", "receipt_time", "pay_channel")
 
 
 def reconcile_retaining(pays: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 #: Target rows per bucket, and the most buckets a scan may use.  The per-key
 #: carry table never exceeds ``MAX_BUCKETS`` rows per key, which bounds both
@@ -184,11 +184,13 @@ def row_index(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
 
 def flagged_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                  order_value: Column | str, value: Column, flag, name: str,
-                 rows_per_bucket: int | None = None, bucket: str | None = None) -> DataFrame:
+                 rows_per_bucket: int | None = None, bucket: str | None = None,
+                 previous: str | None = None) -> DataFrame:
     """Number runs per key in one scan: ``flag(previous, current)`` (0 or 1)
     compares each row's ``value`` with the key's previous row's (``previous``
     is null for a key's first row), and ``name`` is the running sum of the
-    flags; ``<name>_flag`` holds each row's flag.
+    flags; ``<name>_flag`` holds each row's flag.  With ``previous``, that
+    column holds the previous row's ``value`` (which must be non-null).
 
     Within a bucket the previous value is a ``lag``; a bucket's first row is
     compared with the last row of the key's previous bucket at the summary
@@ -203,24 +205,36 @@ def flagged_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
         bucket_name = bucket
     part = Window.partitionBy(*keys, bucket_name).orderBy(*order)
     prev = F.lag(value).over(part)
-    scanned = df.select("*", value.alias("_fv"), prev.alias("_fp"))
+    scanned = df.select("*", value.alias("_fv"), prev.alias("_fp"), F.row_number().over(part).alias("_pos"),
+                        F.count(F.lit(1)).over(Window.partitionBy(*keys, bucket_name)).alias("_n"))
     inner_flag = F.when(F.col("_fp").isNull(), F.lit(0)).otherwise(flag(F.col("_fp"), F.col("_fv")))
     scanned = scanned.withColumn("_fi", inner_flag.cast("long")).withColumn(
         "_fs", F.sum("_fi").over(part.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    ordering = F.struct(*order)
+    # A bucket's first and last values, picked by position so that every
+    # aggregation buffer is fixed-width (hash aggregation, no sort).
+    first_row, last_row = F.col("_pos") == 1, F.col("_pos") == F.col("_n")
+    value_type = scanned.schema["_fv"].dataType
+    if isinstance(value_type, T.StructType):
+        def pick(at):
+            return F.struct(*[F.max(F.when(at, F.col("_fv")[f.name])).alias(f.name) for f in value_type.fields])
+    else:
+        def pick(at):
+            return F.max(F.when(at, F.col("_fv")))
     summary = scanned.groupBy(*keys, bucket_name).agg(
-        F.min_by("_fv", ordering).alias("_first"), F.max_by("_fv", ordering).alias("_last"),
-        F.max_by("_fs", ordering).alias("_internal"))
+        pick(first_row).alias("_first"), pick(last_row).alias("_last"),
+        F.max(F.when(last_row, F.col("_fs"))).alias("_internal"))
     over_buckets = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(bucket_name)
     boundary = flag(F.lag("_last").over(over_buckets), F.col("_first")).cast("long")
-    carry = summary.select(*keys, bucket_name, boundary.alias("_boundary"), "_internal")
-    carry = carry.select(*keys, bucket_name, "_boundary", F.coalesce(
+    carry = summary.select(*keys, bucket_name, boundary.alias("_boundary"), "_internal",
+                           F.lag("_last").over(over_buckets).alias("_bucket_prev"))
+    carry = carry.select(*keys, bucket_name, "_boundary", "_bucket_prev", F.coalesce(
         F.sum(F.col("_internal") + F.col("_boundary")).over(
             over_buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_carry"))
     if not keys:
         carry = F.broadcast(carry)
     joined = scanned.join(carry, on=[*keys, bucket_name], how="inner")
+    extra = ([F.coalesce(F.col("_fp"), F.col("_bucket_prev")).alias(previous)] if previous else [])
     return joined.select(
         *[F.col(c) for c in df.columns if c != BUCKET or bucket is not None],
         F.when(F.col("_fp").isNull(), F.col("_boundary")).otherwise(F.col("_fi")).alias(f"{name}_flag"),
-        (F.col("_carry") + F.col("_boundary") + F.col("_fs")).alias(name))
+        (F.col("_carry") + F.col("_boundary") + F.col("_fs")).alias(name), *extra)
