@@ -1,12 +1,13 @@
 """A change-fed table kept current by key, as a stream.
 
 Each micro-batch of change records is reduced to the newest record per key
-(``max_by`` on the log position) and merged with the previous state: the
-higher position wins, deletes stay as tombstones so an older change that
-arrives later cannot bring a key back, and copies change nothing.  The merged
-state is written as a new version folder named by batch id, so a replayed
-batch rewrites the same version.  Readers take the newest version and drop
-tombstones.  The checkpoint folder lets the job resume after a stop.
+(highest log position) and written as a delta folder named by its batch id,
+so a replayed batch rewrites the same delta and a batch costs work in
+proportion to its own size, not to the table's.  The current table is the
+newest record per key over all deltas: the higher position wins, deletes stay
+as tombstones so an older change that arrives later cannot bring a key back,
+and copies change nothing.  The checkpoint folder lets the job resume after a
+stop.
 """
 
 from __future__ import annotations
@@ -18,38 +19,28 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.sources.changes import row_image, with_table_names
 
 KEY = ["database", "table_name", "id"]
+TABLE_SCHEMA = "database string, table_name string, id string, ts bigint, vc int, position bigint"
 
 
-def _newest(changes: DataFrame) -> DataFrame:
-    named = with_table_names(changes).withColumn("id", row_image().getField("id"))
-    newest = named.groupBy(*KEY).agg(
-        F.max_by(F.struct("op", "after", "position"), F.col("position")).alias("_r"))
-    return newest.select(*KEY, F.col("_r.op").alias("op"), F.col("_r.after.ts").alias("ts"),
-                         F.col("_r.after.vc").alias("vc"), F.col("_r.position").alias("position"))
+def _newest(rows: DataFrame) -> DataFrame:
+    """Newest record per key of rows with ``deleted``, ``ts``, ``vc`` and
+    ``position``; fixed-width ``max_by`` buffers keep it a hash aggregation."""
+    return rows.groupBy(*KEY).agg(
+        F.max("position").alias("position"), F.max_by("deleted", "position").alias("deleted"),
+        F.max_by("ts", "position").alias("ts"), F.max_by("vc", "position").alias("vc"))
 
 
-def _versions(spark: SparkSession, state: str) -> list[int]:
-    """Version numbers written so far (the folder listing, no data read)."""
-    try:
-        listed = spark.read.parquet(state).select("version").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(int(r.version) for r in listed)
+def delta_of(changes: DataFrame) -> DataFrame:
+    """The newest record per key of a batch of change records."""
+    named = with_table_names(changes).withColumn("id", row_image().getField("id"))
+    return _newest(named.select(*KEY, "position", F.when(F.col("op") == "d", 1).otherwise(0).alias("deleted"),
+                                F.col("after.ts").alias("ts"), F.col("after.vc").alias("vc")))
 
 
 def merge_batch(state: str):
-    """``foreachBatch`` function merging a batch into the versioned state."""
+    """``foreachBatch`` function writing a batch's delta to ``state``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        newest = _newest(batch)
-        earlier = [v for v in _versions(spark, state) if v < batch_id]
-        if earlier:
-            previous = spark.read.parquet(f"{state}/version={earlier[-1]}")
-            newest = previous.unionByName(newest)
-            newest = newest.groupBy(*KEY).agg(
-                F.max_by(F.struct("op", "ts", "vc", "position"), F.col("position")).alias("_r")
-            ).select(*KEY, "_r.*")
-        newest.write.mode("overwrite").parquet(f"{state}/version={batch_id}")
+        delta_of(batch).write.mode("overwrite").parquet(f"{state}/version={batch_id}")
     return merge
 
 
@@ -62,10 +53,11 @@ def start_current_table(changes: DataFrame, state: str, checkpoint: str,
 
 
 def current_table(spark: SparkSession, state: str) -> DataFrame:
-    """The newest version of the table, without deleted keys."""
-    versions = _versions(spark, state)
-    if not versions:
-        return spark.createDataFrame([], "database string, table_name string, id string, ts bigint, "
-                                         "vc int, position bigint")
-    table = spark.read.parquet(f"{state}/version={versions[-1]}")
-    return table.where(F.col("op") != "d").select(*KEY, "ts", "vc", "position")
+    """The current table: newest record per key over every delta, without
+    deleted keys."""
+    try:
+        deltas = spark.read.parquet(state)
+    except AnalysisException:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    newest = _newest(deltas.select(*KEY, "position", "deleted", "ts", "vc"))
+    return newest.where(F.col("deleted") == 0).select(*KEY, "ts", "vc", "position")
