@@ -23,12 +23,20 @@ def relay_stream(spark: SparkSession, messages: DataFrame, sensor: str = "sensor
     return spark.sql(relay_sql(view, sensor))
 
 
+def with_watermark_once(df: DataFrame, time_col: str, delay: str) -> DataFrame:
+    """``df`` with a watermark on ``time_col`` unless it already carries one
+    (a stream may define its watermark only once)."""
+    if "spark.watermarkDelayMs" in df.schema[time_col].metadata:
+        return df
+    return df.withWatermark(time_col, delay)
+
+
 def window_join_stream(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                        size: str = "20 seconds", delay: str = "1 minute") -> DataFrame:
     """Stream-stream inner join of rows with equal ``key`` in the same
     tumbling window; both sides carry a watermark so join state expires."""
-    lw = left.withWatermark(left_time, delay).withColumn("window_start", F.window(left_time, size).start)
-    rw = right.withWatermark(right_time, delay).withColumn("window_start", F.window(right_time, size).start)
+    lw = with_watermark_once(left, left_time, delay).withColumn("window_start", F.window(left_time, size).start)
+    rw = with_watermark_once(right, right_time, delay).withColumn("window_start", F.window(right_time, size).start)
     return lw.join(rw, [key, "window_start"])
 
 

@@ -302,3 +302,35 @@ def test_wall_clock_rising_alert_fires_after_the_delay(spark, scratch_dir):
     finally:
         query.stop()
     assert got == [("a", 1)]
+
+
+def test_window_join_and_csv_file_streams(spark, data_dir, scratch_dir):
+    from sluice.plans import sensor_windows
+    from sluice.sinks import files
+    from sluice.sources import topics as topic_sources
+    from sluice.sources.tables import read_table_stream
+    from sluice.streaming import relay
+
+    base = f"{data_dir}/sf0.001"
+    read_table(spark, base, "sensor_readings").write.parquet(f"{scratch_dir}/readings")
+    read_table(spark, base, "topic_messages").write.parquet(f"{scratch_dir}/messages")
+    a = read_table_stream(spark, f"{scratch_dir}/readings", "sensor_readings").select(
+        F.col("seq").alias("a_seq"), "id", F.col("ts").alias("a_ts"), F.col("vc").alias("a_vc"), "arrived_at")
+    messages = read_table_stream(spark, f"{scratch_dir}/messages", "topic_messages")
+    decoded, _ = topic_sources.json_sensor_readings(messages, keep=("timestamp",))
+    b = decoded.where(F.col("id").isNotNull()).select(
+        F.col("partition").alias("b_partition"), F.col("offset").alias("b_offset"), "id",
+        F.col("vc").alias("b_vc"), F.col("timestamp").alias("b_time"))
+    joined = relay.window_join_stream(a, b, "id", "arrived_at", "b_time", "20 seconds", "1 day").select(
+        "a_seq", "b_partition", "b_offset", "id", "a_ts",
+        (F.col("a_vc").cast("long") + F.col("b_vc").cast("long")).alias("vc_total"), "window_start")
+    _run_to_folder(joined, f"{scratch_dir}/joined", f"{scratch_dir}/joined-chk")
+    got = spark.read.parquet(f"{scratch_dir}/joined")
+    assert canonical(got.collect()) == canonical(sensor_windows.window_join(spark, base).collect())
+
+    stream = read_table_stream(spark, f"{scratch_dir}/readings", "sensor_readings").select("id", "ts", "vc")
+    query = files.stream_delimited(stream, f"{scratch_dir}/csv", f"{scratch_dir}/csv-chk")
+    query.processAllAvailable()
+    query.stop()
+    back = files.read_delimited(spark, f"{scratch_dir}/csv", files.SENSOR_FILE_SCHEMA)
+    assert canonical(back.collect()) == canonical(read_table(spark, base, "sensor_readings", "id", "ts", "vc").collect())
