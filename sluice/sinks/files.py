@@ -13,12 +13,15 @@ def append_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
-                   stream: bool = False) -> DataFrame:
-    """A header-less delimited file table with a declared schema; malformed
-    lines fail the read instead of turning into nulls silently."""
+                   stream: bool = False, line_sep: str | None = None) -> DataFrame:
+    """A header-less delimited file table with a declared schema and field
+    (and optionally line) separators; malformed lines fail the read instead
+    of turning into nulls silently."""
     reader = spark.readStream if stream else spark.read
-    return reader.schema(schema).option("sep", sep).option("header", "false").option(
-        "mode", "FAILFAST").csv(path)
+    reader = reader.schema(schema).option("sep", sep).option("header", "false").option("mode", "FAILFAST")
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    return reader.csv(path)
 
 
 #: Schema of the sensor file table.

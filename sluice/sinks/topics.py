@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 
 def write_topic(df: DataFrame, servers: str, topic: str, options: dict[str, str] | None = None) -> None:
@@ -22,3 +22,10 @@ def stream_to_topic(df: DataFrame, servers: str, topic: str, checkpoint: str,
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     return writer.start()
+
+
+def round_robin(df: DataFrame, partitions: int, by: str = "seq") -> DataFrame:
+    """Add the ``partition`` column the topic writer honours, spreading
+    messages evenly over ``partitions`` by a hash of ``by`` (a record id), so
+    a retried task sends each message to the same partition again."""
+    return df.withColumn("partition", F.pmod(F.xxhash64(by), F.lit(partitions)).cast("int"))

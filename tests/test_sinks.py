@@ -100,3 +100,19 @@ def test_search_index_bulk_requests(spark, data_dir, scratch_dir):
     assert canonical((n, i, d) for (n, i), d in index.items()) == canonical(
         publish.sensor_search_index(spark, base).collect())
     assert keyvalue.bulk_lines("sensor", "a", "{}") == ['{"index":{"_index":"sensor","_id":"a"}}', "{}"]
+
+
+def test_pipe_delimited_table_with_line_separator(spark, scratch_dir):
+    rows = [("a", 1, 2), ("b", 3, None)]
+    df = spark.createDataFrame(rows, files.SENSOR_FILE_SCHEMA)
+    df.write.option("sep", "|").option("lineSep", ";").csv(f"{scratch_dir}/pipes")
+    back = files.read_delimited(spark, f"{scratch_dir}/pipes", files.SENSOR_FILE_SCHEMA, sep="|", line_sep=";")
+    assert canonical(back.collect()) == canonical(rows)
+
+
+def test_topic_partitions_spread_evenly(spark, data_dir):
+    from sluice.sinks.topics import round_robin
+
+    payload = round_robin(publish.sensor_topic_json(spark, f"{data_dir}/sf0.001"), 4)
+    counts = sorted(r["count"] for r in payload.groupBy("partition").count().collect())
+    assert len(counts) == 4 and counts[-1] - counts[0] <= 1 + payload.count() // 10
