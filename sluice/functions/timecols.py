@@ -19,14 +19,6 @@ def window_floor(value: Column | str, size: int) -> Column:
     return value - F.pmod(value, F.lit(size))
 
 
-def ms_to_timestamp(ms: Column | str) -> Column:
-    """UTC instant of epoch milliseconds, exact to the millisecond."""
-    return F.timestamp_millis(_col(ms))
-
-
-def seconds_to_timestamp(seconds: Column | str) -> Column:
-    """UTC instant of epoch seconds."""
-    return F.timestamp_seconds(_col(seconds))
 
 
 def hour_start_from_seconds(seconds: Column | str) -> Column:
@@ -37,8 +29,3 @@ def hour_start_from_seconds(seconds: Column | str) -> Column:
 def hour_start_from_ms(ms: Column | str) -> Column:
     """UTC clock hour holding epoch milliseconds, as a timestamp."""
     return F.timestamp_millis(window_floor(ms, MS_PER_HOUR))
-
-
-def timestamp_to_micros(ts: Column | str) -> Column:
-    """Microseconds since the epoch of a timestamp column."""
-    return F.unix_micros(_col(ts))

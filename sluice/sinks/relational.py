@@ -12,7 +12,6 @@ from typing import Callable
 
 from pyspark.sql import DataFrame
 
-from sluice.operators.running import latest_rows
 from sluice.sinks.batched import deliver
 
 
@@ -23,10 +22,6 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
     df.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=properties)
 
 
-def latest_per_key(df: DataFrame, key: str, arrival: str, columns: list[str]) -> DataFrame:
-    """The row each key's last write leaves (highest ``arrival``)."""
-    return latest_rows(df, key, arrival, columns)
-
 
 def upsert_statement(table: str, columns: list[str], key: str, dialect: str = "sqlite") -> str:
     """Insert-or-update statement with ``?`` placeholders for ``columns``."""

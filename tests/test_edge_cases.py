@@ -225,3 +225,22 @@ def test_scans_keep_rows_with_null_order_values(spark):
     out = running(df, ["id"], ["seq"], "seq", [Running("s", "sum", F.col("vc"))], rows_per_bucket=1)
     got = sorted((r.id, r.seq if r.seq is not None else -1, r.s) for r in out.collect())
     assert got == [("a", -1, 1), ("a", 1, 3), ("a", 2, 6), ("b", -1, 4)]
+
+
+def test_late_status_labels(spark):
+    df = spark.createDataFrame([(None, 5000), (4998, 5000), (4999, 5000), (15_000, 5000)],
+                               "wm bigint, end bigint")
+    got = [r.s for r in df.select(windows.late_status(F.col("wm"), F.col("end"), 10_000).alias("s")).collect()]
+    assert got == ["on_time", "on_time", "late", "dropped"]
+
+
+def test_window_function_sees_every_row(spark):
+    df = spark.createDataFrame([("a", 0, 1), ("a", 0, None), ("a", 1, 5), ("b", 0, 2)], "id string, w int, vc int")
+
+    def describe(key, rows):
+        # Made-up window function: the key, the row count and the levels in order of arrival.
+        return {"id": key[0], "w": key[1], "rows": len(rows), "levels": ",".join(str(r["vc"]) for r in rows)}
+
+    out = windows.apply_per_window(df, ["id", "w"], ["vc"], describe, "id string, w int, rows bigint, levels string")
+    got = sorted((r.id, r.w, r.rows) for r in out.collect())
+    assert got == [("a", 0, 2), ("a", 1, 1), ("b", 0, 1)]

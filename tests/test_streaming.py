@@ -334,3 +334,19 @@ def test_window_join_and_csv_file_streams(spark, data_dir, scratch_dir):
     query.stop()
     back = files.read_delimited(spark, f"{scratch_dir}/csv", files.SENSOR_FILE_SCHEMA)
     assert canonical(back.collect()) == canonical(read_table(spark, base, "sensor_readings", "id", "ts", "vc").collect())
+
+
+def test_side_outputs_stream(spark, data_dir, scratch_dir):
+    from sluice.operators.alerts import side_output_flag
+    from sluice.sources.tables import read_table_stream
+    from sluice.streaming.relay import start_side_outputs
+
+    base = f"{data_dir}/odd"
+    rows = read_table(spark, base, "sensor_readings")
+    rows.write.parquet(f"{scratch_dir}/landing")
+    stream = read_table_stream(spark, f"{scratch_dir}/landing", "sensor_readings")
+    flagged = side_output_flag(stream.select("seq", "id", "ts", "vc"), F.col("vc") > 5)
+    start_side_outputs(flagged, f"{scratch_dir}/main", f"{scratch_dir}/alerts", f"{scratch_dir}/chk",
+                       available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/main").count() == rows.count()
+    assert spark.read.parquet(f"{scratch_dir}/alerts").count() == rows.where("vc > 5").count()
