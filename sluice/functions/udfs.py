@@ -29,7 +29,8 @@ def code_point_length_udf(text: pd.Series) -> pd.Series:
 
 @udtf(returnType=T.StructType([T.StructField("pos", T.IntegerType()),
                                  T.StructField("word", T.StringType()),
-                                 T.StructField("word_len", T.IntegerType())]))
+                                 T.StructField("word_len", T.IntegerType())]),
+      useArrow=True)
 class SplitUnderscore:
     """Table function: the parts of a text split on '_' (trailing empty parts
     dropped), one row per part with its position and length."""

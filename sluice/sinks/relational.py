@@ -1,9 +1,9 @@
 """Relational database tables: append and insert-or-update by key.
 
-Appends use Spark's JDBC writer.  Upserts keep only the last write per key
-(highest arrival number) before sending, then run one insert-or-update
-statement per batch through a DB-API connection opened on each executor;
-replaying the same rows leaves the same table.
+Appends use Spark's JDBC writer.  Upserts take a payload with one row per
+key (the last write, as built in :mod:`sluice.plans.publish`) and run one
+insert-or-update statement per batch through a DB-API connection opened on
+each executor; replaying the same rows leaves the same table.
 """
 
 from __future__ import annotations
