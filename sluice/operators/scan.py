@@ -58,6 +58,22 @@ def _rows_per_bucket(df: DataFrame, rows_per_bucket: int | None) -> int:
     return int(conf) if conf else ROWS_PER_BUCKET
 
 
+def _bucketed(df: DataFrame, order_value: Column | str, rows_per_bucket: int | None,
+              max_buckets: int, name: str) -> tuple[DataFrame, int]:
+    """``df`` with bucket column ``name`` and the number of buckets used."""
+    value = F.col(order_value) if isinstance(order_value, str) else order_value
+    lo, hi, n, rows = df.agg(F.min(value), F.max(value), F.count(value), F.count(F.lit(1))).first()
+    per_bucket = _rows_per_bucket(df, rows_per_bucket)
+    nulls = 1 if rows > (n or 0) else 0
+    if not n:
+        return df.withColumn(name, F.when(value.isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long")), 1
+    buckets = min(max_buckets, max(1, -(-n // per_bucket)))
+    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
+    bucket = ((value - F.lit(int(lo))).cast("long") / F.lit(width)).cast("long")
+    # Rows whose order value is null sort first, so they form bucket -1.
+    return df.withColumn(name, F.coalesce(bucket, F.lit(-1)).cast("long")), buckets + nulls
+
+
 def add_bucket(df: DataFrame, order_value: Column | str, rows_per_bucket: int | None = None,
                max_buckets: int = MAX_BUCKETS, name: str = BUCKET, width: int | None = None) -> DataFrame:
     """Add column ``name``: contiguous equal-width ranges of the numeric
@@ -68,18 +84,10 @@ def add_bucket(df: DataFrame, order_value: Column | str, rows_per_bucket: int |
     ``width`` instead: buckets of ``width`` consecutive values need no pass
     over the data.
     """
-    value = F.col(order_value) if isinstance(order_value, str) else order_value
-    # Rows whose order value is null sort first, so they form bucket -1.
     if width is not None:
+        value = F.col(order_value) if isinstance(order_value, str) else order_value
         return df.withColumn(name, F.coalesce((value.cast("long") / F.lit(width)).cast("long"), F.lit(-1)))
-    lo, hi, n = df.agg(F.min(value), F.max(value), F.count(value)).first()
-    per_bucket = _rows_per_bucket(df, rows_per_bucket)
-    if not n:
-        return df.withColumn(name, F.when(value.isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
-    buckets = min(max_buckets, max(1, -(-n // per_bucket)))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-    bucket = ((value - F.lit(int(lo))).cast("long") / F.lit(width)).cast("long")
-    return df.withColumn(name, F.coalesce(bucket, F.lit(-1)).cast("long"))
+    return _bucketed(df, order_value, rows_per_bucket, max_buckets, name)[0]
 
 
 def _within(spec: Running, frame) -> Column:
@@ -141,14 +149,20 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     """
     order = [F.col(o) if isinstance(o, str) else o for o in order]
     keys = list(keys)
+    buckets = None
     if bucket is None:
-        df = add_bucket(df, order_value, rows_per_bucket)
+        df, buckets = _bucketed(df, order_value, rows_per_bucket, MAX_BUCKETS, BUCKET)
         bucket_name = BUCKET
     else:
         bucket_name = bucket
     part = Window.partitionBy(*keys, bucket_name).orderBy(*order)
     frames = {True: part.rowsBetween(Window.unboundedPreceding, Window.currentRow),
               False: part.rowsBetween(Window.unboundedPreceding, -1)}
+    if buckets == 1:
+        # Small input: one bucket, so each key is one window partition and
+        # there is nothing to carry in.
+        return df.select(*[F.col(c) for c in df.columns if c != BUCKET],
+                         *[_within(s, frames[s.inclusive]).alias(s.name) for s in specs])
     inner_names = [f"_in_{i}" for i in range(len(specs))]
     scanned = df.select("*", *[_within(s, frames[s.inclusive]).alias(n)
                                for s, n in zip(specs, inner_names)])
@@ -198,13 +212,22 @@ def flagged_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """
     order = [F.col(o) if isinstance(o, str) else o for o in order]
     keys = list(keys)
+    buckets = None
     if bucket is None:
-        df = add_bucket(df, order_value, rows_per_bucket)
+        df, buckets = _bucketed(df, order_value, rows_per_bucket, MAX_BUCKETS, BUCKET)
         bucket_name = BUCKET
     else:
         bucket_name = bucket
     part = Window.partitionBy(*keys, bucket_name).orderBy(*order)
     prev = F.lag(value).over(part)
+    if buckets == 1:
+        # Small input: one bucket, so each key is one window partition.
+        flagged = df.select("*", prev.alias("_fp"), flag(prev, value).cast("long").alias("_rf"))
+        extra = [F.col("_fp").alias(previous)] if previous else []
+        return flagged.select(
+            *[F.col(c) for c in df.columns if c != BUCKET], F.col("_rf").alias(f"{name}_flag"),
+            F.sum("_rf").over(part.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(name),
+            *extra)
     scanned = df.select("*", value.alias("_fv"), prev.alias("_fp"), F.row_number().over(part).alias("_pos"),
                         F.count(F.lit(1)).over(Window.partitionBy(*keys, bucket_name)).alias("_n"))
     inner_flag = F.when(F.col("_fp").isNull(), F.lit(0)).otherwise(flag(F.col("_fp"), F.col("_fv")))
