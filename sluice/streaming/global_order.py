@@ -1,0 +1,81 @@
+"""Adjacent pairs in one global event-time order, on a stream.
+
+The unkeyed pattern (two neighbouring readings, in ``(ts, seq)`` order over
+all sensors, that both satisfy a condition) needs the rows in one order, but
+not in one task.  Each micro-batch, inside ``foreachBatch``, adds its rows to
+the rows still pending, takes the ones the watermark has made final (event
+time at or below the largest event time seen minus the allowed disorder),
+and runs the batch operator on them: a bucketed row numbering and an
+equi-join, spread over the cluster.  The last final row is carried into the
+next micro-batch so pairs across the cut are found, and the pending rows and
+the carry are written as a state version named by batch id, so a replayed
+batch rewrites the same output and state.  Rows later than the watermark
+are dropped, as a watermark drops them elsewhere.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from sluice.operators.patterns import adjacent_pairs
+
+ROW_COLUMNS = ["seq", "id", "ts"]
+
+
+def _previous_state(spark, state: str, batch_id: int) -> tuple[DataFrame | None, int | None]:
+    try:
+        versions = spark.read.parquet(state)
+    except AnalysisException:
+        return None, None
+    earlier = versions.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
+    if earlier is None:
+        return None, None
+    rows = versions.where(F.col("version") == earlier).drop("version")
+    high = rows.where(F.col("role") == "high").agg(F.max("ts")).first()[0]
+    return rows, high
+
+
+def start_adjacent_pairs(readings: DataFrame, condition: Column, output: str, state: str, checkpoint: str,
+                         disorder_ms: int = 3_600_000, available_now: bool = True) -> StreamingQuery:
+    """Report neighbouring rows (``seq, id, ts``) that both satisfy
+    ``condition`` as ``first_seq, second_seq, first_ts, second_ts``."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.select(*ROW_COLUMNS)
+        previous, high = _previous_state(spark, state, batch_id)
+        batch_high = fresh.agg(F.max("ts")).first()[0]
+        if previous is not None and high is not None:
+            old_mark = high - disorder_ms
+            fresh = fresh.where(F.col("ts") > old_mark)
+            pending = previous.where(F.col("role") == "pending").select(*ROW_COLUMNS)
+            carry = previous.where(F.col("role") == "carry").select(*ROW_COLUMNS)
+        else:
+            pending = carry = spark.createDataFrame([], "seq bigint, id string, ts bigint")
+        known = [h for h in (high, batch_high) if h is not None]
+        if not known:
+            return
+        high = max(known)
+        rows = pending.unionByName(fresh)
+        mark = high - disorder_ms
+        final = rows.where(F.col("ts") <= mark)
+        waiting = rows.where(F.col("ts") > mark)
+        considered = carry.unionByName(final)
+        pairs = adjacent_pairs(considered, ["ts", "seq"], condition, ["seq", "ts"])
+        carried = [r.seq for r in carry.collect()]
+        if carried:
+            pairs = pairs.where(~F.col("second_seq").isin(carried))
+        pairs.select("first_seq", "second_seq", "first_ts", "second_ts").write.mode("overwrite").parquet(
+            f"{output}/batch_id={batch_id}")
+        last = considered.orderBy(F.col("ts").desc(), F.col("seq").desc()).limit(1)
+        next_state = (waiting.withColumn("role", F.lit("pending"))
+                      .unionByName(last.withColumn("role", F.lit("carry")))
+                      .unionByName(spark.createDataFrame([(None, None, high, "high")],
+                                                         "seq bigint, id string, ts bigint, role string")))
+        next_state.write.mode("overwrite").parquet(f"{state}/version={batch_id}")
+
+    writer = readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    return writer.start()

@@ -350,3 +350,23 @@ def test_side_outputs_stream(spark, data_dir, scratch_dir):
                        available_now=True).awaitTermination()
     assert spark.read.parquet(f"{scratch_dir}/main").count() == rows.count()
     assert spark.read.parquet(f"{scratch_dir}/alerts").count() == rows.where("vc > 5").count()
+
+
+def test_adjacent_pairs_stream_equals_batch(spark, data_dir, scratch_dir):
+    from sluice.plans import sensors
+    from sluice.sources.tables import read_table_stream
+    from sluice.streaming.global_order import start_adjacent_pairs
+
+    base = f"{data_dir}/sf0.001"
+    landing = f"{scratch_dir}/landing"
+    _landed_readings(spark, base, landing)
+    last = read_table(spark, base, "sensor_readings").agg(F.max("seq"), F.max("ts")).first()
+    # A made-up reading a day later moves the watermark past every real row.
+    spark.createDataFrame([(last[0] + 1, "flush", last[1] + 86_400_000, 0, None)],
+                          "seq bigint, id string, ts bigint, vc int, arrived_at timestamp") \
+        .write.mode("append").parquet(landing)
+    stream = read_table_stream(spark, landing, "sensor_readings", max_files_per_trigger=1)
+    start_adjacent_pairs(stream, F.col("id") == "sensor_1", f"{scratch_dir}/pairs", f"{scratch_dir}/state",
+                         f"{scratch_dir}/chk").awaitTermination()
+    got = spark.read.parquet(f"{scratch_dir}/pairs").drop("batch_id")
+    assert canonical(got.collect()) == canonical(sensors.pattern_next(spark, base).collect())
