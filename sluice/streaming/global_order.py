@@ -1,15 +1,16 @@
-"""Adjacent pairs in one global event-time order, on a stream.
+"""Patterns over one global event-time order, on a stream: adjacent pairs and
+greedy repetition.
 
-The unkeyed pattern (two neighbouring readings, in ``(ts, seq)`` order over
-all sensors, that both satisfy a condition) needs the rows in one order, but
-not in one task.  Each micro-batch, inside ``foreachBatch``, adds its rows to
+An unkeyed pattern (neighbouring readings in ``(ts, seq)`` order over all
+sensors) needs the rows in one order, but not in one task.  Each micro-batch, inside ``foreachBatch``, adds its rows to
 the rows still pending, takes the ones the watermark has made final (event
 time at or below the largest event time seen minus the allowed disorder),
-and runs the batch operator on them: a bucketed row numbering and an
-equi-join, spread over the cluster.  The last final row is carried into the
-next micro-batch so pairs across the cut are found, and the pending rows and
-the carry are written as a state version named by batch id, so a replayed
-batch rewrites the same output and state.  Rows later than the watermark
+and runs the batch operator on them: a bucketed row numbering and
+equi-joins, spread over the cluster.  The last final row (and, for
+repetition, the last A rows) are carried into the next micro-batch so matches
+across the cut are found; only matches that end in this micro-batch's rows
+are written.  The pending rows and the carry are written as a state version
+named by batch id, so a replayed batch rewrites the same output and state.  Rows later than the watermark
 are dropped, as a watermark drops them elsewhere.
 """
 
@@ -19,9 +20,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.operators.patterns import adjacent_pairs
+from sluice.operators.patterns import adjacent_pairs, greedy_repeat_then
 
-ROW_COLUMNS = ["seq", "id", "ts"]
+ROW_COLUMNS = ["seq", "id", "ts", "vc"]
+ROW_SCHEMA = "seq bigint, id string, ts bigint, vc int"
 
 
 def _previous_state(spark, state: str, batch_id: int) -> tuple[DataFrame | None, int | None]:
@@ -37,10 +39,10 @@ def _previous_state(spark, state: str, batch_id: int) -> tuple[DataFrame | None,
     return rows, high
 
 
-def start_adjacent_pairs(readings: DataFrame, condition: Column, output: str, state: str, checkpoint: str,
-                         disorder_ms: int = 3_600_000, available_now: bool = True) -> StreamingQuery:
-    """Report neighbouring rows (``seq, id, ts``) that both satisfy
-    ``condition`` as ``first_seq, second_seq, first_ts, second_ts``."""
+def _start(readings: DataFrame, match, carry_rows, output: str, state: str, checkpoint: str,
+           disorder_ms: int, available_now: bool) -> StreamingQuery:
+    """Run ``match(rows, carried_seqs)`` over final rows each micro-batch;
+    ``carry_rows(rows)`` picks the rows to carry into the next one."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -48,12 +50,11 @@ def start_adjacent_pairs(readings: DataFrame, condition: Column, output: str, st
         previous, high = _previous_state(spark, state, batch_id)
         batch_high = fresh.agg(F.max("ts")).first()[0]
         if previous is not None and high is not None:
-            old_mark = high - disorder_ms
-            fresh = fresh.where(F.col("ts") > old_mark)
+            fresh = fresh.where(F.col("ts") > high - disorder_ms)
             pending = previous.where(F.col("role") == "pending").select(*ROW_COLUMNS)
             carry = previous.where(F.col("role") == "carry").select(*ROW_COLUMNS)
         else:
-            pending = carry = spark.createDataFrame([], "seq bigint, id string, ts bigint")
+            pending = carry = spark.createDataFrame([], ROW_SCHEMA)
         known = [h for h in (high, batch_high) if h is not None]
         if not known:
             return
@@ -63,19 +64,50 @@ def start_adjacent_pairs(readings: DataFrame, condition: Column, output: str, st
         final = rows.where(F.col("ts") <= mark)
         waiting = rows.where(F.col("ts") > mark)
         considered = carry.unionByName(final)
-        pairs = adjacent_pairs(considered, ["ts", "seq"], condition, ["seq", "ts"])
-        carried = [r.seq for r in carry.collect()]
-        if carried:
-            pairs = pairs.where(~F.col("second_seq").isin(carried))
-        pairs.select("first_seq", "second_seq", "first_ts", "second_ts").write.mode("overwrite").parquet(
-            f"{output}/batch_id={batch_id}")
-        last = considered.orderBy(F.col("ts").desc(), F.col("seq").desc()).limit(1)
+        carried = [r.seq for r in carry.select("seq").collect()]
+        match(considered, carried).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        high_row = spark.createDataFrame([(None, None, high, None, "high")], ROW_SCHEMA + ", role string")
         next_state = (waiting.withColumn("role", F.lit("pending"))
-                      .unionByName(last.withColumn("role", F.lit("carry")))
-                      .unionByName(spark.createDataFrame([(None, None, high, "high")],
-                                                         "seq bigint, id string, ts bigint, role string")))
+                      .unionByName(carry_rows(considered).withColumn("role", F.lit("carry")))
+                      .unionByName(high_row))
         next_state.write.mode("overwrite").parquet(f"{state}/version={batch_id}")
 
     writer = readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
+
+
+def _last_rows(rows: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` rows in ``(ts, seq)`` order (a top-n, merged from each
+    task's own top-n)."""
+    return rows.orderBy(F.col("ts").desc(), F.col("seq").desc()).limit(n)
+
+
+def start_adjacent_pairs(readings: DataFrame, condition: Column, output: str, state: str, checkpoint: str,
+                         disorder_ms: int = 3_600_000, available_now: bool = True) -> StreamingQuery:
+    """Report neighbouring rows (``seq, id, ts, vc``) that both satisfy
+    ``condition`` as ``first_seq, second_seq, first_ts, second_ts``."""
+    def match(rows, carried):
+        pairs = adjacent_pairs(rows, ["ts", "seq"], condition, ["seq", "ts"])
+        if carried:
+            pairs = pairs.where(~F.col("second_seq").isin(carried))
+        return pairs.select("first_seq", "second_seq", "first_ts", "second_ts")
+
+    return _start(readings, match, lambda rows: _last_rows(rows, 1), output, state, checkpoint,
+                  disorder_ms, available_now)
+
+
+def start_greedy_repeat(readings: DataFrame, is_a: Column, is_b: Column, output: str, state: str,
+                        checkpoint: str, max_repeat: int = 3, disorder_ms: int = 3_600_000,
+                        available_now: bool = True) -> StreamingQuery:
+    """Report one to ``max_repeat`` A rows followed directly by a B row,
+    matched greedily, as ``a_seqs, a_count, b_seq``.  The carry is the last
+    row and the last ``max_repeat - 1`` A rows."""
+    def match(rows, carried):
+        found = greedy_repeat_then(rows, ["ts", "seq"], "seq", is_a, is_b, max_repeat)
+        return found.where(~F.col("b_seq").isin(carried)) if carried else found
+
+    def carry_rows(rows):
+        return _last_rows(rows, 1).unionByName(_last_rows(rows.where(is_a), max_repeat - 1)).distinct()
+
+    return _start(readings, match, carry_rows, output, state, checkpoint, disorder_ms, available_now)

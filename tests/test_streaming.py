@@ -355,7 +355,7 @@ def test_side_outputs_stream(spark, data_dir, scratch_dir):
 def test_adjacent_pairs_stream_equals_batch(spark, data_dir, scratch_dir):
     from sluice.plans import sensors
     from sluice.sources.tables import read_table_stream
-    from sluice.streaming.global_order import start_adjacent_pairs
+    from sluice.streaming.global_order import start_adjacent_pairs, start_greedy_repeat
 
     base = f"{data_dir}/sf0.001"
     landing = f"{scratch_dir}/landing"
@@ -370,3 +370,20 @@ def test_adjacent_pairs_stream_equals_batch(spark, data_dir, scratch_dir):
                          f"{scratch_dir}/chk").awaitTermination()
     got = spark.read.parquet(f"{scratch_dir}/pairs").drop("batch_id")
     assert canonical(got.collect()) == canonical(sensors.pattern_next(spark, base).collect())
+
+    bigger = f"{data_dir}/sf0.01"
+    landing = f"{scratch_dir}/landing-greedy"
+    _landed_readings(spark, bigger, landing)
+    last = read_table(spark, bigger, "sensor_readings").agg(F.max("seq"), F.max("ts")).first()
+    # A made-up reading a day later moves the watermark past every real row.
+    spark.createDataFrame([(last[0] + 1, "flush", last[1] + 86_400_000, 0, None)],
+                          "seq bigint, id string, ts bigint, vc int, arrived_at timestamp") \
+        .write.mode("append").parquet(landing)
+    stream = read_table_stream(spark, landing, "sensor_readings", max_files_per_trigger=1)
+    start_greedy_repeat(stream, F.col("id") == "sensor_1", F.coalesce(F.col("vc") == 30, F.lit(False)),
+                        f"{scratch_dir}/greedy", f"{scratch_dir}/greedy-state", f"{scratch_dir}/greedy-chk"
+                        ).awaitTermination()
+    got = spark.read.parquet(f"{scratch_dir}/greedy").drop("batch_id")
+    expected = sensors.pattern_repeat_greedy(spark, bigger)
+    assert expected.count() > 0
+    assert canonical(got.collect()) == canonical(expected.collect())
