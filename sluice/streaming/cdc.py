@@ -6,8 +6,12 @@ so a replayed batch rewrites the same delta and a batch costs work in
 proportion to its own size, not to the table's.  The current table is the
 newest record per key over all deltas: the higher position wins, deletes stay
 as tombstones so an older change that arrives later cannot bring a key back,
-and copies change nothing.  The checkpoint folder lets the job resume after a
-stop.
+and copies change nothing.  ``compact`` folds the deltas written so far into
+a snapshot; readers then start from the newest snapshot and merge only the
+deltas after it.  The checkpoint folder lets the job resume after a stop.
+
+Layout under the state folder: ``deltas/version=<batch id>`` and
+``snapshots/upto=<batch id>``.
 """
 
 from __future__ import annotations
@@ -40,7 +44,7 @@ def delta_of(changes: DataFrame) -> DataFrame:
 def merge_batch(state: str):
     """``foreachBatch`` function writing a batch's delta to ``state``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        delta_of(batch).write.mode("overwrite").parquet(f"{state}/version={batch_id}")
+        delta_of(batch).write.mode("overwrite").parquet(f"{state}/deltas/version={batch_id}")
     return merge
 
 
@@ -52,12 +56,55 @@ def start_current_table(changes: DataFrame, state: str, checkpoint: str,
     return writer.start()
 
 
-def current_table(spark: SparkSession, state: str) -> DataFrame:
-    """The current table: newest record per key over every delta, without
-    deleted keys."""
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        deltas = spark.read.parquet(state)
+        return spark.read.parquet(path)
     except AnalysisException:
+        return None
+
+
+def _records(spark: SparkSession, state: str) -> DataFrame | None:
+    """Newest snapshot plus the deltas written after it."""
+    snapshots = _read(spark, f"{state}/snapshots")
+    deltas = _read(spark, f"{state}/deltas")
+    upto = snapshots.agg(F.max("upto")).first()[0] if snapshots is not None else None
+    parts = []
+    if upto is not None:
+        parts.append(snapshots.where(F.col("upto") == upto).drop("upto"))
+    if deltas is not None:
+        later = deltas if upto is None else deltas.where(F.col("version") > upto)
+        parts.append(later.drop("version"))
+    if not parts:
+        return None
+    records = parts[0]
+    for part in parts[1:]:
+        records = records.unionByName(part)
+    return _newest(records.select(*KEY, "position", "deleted", "ts", "vc"))
+
+
+def compact(spark: SparkSession, state: str) -> int | None:
+    """Fold every delta written so far (and the previous snapshot) into a
+    new snapshot, tombstones included; returns the batch id it covers.  Run
+    it between runs of the stream, so no micro-batch is writing a delta."""
+    deltas = _read(spark, f"{state}/deltas")
+    if deltas is None:
+        return None
+    upto = deltas.agg(F.max("version")).first()[0]
+    snapshots = _read(spark, f"{state}/snapshots")
+    base = snapshots.agg(F.max("upto")).first()[0] if snapshots is not None else None
+    parts = [deltas.where(F.col("version") <= upto).drop("version")]
+    if base is not None:
+        parts.append(snapshots.where(F.col("upto") == base).drop("upto"))
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    _newest(merged.select(*KEY, "position", "deleted", "ts", "vc")).write.mode("overwrite").parquet(
+        f"{state}/snapshots/upto={upto}")
+    return upto
+
+
+def current_table(spark: SparkSession, state: str) -> DataFrame:
+    """The current table: newest record per key over the newest snapshot and
+    the deltas after it, without deleted keys."""
+    newest = _records(spark, state)
+    if newest is None:
         return spark.createDataFrame([], TABLE_SCHEMA)
-    newest = _newest(deltas.select(*KEY, "position", "deleted", "ts", "vc"))
     return newest.where(F.col("deleted") == 0).select(*KEY, "ts", "vc", "position")

@@ -49,6 +49,8 @@ def test_change_fed_table_matches_batch(spark, data_dir, scratch_dir):
         records.where(F.pmod(F.col("position"), F.lit(3)) == part).write.mode("append").parquet(landing)
         stream = spark.readStream.schema(stream_schema).option("maxFilesPerTrigger", 2).parquet(landing)
         cdc.start_current_table(stream, state, checkpoint).awaitTermination()
+        if part == 1:
+            assert cdc.compact(spark, state) is not None
     got = cdc.current_table(spark, state)
     assert canonical(got.collect()) == canonical(changes.current_rows(records).collect())
 
