@@ -32,6 +32,7 @@ c AS (SELECT line_id, file_name, f[1] AS id,
 SELECT line_id, file_name, id, ts, vc FROM c WHERE id <> '' AND ts IS NOT NULL AND vc IS NOT NULL
 """
 
+
 class TaskResource:
     """A per-task resource for a mapping function: opened once before a
     task's first row and closed once after its last, also when the task
