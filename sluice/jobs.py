@@ -17,7 +17,7 @@ _MODULES = (changes, lines, orders, publish, sensor_windows, sensors, shop, text
 _HELPERS = {"readings", "distinct_ids", "page_views", "relay_sql", "map_partitions_with_setup",
             "split_order_log", "split_receipt_log", "publish_filter_to_csv", "publish_db_append",
             "publish_db_upsert", "publish_kv_latest", "publish_kv_hash", "publish_search_index",
-            "publish_topic", "write_side_outputs", "write_rising_alerts", "publish_flat_changes",
+            "publish_topic", "topic_messages", "write_side_outputs", "write_rising_alerts", "publish_flat_changes",
             "word_count_files"}
 
 

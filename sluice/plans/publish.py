@@ -147,7 +147,17 @@ SELECT seq, id || ',' || CAST(ts AS VARCHAR) || ',' || coalesce(CAST(vc AS VARCH
 """
 
 
+def topic_messages(df: DataFrame) -> DataFrame:
+    """The columns the topic writer sends: ``key`` (when present), ``value``
+    and, when the payload has a ``record_id``, a ``record_id`` message header
+    that readers use to drop repeated deliveries."""
+    columns = [F.col(c) for c in ("key", "value") if c in df.columns]
+    if "record_id" in df.columns:
+        header = F.struct(F.lit("record_id").alias("key"), F.col("record_id").cast("string").cast("binary").alias("value"))
+        columns.append(F.array(header).alias("headers"))
+    return df.select(*columns)
+
+
 def publish_topic(df: DataFrame, servers: str, topic: str) -> None:
-    """Send ``key``/``value`` messages (a ``record_id`` travels as a header-free
-    field of the payload table and is dropped here)."""
-    topics.write_topic(df.select(*[c for c in ("key", "value") if c in df.columns]), servers, topic)
+    """Send a payload table's messages to ``topic``."""
+    topics.write_topic(topic_messages(df), servers, topic)

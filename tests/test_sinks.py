@@ -116,3 +116,13 @@ def test_topic_partitions_spread_evenly(spark, data_dir):
     payload = round_robin(publish.sensor_topic_json(spark, f"{data_dir}/sf0.001"), 4)
     counts = sorted(r["count"] for r in payload.groupBy("partition").count().collect())
     assert len(counts) == 4 and counts[-1] - counts[0] <= 1 + payload.count() // 10
+
+
+def test_keyed_topic_messages_carry_the_record_id_header(spark, data_dir):
+    payload = publish.sensor_topic_keyed(spark, f"{data_dir}/sf0.001")
+    messages = publish.topic_messages(payload)
+    assert messages.columns == ["key", "value", "headers"]
+    row = messages.first()
+    assert row.key == b"sensor" and row.headers[0].key == "record_id"
+    ids = {int(bytes(r.headers[0].value)) for r in messages.collect()}
+    assert ids == {r.record_id for r in payload.collect()}
