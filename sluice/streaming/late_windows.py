@@ -50,4 +50,5 @@ def start_late_window_counts(spark: SparkSession, landing: str, sink: str, check
 
 
 def current_window_counts(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_by_key(spark, sink, ["id", "window_start"], ["window_end", "cnt"])
+    return latest_by_key(spark, sink, ["id", "window_start"], ["window_end", "cnt"],
+                         "id string, window_start timestamp, window_end timestamp, cnt bigint")

@@ -7,6 +7,7 @@ rewrite the same files, and readers take the newest batch per key.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
@@ -17,10 +18,16 @@ def batch_writer(path: str):
     return write
 
 
-def latest_by_key(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+def latest_by_key(spark: SparkSession, path: str, keys: list[str], values: list[str],
+                  schema: str | None = None) -> DataFrame:
     """The current table of an update-mode sink: per key, the values written
-    by the newest batch."""
-    written = spark.read.parquet(path)
+    by the newest batch (empty, with ``schema``, before the first batch)."""
+    try:
+        written = spark.read.parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     latest = written.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

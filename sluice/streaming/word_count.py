@@ -35,7 +35,7 @@ def start_word_count(lines: DataFrame, sink: str, checkpoint: str,
 
 def word_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Current ``word, cnt`` table of a word-count sink."""
-    return latest_by_key(spark, sink, ["word"], ["cnt"])
+    return latest_by_key(spark, sink, ["word"], ["cnt"], "word string, cnt bigint")
 
 
 def run_word_count(spark: SparkSession, landing: str, sink: str, checkpoint: str,

@@ -389,3 +389,8 @@ def test_adjacent_pairs_stream_equals_batch(spark, data_dir, scratch_dir):
     expected = sensors.pattern_repeat_greedy(spark, bigger)
     assert expected.count() > 0
     assert canonical(got.collect()) == canonical(expected.collect())
+
+
+def test_word_counts_before_any_batch_are_empty(spark, scratch_dir):
+    got = word_count.word_counts(spark, f"{scratch_dir}/no-sink-yet")
+    assert got.count() == 0 and got.columns == ["word", "cnt"]
