@@ -8,6 +8,7 @@ options; nothing is fixed in the jobs.
     python -m sluice word-count --landing DIR --sink DIR --checkpoint DIR [--once]
     python -m sluice late-windows --landing DIR --sink DIR --checkpoint DIR [--once]
     python -m sluice cdc --changes DIR --state DIR --checkpoint DIR [--once]
+    python -m sluice cdc-compact --state DIR
     python -m sluice relay --tables DIR --servers HOSTS --topic NAME
 """
 
@@ -67,6 +68,9 @@ def main(argv: list[str] | None = None) -> int:
         stream.add_argument("--checkpoint", required=True)
         stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
 
+    compact = sub.add_parser("cdc-compact", help="fold the change-table deltas into a snapshot")
+    compact.add_argument("--state", required=True)
+
     relay = sub.add_parser("relay", help="SQL relay from the CSV topic table to a message topic")
     relay.add_argument("--tables", required=True)
     relay.add_argument("--servers", required=True)
@@ -106,6 +110,9 @@ def main(argv: list[str] | None = None) -> int:
         from sluice.streaming.cdc import start_current_table
         changes = read_table_stream(spark, args.source, "sensor_changes")
         start_current_table(changes, args.target, args.checkpoint, available_now=args.once).awaitTermination()
+    elif args.command == "cdc-compact":
+        from sluice.streaming.cdc import compact
+        print(compact(spark, args.state))
     elif args.command == "relay":
         from sluice.plans.topics import topic_sql_relay
         from sluice.sinks.topics import write_topic

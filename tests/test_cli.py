@@ -30,3 +30,17 @@ def test_ingest_writes_kept_and_quarantined_lines(spark, data_dir, scratch_dir):
     assert spark.read.parquet(kept).count() == lines.sensor_lines_parse(spark, base).count()
     assert spark.read.parquet(kept).count() + spark.read.parquet(bad).count() == total
     assert spark.read.parquet(bad).where("reason IS NULL").count() == 0
+
+
+def test_change_table_compaction_from_the_command_line(spark, data_dir, scratch_dir):
+    from sluice.sources import changes
+    from sluice.streaming import cdc
+    from tests.sql_check import canonical
+
+    records = spark.read.parquet(f"{data_dir}/odd/sensor_changes.parquet")
+    state = f"{scratch_dir}/state"
+    merge = cdc.merge_batch(state)
+    merge(records.where("position % 2 = 0"), 0)
+    merge(records.where("position % 2 = 1"), 1)
+    assert cli.main(["cdc-compact", "--state", state]) == 0
+    assert canonical(cdc.current_table(spark, state).collect()) == canonical(changes.current_rows(records).collect())
