@@ -230,3 +230,52 @@ def aggregate_stream(readings: DataFrame, key: str, value: str, accumulator, out
     return (readings.select(key, value, arrival).groupBy(key)
             .transformWithStateInPandas(AccumulatorState(accumulator, value, arrival),
                                         output_schema, "Append", "None"))
+
+
+TUMBLING_COUNT_SCHEMA = StructType([StructField("rows", LongType()), StructField("first_seq", LongType()),
+                                    StructField("vc_sum", LongType()), StructField("present", LongType())])
+
+
+class TumblingCountWindow(StatefulProcessor):
+    """Per sensor: consecutive groups of ``size`` readings; a group fires when
+    its last reading arrives, and an unfinished group waits in value state."""
+
+    def __init__(self, size: int = 5):
+        self.size = size
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.group = handle.getValueState("group", TUMBLING_COUNT_SCHEMA)
+        self.fired = handle.getValueState("fired", StructType([StructField("windows", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        rows_in, first_seq, vc_sum, present = self.group.get() if self.group.exists() else (0, None, 0, 0)
+        windows = self.fired.get()[0] if self.fired.exists() else 0
+        out = []
+        for seq, vc in zip(pdf["seq"], pdf["vc"]):
+            if rows_in == 0:
+                first_seq = int(seq)
+            rows_in += 1
+            if not pd.isna(vc):
+                vc_sum, present = vc_sum + int(vc), present + 1
+            if rows_in == self.size:
+                windows += 1
+                out.append((key[0], windows, first_seq, int(seq), vc_sum if present else None))
+                rows_in, first_seq, vc_sum, present = 0, None, 0, 0
+        self.group.update((rows_in, first_seq, vc_sum, present))
+        self.fired.update((windows,))
+        if out:
+            frame = pd.DataFrame(out, columns=["id", "window_no", "first_seq", "last_seq", "vc_sum"])
+            frame["vc_sum"] = pd.array(frame["vc_sum"], dtype="Int64")
+            yield frame
+
+    def close(self) -> None:
+        pass
+
+
+def count_window_tumbling_stream(readings: DataFrame, size: int = 5) -> DataFrame:
+    """Per sensor, the level sum over each full group of ``size`` readings."""
+    return (readings.select("seq", "id", "vc").groupBy("id")
+            .transformWithStateInPandas(TumblingCountWindow(size),
+                                        "id string, window_no bigint, first_seq bigint, last_seq bigint, "
+                                        "vc_sum bigint", "Append", "None"))

@@ -129,6 +129,9 @@ def test_arrival_order_state_streams_equal_batch(spark, data_dir, scratch_dir):
         "count": (keyed_state.count_window_sliding_stream,
                   windows.count_windows_sliding(rows, ["id"], "seq", 5, 2, "vc").select(
                       "id", "seq", "rows", "vc_sum")),
+        "tumbling": (keyed_state.count_window_tumbling_stream,
+                     windows.count_windows_tumbling(rows, ["id"], "seq", 5, "vc").select(
+                         "id", "window_no", "first_seq", "last_seq", "vc_sum")),
     }
     for name, (job, expected) in jobs.items():
         stream = read_table_stream(spark, f"{scratch_dir}/landing", "sensor_readings", max_files_per_trigger=1)
