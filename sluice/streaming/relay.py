@@ -73,3 +73,15 @@ def start_side_outputs(flagged: DataFrame, main_path: str, alert_path: str, chec
     writer = flagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
+
+
+def window_fold_stream(readings: DataFrame, size: str = "20 seconds", disorder: str = "1 minute") -> DataFrame:
+    """Per sensor and arrival-time window of a stream, the left fold (first
+    level minus all later ones) and the last reading's time, emitted once the
+    watermark passes the window (append mode)."""
+    rows = readings.where(F.col("vc").isNotNull()).withWatermark("arrived_at", disorder)
+    vc = F.col("vc").cast("long")
+    return (rows.groupBy("id", F.window("arrived_at", size).alias("w"))
+            .agg(F.max_by("ts", "seq").alias("last_ts"), (2 * F.min_by(vc, "seq") - F.sum(vc)).alias("folded"))
+            .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "last_ts", "folded"))

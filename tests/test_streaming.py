@@ -397,3 +397,24 @@ def test_adjacent_pairs_stream_equals_batch(spark, data_dir, scratch_dir):
 def test_word_counts_before_any_batch_are_empty(spark, scratch_dir):
     got = word_count.word_counts(spark, f"{scratch_dir}/no-sink-yet")
     assert got.count() == 0 and got.columns == ["word", "cnt"]
+
+
+def test_window_fold_stream_equals_batch(spark, data_dir, scratch_dir):
+    import datetime
+
+    from sluice.plans import sensor_windows
+    from sluice.sources.tables import read_table_stream
+    from sluice.streaming.relay import window_fold_stream
+
+    base = f"{data_dir}/sf0.001"
+    landing = f"{scratch_dir}/landing"
+    rows = _landed_readings(spark, base, landing)
+    last = rows.agg(F.max("seq"), F.max("arrived_at")).first()
+    # A made-up reading a day later moves the watermark past every real row.
+    spark.createDataFrame([(last[0] + 1, "flush", 0, 0, last[1] + datetime.timedelta(days=1))],
+                          "seq bigint, id string, ts bigint, vc int, arrived_at timestamp") \
+        .write.mode("append").parquet(landing)
+    stream = read_table_stream(spark, landing, "sensor_readings", max_files_per_trigger=1)
+    _run_to_folder(window_fold_stream(stream, disorder="1 hour"), f"{scratch_dir}/fold", f"{scratch_dir}/fold-chk")
+    got = spark.read.parquet(f"{scratch_dir}/fold").where(F.col("id") != "flush")
+    assert canonical(got.collect()) == canonical(sensor_windows.window_fold(spark, base).collect())
