@@ -11,22 +11,27 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.tokens import TextEncoder
+from sluice.llm.tokens import worker_encoder
 from sluice.session import cut_lineage
 
 _ENCODED = "doc_id long, part long, first long, tokens long, ids binary"
 
 
+def id_bytes(ids: np.ndarray) -> bytes:
+    return ids.astype("<u4").tobytes()
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame:
     """Token ids of every document (little-endian, 4 bytes each) with ``end_id``
     behind them, the number of its partition, and the tokens before it there."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(tokenizer_path, lambda ids: ids.astype("<u4").tobytes())
+        encoder = worker_encoder(tokenizer_path, id_bytes)
         part, first, end = TaskContext.get().partitionId(), 0, end_id.to_bytes(4, "little")
         for batch in batches:
             ids = [b"".join(encoder.encode(t)) + end if t else end for t in batch["text"]]
@@ -48,10 +53,10 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int =
     """
     encoded = cut_lineage(encode_documents(docs, tokenizer_path, end_id), "token-ids")
     totals = encoded.groupBy("part").agg(F.sum("tokens").alias("total"))
-    # One row per input partition: the only thing that is summed in one task.
+    # One row per input partition, summed in one task and sent to all.
     before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
     at, tokens = F.col("at"), F.col("tokens")
-    placed = encoded.join(before, "part").withColumn("at", F.col("before") + F.col("first"))
+    placed = encoded.join(F.broadcast(before), "part").withColumn("at", F.col("before") + F.col("first"))
     last = at + tokens - 1
 
     def piece(k):

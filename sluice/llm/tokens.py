@@ -11,8 +11,10 @@ overlap is widened until there is one.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ MEMORY_PIECES = 1 << 20
 
 # Python also counts \x1c-\x1f as white space; tokenizers do not.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: How byte-level tokenizers cut a text before they merge bytes.
+_BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BOUNDARY = re.compile(r"(?<=[\S\x1c-\x1f])(?=[^\S\x1c-\x1f])")
 
 
@@ -52,6 +56,7 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.pack, self.chunk_chars, self.overlap_chars = pack, chunk_chars, overlap_chars
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merger = byte_merger(self.tokenizer)
         self.exact: dict[str, object] = {}
         self.spaced: dict[str, object] = {}
 
@@ -91,6 +96,10 @@ class TextEncoder:
     def learn(self, memory: dict, keys: list[str], pieces: list[str]) -> None:
         """Remember what is kept for each piece.  Many are encoded at a time,
         with a special token between them to tell them apart."""
+        if self.merger:
+            for key, piece in zip(keys, pieces):
+                memory[key] = self.pack(np.array(self.merger.encode(piece, allowed_special="all"), np.uint32))
+            return
         between = self.special[0] if self.special else None
         alone = [not between or "<" in p or any(s in p for s in self.special) for p in pieces]
         joined = [i for i, a in enumerate(alone) if not a]
@@ -134,6 +143,34 @@ class TextEncoder:
         yield left[0][skip:]
 
 
+def byte_merger(tokenizer):
+    """The same tokenizer in a library that merges single words faster, or None.
+
+    It merges the pair with the lowest id first.  That is the same for a byte-level
+    tokenizer whose merges are numbered in their order behind the 256 bytes."""
+    spec = json.loads(tokenizer.to_str())
+    model, cut = spec["model"], spec["pre_tokenizer"]
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model.get("merges", ())]
+    if (spec["normalizer"] or cut != plain or model["type"] != "BPE" or model["end_of_word_suffix"]
+            or any(model["vocab"].get(token) != 256 + i for i, token in enumerate(merged))):
+        return None
+    import tiktoken
+
+    # Bytes that are no printable Latin-1 character are written as characters from 256 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*shown}))}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(map(letters.get, t)): i for t, i in model["vocab"].items() if t not in special}
+    return tiktoken.Encoding("merger", pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens=special)
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(*options) -> TextEncoder:
+    """One encoder for all tasks that a Python worker runs, so that its memory lasts."""
+    return TextEncoder(*options)
+
+
 def splice(text: str, left: tuple, right: tuple, start: int, end: int) -> tuple[int, int] | None:
     """Numbers of the tokens at which ``left`` may stop and ``right`` go on: the
     first ones behind a white-space boundary in ``text[start:end]`` from which
@@ -153,7 +190,7 @@ def token_count(text: Column, tokenizer_path: str, chunk_chars: int = CHUNK_CHAR
     ``tokenizer_path`` must lead to the same file on every executor."""
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TextEncoder(tokenizer_path, len, chunk_chars, overlap_chars)
+        encoder = worker_encoder(tokenizer_path, len, chunk_chars, overlap_chars)
         for texts in batches:
             yield pd.Series([sum(encoder.encode(t)) if t else 0 for t in texts], dtype="int64")
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,15 +26,15 @@ from pyspark.sql import functions as F
 from sluice.llm.samples import labelled_sample
 
 #: Labelled documents of each class that the model is trained on at most.
-TRAIN_PER_CLASS = 6000
+TRAIN_PER_CLASS = 3000
 #: Lengths of word beginnings used as features besides the whole word.
 BEGINNINGS = 4, 5, 6
 #: Times more frequent in toxic documents than in others to label a word as toxic.
 TELLING = 20.0
 #: Toxic documents with a feature below which it says nothing.
 MIN_DOCUMENTS = 3
-#: Words around a telling word that the field is trained on.
-CONTEXT = 12
+#: Words around a telling word that the field is trained on, and such places in a document.
+CONTEXT, PLACES = 8, 6
 #: Run of featureless words from which its length makes no difference any more.
 LONGEST_RUN = 2048
 #: Words that one Python worker remembers before its memory starts afresh.
@@ -62,18 +62,22 @@ class Field:
 
 def telling_features(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> set[str]:
     """Features that occur almost only in toxic documents."""
-    seen = Counter(), Counter()
-    totals = [1e-9 + sum(weight[toxic == c]) for c in (0, 1)]
-    documents: Counter = Counter()
+    found: dict[str, list[float]] = defaultdict(lambda: [0, 0.0, 0.0])  # toxic documents, and weights of both classes
     for text, label, w in zip(texts, toxic, weight):
-        found = {f for word in set(text.split()) for f in word_features(word)}
         if label:
-            documents.update(found)
-        for f in found:
-            seen[label][f] += w
-    smooth = max(weight)
-    return {f for f, n in documents.items() if n >= MIN_DOCUMENTS
-            and (seen[1][f] / totals[1]) / ((seen[0][f] + smooth / 2) / totals[0]) >= TELLING}
+            for f in {f for word in set(text.split()) for f in word_features(word)}:
+                found[f][0] += 1
+                found[f][2] += w
+    found = {f: n for f, n in found.items() if n[0] >= MIN_DOCUMENTS}
+    known: dict[str, list[str]] = {}
+    for text, label, w in zip(texts, toxic, weight):
+        if not label:
+            words = set(text.split())
+            known.update((word, [f for f in word_features(word) if f in found]) for word in words if word not in known)
+            for f in {f for word in words for f in known[word]}:
+                found[f][1] += w
+    plain, bad, smooth = *(1e-9 + sum(weight[toxic == c]) for c in (0, 1)), max(weight) / 2
+    return {f for f, (_, a, b) in found.items() if b / bad >= TELLING * (a + smooth) / plain}
 
 
 def marginals(emit: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +100,7 @@ def marginals(emit: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return (both[:, :, 1] / both.sum(2)).T, pairs.sum((0, 1))
 
 
-def train_field(texts: list[str], toxic: np.ndarray, weight: np.ndarray, rounds: int = 150) -> Field:
+def train_field(texts: list[str], toxic: np.ndarray, weight: np.ndarray, rounds: int = 100) -> Field:
     """Fit the field to windows around telling words, and as many without any."""
     telling = telling_features(texts, toxic, weight)
     number = {f: i + 1 for i, f in enumerate(sorted(telling))}  # 0: no feature
@@ -108,7 +112,7 @@ def train_field(texts: list[str], toxic: np.ndarray, weight: np.ndarray, rounds:
         for w in words:
             if w not in known:
                 known[w] = [number[f] for f in word_features(w) if f in number]
-        places = [i for i, w in enumerate(words) if known[w]][:20] or [int(rng.integers(len(words) or 1))]
+        places = [i for i, w in enumerate(words) if known[w]][:PLACES] or [int(rng.integers(len(words) or 1))]
         for place in places:
             window = np.zeros((2 * CONTEXT + 1, width), np.int64)
             for k, w in enumerate(words[max(0, place - CONTEXT):place + CONTEXT + 1]):
