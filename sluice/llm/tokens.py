@@ -71,12 +71,13 @@ class TextEncoder:
         first, *rest = text.replace("\n", " \n").split(" ")
         found = [*map(self.spaced.get, rest)]
         if None in found:
-            new = {p for p, f in zip(rest, found) if f is None}
+            places = [i for i, f in enumerate(found) if f is None]
+            new = [*{rest[i] for i in places}]
             if not all(p and not p[-1].isspace() for p in new):
                 return self.by_pattern(text)
-            new = list(new)
             self.learn(self.spaced, new, [p if p[0] == "\n" else " " + p for p in new])
-            found = [*map(self.spaced.get, rest)]
+            for i in places:
+                found[i] = self.spaced[rest[i]]
         if not first or first[-1].isspace():
             return self.by_pattern(text)
         if first not in self.exact:
@@ -97,8 +98,10 @@ class TextEncoder:
         """Remember what is kept for each piece.  Many are encoded at a time,
         with a special token between them to tell them apart."""
         if self.merger:
+            plain, whole = self.merger.encode_ordinary, self.merger.encode
             for key, piece in zip(keys, pieces):
-                memory[key] = self.pack(np.array(self.merger.encode(piece, allowed_special="all"), np.uint32))
+                ids = whole(piece, allowed_special="all") if "<" in piece else plain(piece)
+                memory[key] = self.pack(np.array(ids, np.uint32))
             return
         between = self.special[0] if self.special else None
         alone = [not between or "<" in p or any(s in p for s in self.special) for p in pieces]
