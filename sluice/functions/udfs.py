@@ -130,6 +130,9 @@ class TopK(Accumulator):
         return [(value, rank) for rank, value in enumerate(acc, start=1)]
 
 
+#: Keys whose partial states a task holds before it passes them on.
+MAX_HELD_KEYS = 50_000
+
 #: Aggregate functions registered by name.
 AGGREGATES: dict[str, Accumulator] = {}
 
@@ -165,22 +168,34 @@ def aggregate(df: DataFrame, key: str | list[str], value: str, function: str | A
             for k, values in pdf.groupby(grouper, sort=False, dropna=False)[value]:
                 k = as_tuple(k)
                 held[k] = acc.add(held.get(k, acc.create()), values)
+            if len(held) > MAX_HELD_KEYS:
+                yield flushed(held)
         if held:
-            rows = [(*k, *acc.to_state(a)) for k, a in held.items()]
-            yield pd.DataFrame(rows, columns=[*keys, *states])
+            yield flushed(held)
+
+    def flushed(held: dict) -> pd.DataFrame:
+        rows = [(*k, *acc.to_state(a)) for k, a in held.items()]
+        held.clear()
+        return pd.DataFrame(rows, columns=[*keys, *states])
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict = {}
+        key, held = None, None  # rows come sorted, so one key is held at a time
         for pdf in batches:
+            rows: list = []
             for row in zip(*[pdf[c] for c in keys], *[pdf[c] for c in states]):
-                k, state = tuple(row[:len(keys)]), acc.from_state(row[len(keys):])
-                held[k] = acc.merge(held[k], state) if k in held else state
-        rows = [r for k, a in held.items() for r in acc.emit(k, a)]
-        if rows:
+                k, state = tuple(None if pd.isna(v) else v for v in row[:len(keys)]), acc.from_state(row[len(keys):])
+                if k == key:
+                    held = acc.merge(held, state)
+                else:
+                    rows += acc.emit(key, held) if key is not None else []
+                    key, held = k, state
+            if rows:
+                yield pd.DataFrame(rows, columns=out_cols)
+        if key is not None and (rows := list(acc.emit(key, held))):
             yield pd.DataFrame(rows, columns=out_cols)
 
     partials = df.select(*keys, value).mapInPandas(partial, partial_schema)
-    return partials.repartition(*keys).mapInPandas(final, output_schema)
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(final, output_schema)
 
 
 def register_sql_functions(spark: SparkSession) -> None:

@@ -17,7 +17,7 @@ over a key or over the table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sluice.session import cut_lineage
 from sluice.operators.scan import BUCKET, Running, add_bucket, row_index, running
@@ -68,11 +68,7 @@ def failure_streaks(events: DataFrame, key: str, time: str, arrival: str, kind:
     end a match started in its own slot or the one before, so each row is
     compared with its neighbours in time, never with a whole run.
     """
-    marked = add_bucket(events.select(key, time, arrival, kind), time, rows_per_bucket)
-    scanned = running(marked, [key], [time, arrival], time,
-                      [Running("_run", "sum", F.when(F.col(kind) == fail, 0).otherwise(1)),
-                       Running("_rn", "count", F.lit(1))], bucket=BUCKET)
-    fails = cut_lineage(scanned.where(F.col(kind) == fail)).withColumn(
+    fails = cut_lineage(_failure_runs(events, key, time, arrival, kind, fail, rows_per_bucket)).withColumn(
         "_slot", F.floor(F.col(time) / F.lit(within)).cast("long"))
     starts = fails.select(key, "_run", "_slot", F.col("_rn").alias("_i"),
                           F.col(arrival).alias("first_seq"), F.col(time).alias("first_time"))
@@ -86,6 +82,33 @@ def failure_streaks(events: DataFrame, key: str, time: str, arrival: str, kind:
                         (F.col("_j") - F.col("_i") + 1).cast("long").alias("fails"))
 
 
+def _failure_runs(events: DataFrame, key: str, time: str, arrival: str, kind: str, fail: str,
+                  rows_per_bucket: int | None) -> DataFrame:
+    """The ``fail`` rows with their run's number and their row number in the key."""
+    marked = add_bucket(events.select(key, time, arrival, kind), time, rows_per_bucket)
+    scanned = running(marked, [key], [time, arrival], time,
+                      [Running("_run", "sum", F.when(F.col(kind) == fail, 0).otherwise(1)),
+                       Running("_rn", "count", F.lit(1))], bucket=BUCKET)
+    return scanned.where(F.col(kind) == fail)
+
+
+def failure_streak_counts(events: DataFrame, key: str, time: str, arrival: str, kind: str,
+                          fail: str, within: int, rows_per_bucket: int | None = None) -> DataFrame:
+    """Per key, the number of :func:`failure_streaks` of two rows or more
+    (``matches``) with their first and last times, without building them.
+
+    A streak is a pair of failures, so the failures of one time pair with each
+    other and with those up to ``within`` before it, counted per time."""
+    runs = _failure_runs(events, key, time, arrival, kind, fail, rows_per_bucket)
+    times = runs.groupBy(key, "_run", time).agg(F.count("*").alias("n"))
+    before = Window.partitionBy(key, "_run").orderBy(time).rangeBetween(1 - within, -1)
+    n, earlier = F.col("n"), F.coalesce(F.sum("n").over(before), F.lit(0))
+    counted = times.select(key, time, (F.expr("n * (n - 1) div 2") + n * earlier).alias("matches"),
+                           F.coalesce(F.min(time).over(before), F.col(time)).alias("first_time"))
+    return counted.where("matches > 0").groupBy(key).agg(
+        F.sum("matches").alias("matches"), F.min("first_time").alias("first_time"), F.max(time).alias("last_time"))
+
+
 def global_index(df: DataFrame, order: list[str], name: str,
                  rows_per_bucket: int | None = None) -> DataFrame:
     """Add a 1-based row number in ``order`` over the whole table, from a

@@ -28,7 +28,7 @@ def jump_flags(df: DataFrame, key: str, arrival: str, value: str, threshold: int
     first row never alerts."""
     rows = df.where(F.col(value).isNotNull())
     marked = previous_value(rows, key, arrival, value, "prev_vc", rows_per_bucket)
-    alert = F.coalesce(F.abs(F.col(value) - F.col("prev_vc")) > threshold, F.lit(False))
+    alert = F.coalesce(F.abs(F.col(value).cast("long") - F.col("prev_vc")) > threshold, F.lit(False))
     return marked.withColumn("alert", alert)
 
 

@@ -47,6 +47,10 @@ def window_starts(t: Column, size: int, slide: int | None = None) -> Column:
 
 def assign_windows(df: DataFrame, t: str, size: int, slide: int | None = None) -> DataFrame:
     """One row per (row, window holding it) with ``_w_start``/``_w_end``."""
+    if slide in (None, size):  # one window each
+        start = F.col(t).cast("bigint") - F.pmod(F.col(t).cast("bigint"), F.lit(size))
+        return (df.where(F.col(t).isNotNull()).withColumn(WINDOW_START, start)
+                .withColumn(WINDOW_END, F.col(WINDOW_START) + F.lit(size)))
     return (df.withColumn(WINDOW_START, F.explode(window_starts(F.col(t).cast("bigint"), size, slide)))
               .withColumn(WINDOW_END, F.col(WINDOW_START) + F.lit(size)))
 

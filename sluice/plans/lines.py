@@ -68,12 +68,12 @@ def _parse_batch(resource: TaskResource, pdf: pd.DataFrame) -> pd.DataFrame:
     ts_txt, vc_txt = parts.str[1], parts.str[2]
     pattern = r"-?[0-9]+"
     ok &= ids.fillna("").ne("") & ts_txt.fillna("").str.fullmatch(pattern) & vc_txt.fillna("").str.fullmatch(pattern)
-    ts = pd.to_numeric(ts_txt.where(ok), errors="coerce")
-    vc = pd.to_numeric(vc_txt.where(ok), errors="coerce")
-    ok &= ts.between(-2**63, 2**63 - 1) & vc.between(-2**31, 2**31 - 1)
     resource.rows_seen += len(pdf)
-    out = pd.DataFrame({"line_id": pdf["line_id"], "id": ids, "ts": ts, "vc": vc})[ok.fillna(False)]
-    return out.astype({"ts": "int64", "vc": "int32"})
+    out = pd.DataFrame({"line_id": pdf["line_id"], "id": ids, "ts": ts_txt, "vc": vc_txt})[ok.fillna(False).astype(bool)]
+    # Python integers: floats would round large numbers.
+    ts, vc = out["ts"].map(int).astype(object), out["vc"].map(int).astype(object)
+    fits = (ts >= -2**63) & (ts < 2**63) & (vc >= -2**31) & (vc < 2**31)
+    return out.assign(ts=ts, vc=vc)[fits.astype(bool)].astype({"ts": "int64", "vc": "int32"})
 
 
 def map_with_setup(spark: SparkSession, base_dir: str) -> DataFrame:

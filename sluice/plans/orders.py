@@ -239,10 +239,9 @@ FROM f a JOIN f b ON a.user_id = b.user_id AND a.run = b.run AND b.rn > a.rn AND
 
 def login_fail_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users with failed-login streaks: matches, first and last times."""
-    streaks = login_fail_streaks(spark, base_dir)
-    return streaks.groupBy("user_id").agg(F.count(F.lit(1)).alias("matches"),
-                                          F.min("first_time").alias("first_time"),
-                                          F.max("last_time").alias("last_time"))
+    events = read_table(spark, base_dir, "login_events", "seq", "user_id", "event_type", "event_time")
+    return patterns.failure_streak_counts(events, "user_id", "event_time", "seq", "event_type", "fail",
+                                          LOGIN_WINDOW_SECONDS)
 
 
 LOGIN_FAIL_USERS_SQL = """

@@ -148,10 +148,10 @@ SELECT seq, id || ',' || CAST(ts AS VARCHAR) || ',' || coalesce(CAST(vc AS VARCH
 
 
 def topic_messages(df: DataFrame) -> DataFrame:
-    """The columns the topic writer sends: ``key`` (when present), ``value``
+    """The columns the topic writer sends: ``key`` and ``partition`` (when present), ``value``
     and, when the payload has a ``record_id``, a ``record_id`` message header
     that readers use to drop repeated deliveries."""
-    columns = [F.col(c) for c in ("key", "value") if c in df.columns]
+    columns = [F.col(c) for c in ("key", "value", "partition") if c in df.columns]
     if "record_id" in df.columns:
         header = F.struct(F.lit("record_id").alias("key"), F.col("record_id").cast("string").cast("binary").alias("value"))
         columns.append(F.array(header).alias("headers"))

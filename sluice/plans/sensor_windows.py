@@ -283,9 +283,11 @@ def window_process_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     window bounds and all of the window's rows; it counts them and sums the
     levels."""
     rows = _arrival_windows(spark, base_dir, "30 seconds").select(
-        "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "vc")
-    schema = "id string, window_start timestamp, window_end timestamp, rows bigint, vc_sum bigint"
-    return udfs.aggregate(rows, ["id", "window_start", "window_end"], "vc", WindowLevels(), schema)
+        "id", F.unix_micros("w.start").alias("window_start"), F.unix_micros("w.end").alias("window_end"), "vc")
+    # Bounds go through Python as numbers; as local times, two could look the same.
+    schema = "id string, window_start bigint, window_end bigint, rows bigint, vc_sum bigint"
+    found = udfs.aggregate(rows, ["id", "window_start", "window_end"], "vc", WindowLevels(), schema)
+    return found.withColumns({c: F.timestamp_micros(c) for c in ("window_start", "window_end")})
 
 
 WINDOW_PROCESS_SUM_SQL = """

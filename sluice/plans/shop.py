@@ -14,7 +14,7 @@ from sluice.sources.tables import read_table
 
 #: Relative standard deviation of the distinct-count sketch: a 1 % standard
 #: error keeps hourly estimates well inside a 5 % error bound.
-APPROX_RSD = 0.01
+APPROX_LOG2_BUCKETS = 14
 
 
 def page_views(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -95,10 +95,10 @@ GROUP BY h
 
 def unique_visitors_hourly_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct page-view users per UTC hour from a fixed-size
-    HyperLogLog++ sketch per hour (memory does not grow with the users)."""
+    HyperLogLog sketch per hour (memory does not grow with the users)."""
     views = page_views(spark, base_dir, "user_id", "timestamp")
     hourly = views.groupBy(hour_start_from_seconds("timestamp").alias("window_start")).agg(
-        F.approx_count_distinct("user_id", APPROX_RSD).cast("double").alias("uv_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", APPROX_LOG2_BUCKETS)).cast("double").alias("uv_estimate"))
     return hourly.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                          "uv_estimate")
 

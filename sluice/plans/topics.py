@@ -57,10 +57,10 @@ SELECT partition, "offset", id, ts, vc FROM c WHERE id <> '' AND ts IS NOT NULL
 TOPIC_CSV_SENSORS_SQL = _CSV_TOPIC_READINGS
 
 
-def relay_sql(view: str, sensor: str = "sensor_1") -> str:
-    """The relay's insert-select body over the source view."""
+def relay_sql(view: str) -> str:
+    """The relay's insert-select body over the source view, for one ``:sensor``."""
     return (f"SELECT partition, offset, concat_ws(',', id, CAST(ts AS STRING), CAST(vc AS STRING)) AS value "
-            f"FROM {view} WHERE id = '{sensor}'")
+            f"FROM {view} WHERE id = :sensor")
 
 
 def topic_sql_relay(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,7 +69,9 @@ def topic_sql_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     :func:`sluice.sinks.topics.write_topic`)."""
     view = f"sensor_csv_{uuid.uuid4().hex[:8]}"
     topic_csv_sensors(spark, base_dir).createOrReplaceTempView(view)
-    return spark.sql(relay_sql(view))
+    relayed = spark.sql(relay_sql(view), args={"sensor": "sensor_1"})
+    spark.catalog.dropTempView(view)
+    return relayed
 
 
 TOPIC_SQL_RELAY_SQL = """

@@ -35,7 +35,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) -> DataFrame:
     """Read one event table, projected to ``columns`` when given."""
-    df = spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
 
 

@@ -14,21 +14,14 @@ from sluice.functions.parsing import parse_sensor_csv
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
-#: How long after a message a re-delivered copy may still arrive on a stream.
-REDELIVERY_WINDOW = "1 hour"
-
-
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message id ``(topic, partition, offset)``.  A message that
     landed twice is an exact copy, so in batch a whole-row ``distinct`` (a
-    hash aggregation with no buffers) removes the copy.  On a stream with
-    broker timestamps, copies arriving within ``REDELIVERY_WINDOW`` are
-    dropped and the deduplication state expires with the watermark."""
-    if not messages.isStreaming:
-        return messages.distinct()
-    if "timestamp" in messages.columns:
-        return messages.withWatermark("timestamp", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(MESSAGE_ID)
-    return messages.dropDuplicates(MESSAGE_ID)
+    hash aggregation with no buffers) removes the copy.  A stream keeps every
+    message: partitions advance unevenly, so any time limit on copies would
+    also drop messages that are merely behind.  Remove copies where the landed
+    rows are read."""
+    return messages if messages.isStreaming else messages.distinct()
 
 
 def utf8_text(value: Column) -> Column:
@@ -59,7 +52,11 @@ def json_sensor_readings(messages: DataFrame, topic: str = "sensor_json",
     """
     msgs = distinct_messages(messages.where(F.col("topic") == topic))
     text = F.col("value").cast("string")
-    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    # The parser stops behind the first value; inside brackets and as a field's
+    # value, text behind it is an error.
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    doc = F.when(F.is_valid_utf8(text) & alone, F.try_parse_json(text))
     parsed = msgs.select("*", doc.alias("_doc"))
     readable = F.col("_doc").isNotNull() & F.schema_of_variant(F.col("_doc")).startswith("OBJECT")
     ok = parsed.where(readable).select(

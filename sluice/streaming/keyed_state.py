@@ -63,7 +63,7 @@ def running_levels(readings: DataFrame) -> DataFrame:
 def jump_alerts(levels: DataFrame, threshold: int = 10) -> DataFrame:
     """Level-jump flags from :func:`running_levels` output."""
     return levels.withColumn(
-        "alert", F.coalesce(F.abs(F.col("vc") - F.col("prev_vc")) > threshold, F.lit(False)))
+        "alert", F.coalesce(F.abs(F.col("vc").cast("long") - F.col("prev_vc")) > threshold, F.lit(False)))
 
 
 def changelog(levels: DataFrame) -> DataFrame:

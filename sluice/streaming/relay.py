@@ -20,7 +20,9 @@ def relay_stream(spark: SparkSession, messages: DataFrame, sensor: str = "sensor
     readings, _ = topics.csv_sensor_readings(messages)
     view = f"sensor_csv_stream_{uuid.uuid4().hex[:8]}"
     readings.createOrReplaceTempView(view)
-    return spark.sql(relay_sql(view, sensor))
+    relayed = spark.sql(relay_sql(view), args={"sensor": sensor})
+    spark.catalog.dropTempView(view)
+    return relayed
 
 
 def with_watermark_once(df: DataFrame, time_col: str, delay: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Topic ingestion as a stream: typed sensor readings from a JSON or CSV topic,
 with unreadable messages written to a quarantine table.  Each micro-batch
 writes both outputs to folders named by batch id, so a replayed batch
-rewrites its own files."""
+rewrites its own files.  Every message lands, however far its partition is
+behind; ``read_landed`` removes the copies of messages delivered twice."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.sources import topics
@@ -14,16 +15,10 @@ DECODERS = {"json": topics.json_sensor_readings, "csv": topics.csv_sensor_readin
 
 
 def start_topic_ingest(messages: DataFrame, kind: str, readings_path: str, quarantine_path: str,
-                       checkpoint: str, topic: str | None = None, available_now: bool = False,
-                       redelivery_within: str = "1 hour") -> StreamingQuery:
+                       checkpoint: str, topic: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Decode a stream of topic messages (``topic, partition, offset,
-    timestamp, value``) into readings and quarantined messages.  A message
-    delivered again within ``redelivery_within`` of broker time is dropped
-    across micro-batches; the deduplication state expires with the
-    watermark, so it stays bounded."""
+    timestamp, value``) into readings and quarantined messages."""
     decode = DECODERS[kind]
-    messages = (messages.withWatermark("timestamp", redelivery_within)
-                .dropDuplicatesWithinWatermark(topics.MESSAGE_ID))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ok, bad = decode(batch, topic) if topic else decode(batch)
@@ -33,3 +28,9 @@ def start_topic_ingest(messages: DataFrame, kind: str, readings_path: str, quara
     writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
+
+
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that a stream has written to ``path``, each message once: copies
+    are equal in all columns, the message's partition and offset among them."""
+    return spark.read.parquet(path).drop("batch_id").distinct()

@@ -4,6 +4,7 @@ files and micro-batches, and across a stop and restart."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def test_keyed_running_state_stream_equals_batch(spark, data_dir, scratch_dir):
 def test_topic_ingest_stream_splits_readings_and_quarantine(spark, data_dir, scratch_dir):
     from sluice.sources import topics as topic_sources
     from sluice.sources.tables import read_table_stream
-    from sluice.streaming.topics import start_topic_ingest
+    from sluice.streaming.topics import read_landed, start_topic_ingest
 
     base = f"{data_dir}/odd"
     messages = read_table(spark, base, "topic_messages")
@@ -92,10 +93,28 @@ def test_topic_ingest_stream_splits_readings_and_quarantine(spark, data_dir, scr
     stream = read_table_stream(spark, landing, "topic_messages", max_files_per_trigger=1)
     start_topic_ingest(stream, "json", f"{scratch_dir}/ok", f"{scratch_dir}/bad", f"{scratch_dir}/chk",
                        available_now=True).awaitTermination()
-    got = spark.read.parquet(f"{scratch_dir}/ok").drop("batch_id")
+    got = read_landed(spark, f"{scratch_dir}/ok")
     expected, quarantined = topic_sources.json_sensor_readings(messages)
     assert canonical(got.collect()) == canonical(expected.collect())
-    assert spark.read.parquet(f"{scratch_dir}/bad").count() == quarantined.count()
+    assert read_landed(spark, f"{scratch_dir}/bad").count() == quarantined.count()
+
+
+def test_topic_ingest_keeps_messages_of_a_partition_that_is_hours_behind(spark, scratch_dir):
+    from sluice.streaming.topics import read_landed, start_topic_ingest
+
+    # Made-up messages: partition 1 is five hours behind, and one message lands twice.
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+    landings = [[(0, 1, "12:00"), (0, 2, "12:01")], [(1, 1, "07:00"), (0, 2, "12:01")], [(1, 2, "07:01")]]
+    for messages in landings:
+        rows = [("sensor_csv", p, o, None, None, bytearray(f"s,{o},{p}".encode())) for p, o, _ in messages]
+        times = {(p, o): f"2026-06-01 {t}:00" for p, o, t in messages}
+        stamped = [(*r[:3], datetime.fromisoformat(times[r[1], r[2]]), *r[4:]) for r in rows]
+        spark.createDataFrame(stamped, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/landing")
+    start_topic_ingest(stream, "csv", f"{scratch_dir}/ok", f"{scratch_dir}/bad", f"{scratch_dir}/chk",
+                       available_now=True).awaitTermination()
+    got = read_landed(spark, f"{scratch_dir}/ok").collect()
+    assert sorted((r["partition"], r["offset"]) for r in got) == [(0, 1), (0, 2), (1, 1), (1, 2)]
 
 
 def _landed_readings(spark, base, landing):
