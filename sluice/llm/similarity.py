@@ -4,7 +4,7 @@
    one node from here on.
 2. The range of hashes is cut into bins.  The smallest hashes of a few bins
    together are a key, and sets that share any key may be alike: at a similarity of
-   0.8 a pair shares none of the 64 keys with a probability of 4e-9.  Nodes that
+   0.8 a pair shares none of the 100 keys with a probability of 1e-8.  Nodes that
    keys connect form a candidate group; most texts are in none and are done.
 3. Each candidate group is compared in tiles of bounded weight.  A large group is
    cut into bands of set sizes, since alike sets lie in the same or in neighbouring
@@ -31,9 +31,9 @@ SHINGLE_WORDS = 5
 #: Similarity of linked documents, in percent.
 ALIKE_PERCENT = 80
 #: Keys of a set, and bins whose smallest hashes make a key.
-KEYS, BINS_PER_KEY = 64, 6
+KEYS, BINS_PER_KEY = 100, 8
 #: Weight of a tile: shingles of its sets, and a fixed weight for each.
-TILE_WEIGHT, SET_WEIGHT = 1 << 21, 1 << 10
+TILE_WEIGHT, SET_WEIGHT = 1 << 21, 1 << 8
 
 _BIN_STARTS = np.array([(i << 64) // (KEYS * BINS_PER_KEY) for i in range(KEYS * BINS_PER_KEY)], np.uint64)
 _PLACE = np.random.default_rng(5).integers(0, 2**63, (KEYS, BINS_PER_KEY), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
