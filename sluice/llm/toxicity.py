@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sluice.llm.samples import labelled_sample
 
 #: Labelled documents of each class that the model is trained on at most.
-TRAIN_PER_CLASS = 3000
+TRAIN_PER_CLASS = 1500
 #: Lengths of word beginnings used as features besides the whole word.
 BEGINNINGS = 4, 5, 6
 #: Times more frequent in toxic documents than in others to label a word as toxic.

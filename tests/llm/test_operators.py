@@ -107,7 +107,7 @@ def test_benchmark_windows_are_found_with_their_places(spark, docs, rows):
     assert kept.columns == docs.columns and set(by_id(kept)) == {i for i, r in found.items() if not r["n_hit"]}
     assert by_id(decontamination.find_contamination(docs, benchmark.limit(0)))[0]["n_hit"] == 0
     with pytest.raises(ValueError):
-        decontamination.find_contamination(docs, benchmark, max_bytes=10)
+        decontamination.benchmark_hits(F.col("text"), benchmark, max_bytes=10)
 
 
 @pytest.mark.parametrize("tile_weight", [1 << 21, 4000])
