@@ -79,15 +79,14 @@ def rising_alerts(df: DataFrame, key: str, order: list[str], time: Column, arriv
     """Alerts of the rising-level timer, one row per firing: ``_key``,
     ``_deadline`` (in the unit of ``time``) and ``set_seq``.
 
-    Rows with null ``value`` are ignored; rows are taken per key in ``order``,
-    whose first column is numeric and cuts the scan buckets.  A row exactly at
-    the deadline is handled before the timer fires.
+    Rows with null ``value`` are ignored; rows are taken per key in ``order``.
+    A row exactly at the deadline is handled before the timer fires.
     """
     rows = df.where(F.col(value).isNotNull()).select(
         F.col(key).alias("_key"), *[F.col(o) for o in order if o != arrival],
         F.col(arrival), F.col(value), time.cast("long").alias("_t"))
     non_rise = lambda prev, cur: F.when(prev.isNotNull() & (cur <= prev), 1).otherwise(0)
-    numbered = flagged_runs(rows, ["_key"], order, order[0], F.col(value), non_rise, "_run", rows_per_bucket)
+    numbered = flagged_runs(rows, ["_key"], order, F.col(value), non_rise, "_run", rows_per_bucket)
     # A reading that does not rise starts run g + 1 and ends run g: it joins
     # group g as that group's last row, so each group is self-contained.
     rise = F.col("_run_flag") == 0

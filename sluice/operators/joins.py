@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from sluice.functions.timecols import window_floor
 from sluice.session import cut_lineage
-from sluice.operators.scan import ORDINALS_PER_BUCKET, Running, add_bucket, flagged_runs, running
+from sluice.operators.scan import ORDINALS_PER_BUCKET, Running, add_ordinal_bucket, flagged_runs, running
 
 PAY, RECEIPT = 0, 1
 
@@ -69,7 +69,7 @@ def reconcile_consuming(pays: DataFrame, receipts: DataFrame,
     merged = _merged(pays, receipts)
     order = ["event_time", "side", "seq"]
     row = F.struct("side", "seq", "event_time", "order_id")
-    numbered = flagged_runs(merged, ["tx_id"], order, "event_time", row,
+    numbered = flagged_runs(merged, ["tx_id"], order, row,
                             lambda prev, cur: F.when(prev.isNull() | (prev["side"] != cur["side"]), 1).otherwise(0),
                             "_run", rows_per_bucket, previous="_prev")
     # A run's first row carries the previous run's last row, so one hash
@@ -79,11 +79,10 @@ def reconcile_consuming(pays: DataFrame, receipts: DataFrame,
     picked += [F.max(F.when(start, F.col(f"_prev.{c}"))).alias(f"_prev_{c}")
                for c in ("side", "seq", "event_time", "order_id")]
     runs = numbered.groupBy("tx_id", "_run").agg(F.count(F.lit(1)).alias("_len"), *picked)
-    runs = cut_lineage(add_bucket(runs, "_run", name="_run_bucket",
-                                  width=rows_per_bucket or ORDINALS_PER_BUCKET))
+    runs = cut_lineage(add_ordinal_bucket(runs, "_run", rows_per_bucket or ORDINALS_PER_BUCKET, "_run_bucket"))
     # The previous run's length and the last longer run before it decide
     # whether the previous run's last row is still waiting.
-    prior = running(runs, ["tx_id"], ["_run"], "_run",
+    prior = running(runs, ["tx_id"], ["_run"],
                     [Running("_prev_len", "last", F.col("_len"), inclusive=False),
                      Running("_prev_anchor", "max", F.when(F.col("_len") >= 2, F.col("_run")), inclusive=False)],
                     bucket="_run_bucket")

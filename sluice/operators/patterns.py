@@ -10,9 +10,8 @@
 * ``greedy_repeat_then``: one to three A rows followed directly by a B row,
   matched greedily (unkeyed).
 
-Order is a row number from a bucketed scan, per key or over the whole table;
-neighbours are then found by equi-joins on that number, never by one window
-over a key or over the table.
+Neighbours and row numbers come from bucketed scans, never from one window over
+a key or over the table.
 """
 
 from __future__ import annotations
@@ -20,18 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sluice.session import cut_lineage
-from sluice.operators.scan import BUCKET, Running, add_bucket, row_index, running
-
-
-def next_rows(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
-              rows_per_bucket: int | None = None) -> DataFrame:
-    """Each row with its key's next row in ``order`` (``next_<c>`` columns,
-    null for the last row).  The next row is found by an equi-join on a
-    scanned row number, so a hot key is not one window partition."""
-    indexed = cut_lineage(row_index(df, keys, order, order[0], "_idx", rows_per_bucket))
-    nxt = indexed.select(*keys, (F.col("_idx") - 1).alias("_idx"),
-                         *[F.col(c).alias(f"next_{c}") for c in carry])
-    return indexed.join(nxt, [*keys, "_idx"], "left").drop("_idx")
+from sluice.operators.scan import BUCKET, Running, add_bucket, next_row, row_index, running
 
 
 def order_timeouts(events: DataFrame, key: str, time: str, arrival: str, kind: str,
@@ -42,9 +30,9 @@ def order_timeouts(events: DataFrame, key: str, time: str, arrival: str, kind: s
     ``limit`` or more later, or none, is a ``timeout``.  Columns: key,
     ``create_seq``, ``create_time``, ``pay_time``, ``status``."""
     rows = events.select(key, arrival, time, kind)
-    paired = next_rows(rows, [key], [time, arrival], [kind, time], rows_per_bucket)
-    starts = paired.where(F.col(kind) == start)
-    nk, nt = F.col(f"next_{kind}"), F.col(f"next_{time}")
+    following = F.struct(F.col(kind).alias("kind"), F.col(time).alias("time"))
+    starts = next_row(rows, [key], [time, arrival], following, "_next", rows_per_bucket).where(F.col(kind) == start)
+    nk, nt = F.col("_next.kind"), F.col("_next.time")
     gap = nt - F.col(time)
     status = (F.when(nt.isNull() | (gap >= limit), F.lit("timeout"))
               .when(nk == end, F.lit("matched")))
@@ -85,8 +73,8 @@ def failure_streaks(events: DataFrame, key: str, time: str, arrival: str, kind:
 def _failure_runs(events: DataFrame, key: str, time: str, arrival: str, kind: str, fail: str,
                   rows_per_bucket: int | None) -> DataFrame:
     """The ``fail`` rows with their run's number and their row number in the key."""
-    marked = add_bucket(events.select(key, time, arrival, kind), time, rows_per_bucket)
-    scanned = running(marked, [key], [time, arrival], time,
+    marked = add_bucket(events.select(key, time, arrival, kind), [time, arrival], rows_per_bucket)
+    scanned = running(marked, [key], [time, arrival],
                       [Running("_run", "sum", F.when(F.col(kind) == fail, 0).otherwise(1)),
                        Running("_rn", "count", F.lit(1))], bucket=BUCKET)
     return scanned.where(F.col(kind) == fail)
@@ -112,8 +100,8 @@ def failure_streak_counts(events: DataFrame, key: str, time: str, arrival: str,
 def global_index(df: DataFrame, order: list[str], name: str,
                  rows_per_bucket: int | None = None) -> DataFrame:
     """Add a 1-based row number in ``order`` over the whole table, from a
-    bucketed scan (the first order column cuts the buckets)."""
-    return row_index(df, [], order, order[0], name, rows_per_bucket)
+    bucketed scan."""
+    return row_index(df, [], order, name, rows_per_bucket)
 
 
 def adjacent_pairs(df: DataFrame, order: list[str], condition: Column, carry: list[str],
@@ -121,11 +109,10 @@ def adjacent_pairs(df: DataFrame, order: list[str], condition: Column, carry: li
     """Pairs of neighbouring rows in ``order`` where both rows satisfy
     ``condition``; overlapping pairs are all reported.  Columns ``first_<c>``
     and ``second_<c>`` for each carried column."""
-    indexed = cut_lineage(global_index(df.select(*set(order + carry), condition.alias("_hit")),
-                                       order, "_idx", rows_per_bucket).where(F.col("_hit")))
-    first = indexed.select((F.col("_idx") + 1).alias("_to"), *[F.col(c).alias(f"first_{c}") for c in carry])
-    second = indexed.select(F.col("_idx").alias("_to"), *[F.col(c).alias(f"second_{c}") for c in carry])
-    return first.join(second, "_to").drop("_to")
+    rows = df.select(*set(order + carry), condition.alias("_hit"))
+    paired = next_row(rows, [], order, F.struct("_hit", *carry), "_next", rows_per_bucket)
+    return paired.where(F.col("_hit") & F.col("_next._hit")).select(
+        *[F.col(c).alias(f"first_{c}") for c in carry], *[F.col(f"_next.{c}").alias(f"second_{c}") for c in carry])
 
 
 def greedy_repeat_then(df: DataFrame, order: list[str], arrival: str, is_a: Column, is_b: Column,
@@ -140,16 +127,13 @@ def greedy_repeat_then(df: DataFrame, order: list[str], arrival: str, is_a: Colu
     Columns: ``a_seqs``, ``a_count``, ``b_seq``.
     """
     rows = df.select(*set(order + [arrival]), is_a.alias("_a"), is_b.alias("_b"))
-    # One scan numbers every row and, among A rows, the A rows.
-    indexed = cut_lineage(running(rows, [], order, order[0],
-                                  [Running("_idx", "count", F.lit(1)),
-                                   Running("_aidx", "sum", F.when(F.col("_a"), F.lit(1)).otherwise(F.lit(0)))],
-                                  rows_per_bucket))
-    a_rows = indexed.where(F.col("_a"))
-    nxt = indexed.select((F.col("_idx") - 1).alias("_idx"), F.col(arrival).alias("_n_seq"),
-                         F.col("_a").alias("_n_a"), F.col("_b").alias("_n_b"))
-    hits = a_rows.join(nxt, "_idx").where(F.col("_n_b"))
-    result = hits.select("_aidx", F.col(arrival).alias("_s0"), "_n_seq", "_n_a")
+    rows = add_bucket(rows, order, rows_per_bucket)
+    following = F.struct(F.col(arrival).alias("seq"), F.col("_a").alias("a"), F.col("_b").alias("b"))
+    a_rows = next_row(rows, [], order, following, "_next", bucket=BUCKET).where("_a")
+    a_rows = cut_lineage(row_index(a_rows, [], order, "_aidx", bucket=BUCKET).select(
+        "_aidx", arrival, "_next"))
+    result = a_rows.where("_next.b").select("_aidx", F.col(arrival).alias("_s0"), F.col("_next.seq").alias("_n_seq"),
+                                            F.col("_next.a").alias("_n_a"))
     prev = a_rows.select("_aidx", F.col(arrival).alias("_ps"))
     for back in range(1, max_repeat):
         shifted = prev.select((F.col("_aidx") + back).alias("_aidx"), F.col("_ps").alias(f"_s{back}"))

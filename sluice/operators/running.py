@@ -17,7 +17,7 @@ from sluice.operators.scan import BUCKET, Running, add_bucket, running
 def previous_value(df: DataFrame, key: str, arrival: str, value: str, name: str = "prev",
                    rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``name``: ``value`` of the key's previous row in arrival order."""
-    return running(df, [key], [arrival], arrival,
+    return running(df, [key], [arrival],
                    [Running(name, "last", F.col(value), inclusive=False)], rows_per_bucket)
 
 
@@ -37,7 +37,7 @@ def running_totals(df: DataFrame, key: str, arrival: str, value: str,
     """Rows with non-null ``value`` plus ``run_sum`` (bigint) and ``run_rows``
     over the key's rows up to and including each row."""
     rows = df.where(F.col(value).isNotNull())
-    return running(rows, [key], [arrival], arrival,
+    return running(rows, [key], [arrival],
                    [Running("run_sum", "sum", F.col(value).cast("long")),
                     Running("run_rows", "count", F.lit(1))], rows_per_bucket)
 
@@ -149,7 +149,7 @@ def running_top_k(df: DataFrame, key: str, arrival: str, value: str, k: int,
     holds only ``k`` values.
     """
     rows = add_bucket(df.where(F.col(value).isNotNull()).select(key, arrival, value),
-                      arrival, rows_per_bucket)
+                      [arrival], rows_per_bucket)
     ranked = rows.withColumn(
         "_r", F.row_number().over(Window.partitionBy(key, BUCKET).orderBy(F.col(value).desc())))
     tops = (ranked.where(F.col("_r") <= k).groupBy(key, BUCKET)

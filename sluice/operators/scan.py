@@ -3,11 +3,12 @@
 A running total, a row number, the previous row's value or the largest value
 seen so far is a scan in some order.  Written as one window per key (or, with
 no key, one window over the table), every row of a hot key, or every row of
-the table, lands in a single task.  Here the leading order column is cut into
-contiguous ranges ("buckets").  Each ``(key, bucket)`` is scanned by its own
-task, and a per-bucket summary, at most ``max_buckets`` rows per key, carries
-the prefix of all earlier buckets in.  A hot key spreads over as many tasks as
-it has buckets, and an unkeyed scan over as many tasks as there are buckets.
+the table, lands in a single task.  Here the rows are cut into contiguous
+ranges of the whole order ("buckets") that hold about equally many rows, also
+when times lie far apart or many rows share one.  Each ``(key, bucket)`` is
+scanned by its own task, and a per-bucket summary carries the prefix of all
+earlier buckets in.  A hot key spreads over as many tasks as it has buckets,
+and an unkeyed scan over as many tasks as there are buckets.
 
 Key columns must be non-null; the carry is joined on plain equality so the
 join reuses the scan's hash partitioning instead of shuffling the rows again.
@@ -21,10 +22,13 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 #: Target rows per bucket, and the most buckets a scan may use.  The per-key
-#: carry table never exceeds ``MAX_BUCKETS`` rows per key, which bounds both
-#: the carry window and the unkeyed carry table that is broadcast.
+#: carry table never exceeds ``MAX_BUCKETS`` rows per key, which bounds the
+#: carry window, the unkeyed carry table that is broadcast, and the cuts that
+#: the plan holds.  Beyond it buckets grow with the table; their sorts spill.
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 15
+#: Rows drawn per bucket to place the cuts between buckets.
+DRAWN_PER_BUCKET = 16
 #: Session setting that overrides ``ROWS_PER_BUCKET`` (tests set it low so
 #: every carry path runs on small inputs).
 ROWS_PER_BUCKET_CONF = "sluice.scan.rowsPerBucket"
@@ -58,36 +62,50 @@ def _rows_per_bucket(df: DataFrame, rows_per_bucket: int | None) -> int:
     return int(conf) if conf else ROWS_PER_BUCKET
 
 
-def _bucketed(df: DataFrame, order_value: Column | str, rows_per_bucket: int | None,
-              max_buckets: int, name: str) -> tuple[DataFrame, int]:
-    """``df`` with bucket column ``name`` and the number of buckets used."""
-    value = F.col(order_value) if isinstance(order_value, str) else order_value
-    lo, hi, n, rows = df.agg(F.min(value), F.max(value), F.count(value), F.count(F.lit(1))).first()
-    per_bucket = _rows_per_bucket(df, rows_per_bucket)
-    nulls = 1 if rows > (n or 0) else 0
-    if not n:
-        return df.withColumn(name, F.when(value.isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long")), 1
-    buckets = min(max_buckets, max(1, -(-n // per_bucket)))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-    bucket = ((value - F.lit(int(lo))).cast("long") / F.lit(width)).cast("long")
-    # Rows whose order value is null sort first, so they form bucket -1.
-    return df.withColumn(name, F.coalesce(bucket, F.lit(-1)).cast("long")), buckets + nulls
-
-
-def add_bucket(df: DataFrame, order_value: Column | str, rows_per_bucket: int | None = None,
-               max_buckets: int = MAX_BUCKETS, name: str = BUCKET, width: int | None = None) -> DataFrame:
-    """Add column ``name``: contiguous equal-width ranges of the numeric
-    ``order_value``, sized from one min/max/count pass so that a bucket holds
-    about ``rows_per_bucket`` rows and there are at most ``max_buckets``.
-
-    For a dense ordinal (a row or run number counted from 1 per key) pass
-    ``width`` instead: buckets of ``width`` consecutive values need no pass
-    over the data.
+def _columns(order: Sequence[Column | str]) -> list[Column]:
+    return [F.col(o) if isinstance(o, str) else o for o in order]
+
+
+def _cuts(df: DataFrame, rows_per_bucket: int, max_buckets: int) -> list[str]:
+    """Rows of ``df``, as JSON and in order, at which its buckets begin.
+
+    The rows are drawn by a hash of their values, so a cut only decides how even
+    the buckets are, never what a scan returns.
+    """
+    rows = df.count()
+    buckets = min(max_buckets, -(-rows // rows_per_bucket))
+    if buckets < 2:
+        return []
+    share = DRAWN_PER_BUCKET * buckets / rows
+    place = F.xxhash64(*df.columns, F.lit("cut")) / 2.0**64 + 0.5
+    drawn = df.where(place < share).distinct().orderBy(*df.columns).select(F.to_json(F.struct("*"))).collect()
+    return [drawn[i][0] for i in sorted({len(drawn) * b // buckets for b in range(1, buckets)}) if i < len(drawn)]
+
+
+def add_bucket(df: DataFrame, order: Sequence[Column | str], rows_per_bucket: int | None = None,
+               max_buckets: int = MAX_BUCKETS, name: str = BUCKET) -> DataFrame:
+    """Add column ``name``: contiguous ranges of the ascending ``order`` (nulls
+    first) with about ``rows_per_bucket`` rows each, or more where the table has
+    over ``max_buckets`` times as many.  Only rows that are equal in all order
+    columns always share a bucket.
     """
-    if width is not None:
-        value = F.col(order_value) if isinstance(order_value, str) else order_value
-        return df.withColumn(name, F.coalesce((value.cast("long") / F.lit(width)).cast("long"), F.lit(-1)))
-    return _bucketed(df, order_value, rows_per_bucket, max_buckets, name)[0]
+    place = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(_columns(order))])
+    places = df.select(place.alias("_o")).select("_o.*")
+    found = _cuts(places, _rows_per_bucket(df, rows_per_bucket), max_buckets)
+    if not found:
+        return df.withColumn(name, F.lit(0).cast("long"))
+    cuts = F.from_json(F.lit(f"[{','.join(found)}]"), T.ArrayType(places.schema))
+    # Binary search for the number of cuts up to the row's place.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(found).bit_length()))])
+    bucket = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(
+        F.get(cuts, at + step - 1) <= place, step).otherwise(0))
+    return df.withColumn(name, bucket.cast("long"))
+
+
+def add_ordinal_bucket(df: DataFrame, ordinal: str, width: int, name: str = BUCKET) -> DataFrame:
+    """Add column ``name``: ranges of ``width`` consecutive values of a row or run
+    number that counts from 1 per key, which needs no pass over the data."""
+    return df.withColumn(name, F.coalesce((F.col(ordinal) / F.lit(width)).cast("long"), F.lit(-1)))
 
 
 def _within(spec: Running, frame) -> Column:
@@ -140,29 +158,18 @@ def _combine(kind: str, carry: Column, within: Column) -> Column:
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-            order_value: Column | str, specs: Sequence[Running],
+            specs: Sequence[Running],
             rows_per_bucket: int | None = None, bucket: str | None = None) -> DataFrame:
-    """Add one column per ``Running`` spec, scanning each key's rows in
-    ``order``.  ``order_value`` is the numeric leading order column that the
-    buckets cut (``order`` must sort by it first); ``bucket`` names an existing
-    bucket column to reuse instead of computing one.
+    """Add one column per ``Running`` spec, scanning each key's rows in ascending
+    ``order``.  ``bucket`` names an existing bucket column to reuse instead of
+    computing one.
     """
-    order = [F.col(o) if isinstance(o, str) else o for o in order]
-    keys = list(keys)
-    buckets = None
+    order, keys, bucket_name = _columns(order), list(keys), bucket or BUCKET
     if bucket is None:
-        df, buckets = _bucketed(df, order_value, rows_per_bucket, MAX_BUCKETS, BUCKET)
-        bucket_name = BUCKET
-    else:
-        bucket_name = bucket
+        df = add_bucket(df, order, rows_per_bucket)
     part = Window.partitionBy(*keys, bucket_name).orderBy(*order)
     frames = {True: part.rowsBetween(Window.unboundedPreceding, Window.currentRow),
               False: part.rowsBetween(Window.unboundedPreceding, -1)}
-    if buckets == 1:
-        # Small input: one bucket, so each key is one window partition and
-        # there is nothing to carry in.
-        return df.select(*[F.col(c) for c in df.columns if c != BUCKET],
-                         *[_within(s, frames[s.inclusive]).alias(s.name) for s in specs])
     inner_names = [f"_in_{i}" for i in range(len(specs))]
     scanned = df.select("*", *[_within(s, frames[s.inclusive]).alias(n)
                                for s, n in zip(specs, inner_names)])
@@ -189,15 +196,15 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
 
 
 def row_index(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-              order_value: Column | str, name: str = "row_no",
+              name: str = "row_no",
               rows_per_bucket: int | None = None, bucket: str | None = None) -> DataFrame:
     """Add a 1-based row number in ``order`` within each key (or the table)."""
-    return running(df, keys, order, order_value, [Running(name, "count", F.lit(1))],
+    return running(df, keys, order, [Running(name, "count", F.lit(1))],
                    rows_per_bucket, bucket)
 
 
 def flagged_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                 order_value: Column | str, value: Column, flag, name: str,
+                 value: Column, flag, name: str,
                  rows_per_bucket: int | None = None, bucket: str | None = None,
                  previous: str | None = None) -> DataFrame:
     """Number runs per key in one scan: ``flag(previous, current)`` (0 or 1)
@@ -210,24 +217,11 @@ def flagged_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     compared with the last row of the key's previous bucket at the summary
     level, so runs that cross bucket boundaries need no second pass.
     """
-    order = [F.col(o) if isinstance(o, str) else o for o in order]
-    keys = list(keys)
-    buckets = None
+    order, keys, bucket_name = _columns(order), list(keys), bucket or BUCKET
     if bucket is None:
-        df, buckets = _bucketed(df, order_value, rows_per_bucket, MAX_BUCKETS, BUCKET)
-        bucket_name = BUCKET
-    else:
-        bucket_name = bucket
+        df = add_bucket(df, order, rows_per_bucket)
     part = Window.partitionBy(*keys, bucket_name).orderBy(*order)
     prev = F.lag(value).over(part)
-    if buckets == 1:
-        # Small input: one bucket, so each key is one window partition.
-        flagged = df.select("*", prev.alias("_fp"), flag(prev, value).cast("long").alias("_rf"))
-        extra = [F.col("_fp").alias(previous)] if previous else []
-        return flagged.select(
-            *[F.col(c) for c in df.columns if c != BUCKET], F.col("_rf").alias(f"{name}_flag"),
-            F.sum("_rf").over(part.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(name),
-            *extra)
     scanned = df.select("*", value.alias("_fv"), prev.alias("_fp"), F.row_number().over(part).alias("_pos"),
                         F.count(F.lit(1)).over(Window.partitionBy(*keys, bucket_name)).alias("_n"))
     inner_flag = F.when(F.col("_fp").isNull(), F.lit(0)).otherwise(flag(F.col("_fp"), F.col("_fv")))
@@ -261,3 +255,25 @@ def flagged_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
         *[F.col(c) for c in df.columns if c != BUCKET or bucket is not None],
         F.when(F.col("_fp").isNull(), F.col("_boundary")).otherwise(F.col("_fi")).alias(f"{name}_flag"),
         (F.col("_carry") + F.col("_boundary") + F.col("_fs")).alias(name), *extra)
+
+
+def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str,
+             rows_per_bucket: int | None = None, bucket: str | None = None) -> DataFrame:
+    """Add ``name``: ``value`` (never null) of the key's next row in ``order``, or
+    of the table's without keys; null for the last row.
+
+    A bucket's last row takes the first row of the key's next bucket, so no row is
+    numbered, copied or joined with the table itself.
+    """
+    order, keys, bucket_name = _columns(order), list(keys), bucket or BUCKET
+    if bucket is None:
+        df = add_bucket(df, order, rows_per_bucket)
+    part = Window.partitionBy(*keys, bucket_name).orderBy(*order)
+    firsts = df.select(*keys, bucket_name, value.alias("_first"), F.row_number().over(part).alias("_pos")).where("_pos = 1")
+    following = firsts.select(*keys, bucket_name, F.lead("_first").over(
+        Window.partitionBy(*keys).orderBy(bucket_name)).alias("_following"))
+    if not keys:
+        following = F.broadcast(following)
+    within = df.select("*", F.lead(value).over(part).alias("_within"))
+    return within.join(following, [*keys, bucket_name]).select(
+        *[F.col(c) for c in df.columns if c != BUCKET or bucket is not None], F.coalesce("_within", "_following").alias(name))

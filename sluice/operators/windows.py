@@ -28,7 +28,7 @@ def with_watermark(df: DataFrame, arrival: str, event_ms: str, delay_ms: int,
     """Add ``name``: the largest ``event_ms`` among rows with a smaller
     ``arrival`` number, minus ``delay_ms`` (null for the first row).  One
     global scan, spread over arrival-order buckets."""
-    scanned = running(df, [], [arrival], arrival,
+    scanned = running(df, [], [arrival],
                       [Running("_max_before", "max", F.col(event_ms), inclusive=False)],
                       rows_per_bucket)
     return scanned.withColumn(name, F.col("_max_before") - F.lit(delay_ms)).drop("_max_before")
@@ -97,7 +97,7 @@ def sessions(df: DataFrame, keys: Sequence[str], t: str, gap: Column, tiebreak:
     rows = df.withColumn("_gap", gap)
     value = F.struct(F.col(t).alias("t"), F.col("_gap").alias("gap"))
     new_session = lambda prev, cur: F.when(prev.isNull() | (cur["t"] - prev["t"] > cur["gap"]), 1).otherwise(0)
-    numbered = flagged_runs(rows, keys, order, t, value, new_session, "_session", rows_per_bucket)
+    numbered = flagged_runs(rows, keys, order, value, new_session, "_session", rows_per_bucket)
     return (numbered.groupBy(*keys, "_session")
             .agg(F.min(t).alias("start"), (F.max(t) + F.max("_gap")).alias("end"),
                  F.count(F.lit(1)).alias("cnt"))
@@ -109,7 +109,7 @@ def count_windows_tumbling(df: DataFrame, keys: Sequence[str], arrival: str, siz
     """Per key, consecutive groups of ``size`` rows in ``arrival`` order; an
     unfinished last group never fires.  One row per full group: keys,
     ``window_no``, ``first_seq``, ``last_seq`` and ``vc_sum``."""
-    numbered = row_index(df, keys, [arrival], arrival, "_rn", rows_per_bucket)
+    numbered = row_index(df, keys, [arrival], "_rn", rows_per_bucket)
     grouped = (numbered.withColumn("window_no", F.floor((F.col("_rn") - 1) / size).cast("long") + 1)
                .groupBy(*keys, "window_no")
                .agg(F.count(F.lit(1)).alias("_rows"), F.min(arrival).alias("first_seq"),
@@ -126,7 +126,7 @@ def count_windows_sliding(df: DataFrame, keys: Sequence[str], arrival: str, size
     per-key buffer.  One row per firing: keys, ``seq`` of the firing row,
     ``rows`` and ``vc_sum``.
     """
-    numbered = row_index(df, keys, [arrival], arrival, "_rn", rows_per_bucket)
+    numbered = row_index(df, keys, [arrival], "_rn", rows_per_bucket)
     rn = F.col("_rn")
     first_fire = F.ceil(rn / slide).cast("long") * slide
     last_reach = rn + (size - 1)

@@ -62,7 +62,7 @@ def unique_visitors_running(spark: SparkSession, base_dir: str) -> DataFrame:
     firsts = views.groupBy("user_id").agg(F.min("seq").alias("_first_seq")).select(
         F.col("_first_seq").alias("seq"), F.lit(1).alias("_first"))
     flagged = views.join(firsts, "seq", "left").withColumn("_first", F.coalesce("_first", F.lit(0)))
-    scanned = running(flagged, [], ["seq"], "seq", [Running("uv_so_far", "sum", F.col("_first").cast("long"))])
+    scanned = running(flagged, [], ["seq"], [Running("uv_so_far", "sum", F.col("_first").cast("long"))])
     return scanned.select("seq", "uv_so_far")
 
 

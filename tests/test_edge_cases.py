@@ -222,7 +222,7 @@ def test_scans_keep_rows_with_null_order_values(spark):
 
     df = spark.createDataFrame([(None, "a", 1), (1, "a", 2), (2, "a", 3), (None, "b", 4)],
                                "seq bigint, id string, vc int")
-    out = running(df, ["id"], ["seq"], "seq", [Running("s", "sum", F.col("vc"))], rows_per_bucket=1)
+    out = running(df, ["id"], ["seq"], [Running("s", "sum", F.col("vc"))], rows_per_bucket=1)
     got = sorted((r.id, r.seq if r.seq is not None else -1, r.s) for r in out.collect())
     assert got == [("a", -1, 1), ("a", 1, 3), ("a", 2, 6), ("b", -1, 4)]
 
