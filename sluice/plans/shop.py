@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sluice.functions.timecols import hour_start_from_ms, hour_start_from_seconds
 from sluice.operators.patterns import global_index
-from sluice.operators.scan import Running, running
+from sluice.operators.scan import BUCKET, Running, add_bucket, running
 from sluice.sources.tables import read_table
 
 #: Relative standard deviation of the distinct-count sketch: a 1 % standard
@@ -58,11 +58,12 @@ def unique_visitors_running(spark: SparkSession, base_dir: str) -> DataFrame:
     extra) and flagged by a join on the unique ``seq``; the count is a
     bucketed running sum of the flags.
     """
-    views = page_views(spark, base_dir, "seq", "user_id")
+    views = add_bucket(page_views(spark, base_dir, "seq", "user_id"), ["seq"])
     firsts = views.groupBy("user_id").agg(F.min("seq").alias("_first_seq")).select(
         F.col("_first_seq").alias("seq"), F.lit(1).alias("_first"))
     flagged = views.join(firsts, "seq", "left").withColumn("_first", F.coalesce("_first", F.lit(0)))
-    scanned = running(flagged, [], ["seq"], [Running("uv_so_far", "sum", F.col("_first").cast("long"))])
+    scanned = running(flagged, [], ["seq"], [Running("uv_so_far", "sum", F.col("_first").cast("long"))],
+                      bucket=BUCKET)
     return scanned.select("seq", "uv_so_far")
 
 
