@@ -9,7 +9,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.plans import changes, lines, orders, publish, sensor_windows, sensors, shop, text, topics, udf_jobs
-from sluice.streaming import word_count
+from sluice.streaming import cdc, shop_counts, word_count
 
 Job = Callable[..., DataFrame]
 
@@ -30,7 +30,9 @@ def catalogue() -> dict[str, Job]:
                     and getattr(fn, "__module__", None) == module.__name__
                     and fn.__code__.co_varnames[:2] == ("spark", "base_dir")):
                 jobs[name] = fn
-    jobs["word_count_stream"] = word_count.word_count_stream
+    jobs |= {"word_count_stream": word_count.word_count_stream, "site_traffic_stream": shop_counts.site_traffic_stream,
+             "channel_behavior_stream": shop_counts.channel_behavior_stream,
+             "cdc_current_sensors_stream": cdc.current_sensors_stream}
     return dict(sorted(jobs.items()))
 
 

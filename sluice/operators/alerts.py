@@ -82,6 +82,32 @@ def rising_alerts(df: DataFrame, key: str, order: list[str], time: Column, arriv
     Rows with null ``value`` are ignored; rows are taken per key in ``order``.
     A row exactly at the deadline is handled before the timer fires.
     """
+    prepared = _rising_groups(df, key, order, time, arrival, value, rows_per_bucket).withColumn(
+        "_delay", F.lit(delay).cast("long"))
+    ordered = (prepared.repartition("_key", "_group")
+               .sortWithinPartitions("_key", "_group", *order))
+    return ordered.select("_key", "_group", "_t", "_seq", "_rise", "_delay").mapInPandas(
+        _replay_runs, f"_key {df.schema[key].dataType.simpleString()}, _deadline bigint, set_seq bigint")
+
+
+def rising_alerts_once(df: DataFrame, key: str, order: list[str], time: Column, arrival: str,
+                       value: str, delay: int, rows_per_bucket: int | None = None) -> DataFrame:
+    """Like :func:`rising_alerts`, but a run of rises alerts at most once.
+
+    Only a run's first rise sets a deadline, so a run is summed up by that row and
+    by the time of the reading that ends it; long runs are combined before the shuffle.
+    """
+    groups = _rising_groups(df, key, order, time, arrival, value, rows_per_bucket).groupBy("_key", "_group").agg(
+        F.min(F.when(F.col("_rise"), F.struct(*order, "_t", "_seq"))).alias("_first"),
+        F.min(F.when(~F.col("_rise"), F.col("_t"))).alias("_ended"))
+    deadline = F.col("_first._t") + delay
+    fired = groups.where(F.col("_first").isNotNull() & (F.col("_ended").isNull() | (deadline < F.col("_ended"))))
+    return fired.select("_key", deadline.alias("_deadline"), F.col("_first._seq").alias("set_seq"))
+
+
+def _rising_groups(df: DataFrame, key: str, order: list[str], time: Column, arrival: str, value: str,
+                   rows_per_bucket: int | None) -> DataFrame:
+    """Readings in groups of one run of rises and the reading that ended it."""
     rows = df.where(F.col(value).isNotNull()).select(
         F.col(key).alias("_key"), *[F.col(o) for o in order if o != arrival],
         F.col(arrival), F.col(value), time.cast("long").alias("_t"))
@@ -90,10 +116,6 @@ def rising_alerts(df: DataFrame, key: str, order: list[str], time: Column, arriv
     # A reading that does not rise starts run g + 1 and ends run g: it joins
     # group g as that group's last row, so each group is self-contained.
     rise = F.col("_run_flag") == 0
-    prepared = numbered.select(
+    return numbered.select(
         "_key", F.when(rise, F.col("_run")).otherwise(F.col("_run") - 1).alias("_group"), "_t",
-        F.col(arrival).alias("_seq"), rise.alias("_rise"), F.lit(delay).cast("long").alias("_delay"), *order)
-    ordered = (prepared.repartition("_key", "_group")
-               .sortWithinPartitions("_key", "_group", *order))
-    return ordered.select("_key", "_group", "_t", "_seq", "_rise", "_delay").mapInPandas(
-        _replay_runs, f"_key {df.schema[key].dataType.simpleString()}, _deadline bigint, set_seq bigint")
+        F.col(arrival).alias("_seq"), rise.alias("_rise"), *order)

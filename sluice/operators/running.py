@@ -111,42 +111,15 @@ def _top_k_carry(k: int):
     return scan
 
 
-def _top_k_rows(k: int, arrival: str, key: str, value: str):
-    """Scan rows sorted by (key, bucket, arrival), batch by batch, holding the
-    current key's ``k`` best values; memory stays ``k`` values per task."""
-    def scan(batches):
-        current, best = None, []
-        for pdf in batches:
-            keys, buckets = pdf[key].to_numpy(dtype=object), pdf[BUCKET].to_numpy()
-            values, carries = pdf[value].to_numpy(), pdf["_carry"].to_numpy(dtype=object)
-            out = []
-            for i in range(len(pdf)):
-                group = (keys[i], buckets[i])
-                if group != current:
-                    current = group
-                    carry = carries[i]
-                    best = [int(x) for x in carry] if carry is not None else []
-                v = int(values[i])
-                if len(best) < k or v > best[-1]:
-                    best.append(v)
-                    best.sort(reverse=True)
-                    del best[k:]
-                out.append(list(best))
-            yield pd.DataFrame({arrival: pdf[arrival].to_numpy(), key: keys, "topk": out})
-    return scan
-
-
 def running_top_k(df: DataFrame, key: str, arrival: str, value: str, k: int,
                   rows_per_bucket: int | None = None) -> DataFrame:
     """After each row with non-null ``value``, the key's ``k`` largest values
     so far, descending, equal values kept.
 
-    Rows are cut into arrival buckets.  Each ``(key, bucket)`` keeps only its
-    top ``k`` for the summary (a window group limit, applied before the
-    shuffle); a scan over a key's bucket summaries, at most ``k`` values per
-    bucket, gives each bucket's carry-in; then each bucket, a bounded group,
-    is scanned in arrival order by a pandas pass over sorted partitions that
-    holds only ``k`` values.
+    Rows are cut into arrival buckets.  Inside a bucket the largest value so far is
+    a running maximum; what a row cannot keep at one rank, the smaller of its value
+    and the one held, it passes to the next.  The buckets' top values, at most ``k``
+    for each, are merged into what later buckets start from.
     """
     rows = add_bucket(df.where(F.col(value).isNotNull()).select(key, arrival, value),
                       [arrival], rows_per_bucket)
@@ -155,15 +128,21 @@ def running_top_k(df: DataFrame, key: str, arrival: str, value: str, k: int,
     tops = (ranked.where(F.col("_r") <= k).groupBy(key, BUCKET)
             .agg(F.collect_list(value).alias("_top"))
             .select(F.col(key).alias("_k"), F.col(BUCKET).alias("_b"), "_top"))
+    key_type, value_type = (df.schema[c].dataType.simpleString() for c in (key, value))
     carry = tops.groupBy("_k").applyInPandas(
-        _top_k_carry(k), "_k string, _b long, _carry array<int>")
-    joined = rows.join(carry, (rows[key] == carry["_k"]) & (rows[BUCKET] == carry["_b"]))
-    value_type = df.schema[value].dataType.simpleString()
-    key_type = df.schema[key].dataType.simpleString()
-    schema = f"{arrival} bigint, {key} {key_type}, topk array<{value_type}>"
-    ordered = (joined.select(key, arrival, value, BUCKET, "_carry")
-               .repartition(key, BUCKET).sortWithinPartitions(key, BUCKET, arrival))
-    return ordered.mapInPandas(_top_k_rows(k, arrival, key, value), schema)
+        _top_k_carry(k), f"_k {key_type}, _b long, _carry array<{value_type}>")
+
+    part = Window.partitionBy(key, BUCKET).orderBy(arrival)
+    so_far, before = (part.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, -1))
+    scanned = rows.withColumn("_passed", F.col(value))
+    for rank in range(k):
+        scanned = scanned.select("*", F.max("_passed").over(so_far).alias(f"_top{rank}"),
+                                 F.max("_passed").over(before).alias("_held"))
+        passed = F.when(F.col("_held").isNotNull(), F.least("_held", "_passed"))
+        scanned = scanned.withColumn("_passed", passed).drop("_held")
+    joined = scanned.join(carry, (F.col(key) == F.col("_k")) & (F.col(BUCKET) == F.col("_b")))
+    known = F.filter(F.concat("_carry", F.array(*[f"_top{rank}" for rank in range(k)])), lambda v: v.isNotNull())
+    return joined.select(arrival, key, F.slice(F.sort_array(known, asc=False), 1, k).alias("topk"))
 
 
 def top_k_per_key(df: DataFrame, key: str, value: str, k: int) -> DataFrame:

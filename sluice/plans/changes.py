@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sluice.operators.scan import BUCKET, add_bucket, next_row
 from sluice.sources import changes
 from sluice.sources.tables import read_table
 
@@ -52,6 +53,42 @@ SELECT database, table_name, id, after.ts AS ts, after.vc AS vc, position FROM l
 """
 
 
+def split_changes_by_id(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept, quarantined) change records with their table and row ``id``; a
+    record without an id is quarantined."""
+    named = changes.with_table_names(records).withColumn("id", changes.row_image().getField("id"))
+    return named.where("id IS NOT NULL"), named.where("id IS NULL").withColumn("reason", F.lit("change without row id"))
+
+
+def cdc_sensor_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every replicated row and when it was valid.
+
+    A version ends where the key's next record begins.  The scan over positions cuts
+    a busy key's records into many tasks.
+    """
+    kept, _ = split_changes_by_id(_changes(spark, base_dir))
+    key = ["database", "table_name", "id"]
+    records = kept.select(*key, "position", "op", "after.ts", "after.vc", "ts_ms")
+    records = add_bucket(records, ["position"]).dropDuplicates([*key, BUCKET, "position"])
+    ended = next_row(records, key, ["position"], F.col("ts_ms"), "_ended", bucket=BUCKET)
+    return ended.where("op != 'd'").select(*key, "position", "ts", "vc", F.timestamp_millis("ts_ms").alias("valid_from"),
+                                           F.timestamp_millis("_ended").alias("valid_to"))
+
+
+CDC_SENSOR_HISTORY_SQL = """
+WITH n AS (SELECT split_part(topic, '.', 2) AS database, split_part(topic, '.', 3) AS table_name,
+                  CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id, op, after, position, ts_ms
+           FROM sensor_changes),
+u AS (SELECT * FROM n WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY database, table_name, id, position) = 1),
+v AS (SELECT *, lead(ts_ms) OVER (PARTITION BY database, table_name, id ORDER BY position) AS ended FROM u)
+SELECT database, table_name, id, position, after.ts AS ts, after.vc AS vc,
+       to_timestamp(0) + to_microseconds(ts_ms * 1000) AS valid_from,
+       to_timestamp(0) + to_microseconds(ended * 1000) AS valid_to
+FROM v WHERE op <> 'd'
+"""
+
+
 #: JSON text of a row image with null fields left out, keys in column order.
 CDC_FLATTEN_RECORDS_SQL = """
 WITH n AS (SELECT position, op, split_part(topic, '.', 2) AS database, split_part(topic, '.', 3) AS table_name,
@@ -71,8 +108,6 @@ FROM n
 
 def publish_flat_changes(spark: SparkSession, base_dir: str, servers: str, topic: str) -> None:
     """Send every flat change record to a message topic as a JSON value."""
-    from pyspark.sql import functions as F
-
     from sluice.sinks.topics import write_topic
     flat = cdc_flatten_records(spark, base_dir)
     write_topic(flat.select(F.to_json(F.struct(*flat.columns)).alias("value")), servers, topic)

@@ -214,6 +214,45 @@ FROM (""" + ORDER_RECEIPT_MATCH_SQL + """) GROUP BY pay_channel, pay_time - pay_
 """
 
 
+def order_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each order stands between creation, first payment and first receipt.
+
+    Orders without a payment id have no receipt; their order id joins the key, so
+    that they spread over all tasks.
+    """
+    events = read_table(spark, base_dir, "order_events", "seq", "order_id", "event_type", "tx_id", "event_time")
+    kind = F.col("event_type")
+    orders = events.groupBy("order_id").agg(
+        F.min(F.when(kind == "create", F.col("event_time"))).alias("create_time"),
+        F.min(F.when(kind == "pay", F.struct("event_time", "seq", "tx_id"))).alias("_pay"))
+    orders = orders.select("order_id", "create_time", F.col("_pay.event_time").alias("pay_time"),
+                           F.when(F.col("_pay.tx_id") != "", F.col("_pay.tx_id")).alias("tx_id"))
+    orders = orders.withColumn("_spread", F.when(F.col("tx_id").isNull(), F.col("order_id")).otherwise(0))
+    receipts = read_table(spark, base_dir, "receipts", "seq", "tx_id", "pay_channel", "event_time").where(_has_tx())
+    receipts = receipts.groupBy("tx_id").agg(F.min(F.struct("event_time", "seq", "pay_channel")).alias("_receipt"))
+    joined = orders.join(receipts.withColumn("_spread", F.lit(0).cast("long")), ["tx_id", "_spread"], "left")
+    status = (F.when(F.col("pay_time").isNull(), "unpaid").when(F.col("_receipt").isNull(), "unreceipted")
+              .otherwise("settled"))
+    return joined.select("order_id", "create_time", "pay_time", "tx_id",
+                         F.col("_receipt.event_time").alias("receipt_time"), "_receipt.pay_channel",
+                         status.alias("status"),
+                         (F.col("pay_time") - F.col("create_time") >= PAY_LIMIT_SECONDS).alias("late"))
+
+
+ORDER_SETTLEMENT_SQL = """
+WITH o AS (SELECT order_id, min(event_time) FILTER (WHERE event_type = 'create') AS create_time
+           FROM order_events GROUP BY order_id),
+p AS (SELECT order_id, event_time AS pay_time, nullif(tx_id, '') AS tx_id FROM order_events WHERE event_type = 'pay'
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_time, seq) = 1),
+r AS (SELECT tx_id, event_time AS receipt_time, pay_channel FROM receipts
+      QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY event_time, seq) = 1)
+SELECT o.order_id, create_time, pay_time, p.tx_id, receipt_time, pay_channel,
+       CASE WHEN pay_time IS NULL THEN 'unpaid' WHEN receipt_time IS NULL THEN 'unreceipted' ELSE 'settled' END AS status,
+       pay_time - create_time >= 900 AS late
+FROM o LEFT JOIN p ON p.order_id = o.order_id LEFT JOIN r ON r.tx_id = p.tx_id
+"""
+
+
 # --- failed-login streaks ----------------------------------------------------------
 
 def login_fail_streaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -271,6 +271,27 @@ def rising_alert_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
                         "set_seq")
 
 
+def rising_alert_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert for each run of rises that lasts over 5 s of event time, so a
+    long rise does not repeat its alarm."""
+    rows = readings(spark, base_dir, "seq", "id", "ts", "vc")
+    fired = alerts.rising_alerts_once(rows, "id", ["ts", "seq"], F.col("ts"), "seq", "vc", ALERT_DELAY_MS)
+    return fired.select(F.col("_key").alias("id"), F.timestamp_millis("_deadline").alias("alert_time"),
+                        "set_seq")
+
+
+RISING_ALERT_ONCE_SQL = """
+WITH o AS (SELECT id, ts, seq, coalesce(vc <= lag(vc) OVER (PARTITION BY id ORDER BY ts, seq), false) AS fell
+           FROM sensor_readings WHERE vc IS NOT NULL),
+r AS (SELECT *, sum(CASE WHEN fell THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY ts, seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM o),
+f AS (SELECT * FROM r WHERE NOT fell QUALIFY row_number() OVER (PARTITION BY id, run ORDER BY ts, seq) = 1)
+SELECT f.id, to_timestamp(0) + to_microseconds((f.ts + 5000) * 1000) AS alert_time, f.seq AS set_seq
+FROM f LEFT JOIN r AS ended ON ended.fell AND ended.id = f.id AND ended.run = f.run + 1
+WHERE ended.ts IS NULL OR f.ts + 5000 < ended.ts
+"""
+
+
 def sensor_alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """One feed of level-jump alerts and sustained event-time rises."""
     jumps = jump_alert(spark, base_dir).where("alert").select(

@@ -150,3 +150,30 @@ SELECT channel, behavior, to_timestamp(0) + to_microseconds(("timestamp" - "time
        count(*) AS cnt
 FROM marketing_events GROUP BY channel, behavior, "timestamp" - "timestamp" % 3600000
 """
+
+
+def purchase_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each purchase with its buyer's latest install of the app at or before it.
+
+    Installs and purchases form one timeline per user; a scan carries the last
+    install along, so a busy user's timeline spreads over many tasks.
+    """
+    installs = read_table(spark, base_dir, "marketing_events", "seq", "user_id", "behavior", "channel", "timestamp")
+    purchases = read_table(spark, base_dir, "user_behavior", "seq", "user_id", "item_id", "behavior", "timestamp")
+    install = F.struct(F.col("seq").alias("install_seq"), "channel")
+    timeline = installs.where("behavior = 'install'").select(
+        "user_id", F.col("timestamp").alias("_t"), F.lit(0).alias("_side"), "seq", install.alias("_install"))
+    timeline = timeline.unionByName(purchases.where("behavior = 'buy'").select(
+        "user_id", (F.col("timestamp") * 1000).alias("_t"), F.lit(1).alias("_side"), "seq", "item_id"),
+        allowMissingColumns=True)
+    credited = running(timeline, ["user_id"], ["_t", "_side", "seq"], [Running("_last", "last", F.col("_install"))])
+    return credited.where("_side = 1").select("seq", "user_id", "item_id", "_last.install_seq", "_last.channel")
+
+
+PURCHASE_CHANNEL_ATTRIBUTION_SQL = """
+WITH i AS (SELECT user_id, "timestamp" AS t, seq, channel FROM marketing_events WHERE behavior = 'install'
+           QUALIFY row_number() OVER (PARTITION BY user_id, "timestamp" ORDER BY seq DESC) = 1),
+b AS (SELECT seq, user_id, item_id, "timestamp" * 1000 AS t FROM user_behavior WHERE behavior = 'buy')
+SELECT b.seq, b.user_id, b.item_id, i.seq AS install_seq, i.channel
+FROM b ASOF LEFT JOIN i ON b.user_id = i.user_id AND b.t >= i.t
+"""

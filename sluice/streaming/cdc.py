@@ -20,7 +20,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluice.session import work_dir
 from sluice.sources.changes import row_image, with_table_names
+from sluice.sources.tables import read_table_stream, table_path
 
 KEY = ["database", "table_name", "id"]
 TABLE_SCHEMA = "database string, table_name string, id string, ts bigint, vc int, position bigint"
@@ -101,6 +103,14 @@ def compact(spark: SparkSession, state: str) -> int | None:
     return upto
 
 
+def current_sensors_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current sensor tables, kept by the change records read as a stream."""
+    run = work_dir(spark, "current-sensors")
+    changes = read_table_stream(spark, table_path(base_dir, "sensor_changes"), "sensor_changes")
+    start_current_table(changes, f"{run}/state", f"{run}/checkpoint").awaitTermination()
+    return current_table(spark, f"{run}/state")
+
+
 def current_table(spark: SparkSession, state: str) -> DataFrame:
     """The current table: newest record per key over the newest snapshot and
     the deltas after it, without deleted keys."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.sources.lines import parse_sensor_lines, read_landed_lines
-from sluice.streaming.sinks import batch_writer, latest_by_key
+from sluice.streaming.sinks import latest_by_key, start_upserts
 
 
 def window_counts(readings: DataFrame, size: str, slide: str | None = None, disorder_ms: int = 0,
@@ -43,10 +43,7 @@ def start_late_window_counts(spark: SparkSession, landing: str, sink: str, check
     """Watch ``landing`` for text files of ``id,ts,vc`` lines and keep the
     window counts current in ``sink``."""
     counts = late_window_counts(read_landed_lines(spark, landing, stream=True))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+    return start_upserts(counts, ["id", "window_start"], sink, checkpoint, available_now)
 
 
 def current_window_counts(spark: SparkSession, sink: str) -> DataFrame:

@@ -15,10 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.plans.text import count_words
 from sluice.session import work_dir
 from sluice.sources.tables import read_table_stream, table_path
-from sluice.streaming.sinks import batch_writer, latest_by_key
-
-#: Checkpoint interval of the long-running job.
-CHECKPOINT_INTERVAL = "5 seconds"
+from sluice.streaming.sinks import CHECKPOINT_INTERVAL, latest_by_key, start_upserts
 
 
 def start_word_count(lines: DataFrame, sink: str, checkpoint: str,
@@ -26,11 +23,7 @@ def start_word_count(lines: DataFrame, sink: str, checkpoint: str,
     """Start the running word count over a stream of ``value`` lines.
     ``available_now`` processes what has landed and stops; otherwise a
     micro-batch (and checkpoint) runs every ``interval``."""
-    counts = count_words(lines)
-    writer = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return start_upserts(count_words(lines), ["word"], sink, checkpoint, available_now, interval)
 
 
 def word_counts(spark: SparkSession, sink: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from sluice.plans import changes, lines, orders, publish, sensor_windows, sensors, shop, text, topics, udf_jobs
+from sluice.streaming import cdc, shop_counts
 from tests.sql_check import canonical, duck
 
 CASES = [
@@ -93,6 +94,12 @@ CASES = [
     (sensor_windows.sensor_late_rows, sensor_windows.SENSOR_LATE_ROWS_SQL),
     (sensor_windows.window_join, sensor_windows.WINDOW_JOIN_SQL),
     (orders.order_receipt_unmatched, orders.ORDER_RECEIPT_UNMATCHED_SQL),
+    (orders.order_settlement, orders.ORDER_SETTLEMENT_SQL),
+    (changes.cdc_sensor_history, changes.CDC_SENSOR_HISTORY_SQL),
+    (shop.purchase_channel_attribution, shop.PURCHASE_CHANNEL_ATTRIBUTION_SQL),
+    (sensors.rising_alert_once, sensors.RISING_ALERT_ONCE_SQL),
+    (shop_counts.channel_behavior_stream, shop.CHANNEL_BEHAVIOR_COUNTS_SQL),
+    (cdc.current_sensors_stream, changes.CDC_CURRENT_SENSORS_SQL),
 ]
 
 

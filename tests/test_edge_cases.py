@@ -244,3 +244,12 @@ def test_window_function_sees_every_row(spark):
     out = windows.apply_per_window(df, ["id", "w"], ["vc"], describe, "id string, w int, rows bigint, levels string")
     got = sorted((r.id, r.w, r.rows) for r in out.collect())
     assert got == [("a", 0, 2), ("a", 1, 1), ("b", 0, 1)]
+
+
+def test_a_long_rise_alerts_once(spark):
+    # Levels 1 to 4 rise without a break; 9 and 10 form a run that ends exactly at its deadline.
+    rows = [(1, "a", 0, 1), (2, "a", 4000, 2), (3, "a", 8000, 3), (4, "a", 16000, 4), (5, "a", 17000, 0),
+            (6, "a", 20000, 9), (7, "a", 22000, 10), (8, "a", 25000, 10), (9, "b", 7, None), (10, "b", 9, 1)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, vc int")
+    fired = alerts.rising_alerts_once(df, "id", ["ts", "seq"], F.col("ts"), "seq", "vc", 5000).collect()
+    assert sorted(tuple(r) for r in fired) == [("a", 5000, 1), ("b", 5009, 10)]

@@ -437,3 +437,23 @@ def test_window_fold_stream_equals_batch(spark, data_dir, scratch_dir):
     _run_to_folder(window_fold_stream(stream, disorder="1 hour"), f"{scratch_dir}/fold", f"{scratch_dir}/fold-chk")
     got = spark.read.parquet(f"{scratch_dir}/fold").where(F.col("id") != "flush")
     assert canonical(got.collect()) == canonical(sensor_windows.window_fold(spark, base).collect())
+
+
+def test_site_traffic_is_current_after_each_landing_and_across_snapshots(spark, scratch_dir, monkeypatch):
+    from sluice.sources.tables import SCHEMAS, read_table_stream
+    from sluice.streaming import shop_counts, sinks
+
+    monkeypatch.setattr(sinks.batch_writer, "__defaults__", (2,))  # a snapshot every second batch
+    # Made-up clicks: user 1 returns in a later landing, and only 'pv' counts.
+    landings = [[(1, "pv"), (2, "pv"), (1, "pv")], [(3, "PV"), (4, None)], [(1, "pv"), (5, "pv")], [(2, "pv")], [(6, "pv")]]
+    landing, sink, checkpoint = (f"{scratch_dir}/{p}" for p in ("landing", "sink", "checkpoint"))
+    assert tuple(shop_counts.site_traffic(spark, sink).first()) == (0, 0)
+    found = []
+    for i, clicks in enumerate(landings):
+        rows = [(10 * i + k, user, 0, 0, kind, 0) for k, (user, kind) in enumerate(clicks)]
+        spark.createDataFrame(rows, SCHEMAS["user_behavior"]).coalesce(1).write.mode("append").parquet(landing)
+        stream = read_table_stream(spark, landing, "user_behavior")
+        shop_counts.start_site_traffic(stream, sink, checkpoint, available_now=True).awaitTermination()
+        found.append(tuple(shop_counts.site_traffic(spark, sink).first()))
+    assert found == [(3, 2), (3, 2), (5, 3), (6, 3), (7, 4)]
+    assert len(os.listdir(f"{sink}/snapshots")) == 2
