@@ -81,8 +81,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alike_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents are near copies of each other, directly or through others."""
-    return similarity.alike_groups(table(spark, folder, "documents")).drop("text_hash")
+    """Which documents are near copies of each other, directly or through others,
+    and how many near copies each has itself."""
+    return similarity.alike_groups(table(spark, folder, "documents")).drop("text_hash", "set_id")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

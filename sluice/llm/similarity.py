@@ -8,9 +8,11 @@
    keys connect form a candidate group; most texts are in none and are done.
 3. Each candidate group is compared in tiles of bounded weight.  A large group is
    cut into bands of set sizes, since alike sets lie in the same or in neighbouring
-   bands, and bands into slots.  In a tile, hashed bitmaps bound each overlap from
-   above; pairs that pass are compared exactly, unless they are connected already.
-4. The links found connect the nodes to components.
+   bands, and bands into slots.  In a tile, bitmaps give each pair's overlap, or
+   bound it from above if the tile has too many different shingles; pairs that
+   pass such a bound are compared exactly.
+4. Every link counts for both its ends, and the links connect the nodes to
+   components.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ ALIKE_PERCENT = 80
 KEYS, BINS_PER_KEY = 100, 8
 #: Weight of a tile: shingles of its sets, and a fixed weight for each.
 TILE_WEIGHT, SET_WEIGHT = 1 << 21, 1 << 8
+#: Bits of a set's bitmap at most, and 64-bit words of bitmaps compared at once.
+MAP_BITS, MAP_BLOCK = 1 << 16, 1 << 16
 
 _BIN_STARTS = np.array([(i << 64) // (KEYS * BINS_PER_KEY) for i in range(KEYS * BINS_PER_KEY)], np.uint64)
 _PLACE = np.random.default_rng(5).integers(0, 2**63, (KEYS, BINS_PER_KEY), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -61,53 +65,83 @@ def _signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
                              candidate_keys(shingles).view(np.int64)))
             else:
                 rows.append((0, None, np.zeros(0, np.int64)))
-        found = pd.DataFrame(rows, columns=["n", "node", "keys"])
-        yield found.astype({"node": "Int64"})
-
-
-def tile_links(sets: list[np.ndarray], sides: np.ndarray, percent: int = ALIKE_PERCENT) -> list[tuple[int, int]]:
-    """Pairs of alike sets that connect all sets which are alike, directly or
-    through others.  Sets of one side are compared only if there is no other side."""
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    sets, sides = [sets[i] for i in order], np.asarray(sides)[order]
-    sizes = np.array([len(s) for s in sets])
-    across = len(set(sides.tolist())) > 1
-    bits = max(256, min(1 << 16, 1 << int(4 * sizes[-1]).bit_length()))
+        found = pd.DataFrame(rows, columns=["n", "node", "keys"], dtype=object)  # floats would round the nodes next to a null
+        yield found.astype({"n": "int64", "node": "Int64"})
+
+
+def tile_links(sets: list[np.ndarray], sides: np.ndarray, within: bool = True,
+               percent: int = ALIKE_PERCENT) -> Iterator[tuple[int, np.ndarray]]:
+    """Every pair of alike sets once: a set, and those it links to.  Sets of one
+    side are compared with each other if ``within``, and with the other side if not."""
+    sizes, sides = np.array([len(s) for s in sets]), np.asarray(sides)
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.where(held > 1, np.cumsum(held > 1) - 1, -1)  # a shingle of one set is in no overlap
+    columns = [c[c >= 0] for c in np.split(number[column], np.cumsum(sizes)[:-1])]
+    different = int(number.max()) + 1
+    bits = max(64, min(MAP_BITS, -(-different // 64) * 64))
     maps = np.zeros((len(sets), bits // 64), np.uint64)
-    for i, s in enumerate(sets):
+    for i, c in enumerate(columns):
         on = np.zeros(bits, bool)
-        on[(s & np.uint64(bits - 1)).astype(np.int64)] = True
+        on[c % bits] = True
         maps[i] = np.packbits(on).view(np.uint64)
-    group, links = np.arange(len(sets)), []
-    for i in range(len(sets) - 1):
-        end = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
-        later = np.arange(i + 1, end)
-        later = later[(group[later] != group[i]) & ((sides[later] != sides[i]) | (not across))]
-        for start in range(0, len(later), 4096):
-            part = later[start:start + 4096]
-            own = sizes[i] - np.bitwise_count(maps[i] & ~maps[part]).sum(1, dtype=np.int64)
-            other = sizes[part] - np.bitwise_count(maps[part] & ~maps[i]).sum(1, dtype=np.int64)
-            enough = (100 + percent) * np.minimum(own, other) >= percent * (sizes[i] + sizes[part])
-            for j in part[enough]:
-                if group[j] != group[i]:
-                    at = np.searchsorted(sets[j], sets[i])
-                    shared = int((sets[j][np.minimum(at, sizes[j] - 1)] == sets[i]).sum())
-                    if (100 + percent) * shared >= percent * (sizes[i] + sizes[j]):
-                        links.append((order[i], order[j]))
-                        group[group == group[j]] = group[i]
-    return links
-
-
-def _compare_tile(tile: pd.DataFrame) -> pd.DataFrame:
+    hidden = np.array([len(c) for c in columns]) - np.bitwise_count(maps).sum(1, dtype=np.int64)
+
+    order = np.argsort(sizes, kind="stable")
+    first = order if within else order[sides[order] == sides[0]]
+    second = order if within else order[sides[order] != sides[0]]
+    maps, second_sizes = maps[np.concatenate([first, second])], sizes[second]
+    maps, second_maps = maps[:len(first)], maps[len(first):]
+    step = max(1, MAP_BLOCK // (bits // 64))
+    for k, i in enumerate(first):
+        start = k + 1 if within else int(np.searchsorted(second_sizes, -(-sizes[i] * percent // 100)))
+        end = int(np.searchsorted(second_sizes, sizes[i] * 100 // percent, "right"))
+        found = []
+        for at in range(start, end, step):
+            part = second[at:min(end, at + step)]
+            shared = np.bitwise_count(maps[k] & second_maps[at:at + len(part)]).sum(1, dtype=np.int64)
+            shared += np.minimum(hidden[i], hidden[part])
+            least = percent * (sizes[i] + sizes[part])
+            part = part[(100 + percent) * shared >= least]
+            if different > bits:
+                part = part[[(100 + percent) * len(np.intersect1d(columns[i], columns[j], assume_unique=True))
+                             >= percent * (sizes[i] + sizes[j]) for j in part]] if len(part) else part
+            found.append(part)
+        if any(map(len, found)):
+            yield int(i), np.concatenate(found)
+
+
+def _links_of(tile: pd.DataFrame) -> tuple[pd.DataFrame, Iterator[tuple[int, np.ndarray]]]:
     tile = tile.drop_duplicates("node", ignore_index=True)
-    links = tile_links([text_shingles(t) for t in tile["text"]], tile["side"].to_numpy()) if len(tile) > 1 else []
+    sets = [text_shingles(t) for t in tile["text"]]
+    return tile, tile_links(sets, tile["side"].to_numpy(), bool(tile["within"][0]))
+
+
+def _list_links(tile: pd.DataFrame) -> pd.DataFrame:
+    tile, links = _links_of(tile)
     nodes = tile["node"].to_numpy()
-    return pd.DataFrame({"a": [nodes[i] for i, _ in links], "b": [nodes[j] for _, j in links]}, dtype="int64")
+    return pd.DataFrame([(nodes[i], nodes[others]) for i, others in links], columns=["set_id", "others"])
+
+
+def _count_links(tile: pd.DataFrame) -> pd.DataFrame:
+    """Documents that each linked node of a tile links to, and a node that stands
+    for all those its links lead to."""
+    tile, links = _links_of(tile)
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    group, linked = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    for i, others in links:
+        linked[i] += copies[others].sum()
+        linked[others] += copies[i]
+        apart = group[others][group[others] != group[i]]
+        if len(apart):
+            group[np.isin(group, apart)] = group[i]
+    on = linked > 0
+    return pd.DataFrame({"a": nodes[on], "b": nodes[group[on]], "linked": linked[on]})
 
 
 def _tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """``members`` (``group``, ``node``, ``n``) with each tile that holds them and
-    their side in it.  All pairs that can be alike meet in exactly one tile."""
+    """``members`` (``group``, ``node``, ``n``) with each tile that holds them, their
+    side in it, and whether it compares sets of one side.  All pairs that can be
+    alike are compared in exactly one tile."""
     weight = F.sum(F.col("n") + SET_WEIGHT)
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / ALIKE_PERCENT))).cast("int")
     banded = members.withColumn("band", band)
@@ -122,47 +156,72 @@ def _tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     def others(count: str, pair) -> Column:
         return F.when(F.col(count) > 0, F.transform(F.sequence(F.lit(0), F.col(count) - 1), pair)).otherwise(F.array())
 
-    def tile(band, low, high, kind):
-        return F.xxhash64("group", band, low, high, F.lit(kind))
+    def tile(band, low, high, kind, within=F.lit(False)):
+        return F.struct(F.xxhash64("group", band, low, high, F.lit(kind)).alias("tile"), within.alias("within"))
 
-    own = others("slots", lambda s: tile(F.col("band"), F.least(s, F.col("slot")), F.greatest(s, F.col("slot")), 0))
+    own = others("slots", lambda s: tile(F.col("band"), F.least(s, F.col("slot")), F.greatest(s, F.col("slot")), 0, s == F.col("slot")))
     below = others("below", lambda s: tile(F.col("band") - 1, s, F.col("slot"), 1))
     above = others("above", lambda s: tile(F.col("band"), F.col("slot"), s, 1))
     placed = banded.join(bands, ["group", "band"]).withColumn("slot", slot)
+    single = F.struct(F.xxhash64("group").alias("tile"), F.lit(True).alias("within"))
     return placed.select("node", F.when(F.col("single"), 0).otherwise(F.xxhash64("band", "slot")).alias("side"),
-                         F.explode(F.when(F.col("single"), F.array(F.xxhash64("group")))
-                                   .otherwise(F.concat(own, below, above))).alias("tile"))
+                         F.inline(F.when(F.col("single"), F.array(single)).otherwise(F.concat(own, below, above))))
 
 
-def alike_groups(docs: DataFrame, tile_weight: int = TILE_WEIGHT) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` among the documents that links lead to.
-
-    Documents link when their shingle sets have a Jaccard similarity of
-    ``ALIKE_PERCENT`` or more.  Texts without words (null ones, too) link with
-    nothing.  Rows with an equal id but different texts are different documents.
-    """
+def _candidates(docs: DataFrame, tile_weight: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows of ``docs`` with their nodes, the number of documents of each node,
+    and the tiles with the texts to compare."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signature = F.pandas_udf(_signatures, "n long, node long, keys array<long>")
     signed = cut_lineage(texts.withColumn("s", signature("text")).select("doc_id", "text_hash", "s.*"), "shingle-keys")
-    nodes = (signed.where("n > 0").groupBy("node")
-             .agg(F.min(F.struct("doc_id", "text_hash")).alias("of"), F.max("n").alias("n"), F.any_value("keys").alias("keys")))
+    worded = signed.where("n > 0")
+    copies = worded.select("node", "doc_id", "text_hash").distinct().groupBy("node").agg(F.count("*").alias("copies"))
+    nodes = worded.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"), F.max("n").alias("n"),
+                                       F.any_value("keys").alias("keys"))
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     groups = components(keyed.join(shared, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    members = cut_lineage(nodes.drop("keys").join(groups.withColumnRenamed("root", "group"), "node"), "alike-candidates")
+    members = cut_lineage(nodes.drop("keys").join(groups.withColumnRenamed("root", "group"), "node").join(copies, "node"),
+                          "alike-candidates")
 
-    chosen = members.select("node", F.col("of.doc_id").alias("of_doc"), F.col("of.text_hash").alias("of_text"))
+    chosen = members.select("node", "copies", F.col("of.doc_id").alias("of_doc"), F.col("of.text_hash").alias("of_text"))
     chosen = chosen.join(texts, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_hash") == F.col("of_text")))
-    tiles = _tiles(members.select("group", "node", "n"), tile_weight).join(chosen.select("node", "text"), "node")
-    links = components(tiles.groupBy("tile").applyInPandas(_compare_tile, "a long, b long"))
+    tiles = _tiles(members.select("group", "node", "n"), tile_weight).join(chosen.select("node", "copies", "text"), "node")
+    return signed, copies, tiles
+
+
+def alike_links(docs: DataFrame, tile_weight: int = TILE_WEIGHT) -> DataFrame:
+    """Every pair of different shingle sets that are alike, once: ``set_id`` and
+    ``other_set_id``, as :func:`alike_groups` gives them for the documents.  The
+    pairs of a group can be as many as the square of its different texts."""
+    *_, tiles = _candidates(docs, tile_weight)
+    listed = tiles.groupBy("tile").applyInPandas(_list_links, "set_id long, others array<long>")
+    return listed.select("set_id", F.explode("others").alias("other_set_id"))
+
+
+def alike_groups(docs: DataFrame, tile_weight: int = TILE_WEIGHT) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``set_id`` (equal for
+    equal shingle sets), ``n_shingles``, ``component_id``, the smallest ``doc_id``
+    among the documents that links lead to, and ``n_links``, the number of other
+    documents that the document itself links with.
+
+    Documents link when their shingle sets have a Jaccard similarity of
+    ``ALIKE_PERCENT`` or more.  Texts without words (null ones, too) link with
+    nothing.  Rows with an equal id but different texts are different documents,
+    and rows with an equal id and text are one.
+    """
+    signed, copies, tiles = _candidates(docs, tile_weight)
+    links = cut_lineage(tiles.groupBy("tile").applyInPandas(_count_links, "a long, b long, linked long"), "alike-links")
+    linked = links.groupBy(F.col("a").alias("node")).agg(F.sum("linked").alias("linked"))
+    found = copies.join(components(links.select("a", "b")).join(linked, "node"), "node", "left")
 
-    rooted = signed.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "node").join(links, "node", "left")
+    rooted = signed.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "node").join(found, "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     lowest = rooted.groupBy("root").agg(F.min("doc_id").alias("lowest"))
     return rooted.join(lowest, "root", "left").select(
-        "doc_id", "text_hash", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "text_hash", F.col("node").alias("set_id"), "n_shingles",
+        F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.coalesce(F.col("copies") - 1 + F.coalesce("linked", F.lit(0)), F.lit(0)).alias("n_links"))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:

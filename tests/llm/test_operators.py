@@ -116,15 +116,21 @@ def test_alike_groups_equal_all_pairs(docs, rows, tile_weight):
     for i, text, *_ in rows:
         w = re.findall(SPACED, (text or "").translate(LOWER))
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    root = {i: i for i in sets}
+    root, n_links, pairs = {i: i for i in sets}, Counter(), set()
     for a in sets:
         for b in sets:
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                n_links.update((a, b))
+                pairs |= {frozenset((frozenset(sets[a]), frozenset(sets[b])))} if sets[a] != sets[b] else set()
                 low, high = sorted((root[a], root[b]))
                 root = {k: low if r == high else r for k, r in root.items()}
     found = by_id(similarity.alike_groups(docs, tile_weight))
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {i: (len(s), root[i]) for i, s in sets.items()}
     assert len(set(root.values())) < len(root) - 5
+    assert {i: r["n_links"] for i, r in found.items()} == {i: n_links[i] for i in sets} and max(n_links.values()) >= 5
+    of = {r["set_id"]: frozenset(sets[i]) for i, r in found.items()}
+    links = [frozenset((of[r["set_id"]], of[r["other_set_id"]])) for r in similarity.alike_links(docs, tile_weight).collect()]
+    assert len(links) == len(pairs) and set(links) == pairs
     if tile_weight > 4000:
         kept = similarity.keep_one_of_each_group(docs)
         assert kept.columns == docs.columns and set(by_id(kept)) == set(root.values())
@@ -146,12 +152,28 @@ def test_repeated_passages_go_but_for_the_first(docs, rows, group_suffixes):
     assert found == expected and sum(e[1] for e in expected.values()) > 300
 
 
+@pytest.mark.parametrize("map_bits", [1 << 16, 64])
+def test_every_pair_of_a_tile_is_compared_once(monkeypatch, map_bits):
+    monkeypatch.setattr(similarity, "MAP_BITS", map_bits)
+    rng = np.random.default_rng(4)
+    base = rng.integers(0, 2**63, 300, dtype=np.uint64)
+    sets = [np.unique(np.r_[base[rng.random(300) < keep], rng.integers(0, 2**63, 9, dtype=np.uint64)])
+            for keep in rng.uniform(0.8, 1, 40)]
+    sides = np.arange(40) % 3 == 0
+    alike = {(a, b) for a in range(40) for b in range(a) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))}
+    for within in (True, False):
+        found = [(max(i, j), min(i, j)) for i, others in similarity.tile_links(sets, sides, within) for j in others.tolist()]
+        expected = {(a, b) for a, b in alike if within or sides[a] != sides[b]}
+        assert len(found) == len(expected) and set(found) == expected and 40 < len(expected) < 780
+
+
 def test_repeated_rows_are_one_document(spark):
     text = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text + " more"), (2, None)], "doc_id long, text string")
     left = sorted((r["doc_id"] or 0, r["n_removed"]) for r in substrings.remove_repeats(docs).collect())
     assert left == [(0, 0), (1, 30), (1, 30), (2, 0)]
-    assert [r["component_id"] for r in similarity.alike_groups(docs).where("doc_id = 1").collect()] == [1, 1]
+    found = similarity.alike_groups(docs).where("doc_id = 1").collect()
+    assert [(r["component_id"], r["n_links"]) for r in found] == [(1, 1), (1, 1)]
 
 
 def test_line_rules_count_words_lines_and_repeats(docs, rows):
