@@ -32,15 +32,26 @@ VOTERS = 15
 MAX_TERMS = 2000
 #: Documents multiplied with the neighbours at once.
 BLOCK = 512
+#: Characters of a word that are read as one; what follows is a word of its own.
+LONGEST_WORD = 64
 #: Words that one Python worker remembers before its memory starts afresh.
 MEMORY_WORDS = 1 << 20
 
 _RUNS = re.compile(r"(.)\1+", re.S)
 
 
+def words_of(text: str) -> list[str]:
+    """Words between white space; longer ones than ``LONGEST_WORD``, as in scripts
+    without spaces, in consecutive pieces."""
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+
+
 def word_shape(word: str) -> str:
     """Classes of a word's characters, equal neighbours joined: ``Ab1!!`` is ``Aa0!``."""
-    classes = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:64])
+    classes = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
     return _RUNS.sub(r"\1", classes) + ("+" if len(word) > 20 else "")
 
 
@@ -59,7 +70,7 @@ class Shapes(dict):
         """How often each term occurs; the last one is a word after itself."""
         if len(self) > MEMORY_WORDS:
             self.clear()
-        words = text.split()
+        words = words_of(text)
         found = np.bincount(np.fromiter(map(self.__getitem__, words), np.int64, len(words)),
                             minlength=len(self.terms) + 2).astype(np.float32)
         found[-1] = sum(map(eq, words, words[1:]))
@@ -91,7 +102,7 @@ class Neighbours:
 
 
 def fit_neighbours(texts: list[str], labels: np.ndarray, weight: np.ndarray) -> Neighbours:
-    shapes = Counter(s for t in texts for s in {word_shape(w) for w in set(t.split())})
+    shapes = Counter(s for t in texts for s in {word_shape(w) for w in set(words_of(t))})
     common = [s for s, n in sorted(shapes.items(), key=lambda x: (-x[1], x[0])) if n >= 3][:MAX_TERMS]
     terms = {s: i + 1 for i, s in enumerate(common)}
     reader = Shapes(terms)

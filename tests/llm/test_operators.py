@@ -255,6 +255,12 @@ def test_models_tell_held_out_documents(spark):
         assert all(0 <= r["t"] < 0.3 and 0 <= r["q"] <= 1 for r in out.collect())
 
 
+def test_long_words_count_to_their_end():
+    reader = quality.Shapes({"a+": 1, "0+": 2, "!": 3})
+    assert reader.counts("x" * 64 + "7" * 64 + "!!").tolist() == [0, 1, 1, 1, 0]
+    assert reader.counts("x" * 64 + " !").tolist() == [0, 1, 0, 1, 0]
+
+
 def test_marginals_equal_the_sum_over_all_taggings():
     field = toxicity.Field({"bad$": 2.0, "odd$": 0.7}, -1.5, np.array([[0.4, -0.3], [-0.6, 0.9]]), (1.0, 0.0))
     words = ["so", "bad", "and", "then", "odd", "bad", "end"]
