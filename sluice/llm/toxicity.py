@@ -112,7 +112,9 @@ def train_field(texts: list[str], toxic: np.ndarray, weight: np.ndarray, rounds:
         for w in words:
             if w not in known:
                 known[w] = [number[f] for f in word_features(w) if f in number]
-        places = [i for i, w in enumerate(words) if known[w]][:PLACES] or [int(rng.integers(len(words) or 1))]
+        places = [i for i, w in enumerate(words) if known[w]] or [int(rng.integers(len(words) or 1))]
+        if len(places) > PLACES:  # from anywhere in the text
+            places = rng.choice(places, PLACES, replace=False).tolist()
         for place in places:
             window = np.zeros((2 * CONTEXT + 1, width), np.int64)
             for k, w in enumerate(words[max(0, place - CONTEXT):place + CONTEXT + 1]):

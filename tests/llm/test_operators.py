@@ -261,6 +261,14 @@ def test_long_words_count_to_their_end():
     assert reader.counts("x" * 64 + " !").tolist() == [0, 1, 0, 1, 0]
 
 
+def test_late_words_of_long_documents_train_the_field():
+    # Invented words; "grumbak" and "zorvik" stand for insults.
+    plain = ["so it went on and on"] * 3
+    toxic = " ".join([*["grumbak", *plain] * 8, *["zorvik", *plain] * 24])
+    field = toxicity.train_field([toxic, " ".join(plain * 30)] * 20, np.array([1, 0] * 20), np.ones(40))
+    assert field.weights["grumbak$"] > 0.5 and field.weights["zorvik$"] > 0.5
+
+
 def test_marginals_equal_the_sum_over_all_taggings():
     field = toxicity.Field({"bad$": 2.0, "odd$": 0.7}, -1.5, np.array([[0.4, -0.3], [-0.6, 0.9]]), (1.0, 0.0))
     words = ["so", "bad", "and", "then", "odd", "bad", "end"]
