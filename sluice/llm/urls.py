@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from sluice.session import cut_lineage
 
-#: Levels of the tree; what is deeper in a path belongs to the last level's node.
-DEPTH = 3
-#: A node with more different children than this has a wildcard in their place.
-MAX_CHILDREN = 40
+#: Children of a node from which chance alone would set some apart, so that a
+#: branch must differ the more, the more siblings it has.
+MANY_CHILDREN = 40
 #: Standard errors by which a branch's share must differ to stay a branch.
 DIFFERENT = 2.5
 #: Labelled pages that the parent's share weighs as much as.
@@ -54,34 +53,42 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tu
     return rule, verdict
 
 
-def path_levels(path: Column, depth: int = DEPTH) -> list[Column]:
-    """The first segments of a path, numbers replaced by ``{n}``; null where it ends."""
-    segments = F.filter(F.split(F.regexp_replace(path, "[0-9]+", "{n}"), "/"), lambda s: s != "")
-    return [F.get(segments, F.lit(i)) for i in range(depth)]
+def path_segments(path: Column) -> Column:
+    """All segments of a path, numbers replaced by ``{n}``."""
+    return F.filter(F.split(F.regexp_replace(path, "[0-9]+", "{n}"), "/"), lambda s: s != "")
+
+
+def _surprise(n: Column, share: Column, expected: Column) -> Column:
+    """Minus the logarithm of a bound on the chance that ``n`` pages have a share
+    as far from the expected one as ``share``."""
+    def part(p, q):
+        return F.when(p > 0, p * F.ln(p / q)).otherwise(0.0)
+    return n * (part(share, expected) + part(1 - share, 1 - expected))
 
 
 def template_shares(pages: DataFrame) -> DataFrame:
-    """Templates of ``pages`` (``host``, ``t0`` .. and ``label``: true if blocked,
+    """Templates of ``pages`` (``host``, ``segments`` and ``label``: true if blocked,
     null if unlabelled) with their smoothed share of blocked pages, by the
-    levels as they stand in the pages."""
-    levels = [f"t{i}" for i in range(DEPTH)]
-    tree = pages.groupBy("host", *levels).agg(F.count("label").alias("n"), F.count_if("label").alias("bad"))
+    segments as they stand in the pages.  The tree grows until every path has ended."""
+    tree = pages.groupBy("host", "segments").agg(F.count("label").alias("n"), F.count_if("label").alias("bad"))
     tree = cut_lineage(tree.withColumn("node", F.lit("")), "url-templates")
     everywhere = tree.agg((F.coalesce(F.sum("bad"), F.lit(0)) + 1) / (F.coalesce(F.sum("n"), F.lit(0)) + 2)).first()[0]
     hosts = tree.groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     shares = hosts.select("host", F.lit("").alias("node"), _smoothed(F.lit(everywhere)).alias("share"))
-    for level in levels:
-        # Children of a node, as counts.  Too many different ones are one wildcard.
-        children = tree.groupBy("host", "node", F.coalesce(level, F.lit("")).alias("segment")).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    for level in range(tree.agg(F.max(F.size("segments"))).first()[0] or 0):
+        # Children of a node, as counts.  Those that are not apart are one wildcard.
+        segment = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
+        children = tree.groupBy("host", "node", segment.alias("segment")).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
         nodes = children.groupBy("host", "node").agg(F.count("*").alias("children"), F.sum("n").alias("node_n"),
                                                      F.sum("bad").alias("node_bad"))
         rate = F.try_divide("node_bad", "node_n")
         error = F.sqrt(F.try_divide(rate * (1 - rate), F.col("n")))
         apart = (F.col("n") > 0) & (F.abs(F.try_divide("bad", "n") - rate) > DIFFERENT * error)
-        branch = F.when((F.col("children") <= MAX_CHILDREN) & F.coalesce(apart, F.lit(False)), F.col("segment")).otherwise("*")
+        sure = _surprise(F.col("n"), F.try_divide("bad", "n"), rate) > DIFFERENT**2 / 2 + F.ln("children")
+        branch = F.when(apart & ((F.col("children") <= MANY_CHILDREN) | sure), F.col("segment")).otherwise("*")
         child = F.when(F.col("segment") == "", F.col("node")).otherwise(F.concat_ws("/", "node", branch))
         named = children.join(nodes, ["host", "node"]).select("host", "node", "segment", child.alias("child"))
-        tree = cut_lineage(tree.withColumn("segment", F.coalesce(level, F.lit(""))).join(named, ["host", "node", "segment"])
+        tree = cut_lineage(tree.withColumn("segment", segment).join(named, ["host", "node", "segment"])
                            .drop("segment").withColumnsRenamed({"node": "parent", "child": "node"}), "url-templates")
         grown = tree.groupBy("host", "parent", "node").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
         prior = shares.select("host", F.col("node").alias("parent"), F.col("share").alias("prior"))
@@ -89,7 +96,7 @@ def template_shares(pages: DataFrame) -> DataFrame:
         shares = (grown.join(prior, ["host", "parent"])
                   .select("host", "node", F.when(ended, F.col("prior")).otherwise(_smoothed(F.col("prior"))).alias("share")))
         tree = tree.drop("parent")
-    return tree.join(shares, ["host", "node"]).select("host", *levels, F.col("node").alias("template"), "share")
+    return tree.join(shares, ["host", "node"]).select("host", "segments", F.col("node").alias("template"), "share")
 
 
 def _smoothed(prior: Column) -> Column:
@@ -107,11 +114,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     host, path = F.col("host"), F.col("path")
     rule, decided = rule_for(host, path, rules)
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    judged = judged.select("*", rule.alias("rule"), decided.alias("decided"),
-                           *[level.alias(f"t{i}") for i, level in enumerate(path_levels(path))])
-    levels = [f"t{i}" for i in range(DEPTH)]
-    shares = template_shares(judged.select("host", *levels, (F.col("decided") == "block").alias("label")))
-    keys = [judged["host"] == shares["host"], *[judged[t].eqNullSafe(shares[t]) for t in levels]]
+    judged = judged.select("*", rule.alias("rule"), decided.alias("decided"), path_segments(path).alias("segments"))
+    shares = template_shares(judged.select("host", "segments", (F.col("decided") == "block").alias("label")))
+    keys = [judged["host"] == shares["host"], judged["segments"] == shares["segments"]]
     learned = F.when(F.col("share") >= REJECT_FROM, "block").otherwise("allow")
     return judged.join(shares, keys, "left").select(
         "page_id", judged["host"], "path", "rule", F.coalesce("decided", learned).alias("verdict"), "template", "share")

@@ -226,6 +226,16 @@ def test_urls_follow_rules_then_templates(spark):
     assert found[0]["template"] == "/ads/*" and found[0]["share"] > 0.6 > found[30]["share"]
 
 
+def test_deep_and_crowded_branches_are_told_apart(spark):
+    rules = (("block", "deep.com/a/b/c/bad/x"), ("allow", "deep.com/a/b/c/good/x"), ("block", "wide.com/ads/x"), ("allow", "wide.com/s"))
+    made_up = [f"http://deep.com/a/b/c/{kind}/x{i}" for i in range(30) for kind in ("bad", "good")]
+    made_up += [f"http://wide.com/ads/x{i}" for i in range(30)] + [f"http://wide.com/s{a}{b}/x" for a in "abcdefgh" for b in "klmnopqr"]
+    asked = ["http://deep.com/a/b/c/bad/y", "http://deep.com/a/b/c/good/y", "http://wide.com/ads/y", "http://wide.com/other/y"]
+    pages = spark.createDataFrame(list(enumerate(asked + made_up)), "page_id long, url string")
+    found = urls.judge_urls(pages, rules).where("page_id < 4").orderBy("page_id").collect()
+    assert [r["verdict"] for r in found] == ["block", "allow", "block", "allow"]
+
+
 def test_models_tell_held_out_documents(spark):
     # Invented words; "grumbak" and its forms stand for insults, marked-up words for junk.
     rng = np.random.default_rng(2)
