@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, line_rules, packing, quality, sharding, similarity, substrings, tokens, toxicity, urls
+from sluice.llm import (byte_repeats, decontamination, line_rules, packing, quality, sharding, similarity, substrings, tokens,
+                        toxicity, urls)
 from sluice.llm.samples import held_out
 
 #: Explicit decisions about addresses: a host with its subdomains, and the start of the path.
@@ -91,3 +92,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     left = substrings.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), line_rules.SPACES, " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the bytes that earlier documents have."""
+    left = byte_repeats.remove_byte_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
