@@ -10,8 +10,10 @@ by refining buckets, on Spark's shuffle instead of one machine's memory:
 * Not every suffix is sorted.  Of the names of ``FIRST_BYTES`` bytes inside a string of
   ``REPEAT_BYTES``, the smallest is its first bucket.  Equal strings have equal first
   buckets, and neighbouring strings mostly share one, so a stretch of them is one row.
-* A first bucket with strings of one document only is done.  The others are refined to
-  ``REPEAT_BYTES``, where suffixes of one bucket are equal strings.
+* The strings of a stretch together are its context.  A stretch is settled if an earlier
+  document has the same context in the same first bucket, or if no other context is in
+  there.  The others are refined to ``REPEAT_BYTES``, where suffixes of one bucket are
+  equal strings.
 * First buckets with very many different strings are sent on string by string.
 
 Documents are read in blocks, and each block first settles what it can itself.  Of a
@@ -20,6 +22,7 @@ string that many documents have, a block sends one, so no task gathers all copie
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -36,19 +39,20 @@ from sluice.llm.words import mix
 REPEAT_BYTES, FIRST_BYTES = 50, 16
 #: Bytes of text that are read together.
 BLOCK_BYTES = 1 << 21
+#: Strings of a stretch at most.
+STRETCH = 255
 #: Stretches of one first bucket that are compared in one place.
 BUCKET_STRETCHES = 20_000
 
 _ODD = np.random.default_rng(13).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_NAMES = np.random.default_rng(17).integers(0, 2**64, 256, dtype=np.uint64)
-_PLACES = pa.schema([("route", pa.int64()), ("doc_id", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()),
-                     ("n", pa.int32()), ("known", pa.bool_())])
+_STRETCHES = pa.schema([("route", pa.int64()), ("context", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64())])
 _STRINGS = pa.schema([("route", pa.int64()), ("doc_id", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()),
                       ("n", pa.int32()), ("data", pa.binary())])
 
 
 def _ddl(schema: pa.Schema) -> str:
-    kinds = {pa.int64(): "long", pa.int32(): "int", pa.bool_(): "boolean", pa.binary(): "binary"}
+    kinds = {pa.int64(): "long", pa.int32(): "int", pa.binary(): "binary"}
     return ", ".join(f"{f.name} {kinds[f.type]}" for f in schema)
 
 
@@ -115,62 +119,68 @@ def _stretches(*same: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, np.diff(np.r_[at, len(place)])
 
 
-def _earliest(names: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry: whether a smaller ``doc_id`` has its name, and whether several have it."""
+def _later(names: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """For each entry: whether a smaller ``doc_id`` has its name."""
     order = np.lexsort((doc_ids, names))
     named, ids = names[order], doc_ids[order]
     new, sizes = _stretches(named, place=np.arange(len(named)))
-    later, several = np.empty(len(names), bool), np.empty(len(names), bool)
+    later = np.empty(len(names), bool)
     later[order] = ids > np.repeat(ids[new], sizes)
-    several[order] = np.repeat(ids[new + sizes - 1] > ids[new], sizes)
-    return later, several
+    return later
 
 
 def _texts(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    texts = [t.as_py() or b"" for t in batch.column("text").cast(pa.binary())]
-    return texts, batch.column("doc_id").to_numpy(), batch.column("doc").to_numpy()
+    return ([zlib.decompress(t.as_py()) for t in batch.column("packed")], batch.column("doc_id").to_numpy(),
+            batch.column("doc").to_numpy())
 
 
 def _first_buckets(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
-    """Stretches of strings by first bucket.  Where a block has a bucket in several
-    documents, its stretches need no comparison elsewhere (``known``); a row without
-    strings tells other blocks about it."""
+    """Stretches of strings with their first buckets and contexts.  Those that a smaller
+    ``doc_id`` of the block has too are repeats and have the context 0."""
     for batch in batches:
-        texts, doc_ids, docs = _texts(batch)
-        for row, place, first, _ in _blocks(texts, block):
+        texts = [t.as_py() or b"" for t in batch.column("text").cast(pa.binary())]
+        doc_ids, docs = batch.column("doc_id").to_numpy(), batch.column("doc").to_numpy()
+        for row, place, first, full in _blocks(texts, block):
             at, n = _stretches(row, first, place=place)
-            _, several = _earliest(first[at], doc_ids[row[at]])
-            told = at[several][np.unique(first[at[several]], return_index=True)[1]]
-            known = np.repeat(several, n)
-            inside, length = _stretches(row, known, place=place)
-            inside, length = inside[known[inside]], length[known[inside]]
-            at, n = at[~several], n[~several]
-            index = np.r_[inside, at, told]
-            route = np.r_[docs[row[inside]], first[np.r_[at, told]].view(np.int64)]
-            yield _batch(_PLACES, route, doc_ids[row[index]], docs[row[index]], place[index],
-                         np.r_[length, n, np.zeros(len(told), np.int64)], np.repeat([True, False, True], [len(inside), len(at), len(told)]))
+            part, inner = _counted(-(-n // STRETCH))  # long stretches in parts
+            at, n = at[part] + inner * STRETCH, np.minimum(n[part] - inner * STRETCH, STRETCH)
+            sums = np.r_[np.uint64(0), np.cumsum(full * (_ODD[0] + place.astype(np.uint64) * np.uint64(2)), dtype=np.uint64)]
+            plain = np.r_[np.uint64(0), np.cumsum(full, dtype=np.uint64)]
+            # Places count from the stretch's start, so equal contexts are equal anywhere.
+            offset = (place[at].astype(np.uint64) * np.uint64(2)) * (plain[at + n] - plain[at])
+            context = mix(sums[at + n] - sums[at] - offset + n.astype(np.uint64)) | np.uint64(1)
+            later = _later(mix(first[at] ^ mix(context)), doc_ids[row[at]])
+            route = np.where(later, docs[row[at]], (first[at] >> np.uint64(16)).view(np.int64))
+            yield _batch(_STRETCHES, route, np.where(later, 0, context.view(np.int64)), doc_ids[row[at]],
+                         (docs[row[at]] << 40) | (place[at] << 8) | n)
+
+
+def _chosen(texts: list[bytes], places: pa.Array) -> np.ndarray:
+    """For all places of the texts, one after the other: whether ``places`` cover them."""
+    chosen = []
+    for text, found in zip(texts, places):
+        found = np.asarray(found.values)
+        start, change = found >> 8 & 0xFFFFFFFF, np.zeros(len(text) + 1, np.int32)
+        np.add.at(change, np.r_[start, start + (found & 255)], np.repeat([1, -1], len(found)))
+        chosen.append(np.cumsum(change) > 0)
+    return np.concatenate(chosen)
 
 
 def _full_depth(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
-    """The strings at the places of each text, after a block has settled its own repeats:
-    rows without ``data`` are repeats, and rows with it go on to their first bucket."""
+    """The repeats that each text is known to have (rows without ``data``), and the strings
+    that are still open, after a block has settled its own ones."""
     for batch in batches:
         texts, doc_ids, docs = _texts(batch)
-        chosen = []
-        for text, places in zip(texts, batch.column("places")):
-            start, n = (np.asarray(places.values.field(f)) for f in ("start", "n"))
-            change = np.zeros(len(text) + 1, np.int32)
-            np.add.at(change, np.r_[start, start + n], np.repeat([1, -1], len(n)))
-            chosen.append(np.cumsum(change) > 0)
-        begins = np.cumsum([0, *map(len, chosen)])
-        chosen = np.concatenate(chosen)
+        row, place = _counted(np.array([len(t) + 1 for t in texts]))
+        repeated = _chosen(texts, batch.column("repeated"))
+        yield _repeats(doc_ids, docs, row[repeated], place[repeated])
+        chosen, begins = _chosen(texts, batch.column("open")), np.cumsum([0] + [len(t) + 1 for t in texts])
+        texts = [t if len(o) else b"" for t, o in zip(texts, batch.column("open"))]
         for row, place, first, full in _blocks(texts, block):
             on = chosen[begins[row] + place]
             row, place, first, full = row[on], place[on], first[on], full[on]
-            later, _ = _earliest(full, doc_ids[row])
-            at, n = _stretches(row, later, place=place)
-            at, n = at[later[at]], n[later[at]]
-            yield _repeats(doc_ids[row[at]], docs[row[at]], place[at], n)
+            later = _later(full, doc_ids[row])
+            yield _repeats(doc_ids, docs, row[later], place[later])
             row, place, first = row[~later], place[~later], first[~later]
             at, n = _stretches(row, first, place=place)
             yield _batch(_STRINGS, first[at].view(np.int64), doc_ids[row[at]], docs[row[at]], place[at], n,
@@ -182,8 +192,11 @@ def _batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
                                        for c, f in zip(columns, schema)], schema=schema)
 
 
-def _repeats(doc_ids: np.ndarray, docs: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return _batch(_STRINGS, docs, doc_ids, docs, start, n, [None] * len(n))
+def _repeats(doc_ids: np.ndarray, docs: np.ndarray, row: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    """Places of repeats in the documents ``row``, neighbours in one row."""
+    at, n = _stretches(row, place=place)
+    row = row[at]
+    return _batch(_STRINGS, docs[row], doc_ids[row], docs[row], place[at], n, [None] * len(n))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,11 +223,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, place, full = row[~on], place[~on], full[~on]
         if route[0] != last:
             seen, seen_ids = seen[:0], seen_ids[:0]
-        later, _ = _earliest(np.r_[seen, full], np.r_[seen_ids, doc_ids[row]])
+        later = _later(np.r_[seen, full], np.r_[seen_ids, doc_ids[row]])
         later = later[len(seen):]
-        at, length = _stretches(row, later, place=place)
-        at, length = at[later[at]], length[later[at]]
-        yield _repeats(doc_ids[row[at]], docs[row[at]], start[row[at]] + place[at], length)
+        yield _repeats(doc_ids, docs, row[later], start[row[later]] + place[later])
         if route[0] != route[-1]:
             seen, seen_ids = seen[:0], seen_ids[:0]
         first = (route[row] == route[-1]) & ~later
@@ -225,7 +236,7 @@ def _cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFram
     for texts, repeats in batches:
         rows = []
         for text, runs in zip(texts, repeats):
-            data = (text or "").encode()
+            data = zlib.decompress(text)
             if runs is None or not len(runs):
                 rows.append((len(data), 0, 0, data))
                 continue
@@ -251,19 +262,28 @@ def remove_byte_repeats(docs: DataFrame, bucket_stretches: int = BUCKET_STRETCHE
     is left need not be valid UTF-8.  Null texts are empty, an unknown id comes before all
     others, and rows that are equal in id and text are one document.
     """
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("doc"), "text")
-    known_id = F.coalesce("doc_id", F.lit(-2**63)).alias("doc_id")
-    places = keyed.select(known_id, "doc", "text").mapInArrow(partial(_first_buckets, block=block_bytes), _ddl(_PLACES))
-    bucket = Window.partitionBy("route")
-    shared = F.max("known").over(bucket) | (F.min("doc_id").over(bucket) < F.max("doc_id").over(bucket))
-    places = places.withColumn("shared", shared).where("shared and n > 0")
-    places = places.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("places"))
-
-    strings = keyed.join(places, "doc").select(known_id, "doc", "text", "places")
-    strings = strings.mapInArrow(partial(_full_depth, block=block_bytes), _ddl(_STRINGS))
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: zlib.compress((t or "").encode(), 1))
+
+    # Part of a place, so that texts with an equal id stay apart.
+    doc = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 41).alias("doc")
+    known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id")
+    keyed = docs.select(known_id, doc, pack("text").alias("packed"))
+
+    stretches = docs.select(known_id, doc, "text").mapInArrow(partial(_first_buckets, block=block_bytes), _ddl(_STRETCHES))
+    bucket, same = Window.partitionBy("route"), Window.partitionBy("route", "context")
+    settled = (F.col("context") == 0) | (F.min("doc_id").over(same) < F.col("doc_id"))
+    stretches = stretches.withColumn("repeated", settled)
+    stretches = stretches.withColumn("open", ~F.col("repeated") & (F.min("context").over(bucket) < F.max("context").over(bucket)))
+    places = stretches.where("repeated or open").groupBy("doc_id", F.shiftrightunsigned("place", 40).alias("doc")).agg(
+        *[F.collect_list(F.when(F.col(c), F.col("place"))).alias(c) for c in ("repeated", "open")])
+
+    strings = keyed.join(places, ["doc_id", "doc"]).mapInArrow(partial(_full_depth, block=block_bytes), _ddl(_STRINGS))
     strings = strings.withColumn("wide", F.count("*").over(bucket) > bucket_stretches).sortWithinPartitions("route", "doc_id")
     strings = strings.mapInArrow(_compare, _ddl(_STRINGS)).withColumn("wide", F.lit(False))
     repeats = strings.repartition("route").sortWithinPartitions("route", "doc_id").mapInArrow(_compare, _ddl(_STRINGS))
-    repeats = repeats.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
+    repeats = repeats.groupBy("doc_id", "doc").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
-    return keyed.join(repeats, "doc", "left").select("doc_id", cut("text", "repeats").alias("cut")).select("doc_id", "cut.*")
+    left = keyed.join(repeats, ["doc_id", "doc"], "left").select("doc_id", cut("packed", "repeats").alias("cut"))
+    return left.select(F.nullif("doc_id", F.lit(-2**63)).alias("doc_id"), "cut.*")
