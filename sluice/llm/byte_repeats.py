@@ -46,7 +46,8 @@ BUCKET_STRETCHES = 20_000
 
 _ODD = np.random.default_rng(13).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_NAMES = np.random.default_rng(17).integers(0, 2**64, 256, dtype=np.uint64)
-_STRETCHES = pa.schema([("route", pa.int64()), ("context", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64())])
+# Both names keep 48 bits.  Their free bytes, and those of the numbers, lie side by side, where compression drops them.
+_STRETCHES = pa.schema([("doc_id", pa.int64()), ("place", pa.int64()), ("route", pa.int64()), ("context", pa.int64())])
 _STRINGS = pa.schema([("route", pa.int64()), ("doc_id", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()),
                       ("n", pa.int32()), ("data", pa.binary())])
 
@@ -148,11 +149,11 @@ def _first_buckets(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa
             plain = np.r_[np.uint64(0), np.cumsum(full, dtype=np.uint64)]
             # Places count from the stretch's start, so equal contexts are equal anywhere.
             offset = (place[at].astype(np.uint64) * np.uint64(2)) * (plain[at + n] - plain[at])
-            context = mix(sums[at + n] - sums[at] - offset + n.astype(np.uint64)) | np.uint64(1)
+            context = mix(sums[at + n] - sums[at] - offset + n.astype(np.uint64)) >> np.uint64(16) | np.uint64(1)
             later = _later(mix(first[at] ^ mix(context)), doc_ids[row[at]])
-            route = np.where(later, docs[row[at]], (first[at] >> np.uint64(16)).view(np.int64))
-            yield _batch(_STRETCHES, route, np.where(later, 0, context.view(np.int64)), doc_ids[row[at]],
-                         (docs[row[at]] << 40) | (place[at] << 8) | n)
+            route = np.where(later, docs[row[at]], (first[at] & ~np.uint64(0xFFFF)).view(np.int64))
+            yield _batch(_STRETCHES, doc_ids[row[at]], place[at] << 32 | docs[row[at]] << 8 | n, route,
+                         np.where(later, 0, context.view(np.int64)))
 
 
 def _chosen(texts: list[bytes], places: pa.Array) -> np.ndarray:
@@ -160,7 +161,7 @@ def _chosen(texts: list[bytes], places: pa.Array) -> np.ndarray:
     chosen = []
     for text, found in zip(texts, places):
         found = np.asarray(found.values)
-        start, change = found >> 8 & 0xFFFFFFFF, np.zeros(len(text) + 1, np.int32)
+        start, change = found >> 8, np.zeros(len(text) + 1, np.int32)
         np.add.at(change, np.r_[start, start + (found & 255)], np.repeat([1, -1], len(found)))
         chosen.append(np.cumsum(change) > 0)
     return np.concatenate(chosen)
@@ -264,7 +265,7 @@ def remove_byte_repeats(docs: DataFrame, bucket_stretches: int = BUCKET_STRETCHE
     """
     @F.pandas_udf("binary")
     def pack(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: zlib.compress((t or "").encode(), 1))
+        return texts.map(lambda t: zlib.compress((t or "").encode()))
 
     # Part of a place, so that texts with an equal id stay apart.
     doc = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 41).alias("doc")
@@ -276,8 +277,9 @@ def remove_byte_repeats(docs: DataFrame, bucket_stretches: int = BUCKET_STRETCHE
     settled = (F.col("context") == 0) | (F.min("doc_id").over(same) < F.col("doc_id"))
     stretches = stretches.withColumn("repeated", settled)
     stretches = stretches.withColumn("open", ~F.col("repeated") & (F.min("context").over(bucket) < F.max("context").over(bucket)))
-    places = stretches.where("repeated or open").groupBy("doc_id", F.shiftrightunsigned("place", 40).alias("doc")).agg(
-        *[F.collect_list(F.when(F.col(c), F.col("place"))).alias(c) for c in ("repeated", "open")])
+    places = stretches.where("repeated or open").groupBy("doc_id", F.shiftright("place", 8).bitwiseAND(0x7FFFFF).alias("doc")).agg(
+        *[F.collect_list(F.when(F.col(c), F.shiftright("place", 32) * 256 + F.col("place").bitwiseAND(255))).alias(c)
+          for c in ("repeated", "open")])
 
     strings = keyed.join(places, ["doc_id", "doc"]).mapInArrow(partial(_full_depth, block=block_bytes), _ddl(_STRINGS))
     strings = strings.withColumn("wide", F.count("*").over(bucket) > bucket_stretches).sortWithinPartitions("route", "doc_id")
