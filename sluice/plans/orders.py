@@ -15,7 +15,7 @@ PAY_LIMIT_SECONDS = 900
 LOGIN_WINDOW_SECONDS = 2
 
 
-def _has_tx(col: str = "tx_id"):
+def has_tx(col: str = "tx_id"):
     return F.col(col).isNotNull() & (F.col(col) != "")
 
 
@@ -25,7 +25,7 @@ def split_order_log(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept, quarantined) order events.  A payment without a payment id is
     quarantined with its reason; kept rows turn a blank id into null and gain
     ``event_ts``."""
-    bad = (F.col("event_type") == "pay") & ~_has_tx()
+    bad = (F.col("event_type") == "pay") & ~has_tx()
     kept = orders.where(~F.coalesce(bad, F.lit(False))).select(
         "seq", "order_id", "event_type", F.when(F.col("tx_id") != "", F.col("tx_id")).alias("tx_id"),
         "event_time", F.timestamp_seconds("event_time").alias("event_ts"))
@@ -138,8 +138,8 @@ FROM r GROUP BY create_time - create_time % 3600
 
 def _pays_and_receipts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     pays = read_table(spark, base_dir, "order_events", "seq", "order_id", "event_type", "tx_id", "event_time")
-    pays = pays.where((F.col("event_type") == "pay") & _has_tx()).drop("event_type")
-    receipts = read_table(spark, base_dir, "receipts", "seq", "tx_id", "pay_channel", "event_time").where(_has_tx())
+    pays = pays.where((F.col("event_type") == "pay") & has_tx()).drop("event_type")
+    receipts = read_table(spark, base_dir, "receipts", "seq", "tx_id", "pay_channel", "event_time").where(has_tx())
     return pays, receipts
 
 
@@ -228,7 +228,7 @@ def order_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
     orders = orders.select("order_id", "create_time", F.col("_pay.event_time").alias("pay_time"),
                            F.when(F.col("_pay.tx_id") != "", F.col("_pay.tx_id")).alias("tx_id"))
     orders = orders.withColumn("_spread", F.when(F.col("tx_id").isNull(), F.col("order_id")).otherwise(0))
-    receipts = read_table(spark, base_dir, "receipts", "seq", "tx_id", "pay_channel", "event_time").where(_has_tx())
+    receipts = read_table(spark, base_dir, "receipts", "seq", "tx_id", "pay_channel", "event_time").where(has_tx())
     receipts = receipts.groupBy("tx_id").agg(F.min(F.struct("event_time", "seq", "pay_channel")).alias("_receipt"))
     joined = orders.join(receipts.withColumn("_spread", F.lit(0).cast("long")), ["tx_id", "_spread"], "left")
     status = (F.when(F.col("pay_time").isNull(), "unpaid").when(F.col("_receipt").isNull(), "unreceipted")
