@@ -1,18 +1,21 @@
-"""Event-time window counts over landed sensor lines with allowed lateness.
+"""Event-time window counts over a stream of readings.
 
-The stream's watermark trails the largest event time by the disorder plus
-the lateness, so a window's count is emitted (update mode) and updated again
-by late rows until the watermark passes its end plus the lateness; rows after
-that are dropped.  The batch job :func:`sluice.plans.sensor_windows.sensor_window_late_counts`
-gives the same final counts, deterministically, on a complete input.
+:func:`start_late_window_counts` reports a window once it has ended: a timer fires when the
+watermark reaches the window's end.  A late row updates the count until the allowance
+has passed as well; then the window's state is cleared, and later rows are dropped.  The
+batch job :func:`sluice.plans.sensor_windows.sensor_window_late_counts` gives the same counts
+on a complete input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import StreamingQuery
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from sluice.sources.lines import parse_sensor_lines, read_landed_lines
+from sluice.streaming.corrections import with_clock
 from sluice.streaming.sinks import latest_by_key, start_upserts
 
 
@@ -30,20 +33,57 @@ def window_counts(readings: DataFrame, size: str, slide: str | None = None, diso
             .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"))
 
 
-def late_window_counts(lines: DataFrame, size: str = "5 seconds", disorder_ms: int = 2000,
-                       lateness_ms: int = 10_000) -> DataFrame:
-    """Per sensor and tumbling event-time window, the count of accepted rows
-    of landed sensor lines."""
-    valid, _ = parse_sensor_lines(lines)
-    return window_counts(valid, size, None, disorder_ms, lateness_ms)
+class WindowCounts(StatefulProcessor):
+    """Per key: the counts of the windows whose allowance has not passed (times in ms)."""
+
+    def __init__(self, size: int, lateness: int):
+        self.size, self.lateness = size, lateness
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.counts = handle.getMapState("counts", "window_end bigint", "cnt bigint")
+
+    def close(self) -> None:
+        pass
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        clock, added = timerValues.getCurrentWatermarkInMs(), {}
+        for row in rows:
+            end = row["ts"] - row["ts"] % self.size + self.size
+            added[end] = added.get(end, 0) + 1
+        for end, n in added.items():
+            if end + self.lateness <= clock:
+                continue
+            if self.counts.containsKey((end,)):
+                n += self.counts.getValue((end,))[0]
+            self.counts.updateValue((end,), (n,))
+            self.handle.registerTimer(end if end > clock else end + self.lateness)
+            if end <= clock:
+                yield self._count(key, end)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        time = expiredTimerInfo.getExpiryTimeInMs()
+        if self.counts.containsKey((time - self.lateness,)):
+            self.counts.removeKey((time - self.lateness,))
+        if self.counts.containsKey((time,)):
+            self.handle.registerTimer(time + self.lateness)
+            yield self._count(key, time)
+
+    def _count(self, key, end: int) -> Row:
+        return Row("id", "window_end", "cnt")(key[0], end, self.counts.getValue((end,))[0])
 
 
-def start_late_window_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
-    """Watch ``landing`` for text files of ``id,ts,vc`` lines and keep the
-    window counts current in ``sink``."""
-    counts = late_window_counts(read_landed_lines(spark, landing, stream=True))
-    return start_upserts(counts, ["id", "window_start"], sink, checkpoint, available_now)
+def start_late_window_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True,
+                             size_ms: int = 5000, disorder_ms: int = 2000, lateness_ms: int = 10_000) -> StreamingQuery:
+    """Watch ``landing`` for text files of ``id,ts,vc`` lines and keep the counts of the
+    windows that have ended in ``sink``."""
+    valid, _ = parse_sensor_lines(read_landed_lines(spark, landing, stream=True))
+    timed = with_clock(valid.select("id", "ts"), F.timestamp_millis("ts"), f"{disorder_ms} milliseconds")
+    counts = timed.groupBy("id").transformWithState(WindowCounts(size_ms, lateness_ms),
+                                                    "id string, window_end bigint, cnt bigint", "Update", "EventTime")
+    spans = counts.select("id", F.timestamp_millis(F.col("window_end") - size_ms).alias("window_start"),
+                          F.timestamp_millis("window_end").alias("window_end"), "cnt")
+    return start_upserts(spans, ["id", "window_start"], sink, checkpoint, available_now)
 
 
 def current_window_counts(spark: SparkSession, sink: str) -> DataFrame:

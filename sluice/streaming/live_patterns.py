@@ -51,6 +51,17 @@ PAYMENT_MATCHES = Pattern(("event_time", "side", "seq", "tx_id", "order_id", "pa
                           lambda before, row: before[1] == row[1], _matches, slot=86_400)
 
 
+def _reports(rows: Rows, begins: bool, ends: bool) -> Iterator[tuple[int, tuple]]:
+    for row in rows:
+        if row[1] != rows[0][1]:
+            yield row[0] * 1000, (row[1], row[2], row[3], row[0])
+
+
+#: The side that came first is kept for good, so every row depends on the first one.
+RETAINED_MATCHES = Pattern(PAYMENT_MATCHES.columns, 3, "side int, seq bigint, tx_id string, event_time bigint", 2,
+                           lambda before, row: False, _reports, slot=86_400)
+
+
 def _streaks(rows: Rows, begins: bool, ends: bool) -> Iterator[tuple[int, tuple]]:
     fails: Rows = []
     for row in rows:
@@ -109,14 +120,15 @@ def order_pay_timeout_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def start_payment_matches(events: DataFrame, receipts: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
-                          disorder: str = "20 seconds"):
-    """Keep the matches of a stream of order events and a stream of receipts in ``sink``."""
+                          disorder: str = "20 seconds", pattern: Pattern = PAYMENT_MATCHES):
+    """Keep the matches of a stream of order events and a stream of receipts in ``sink``;
+    with the pattern ``RETAINED_MATCHES`` those of the reconciliation that keeps the first side."""
     time = F.timestamp_seconds("event_time")
     pays = with_clock(events.where((F.col("event_type") == "pay") & has_tx()), time, disorder).select(
         "event_time", F.lit(0).alias("side"), "seq", "tx_id", "order_id", F.lit(None).cast("string").alias("pay_channel"))
     paid = with_clock(receipts.where(has_tx()), time, disorder).select(
         "event_time", F.lit(1).alias("side"), "seq", "tx_id", F.lit(None).cast("long").alias("order_id"), "pay_channel")
-    return start_corrected(pays.union(paid), "tx_id", PAYMENT_MATCHES, sink, checkpoint, available_now)
+    return start_corrected(pays.union(paid), "tx_id", pattern, sink, checkpoint, available_now)
 
 
 def payment_matches(spark: SparkSession, sink: str) -> DataFrame:
@@ -124,6 +136,11 @@ def payment_matches(spark: SparkSession, sink: str) -> DataFrame:
         "tx_id", "order_id", "pay_seq", "receipt_seq", "pay_time", "receipt_time", "pay_channel")
 
 
+def retained_matches(spark: SparkSession, sink: str) -> DataFrame:
+    return results(spark, RETAINED_MATCHES, sink, ended=True).select(
+        "tx_id", F.when(F.col("side") == 0, "pay").otherwise("receipt").alias("side"), "seq", "event_time")
+
+
 def order_receipt_match_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments and their receipts, matched while both logs are read as streams."""
     run = work_dir(spark, "payment-matches")

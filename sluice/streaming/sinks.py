@@ -22,8 +22,9 @@ COMPACT_EVERY = 50
 CHECKPOINT_INTERVAL = "5 seconds"
 
 
-def batch_writer(path: str, keys: list[str], compact_every: int = COMPACT_EVERY):
-    """A ``foreachBatch`` function writing the changed rows of batch ``n``.
+def batch_writer(path: str, keys: list[str], compact_every: int = COMPACT_EVERY, fold=None):
+    """A ``foreachBatch`` function writing the changed rows of batch ``n``.  ``fold`` makes
+    one row per key of the rows of several batches; by default the newest one stays.
 
     A snapshot is complete before the next batch is written, so readers trust
     those that a batch follows.
@@ -32,7 +33,7 @@ def batch_writer(path: str, keys: list[str], compact_every: int = COMPACT_EVERY)
         if batch_id and batch_id % compact_every == 0:
             rows = _written(batch.sparkSession, path)
             if rows is not None:
-                _newest(rows.where(F.col("batch_id") < batch_id), keys).write.mode("overwrite").parquet(
+                (fold or newest)(rows.where(F.col("batch_id") < batch_id), keys).write.mode("overwrite").parquet(
                     f"{path}/snapshots/upto={batch_id - 1}")
         batch.write.mode("overwrite").parquet(f"{path}/changes/batch_id={batch_id}")
     return write
@@ -49,6 +50,17 @@ def start_upserts(changed: DataFrame, keys: list[str], sink: str, checkpoint: st
     return writer.start()
 
 
+def start_batches(rows: DataFrame, change, keys: list[str], fold, sink: str, checkpoint: str,
+                  available_now: bool = False, interval: str = CHECKPOINT_INTERVAL) -> StreamingQuery:
+    """Write what each micro-batch of ``rows`` adds (``change`` of the batch) to ``sink``, for
+    :func:`folded` to put together."""
+    put = batch_writer(sink, keys, fold=fold)
+    writer = (rows.writeStream.outputMode("update").foreachBatch(lambda batch, n: put(change(batch), n))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -69,12 +81,24 @@ def _written(spark: SparkSession, path: str) -> DataFrame | None:
     return changes.where(F.col("batch_id") > upto).unionByName(snapshot)
 
 
-def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in rows.columns if c not in (*keys, "batch_id")]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, "_v.*")
 
 
+def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the sums of the values that the batches added (null if all are)."""
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+def folded(spark: SparkSession, path: str, keys: list[str], fold, schema: str) -> DataFrame:
+    """The current table of a sink whose batches ``fold`` puts together."""
+    written = _written(spark, path)
+    return spark.createDataFrame([], schema) if written is None else fold(written, keys)
+
+
 def latest_by_key(spark: SparkSession, path: str, keys: list[str], values: list[str],
                   schema: str | None = None) -> DataFrame:
     """The current table of an update-mode sink: per key, the values written
@@ -84,4 +108,4 @@ def latest_by_key(spark: SparkSession, path: str, keys: list[str], values: list[
         if schema is None:
             raise ValueError(f"nothing was written to {path} yet")
         return spark.createDataFrame([], schema)
-    return _newest(written, keys).select(*keys, *values)
+    return newest(written, keys).select(*keys, *values)

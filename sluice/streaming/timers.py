@@ -1,195 +1,11 @@
-"""Event-time timers on a stream: the rising-level alert.
-
-Rows of a sensor arrive out of event-time order, so each key buffers its
-rows in list state until the watermark passes them; every row with an event
-time at or below the watermark is final (later rows would be dropped as
-late), so buffered rows are replayed in ``(ts, seq)`` order through the same
-state machine as the batch job: a strict rise sets a deadline ``delay`` ms
-after it when none is pending, a reading that does not rise cancels it, and a
-deadline fires once a later reading arrives strictly after it or the
-watermark passes it.  Event-time timers wake the key when the watermark
-moves past a buffered row or a deadline.
-"""
+"""The rising-level alert on the wall clock, by processing-time timers."""
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-
-PENDING_SCHEMA = StructType([StructField("ts", LongType()), StructField("seq", LongType()),
-                             StructField("vc", IntegerType())])
-MACHINE_SCHEMA = StructType([StructField("prev", IntegerType()), StructField("deadline", LongType()),
-                             StructField("setter", LongType())])
-ALERT_SCHEMA = "id string, alert_time timestamp, set_seq bigint"
-
-
-class RisingAlert(StatefulProcessor):
-    """Per sensor: buffered readings and the rising-level timer state."""
-
-    def __init__(self, delay_ms: int = 5000):
-        self.delay = delay_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pending = handle.getListState("pending", PENDING_SCHEMA)
-        self.machine = handle.getValueState("machine", MACHINE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        pdf = pdf[pdf["vc"].notna()]
-        fresh = [(int(t), int(s), int(v)) for t, s, v in zip(pdf["ts"], pdf["seq"], pdf["vc"])]
-        if fresh:
-            self.pending.appendList(fresh)
-            for t in {t for t, _, _ in fresh}:
-                self.handle.registerTimer(t)
-        yield from self._drain(key, timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
-        yield from self._drain(key, watermark)
-
-    def _drain(self, key, watermark: int) -> Iterator[pd.DataFrame]:
-        if watermark is None or watermark < 0:
-            return
-        buffered = sorted(tuple(r) for r in self.pending.get()) if self.pending.exists() else []
-        ready = [r for r in buffered if r[0] <= watermark]
-        if self.machine.exists():
-            prev, deadline, setter = self.machine.get()
-        else:
-            prev = deadline = setter = None
-        fired = []
-        for t, seq, vc in ready:
-            if deadline is not None and deadline < t:
-                fired.append((deadline, setter))
-                deadline = None
-            if prev is None or vc > prev:
-                if deadline is None:
-                    deadline, setter = t + self.delay, seq
-                    self.handle.registerTimer(deadline + 1)
-            else:
-                deadline = None
-            prev = vc
-        if deadline is not None and deadline < watermark:
-            fired.append((deadline, setter))
-            deadline = None
-        if ready:
-            rest = [r for r in buffered if r[0] > watermark]
-            self.pending.clear()
-            if rest:
-                self.pending.appendList(rest)
-        self.machine.update((prev, deadline, setter))
-        if fired:
-            yield pd.DataFrame({"id": key[0],
-                                "alert_time": pd.to_datetime([d for d, _ in fired], unit="ms"),
-                                "set_seq": [s for _, s in fired]})
-
-    def close(self) -> None:
-        pass
-
-
-def rising_alert_stream(readings: DataFrame, delay_ms: int = 5000, disorder: str = "1 hour") -> DataFrame:
-    """Rising-level alerts from a stream of readings (``seq, id, ts, vc``,
-    ``ts`` in epoch ms) whose event times may lag by up to ``disorder``."""
-    timed = readings.select("seq", "id", "ts", "vc", F.timestamp_millis("ts").alias("rt"))
-    return (timed.withWatermark("rt", disorder).groupBy("id")
-            .transformWithStateInPandas(RisingAlert(delay_ms), ALERT_SCHEMA, "Append", "EventTime"))
-
-
-ORDER_PENDING_SCHEMA = StructType([StructField("t", LongType()), StructField("seq", LongType()),
-                                   StructField("kind", StringType())])
-OUTCOME_SCHEMA = "order_id bigint, create_seq bigint, create_time bigint, pay_time bigint, status string"
-
-
-class OrderTimeout(StatefulProcessor):
-    """Per order: a create directly followed by a pay less than ``limit``
-    seconds later is matched; a create followed by nothing, or by anything
-    ``limit`` or more later, times out; any other next row ends the attempt.
-
-    Rows become final once the watermark reaches them and are taken in
-    ``(time, seq)`` order; the last final row is kept so the next final row
-    can resolve it, and a create with no next row is resolved as a timeout
-    once the watermark is ``limit`` past it (any later row would be at least
-    that late).
-    """
-
-    def __init__(self, start: str = "create", end: str = "pay", limit: int = 900):
-        self.start, self.end, self.limit = start, end, limit
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pending = handle.getListState("pending", ORDER_PENDING_SCHEMA)
-        self.last = handle.getValueState("last", ORDER_PENDING_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        fresh = [(int(t), int(s), k) for t, s, k in zip(pdf["event_time"], pdf["seq"], pdf["event_type"])]
-        if fresh:
-            self.pending.appendList(fresh)
-            for t in {t for t, _, _ in fresh}:
-                self.handle.registerTimer(t * 1000)
-        yield from self._drain(key, timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
-        yield from self._drain(key, watermark)
-
-    def _resolve(self, create, nxt):
-        t, seq, _ = create
-        if nxt is None or nxt[0] - t >= self.limit:
-            return (seq, t, None, "timeout")
-        if nxt[2] == self.end:
-            return (seq, t, nxt[0], "matched")
-        return None
-
-    def _drain(self, key, watermark_ms: int) -> Iterator[pd.DataFrame]:
-        if watermark_ms is None or watermark_ms < 0:
-            return
-        watermark = watermark_ms // 1000
-        buffered = sorted(tuple(r) for r in self.pending.get()) if self.pending.exists() else []
-        ready = [r for r in buffered if r[0] <= watermark]
-        last = tuple(self.last.get()) if self.last.exists() else None
-        outcomes = []
-        for row in ready:
-            if last is not None and last[2] == self.start:
-                outcome = self._resolve(last, row)
-                if outcome:
-                    outcomes.append(outcome)
-            last = row
-        if last is not None and last[2] == self.start:
-            if watermark - last[0] >= self.limit:
-                outcomes.append(self._resolve(last, None))
-                last = (last[0], last[1], "resolved")
-            else:
-                self.handle.registerTimer((last[0] + self.limit) * 1000)
-        if ready:
-            rest = [r for r in buffered if r[0] > watermark]
-            self.pending.clear()
-            if rest:
-                self.pending.appendList(rest)
-        if last is not None:
-            self.last.update(last)
-        if outcomes:
-            out = pd.DataFrame(outcomes, columns=["create_seq", "create_time", "pay_time", "status"])
-            out.insert(0, "order_id", key[0])
-            out["pay_time"] = pd.array(out["pay_time"], dtype="Int64")
-            yield out
-
-    def close(self) -> None:
-        pass
-
+from collections.abc import Iterator
 
-def order_timeout_stream(events: DataFrame, limit: int = 900, disorder: str = "1 hour") -> DataFrame:
-    """Order-timeout outcomes from a stream of order events (``seq,
-    order_id, event_type, event_time`` in epoch seconds) whose times may lag
-    by up to ``disorder``."""
-    timed = events.select("seq", "order_id", "event_type", "event_time",
-                          F.timestamp_seconds("event_time").alias("et"))
-    return (timed.withWatermark("et", disorder).groupBy("order_id")
-            .transformWithStateInPandas(OrderTimeout(limit=limit), OUTCOME_SCHEMA, "Append", "EventTime"))
+from pyspark.sql import DataFrame, Row, functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
 
 class RisingAlertProcessingTime(StatefulProcessor):
@@ -201,23 +17,21 @@ class RisingAlertProcessingTime(StatefulProcessor):
     def __init__(self, delay_ms: int = 5000):
         self.delay = delay_ms
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
+    def init(self, handle) -> None:
         self.handle = handle
-        self.machine = handle.getValueState("machine", MACHINE_SCHEMA)
+        self.machine = handle.getValueState("machine", "prev int, deadline bigint, setter bigint")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        pdf = pdf[pdf["vc"].notna()].sort_values("seq", kind="stable")
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        levels = sorted((row["seq"], row["vc"]) for row in rows if row["vc"] is not None)
         if self.machine.exists():
             prev, deadline, setter = self.machine.get()
         else:
             prev = deadline = setter = None
         now = timerValues.getCurrentProcessingTimeInMs()
-        for seq, vc in zip(pdf["seq"], pdf["vc"]):
-            vc = int(vc)
+        for seq, vc in levels:
             if prev is None or vc > prev:
                 if deadline is None:
-                    deadline, setter = now + self.delay, int(seq)
+                    deadline, setter = now + self.delay, seq
                     self.handle.registerTimer(deadline)
             elif deadline is not None:
                 self.handle.deleteTimer(deadline)
@@ -226,12 +40,11 @@ class RisingAlertProcessingTime(StatefulProcessor):
         self.machine.update((prev, deadline, setter))
         return iter(())
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         prev, deadline, setter = self.machine.get()
         if deadline is not None and deadline == expiredTimerInfo.getExpiryTimeInMs():
             self.machine.update((prev, None, None))
-            yield pd.DataFrame({"id": [key[0]], "alert_time": pd.to_datetime([deadline], unit="ms"),
-                                "set_seq": [setter]})
+            yield Row("id", "deadline", "set_seq")(key[0], deadline, setter)
 
     def close(self) -> None:
         pass
@@ -240,6 +53,6 @@ class RisingAlertProcessingTime(StatefulProcessor):
 def rising_alert_wall_clock(readings: DataFrame, delay_ms: int = 5000) -> DataFrame:
     """Rising-level alerts on a live stream using processing-time timers (the
     alert time is the wall-clock deadline)."""
-    return (readings.select("seq", "id", "vc").groupBy("id")
-            .transformWithStateInPandas(RisingAlertProcessingTime(delay_ms), ALERT_SCHEMA, "Append",
-                                        "ProcessingTime"))
+    alerts = readings.select("seq", "id", "vc").groupBy("id").transformWithState(
+        RisingAlertProcessingTime(delay_ms), "id string, deadline bigint, set_seq bigint", "Append", "ProcessingTime")
+    return alerts.select("id", F.timestamp_millis("deadline").alias("alert_time"), "set_seq")

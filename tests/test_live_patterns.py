@@ -41,6 +41,11 @@ def test_receipts_that_land_after_all_payments_match(spark, data_dir, scratch_di
     got = live.payment_matches(spark, f"{scratch_dir}/sink")
     assert canonical(got.collect()) == canonical(orders.order_receipt_match(spark, base).collect())
 
+    live.start_payment_matches(*streams, f"{scratch_dir}/kept", f"{scratch_dir}/kept-checkpoint", available_now=True,
+                               pattern=live.RETAINED_MATCHES).awaitTermination()
+    got = live.retained_matches(spark, f"{scratch_dir}/kept")
+    assert canonical(got.collect()) == canonical(orders.order_receipt_match_retained(spark, base).collect())
+
 
 def test_a_timeout_is_reported_once_its_limit_has_passed_and_taken_back_by_a_late_payment(spark, scratch_dir):
     def land(*rows):

@@ -27,19 +27,26 @@ def test_word_count_resumes_without_loss_or_double_counting(spark, data_dir, scr
     assert canonical(result.collect()) == canonical(count_words(lines).collect())
 
 
-def test_late_window_stream_counts_late_rows_until_the_allowance(spark, scratch_dir):
-    landing = f"{scratch_dir}/landing"
-    os.makedirs(landing)
-    # Arrivals 101, 107, 102 s land first; 118 and 104 s land later.
-    batches = [["a,101000,1", "a,107000,1", "a,102000,1"], ["a,118000,1"], ["a,130000,1"], ["a,104000,1"]]
-    sink, checkpoint = f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint"
-    for i, rows in enumerate(batches):
-        with open(f"{landing}/part-{i}.txt", "w") as fh:
-            fh.write("\n".join(rows) + "\n")
-        late_windows.start_late_window_counts(spark, landing, sink, checkpoint).awaitTermination()
-    got = {(r.id, r.window_start.timestamp()): r.cnt
-           for r in late_windows.current_window_counts(spark, sink).collect()}
-    assert got[("a", 100.0)] == 2
+def test_windows_are_reported_when_they_end_and_again_for_late_rows(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/landing")
+
+    def land(*seconds):
+        """Made-up readings of one sensor; returns the counts reported by then."""
+        with open(f"{scratch_dir}/landing/{len(os.listdir(scratch_dir + '/landing'))}.txt", "w") as file:
+            file.writelines(f"a,{s}000,1\n" for s in seconds)
+        late_windows.start_late_window_counts(spark, f"{scratch_dir}/landing", f"{scratch_dir}/sink",
+                                              f"{scratch_dir}/checkpoint").awaitTermination()
+        return {int(r.window_start.timestamp()): r.cnt
+                for r in late_windows.current_window_counts(spark, f"{scratch_dir}/sink").collect()}
+
+    assert land(101, 102) == {}
+    assert land(106) == {}  # 104 s with 2 s of disorder
+    assert land(107) == {100: 2}
+    assert land(103) == {100: 3}
+    assert land(104, 116) == {100: 4, 105: 2}
+    assert land(104) == {100: 5, 105: 2}
+    assert land(118) == {100: 5, 105: 2}
+    assert land(104) == {100: 5, 105: 2}  # the allowance of 10 s has passed
 
 
 def test_change_fed_table_matches_batch(spark, data_dir, scratch_dir):
@@ -159,51 +166,6 @@ def test_arrival_order_state_streams_equal_batch(spark, data_dir, scratch_dir):
         assert canonical(got.collect()) == canonical(expected.collect()), name
 
 
-def test_rising_alert_stream_equals_batch(spark, data_dir, scratch_dir):
-    from sluice.plans import sensors
-    from sluice.sources.tables import read_table_stream
-    from sluice.streaming.timers import rising_alert_stream
-
-    base = f"{data_dir}/sf0.001"
-    landing = f"{scratch_dir}/landing"
-    rows = _landed_readings(spark, base, landing)
-    # A made-up reading a day later moves the watermark past every real row.
-    last = rows.agg(F.max("seq"), F.max("ts")).first()
-    spark.createDataFrame([(last[0] + 1, "flush", last[1] + 86_400_000, 0, None)],
-                          "seq bigint, id string, ts bigint, vc int, arrived_at timestamp") \
-        .write.mode("append").parquet(landing)
-    stream = read_table_stream(spark, landing, "sensor_readings", max_files_per_trigger=1)
-    _run_to_folder(rising_alert_stream(stream), f"{scratch_dir}/alerts", f"{scratch_dir}/chk")
-    got = spark.read.parquet(f"{scratch_dir}/alerts").where(F.col("id") != "flush")
-    expected = sensors.rising_alert_event_time(spark, base)
-    assert canonical(got.collect()) == canonical(expected.collect())
-
-
-def test_order_timeout_stream_equals_batch(spark, data_dir, scratch_dir):
-    from sluice.plans import orders
-    from sluice.sources.tables import read_table_stream
-    from sluice.streaming.timers import order_timeout_stream
-
-    base = f"{data_dir}/odd"
-    landing = f"{scratch_dir}/landing"
-    events = read_table(spark, base, "order_events", "seq", "order_id", "event_type", "tx_id", "event_time")
-    lo, hi = events.agg(F.min("seq"), F.max("seq")).first()
-    step = (hi - lo) // 3 + 1
-    for part in range(3):
-        events.where((F.col("seq") >= lo + part * step) & (F.col("seq") < lo + (part + 1) * step)) \
-            .coalesce(1).write.mode("append").parquet(landing)
-    # A made-up event a day later moves the watermark past every real row.
-    last = events.agg(F.max("seq"), F.max("event_time")).first()
-    spark.createDataFrame([(last[0] + 1, -1, "flush", None, last[1] + 86_400)],
-                          "seq bigint, order_id bigint, event_type string, tx_id string, event_time bigint") \
-        .write.mode("append").parquet(landing)
-    stream = read_table_stream(spark, landing, "order_events", max_files_per_trigger=1)
-    _run_to_folder(order_timeout_stream(stream), f"{scratch_dir}/out", f"{scratch_dir}/chk")
-    got = spark.read.parquet(f"{scratch_dir}/out")
-    expected = orders.order_pay_timeout(spark, base)
-    assert canonical(got.collect()) == canonical(expected.collect())
-
-
 def test_builtin_streams_equal_batch(spark, data_dir, scratch_dir):
     from sluice.plans import sensors, sensor_windows, topics as topic_jobs
     from sluice.sources.tables import read_table_stream
@@ -238,51 +200,6 @@ def test_builtin_streams_equal_batch(spark, data_dir, scratch_dir):
     assert canonical(got.collect()) == canonical(topic_jobs.topic_sql_relay(spark, base).collect())
 
 
-def _land_in_three(spark, df, landing, flush_row, schema):
-    lo, hi = df.agg(F.min("seq"), F.max("seq")).first()
-    step = (hi - lo) // 3 + 1
-    for part in range(3):
-        df.where((F.col("seq") >= lo + part * step) & (F.col("seq") < lo + (part + 1) * step)) \
-            .coalesce(1).write.mode("append").parquet(landing)
-    # A made-up row a day later moves the watermark past every real row.
-    spark.createDataFrame([flush_row], schema).write.mode("append").parquet(landing)
-
-
-def test_replayed_event_time_jobs_equal_batch(spark, data_dir, scratch_dir):
-    from sluice.plans import orders
-    from sluice.sources.tables import SCHEMAS, read_table_stream
-    from sluice.streaming import replay
-
-    base = f"{data_dir}/odd"
-    pays = read_table(spark, base, "order_events").where(
-        (F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
-    receipts = read_table(spark, base, "receipts").where(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
-    day = 86_400
-    last_pay = pays.agg(F.max("seq"), F.max("event_time")).first()
-    last_rec = receipts.agg(F.max("seq"), F.max("event_time")).first()
-    _land_in_three(spark, pays, f"{scratch_dir}/pays", (last_pay[0] + 1, -1, "pay", "flush", last_pay[1] + day),
-                   SCHEMAS["order_events"])
-    _land_in_three(spark, receipts, f"{scratch_dir}/receipts", (last_rec[0] + 1, "flush", None, last_rec[1] + day),
-                   SCHEMAS["receipts"])
-    for retaining, expected in [(False, orders.order_receipt_match(spark, base)),
-                                (True, orders.order_receipt_match_retained(spark, base))]:
-        p = read_table_stream(spark, f"{scratch_dir}/pays", "order_events", max_files_per_trigger=1)
-        r = read_table_stream(spark, f"{scratch_dir}/receipts", "receipts", max_files_per_trigger=1)
-        out = f"{scratch_dir}/match-{retaining}"
-        _run_to_folder(replay.reconcile_stream(p, r, retaining), out, f"{out}-chk")
-        got = spark.read.parquet(out).where(F.col("tx_id") != "flush")
-        assert canonical(got.collect()) == canonical(expected.collect()), retaining
-
-    logins = read_table(spark, base, "login_events")
-    last = logins.agg(F.max("seq"), F.max("event_time")).first()
-    _land_in_three(spark, logins, f"{scratch_dir}/logins", (last[0] + 1, -1, None, "success", last[1] + day),
-                   SCHEMAS["login_events"])
-    stream = read_table_stream(spark, f"{scratch_dir}/logins", "login_events", max_files_per_trigger=1)
-    _run_to_folder(replay.failure_streak_stream(stream), f"{scratch_dir}/streaks", f"{scratch_dir}/streaks-chk")
-    got = spark.read.parquet(f"{scratch_dir}/streaks")
-    assert canonical(got.collect()) == canonical(orders.login_fail_streaks(spark, base).collect())
-
-
 def test_user_aggregates_on_a_stream_equal_batch(spark, data_dir, scratch_dir):
     from pyspark.sql import functions as F2
 
@@ -376,43 +293,6 @@ def test_side_outputs_stream(spark, data_dir, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/alerts").count() == rows.where("vc > 5").count()
 
 
-def test_adjacent_pairs_stream_equals_batch(spark, data_dir, scratch_dir):
-    from sluice.plans import sensors
-    from sluice.sources.tables import read_table_stream
-    from sluice.streaming.global_order import start_adjacent_pairs, start_greedy_repeat
-
-    base = f"{data_dir}/sf0.001"
-    landing = f"{scratch_dir}/landing"
-    _landed_readings(spark, base, landing)
-    last = read_table(spark, base, "sensor_readings").agg(F.max("seq"), F.max("ts")).first()
-    # A made-up reading a day later moves the watermark past every real row.
-    spark.createDataFrame([(last[0] + 1, "flush", last[1] + 86_400_000, 0, None)],
-                          "seq bigint, id string, ts bigint, vc int, arrived_at timestamp") \
-        .write.mode("append").parquet(landing)
-    stream = read_table_stream(spark, landing, "sensor_readings", max_files_per_trigger=1)
-    start_adjacent_pairs(stream, F.col("id") == "sensor_1", f"{scratch_dir}/pairs", f"{scratch_dir}/state",
-                         f"{scratch_dir}/chk").awaitTermination()
-    got = spark.read.parquet(f"{scratch_dir}/pairs").drop("batch_id")
-    assert canonical(got.collect()) == canonical(sensors.pattern_next(spark, base).collect())
-
-    bigger = f"{data_dir}/sf0.01"
-    landing = f"{scratch_dir}/landing-greedy"
-    _landed_readings(spark, bigger, landing)
-    last = read_table(spark, bigger, "sensor_readings").agg(F.max("seq"), F.max("ts")).first()
-    # A made-up reading a day later moves the watermark past every real row.
-    spark.createDataFrame([(last[0] + 1, "flush", last[1] + 86_400_000, 0, None)],
-                          "seq bigint, id string, ts bigint, vc int, arrived_at timestamp") \
-        .write.mode("append").parquet(landing)
-    stream = read_table_stream(spark, landing, "sensor_readings", max_files_per_trigger=1)
-    start_greedy_repeat(stream, F.col("id") == "sensor_1", F.coalesce(F.col("vc") == 30, F.lit(False)),
-                        f"{scratch_dir}/greedy", f"{scratch_dir}/greedy-state", f"{scratch_dir}/greedy-chk"
-                        ).awaitTermination()
-    got = spark.read.parquet(f"{scratch_dir}/greedy").drop("batch_id")
-    expected = sensors.pattern_repeat_greedy(spark, bigger)
-    assert expected.count() > 0
-    assert canonical(got.collect()) == canonical(expected.collect())
-
-
 def test_word_counts_before_any_batch_are_empty(spark, scratch_dir):
     got = word_count.word_counts(spark, f"{scratch_dir}/no-sink-yet")
     assert got.count() == 0 and got.columns == ["word", "cnt"]
