@@ -40,6 +40,9 @@ TILE_WEIGHT, SET_WEIGHT = 1 << 21, 1 << 8
 MAP_BITS, MAP_BLOCK = 1 << 16, 1 << 16
 
 _BIN_STARTS = np.array([(i << 64) // (KEYS * BINS_PER_KEY) for i in range(KEYS * BINS_PER_KEY)], np.uint64)
+#: For each bin, the bins that it tries first, and an order of all bins.
+_TRIED_FIRST = np.random.default_rng(8).integers(0, KEYS * BINS_PER_KEY, (12, KEYS * BINS_PER_KEY))
+_ORDERS = np.random.default_rng(6).permuted(np.tile(np.arange(KEYS * BINS_PER_KEY, dtype=np.uint16), (KEYS * BINS_PER_KEY, 1)), axis=1)
 _PLACE = np.random.default_rng(5).integers(0, 2**63, (KEYS, BINS_PER_KEY), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -48,11 +51,18 @@ def text_shingles(text: str | None) -> np.ndarray:
 
 
 def candidate_keys(shingles: np.ndarray) -> np.ndarray:
-    """Keys from the smallest shingle of each bin; keys of empty bins are left out."""
+    """Keys from the smallest shingle of each bin.  An empty bin takes the shingle of the full
+    bin that comes first in an order of its own, so that a key of a short text also
+    needs several equal shingles."""
     first = np.searchsorted(shingles, _BIN_STARTS)
     full = first < np.append(first[1:], len(shingles))
-    lowest = np.where(full, shingles[np.minimum(first, len(shingles) - 1)], np.uint64(0)).reshape(_PLACE.shape)
-    return mix((lowest * _PLACE).sum(1, dtype=np.uint64))[full.reshape(_PLACE.shape).any(1)]
+    filled, empty = np.flatnonzero(full), np.flatnonzero(~full)
+    for tried in _TRIED_FIRST:  # most bins find a full one soon
+        found = full[tried[empty]]
+        first[empty[found]] = first[tried[empty[found]]]
+        empty = empty[~found]
+    first[empty] = first[filled[_ORDERS[np.ix_(empty, filled)].argmin(1)]]
+    return mix((shingles[first].reshape(_PLACE.shape) * _PLACE).sum(1, dtype=np.uint64))
 
 
 def _signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
