@@ -151,8 +151,8 @@ def _first_buckets(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa
             offset = (place[at].astype(np.uint64) * np.uint64(2)) * (plain[at + n] - plain[at])
             context = mix(sums[at + n] - sums[at] - offset + n.astype(np.uint64)) >> np.uint64(16) | np.uint64(1)
             later = _later(mix(first[at] ^ mix(context)), doc_ids[row[at]])
-            route = np.where(later, docs[row[at]], (first[at] & ~np.uint64(0xFFFF)).view(np.int64))
-            yield _batch(_STRETCHES, doc_ids[row[at]], place[at] << 32 | docs[row[at]] << 8 | n, route,
+            route = np.where(later, doc_ids[row[at]], (first[at] & ~np.uint64(0xFFFF)).view(np.int64))
+            yield _batch(_STRETCHES, doc_ids[row[at]], place[at] << 32 | n << 24 | docs[row[at]], route,
                          np.where(later, 0, context.view(np.int64)))
 
 
@@ -197,7 +197,7 @@ def _repeats(doc_ids: np.ndarray, docs: np.ndarray, row: np.ndarray, place: np.n
     """Places of repeats in the documents ``row``, neighbours in one row."""
     at, n = _stretches(row, place=place)
     row = row[at]
-    return _batch(_STRINGS, docs[row], doc_ids[row], docs[row], place[at], n, [None] * len(n))
+    return _batch(_STRINGS, doc_ids[row], doc_ids[row], docs[row], place[at], n, [None] * len(n))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,8 +267,10 @@ def remove_byte_repeats(docs: DataFrame, bucket_stretches: int = BUCKET_STRETCHE
     def pack(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: zlib.compress((t or "").encode()))
 
-    # Part of a place, so that texts with an equal id stay apart.
-    doc = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 41).alias("doc")
+    # Part of a place that keeps texts with an equal id apart; it stays empty if there are none.
+    repeated_ids = docs.groupBy("doc_id").count().where("count > 1")
+    doc = F.lit(0).cast("long") if repeated_ids.isEmpty() else F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 41)
+    doc = doc.alias("doc")
     known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id")
     keyed = docs.select(known_id, doc, pack("text").alias("packed"))
 
@@ -277,9 +279,8 @@ def remove_byte_repeats(docs: DataFrame, bucket_stretches: int = BUCKET_STRETCHE
     settled = (F.col("context") == 0) | (F.min("doc_id").over(same) < F.col("doc_id"))
     stretches = stretches.withColumn("repeated", settled)
     stretches = stretches.withColumn("open", ~F.col("repeated") & (F.min("context").over(bucket) < F.max("context").over(bucket)))
-    places = stretches.where("repeated or open").groupBy("doc_id", F.shiftright("place", 8).bitwiseAND(0x7FFFFF).alias("doc")).agg(
-        *[F.collect_list(F.when(F.col(c), F.shiftright("place", 32) * 256 + F.col("place").bitwiseAND(255))).alias(c)
-          for c in ("repeated", "open")])
+    places = stretches.where("repeated or open").groupBy("doc_id", F.col("place").bitwiseAND(0x7FFFFF).alias("doc")).agg(
+        *[F.collect_list(F.when(F.col(c), F.shiftright("place", 24))).alias(c) for c in ("repeated", "open")])
 
     strings = keyed.join(places, ["doc_id", "doc"]).mapInArrow(partial(_full_depth, block=block_bytes), _ddl(_STRINGS))
     strings = strings.withColumn("wide", F.count("*").over(bucket) > bucket_stretches).sortWithinPartitions("route", "doc_id")
