@@ -172,10 +172,12 @@ def _full_depth(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.Re
     that are still open, after a block has settled its own ones."""
     for batch in batches:
         texts, doc_ids, docs = _texts(batch)
-        row, place = _counted(np.array([len(t) + 1 for t in texts]))
-        repeated = _chosen(texts, batch.column("repeated"))
-        yield _repeats(doc_ids, docs, row[repeated], place[repeated])
-        chosen, begins = _chosen(texts, batch.column("open")), np.cumsum([0] + [len(t) + 1 for t in texts])
+        begins = np.cumsum([0] + [len(t) + 1 for t in texts])
+        edges = np.flatnonzero(np.diff(_chosen(texts, batch.column("repeated")), prepend=False))
+        row = np.searchsorted(begins, edges[::2], "right") - 1
+        yield _batch(_STRINGS, doc_ids[row], doc_ids[row], docs[row], edges[::2] - begins[row], edges[1::2] - edges[::2],
+                     [None] * len(row))
+        chosen = _chosen(texts, batch.column("open"))
         texts = [t if len(o) else b"" for t, o in zip(texts, batch.column("open"))]
         for row, place, first, full in _blocks(texts, block):
             on = chosen[begins[row] + place]
@@ -269,9 +271,9 @@ def remove_byte_repeats(docs: DataFrame, bucket_stretches: int = BUCKET_STRETCHE
 
     # Part of a place that keeps texts with an equal id apart; it stays empty if there are none.
     repeated_ids = docs.groupBy("doc_id").count().where("count > 1")
-    doc = F.lit(0).cast("long") if repeated_ids.isEmpty() else F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 41)
-    doc = doc.alias("doc")
     known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id")
+    doc = known_id.bitwiseAND(0) if repeated_ids.isEmpty() else F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 41)
+    doc = doc.alias("doc")
     keyed = docs.select(known_id, doc, pack("text").alias("packed"))
 
     stretches = docs.select(known_id, doc, "text").mapInArrow(partial(_first_buckets, block=block_bytes), _ddl(_STRETCHES))

@@ -189,8 +189,8 @@ def _candidates(docs: DataFrame, tile_weight: int) -> tuple[DataFrame, DataFrame
     nodes = worded.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"), F.max("n").alias("n"),
                                        F.any_value("keys").alias("keys"))
     keyed = nodes.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    groups = components(keyed.join(shared, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    hubs = keyed.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("key")).alias("b"))
+    groups = components(hubs.where("a != b"))
     members = cut_lineage(nodes.drop("keys").join(groups.withColumnRenamed("root", "group"), "node").join(copies, "node"),
                           "alike-candidates")
 
