@@ -38,7 +38,7 @@ from sluice.llm.words import mix
 #: Bytes in a row that make a repeat, and bytes that name a first bucket.
 REPEAT_BYTES, FIRST_BYTES = 50, 16
 #: Bytes of text that are read together.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 #: Strings of a stretch at most.
 STRETCH = 255
 #: Stretches of one first bucket that are compared in one place.
