@@ -20,7 +20,10 @@ BOILERPLATE = (r"(?i)\b(accept (all )?cookies|cookie policy|privacy policy|terms
                r"all rights reserved|click here|sign (in|up)|log ?in|subscribe|enable javascript|"
                r"read more|share this|skip to content|back to top)\b")
 #: A line's last characters when it ends as a sentence or a heading before a list does.
-END_MARK = r"[.!?…:;。！？][\"'”’»)\]]*\s*$"
+END_MARK = (r"[.!?…:;\x{37E}\x{589}।॥؟؛۔܀።፧፨།༎၊။។៕᠃᱾꓿꛳。．！？：；｡]"
+            r"[\"'”’»›)\]」』）】]*\s*$")
+#: A line's last letter in a script whose sentences end without a mark.
+UNMARKED = r"[\p{IsThai}\p{IsLao}][^\p{L}]*$"
 #: Characters from which a line without an end mark counts as text that was cut off.
 SHORT_LINE = 120
 #: Share of its characters that a document may lose with its failing lines.
@@ -66,7 +69,7 @@ def line_fails(line: Column) -> Column:
     symbols = chars - F.char_length(F.regexp_replace(line, SYMBOLS, ""))
     shouts = (chars > 20) & (F.upper(line) == line) & (F.lower(line) != line)
     repeats = let(F.split(line, " "), lambda w: (F.size(w) >= 10) & (F.size(F.array_distinct(w)) * 3 < F.size(w)))
-    return ((symbols * 20 > chars) | shouts | ((chars < SHORT_LINE) & ~line.rlike(END_MARK)) | line.rlike(BOILERPLATE) | repeats)
+    return ((symbols * 20 > chars) | shouts | ((chars < SHORT_LINE) & ~line.rlike(END_MARK) & ~line.rlike(UNMARKED)) | line.rlike(BOILERPLATE) | repeats)
 
 
 def judge_lines(docs: DataFrame, max_lost: float = MAX_LOST, min_words: int = MIN_WORDS) -> DataFrame:

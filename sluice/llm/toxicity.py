@@ -6,20 +6,23 @@ the words to learn from.  The field weighs these features and how toxic and othe
 words follow each other.  Forward and backward messages give each word's marginal
 probability; a document's score is calibrated on the sum of its marginals.
 
-A text is always read whole.  Words without any feature all look the same to the
-field, so the messages cross a run of them by a power of one 2 x 2 matrix.
+A text is always read whole.  Words are runs of letters and digits, whatever joins
+them.  Runs that are too long for a word, and runs in scripts without blanks, are
+read as pieces that start at every character.  Words without any feature all look
+the same to the field, so the messages cross a run of them by a power of one 2 x 2
+matrix.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,10 @@ from sluice.llm.samples import labelled_sample
 TRAIN_PER_CLASS = 1500
 #: Lengths of word beginnings used as features besides the whole word.
 BEGINNINGS = 4, 5, 6
+#: The same in scripts without blanks, where words have few characters.
+SHORT_BEGINNINGS = 2, 3, 4
+#: Characters from which a run of letters is read as pieces, and characters of a piece.
+LONG_RUN, PIECE = 24, 6
 #: Times more frequent in toxic documents than in others to label a word as toxic.
 TELLING = 20.0
 #: Toxic documents with a feature below which it says nothing.
@@ -40,13 +47,41 @@ LONGEST_RUN = 2048
 #: Words that one Python worker remembers before its memory starts afresh.
 MEMORY_WORDS = 1 << 20
 
-_EDGES = re.compile(r"^\W+|\W+$")
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+_RUN = regex.compile(rf"[{_UNSPACED}]+|(?:(?![{_UNSPACED}])[\p{{L}}\p{{M}}\p{{N}}])+")
+_FIRST_UNSPACED = chr(0xE00)  # no such script comes before it
+_STARTS_UNSPACED = regex.compile(f"[{_UNSPACED}]").match
 _TOXICITY = "score double, spans array<struct<start: int, end: int, probability: double>>"
 
 
+def is_split(run: str) -> bool:
+    """Whether a run of letters is read as pieces instead of as one word."""
+    return len(run) >= LONG_RUN or (run > _FIRST_UNSPACED and _STARTS_UNSPACED(run) is not None)
+
+
+def words_of(text: str) -> Iterator[str]:
+    """The words of a text, and the pieces of its long and unspaced runs."""
+    for run in _RUN.findall(text):
+        if is_split(run):
+            yield from (run[i:i + PIECE] for i in range(len(run)))
+        else:
+            yield run
+
+
+def places_of(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each of :func:`words_of`."""
+    for run in _RUN.finditer(text):
+        start, end = run.span()
+        if is_split(run[0]):
+            yield from ((i, min(i + PIECE, end)) for i in range(start, end))
+        else:
+            yield start, end
+
+
 def word_features(word: str) -> list[str]:
-    word = _EDGES.sub("", word.lower())
-    return [word + "$", *(word[:k] for k in BEGINNINGS if len(word) > k)] if word else []
+    word = word.lower()
+    beginnings = SHORT_BEGINNINGS if word > _FIRST_UNSPACED and _STARTS_UNSPACED(word) else BEGINNINGS
+    return [word + "$", *(word[:k] for k in beginnings if len(word) >= k)]
 
 
 @dataclass
@@ -65,14 +100,14 @@ def telling_features(texts: list[str], toxic: np.ndarray, weight: np.ndarray) ->
     found: dict[str, list[float]] = defaultdict(lambda: [0, 0.0, 0.0])  # toxic documents, and weights of both classes
     for text, label, w in zip(texts, toxic, weight):
         if label:
-            for f in {f for word in set(text.split()) for f in word_features(word)}:
+            for f in {f for word in set(words_of(text)) for f in word_features(word)}:
                 found[f][0] += 1
                 found[f][2] += w
     found = {f: n for f, n in found.items() if n[0] >= MIN_DOCUMENTS}
     known: dict[str, list[str]] = {}
     for text, label, w in zip(texts, toxic, weight):
         if not label:
-            words = set(text.split())
+            words = set(words_of(text))
             known.update((word, [f for f in word_features(word) if f in found]) for word in words if word not in known)
             for f in {f for word in words for f in known[word]}:
                 found[f][1] += w
@@ -108,7 +143,7 @@ def train_field(texts: list[str], toxic: np.ndarray, weight: np.ndarray, rounds:
     features, labels = [], []
     known: dict[str, list[int]] = {}
     for text, label in zip(texts, toxic):
-        words = text.split()
+        words = list(words_of(text))
         for w in words:
             if w not in known:
                 known[w] = [number[f] for f in word_features(w) if f in number]
@@ -140,7 +175,7 @@ def train_field(texts: list[str], toxic: np.ndarray, weight: np.ndarray, rounds:
             value += 0.1 * (m / (1 - 0.9**i)) / (np.sqrt(v / (1 - 0.99**i)) + 1e-8)
     found = Field({f: float(weights[i]) for f, i in number.items()}, float(weights[-1]), steps, (0.0, 0.0))
     tagger = Tagger(found)
-    totals = np.array([math.log1p(sum(p for _, p in tagger.tag(t.split()))) for t in texts])
+    totals = np.array([math.log1p(sum(p for _, p in tagger.tag(words_of(t)))) for t in texts])
     found.calibration = _logistic(totals, toxic, weight / weight.sum())
     return found
 
@@ -177,15 +212,18 @@ class Tagger(dict):
         self.out = [tuple(r.sum(1).tolist()) for r in runs]
 
     def __missing__(self, word: str) -> float | None:
+        if len(self) > MEMORY_WORDS:
+            self.clear()
         found = [self.field.weights[f] for f in word_features(word) if f in self.field.weights]
         self[word] = value = math.exp(self.field.bias + sum(found)) if found else None
         return value
 
-    def tag(self, words: list[str]) -> list[tuple[int, float]]:
+    def tag(self, words: Iterable[str]) -> list[tuple[int, float]]:
         """Places of words with features, and how likely each is toxic."""
-        if len(self) > MEMORY_WORDS:
-            self.clear()
-        at = [(i, e) for i, e in enumerate(map(self.__getitem__, words)) if e is not None]
+        at, last = [], -1
+        for last, e in enumerate(map(self.__getitem__, words)):
+            if e is not None:
+                at.append((last, e))
         if not at:
             return []
         ahead = []
@@ -198,7 +236,7 @@ class Tagger(dict):
             y *= e
             x, y = x / (x + y), y / (x + y)
             ahead.append((x, y))
-        x, y = self.out[min(len(words) - 1 - at[-1][0], LONGEST_RUN)]
+        x, y = self.out[min(last - at[-1][0], LONGEST_RUN)]
         tagged = []
         for k in range(len(at) - 1, -1, -1):
             p, q = ahead[k]
@@ -232,12 +270,10 @@ def toxicity(text: Column, field: Field) -> Column:
         for texts in batches:
             rows = []
             for text in texts:
-                tagged = tagger.tag(text.split()) if text else []
-                spans = []
-                if any(p >= 0.5 for _, p in tagged):
-                    places = [m.span() for m in re.finditer(r"\S+", text)]
-                    spans = [{"start": places[i][0], "end": places[i][1], "probability": p}
-                             for i, p in tagged if p >= 0.5]
+                tagged = tagger.tag(words_of(text)) if text else []
+                toxic = {i: p for i, p in tagged if p >= 0.5}
+                spans = [{"start": start, "end": end, "probability": toxic[i]}
+                         for i, (start, end) in enumerate(places_of(text)) if i in toxic] if toxic else []
                 rows.append((1 / (1 + math.exp(-offset - slope * math.log1p(sum(p for _, p in tagged)))), spans))
             yield pd.DataFrame(rows, columns=["score", "spans"])
 

@@ -198,6 +198,20 @@ def test_lines_that_are_no_text_are_removed(spark):
     assert found[1]["cleaned"] == f"{good}\n{good}" and found[1]["lost"] < 0.3 < found[2]["lost"] and not found[2]["kept"]
 
 
+@pytest.mark.parametrize("line", [
+    "यह एक साधारण वाक्य है जो नदी और पहाड़ के बारे में बताता है।",
+    "هل تعرف كيف وصل الناس إلى هذا الوادي قبل زمن طويل؟",
+    "وہ لوگ ہر صبح بازار جاتے ہیں اور شام کو واپس آتے ہیں۔",
+    "这条 河 从 北方 的 山 里 流 出来 ， 经过 许多 村庄 。",
+    "แม่น้ำ สาย นี้ ไหล ผ่าน หมู่บ้าน หลาย แห่ง ก่อน ถึง ทะเล",
+    "They walked along the river until the evening came.",
+])
+def test_prose_of_other_scripts_keeps_its_lines(spark, line):
+    text = "\n".join(f"{line[:5]}{chr(ord(line[0]) + i)}{chr(ord(line[0]) + i + 1)} {line}" for i in range(12))
+    judged = line_rules.judge_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert judged["lost"] == 0 and judged["cleaned"] == text
+
+
 def test_shards_are_even_and_keep_the_mixture(spark, docs, rows):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"),
                                     F.when(F.col("id") % 3 > 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 5)).alias("source"))
@@ -258,6 +272,12 @@ def test_models_tell_held_out_documents(spark):
         assert (r["t"]["score"] >= 0.3) == r["toxic"] and (r["q"] >= 0.5) == r["quality"]
         assert {r["text"][s["start"]:s["end"]][:7] for s in r["t"]["spans"]} == ({"grumbak"} if r["toxic"] else set())
     assert toxicity.drop_toxic(docs, field).columns == docs.columns
+    insults = ["grumbak", "grumbakos", "grumbakken"] * 3
+    joined = [*(mark.join(insults) for mark in (" ", ",", "-", "_", "/", "", "...")), *("".join(plain[:n]) for n in (5, 30))]
+    rows = spark.createDataFrame(list(enumerate(joined)), "doc_id long, text string").orderBy("doc_id")
+    found = [r[0] for r in rows.select(toxicity.toxicity(F.col("text"), field)).collect()]
+    assert [r["score"] >= 0.3 for r in found] == [True] * 7 + [False] * 2
+    assert all(joined[5][s["start"]:s["end"]].startswith("grumb") for s in found[5]["spans"]) and len(found[5]["spans"]) >= 9
     none = labels.limit(0)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "x " * 50_000)], "doc_id long, text string")
     for f, n in ((field, near), (toxicity.train_toxicity(docs, none), quality.train_quality(docs, none))):
@@ -271,6 +291,25 @@ def test_long_words_count_to_their_end():
     assert reader.counts("x" * 64 + " !").tolist() == [0, 1, 0, 1, 0]
 
 
+def test_words_are_runs_of_letters_or_pieces_of_long_ones():
+    text = "Well,this-is नदी 12. " + "ab" * 15 + " 河流很长"
+    words = list(toxicity.words_of(text))
+    assert words[:5] == ["Well", "this", "is", "नदी", "12"]
+    assert words[5:] == [("ab" * 15)[i:i + 6] for i in range(30)] + ["河流很长", "流很长", "很长", "长"]
+    assert [text[a:b] for a, b in toxicity.places_of(text)] == words
+
+
+def test_insults_in_a_script_without_blanks_are_found():
+    # "坏蛋" stands for an insult; the other characters are dealt at random.
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(list("山水河流村庄太阳月亮花草树木天地"), 60)) for _ in range(60)]
+    texts = [t[:20] + "坏蛋" + t[20:] if i % 2 else t for i, t in enumerate(texts)]
+    field = toxicity.train_field(texts[:40], np.array([0, 1] * 20), np.ones(40))
+    tagger = toxicity.Tagger(field)
+    totals = [sum(p for _, p in tagger.tag(toxicity.words_of(t))) for t in texts[40:]]
+    assert min(totals[1::2]) > max(totals[::2])
+
+
 def test_late_words_of_long_documents_train_the_field():
     # Invented words; "grumbak" and "zorvik" stand for insults.
     plain = ["so it went on and on"] * 3
