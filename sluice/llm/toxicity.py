@@ -47,16 +47,14 @@ LONGEST_RUN = 2048
 #: Words that one Python worker remembers before its memory starts afresh.
 MEMORY_WORDS = 1 << 20
 
-_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
-_RUN = regex.compile(rf"[{_UNSPACED}]+|(?:(?![{_UNSPACED}])[\p{{L}}\p{{M}}\p{{N}}])+")
-_FIRST_UNSPACED = chr(0xE00)  # no such script comes before it
-_STARTS_UNSPACED = regex.compile(f"[{_UNSPACED}]").match
+_RUN = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 _TOXICITY = "score double, spans array<struct<start: int, end: int, probability: double>>"
 
 
 def is_split(run: str) -> bool:
     """Whether a run of letters is read as pieces instead of as one word."""
-    return len(run) >= LONG_RUN or (run > _FIRST_UNSPACED and _STARTS_UNSPACED(run) is not None)
+    return len(run) >= LONG_RUN or not (run.isascii() or _UNSPACED.search(run) is None)
 
 
 def words_of(text: str) -> Iterator[str]:
@@ -80,7 +78,7 @@ def places_of(text: str) -> Iterator[tuple[int, int]]:
 
 def word_features(word: str) -> list[str]:
     word = word.lower()
-    beginnings = SHORT_BEGINNINGS if word > _FIRST_UNSPACED and _STARTS_UNSPACED(word) else BEGINNINGS
+    beginnings = BEGINNINGS if word.isascii() or not _UNSPACED.match(word) else SHORT_BEGINNINGS
     return [word + "$", *(word[:k] for k in beginnings if len(word) >= k)]
 
 
