@@ -36,6 +36,8 @@ ALIKE_PERCENT = 80
 KEYS, BINS_PER_KEY = 100, 8
 #: Weight of a tile: shingles of its sets, and a fixed weight for each.
 TILE_WEIGHT, SET_WEIGHT = 1 << 21, 1 << 8
+#: Bitmaps of 32,768 bits each that tell most texts outside candidate groups, 4 MB in all.
+FILTER_MAPS = 1 << 10
 #: Bits of a set's bitmap at most, and 64-bit words of bitmaps compared at once.
 MAP_BITS, MAP_BLOCK = 1 << 16, 1 << 16
 
@@ -178,6 +180,23 @@ def _tiles(members: DataFrame, tile_weight: int) -> DataFrame:
                          F.inline(F.when(F.col("single"), F.array(single)).otherwise(F.concat(own, below, above))))
 
 
+def probably_in(rows: DataFrame, value: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``rows`` whose hash in column ``value`` is in the one column of
+    ``wanted``, and few others, without a shuffle of ``rows``.
+
+    Each hash has a bit in a filter of a fixed size.  The filter lets more other
+    rows pass the more hashes it holds, but never loses one that is wanted.
+    """
+    def place(hashed: str) -> tuple[Column, Column]:
+        bit = F.pmod(hashed, F.lit(FILTER_MAPS << 15))
+        return F.shiftright(bit, 15).alias("__map"), bit.bitwiseAND(F.lit(32767)).alias("__bit")
+
+    maps = wanted.select(*place(wanted.columns[0])).groupBy("__map").agg(F.bitmap_construct_agg("__bit").alias("__bits"))
+    found = rows.select("*", *place(value)).join(F.broadcast(maps), "__map")
+    byte = F.conv(F.hex(F.substring("__bits", (F.shiftright("__bit", 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return found.where(F.getbit(byte, F.col("__bit").bitwiseAND(F.lit(7)).cast("int")) == 1).select(rows.columns)
+
+
 def _candidates(docs: DataFrame, tile_weight: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The rows of ``docs`` with their nodes, the number of documents of each node,
     and the tiles with the texts to compare."""
@@ -195,7 +214,7 @@ def _candidates(docs: DataFrame, tile_weight: int) -> tuple[DataFrame, DataFrame
                           "alike-candidates")
 
     chosen = members.select("node", "copies", F.col("of.doc_id").alias("of_doc"), F.col("of.text_hash").alias("of_text"))
-    chosen = chosen.join(texts, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_hash") == F.col("of_text")))
+    chosen = chosen.join(probably_in(texts, "text_hash", chosen.select("of_text")), F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_hash") == F.col("of_text")))
     tiles = _tiles(members.select("group", "node", "n"), tile_weight).join(chosen.select("node", "copies", "text"), "node")
     return signed, copies, tiles
 

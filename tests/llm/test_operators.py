@@ -167,6 +167,15 @@ def test_every_pair_of_a_tile_is_compared_once(monkeypatch, map_bits):
         assert len(found) == len(expected) and set(found) == expected and 40 < len(expected) < 780
 
 
+def test_filter_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("h"), F.lit("x").alias("text"))
+    wanted = rows.where("id % 10 = 0").select("h")
+    kept = similarity.probably_in(rows, "h", wanted)
+    ids = {r["id"] for r in kept.collect()}
+    assert kept.columns == rows.columns and set(range(0, 20_000, 10)) <= ids and len(ids) < 2_020
+    assert similarity.probably_in(rows, "h", wanted.limit(0)).count() == 0
+
+
 def test_repeated_rows_are_one_document(spark):
     text = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text + " more"), (2, None)], "doc_id long, text string")
