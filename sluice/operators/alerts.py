@@ -1,24 +1,28 @@
 """Alerts: side outputs, level jumps, rising-level timers and event-time timers.
 
-The rising-level alert is a per-key timer state machine: a strict rise sets a
-deadline ``delay`` after it when none is pending, a reading that does not
-rise cancels it, and a deadline fires once a later reading arrives strictly
-after it (or the input ends).  Between cancellations the key's readings form
-runs of rises; each run is independent, so runs, not keys, are the unit of
-work and a hot key spreads over many tasks.  Runs are numbered by a bucketed
-scan, and each partition of runs is replayed in order by one pandas pass that
-carries the pending deadline.
+The rising-level alert is a per-key timer: a strict rise sets a deadline
+``delay`` after it when none is pending, a reading that does not rise cancels
+it, and a deadline fires once a later reading arrives strictly after it (or the
+input ends).  Between cancellations a key's readings form runs of rises, which
+are numbered by a bucketed scan.
+
+A run's first rise always sets a deadline.  In a run that outlasts it, the next
+deadline is set by the first reading after it, and so on: a chain that only a
+walk from its start seems to reveal.  Instead every reading of such a run points to
+the reading that would follow it in the chain.  The pointers double their reach
+in each pass, and the readings that the start reaches double with them, so a rise of
+a million readings takes twenty joins over all tasks and no task walks it.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sluice.operators.scan import flagged_runs
+from sluice.operators.scan import Running, flagged_runs, running
+from sluice.session import cut_lineage
+
+#: What tells runs of rises apart.
+_RUN = ["_key", "_group"]
 
 
 def side_output_flag(df: DataFrame, condition: Column, name: str = "alert") -> DataFrame:
@@ -38,56 +42,25 @@ def event_timers(df: DataFrame, key: str, time: str, delay: int) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("setters")))
 
 
-def _replay_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay rows sorted by (key, group, order).  A group holds one run of
-    rises and, last, the reading that ended it (``_rise`` false); emit
-    (key, deadline, setter) for every deadline that fires."""
-    group = None
-    deadline = setter = None
-    for pdf in batches:
-        keys = pdf["_key"].to_numpy(dtype=object)
-        groups = pdf["_group"].to_numpy()
-        times = pdf["_t"].to_numpy()
-        seqs = pdf["_seq"].to_numpy()
-        rises = pdf["_rise"].to_numpy()
-        delays = pdf["_delay"].to_numpy()
-        out_k, out_t, out_s = [], [], []
-        for i in range(len(pdf)):
-            current = (keys[i], groups[i])
-            if current != group:
-                if deadline is not None:
-                    out_k.append(group[0]); out_t.append(deadline); out_s.append(setter)
-                group, deadline, setter = current, None, None
-            t = int(times[i])
-            if deadline is not None and deadline < t:
-                out_k.append(keys[i]); out_t.append(deadline); out_s.append(setter)
-                deadline = None
-            if not rises[i]:
-                deadline = None
-            elif deadline is None:
-                deadline, setter = t + int(delays[i]), int(seqs[i])
-        if out_k:
-            yield pd.DataFrame({"_key": out_k, "_deadline": np.array(out_t, dtype="int64"),
-                                "set_seq": np.array(out_s, dtype="int64")})
-    if deadline is not None:
-        yield pd.DataFrame({"_key": [group[0]], "_deadline": np.array([deadline], dtype="int64"),
-                            "set_seq": np.array([setter], dtype="int64")})
-
-
 def rising_alerts(df: DataFrame, key: str, order: list[str], time: Column, arrival: str,
                   value: str, delay: int, rows_per_bucket: int | None = None) -> DataFrame:
     """Alerts of the rising-level timer, one row per firing: ``_key``,
     ``_deadline`` (in the unit of ``time``) and ``set_seq``.
 
-    Rows with null ``value`` are ignored; rows are taken per key in ``order``.
-    A row exactly at the deadline is handled before the timer fires.
+    Rows with null ``value`` are ignored; rows are taken per key in ``order``,
+    along which ``time`` never falls.  A row exactly at the deadline is handled
+    before the timer fires.
     """
-    prepared = _rising_groups(df, key, order, time, arrival, value, rows_per_bucket).withColumn(
-        "_delay", F.lit(delay).cast("long"))
-    ordered = (prepared.repartition("_key", "_group")
-               .sortWithinPartitions("_key", "_group", *order))
-    return ordered.select("_key", "_group", "_t", "_seq", "_rise", "_delay").mapInPandas(
-        _replay_runs, f"_key {df.schema[key].dataType.simpleString()}, _deadline bigint, set_seq bigint")
+    rows = cut_lineage(_rising_groups(df, key, order, time, arrival, value, rows_per_bucket), "rises")
+    runs = _rising_runs(rows, order)
+    lasting = F.col("_last") > F.col("_t") + delay
+    steps = runs.where(lasting).agg(F.max(F.least(
+        F.col("_rises") - 1, F.floor((F.col("_last") - F.col("_t")) / delay)))).first()[0]
+    setters = runs
+    if steps:
+        setters = runs.where(~lasting).unionByName(
+            _setters(rows, runs.where(lasting), order, delay, steps, rows_per_bucket))
+    return _fired(setters, delay, lasting | F.col("_ended").isNull())
 
 
 def rising_alerts_once(df: DataFrame, key: str, order: list[str], time: Column, arrival: str,
@@ -97,12 +70,53 @@ def rising_alerts_once(df: DataFrame, key: str, order: list[str], time: Column,
     Only a run's first rise sets a deadline, so a run is summed up by that row and
     by the time of the reading that ends it; long runs are combined before the shuffle.
     """
-    groups = _rising_groups(df, key, order, time, arrival, value, rows_per_bucket).groupBy("_key", "_group").agg(
-        F.min(F.when(F.col("_rise"), F.struct(*order, "_t", "_seq"))).alias("_first"),
-        F.min(F.when(~F.col("_rise"), F.col("_t"))).alias("_ended"))
-    deadline = F.col("_first._t") + delay
-    fired = groups.where(F.col("_first").isNotNull() & (F.col("_ended").isNull() | (deadline < F.col("_ended"))))
-    return fired.select("_key", deadline.alias("_deadline"), F.col("_first._seq").alias("set_seq"))
+    runs = _rising_runs(_rising_groups(df, key, order, time, arrival, value, rows_per_bucket), order)
+    return _fired(runs, delay, F.col("_ended").isNull())
+
+
+def _fired(setters: DataFrame, delay: int, outlasted: Column) -> DataFrame:
+    deadline = F.col("_t") + delay
+    return setters.where(outlasted | (deadline < F.col("_ended"))).select(
+        "_key", deadline.alias("_deadline"), F.col("_seq").alias("set_seq"))
+
+
+def _rising_runs(rows: DataFrame, order: list[str]) -> DataFrame:
+    """One row per run of rises: time and number of its first rise, time of its last,
+    how many it has, and the time of the reading that ended it (null if none did)."""
+    rise = F.col("_rise")
+    runs = rows.groupBy(*_RUN).agg(
+        F.min(F.when(rise, F.struct(*order, "_t", "_seq"))).alias("_first"),
+        F.max(F.when(rise, F.col("_t"))).alias("_last"), F.count_if(rise).alias("_rises"),
+        F.min(F.when(~rise, F.col("_t"))).alias("_ended"))
+    return runs.where("_first is not null").select(*_RUN, "_first._t", "_first._seq", "_last", "_rises", "_ended")
+
+
+def _setters(rows: DataFrame, runs: DataFrame, order: list[str], delay: int, steps: int,
+             rows_per_bucket: int | None) -> DataFrame:
+    """The readings of ``runs`` that set a deadline, with the columns of ``runs``;
+    none has more than ``steps`` after its first."""
+    rises = rows.where("_rise").join(runs.select(*_RUN), _RUN).groupBy(*_RUN, "_t").agg(
+        F.min(F.struct(*order, "_seq"))["_seq"].alias("_seq"))
+    # Backwards in time, the reading seen last at a deadline is the first one after it;
+    # deadlines come before readings of the same time, which do not pass them.
+    events = rises.select("*", F.explode(F.array(
+        F.struct(F.col("_t").alias("at"), F.lit(True).alias("reading")),
+        F.struct((F.col("_t") + delay).alias("at"), F.lit(False).alias("reading")))).alias("_event"))
+    reading = F.when(F.col("_event.reading"), F.struct("_t", "_seq"))
+    pointers = running(events, _RUN, [-F.col("_event.at"), F.col("_event.reading")],
+                       [Running("_next", "min", reading)], rows_per_bucket)
+    pointers = cut_lineage(pointers.where("not _event.reading and _next is not null").select(*_RUN, "_t", "_next"), "pointers")
+
+    found = runs
+    for reach in range(steps.bit_length()):
+        if reach:
+            onward = pointers.select(*_RUN, F.col("_t").alias("_via"), F.col("_next").alias("_onward"))
+            pointers = cut_lineage(pointers.withColumn("_via", F.col("_next._t")).join(onward, [*_RUN, "_via"])
+                                   .select(*_RUN, "_t", F.col("_onward").alias("_next")), "pointers")
+        reached = found.join(pointers, [*_RUN, "_t"]).select(
+            *_RUN, "_next._t", "_next._seq", "_last", "_rises", "_ended")
+        found = cut_lineage(found.unionByName(reached), "setters")
+    return found
 
 
 def _rising_groups(df: DataFrame, key: str, order: list[str], time: Column, arrival: str, value: str,

@@ -14,9 +14,9 @@ from __future__ import annotations
 from typing import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from sluice.operators.scan import Running, flagged_runs, row_index, running
+from sluice.operators.scan import ORDINALS_PER_BUCKET, Running, flagged_runs, row_index, running
 
 WM = "wm"
 WINDOW_START = "_w_start"
@@ -121,23 +121,20 @@ def count_windows_sliding(df: DataFrame, keys: Sequence[str], arrival: str, size
                           slide: int, value: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Per key, at every ``slide``-th row, the last up to ``size`` rows.
 
-    Each row is sent to the (at most ``ceil(size / slide)``) firing rows whose
-    windows hold it, so the aggregation is an ordinary grouped one with no
-    per-key buffer.  One row per firing: keys, ``seq`` of the firing row,
-    ``rows`` and ``vc_sum``.
+    A key's rows are cut into stretches of equal length, each of which also gets the
+    last ``size - 1`` rows before it.  So a row frame inside a stretch sees every
+    window whole, and a hot key spreads over its stretches.  One row per firing:
+    keys, ``seq`` of the firing row, ``rows`` and ``vc_sum``.
     """
-    numbered = row_index(df, keys, [arrival], "_rn", rows_per_bucket)
-    rn = F.col("_rn")
-    first_fire = F.ceil(rn / slide).cast("long") * slide
-    last_reach = rn + (size - 1)
-    targets = F.when(first_fire <= last_reach,
-                     F.sequence(first_fire, last_reach, F.lit(slide).cast("long")))
-    fanned = numbered.withColumn("_fire", F.explode(targets))
-    grouped = fanned.groupBy(*keys, "_fire").agg(
-        F.max(F.when(rn == F.col("_fire"), F.col(arrival))).alias("seq"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(value).cast("long").alias("vc_sum"))
-    return grouped.where(F.col("seq").isNotNull()).drop("_fire")
+    width = max(rows_per_bucket or ORDINALS_PER_BUCKET, size)
+    numbered = row_index(df, keys, [arrival], "_rn", rows_per_bucket).select(*keys, arrival, value, "_rn")
+    own = F.floor((F.col("_rn") - 1) / width)
+    after = F.floor((F.col("_rn") + size - 2) / width)  # the stretch of the last window that holds the row
+    bordered = numbered.withColumn("_own", own).withColumn("_stretch", F.explode(F.sequence(own, after)))
+    frame = Window.partitionBy(*keys, "_stretch").orderBy("_rn").rowsBetween(1 - size, Window.currentRow)
+    summed = bordered.select(*keys, F.col(arrival).alias("seq"), F.count(F.lit(1)).over(frame).alias("rows"),
+                             F.sum(value).over(frame).cast("long").alias("vc_sum"), "_rn", "_own", "_stretch")
+    return summed.where((F.col("_own") == F.col("_stretch")) & (F.col("_rn") % slide == 0)).drop("_rn", "_own", "_stretch")
 
 
 def apply_per_window(windowed: DataFrame, group: Sequence[str], fields: Sequence[str],

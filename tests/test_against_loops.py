@@ -195,3 +195,31 @@ def test_sessions_match_loop(spark, seed):
         expected.append((key, start, prev + 5000, cnt))
     found = windows.sessions(df, ["id"], "ts", F.lit(5000).cast("long"), "seq")
     assert sorted(tuple(r) for r in found.select("id", "start", "end", "cnt").collect()) == sorted(expected)
+
+
+def test_one_long_rise_matches_loop(spark):
+    rnd = random.Random(5)
+    times, t = [], 0
+    for _ in range(1500):
+        t += rnd.choice([0, 1, 500, 4999, 5000, 5001, 40_000])
+        times.append(t)
+    rows = [(seq, "a", at, seq) for seq, at in enumerate(times)] + [(1500, "a", t + 1, 0), (1501, "b", 7, 1)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, vc int")
+    fired = alerts.rising_alerts(df, "id", ["ts", "seq"], F.col("ts"), "seq", "vc", 5000, rows_per_bucket=200)
+    assert sorted((r._key, r._deadline, r.set_seq) for r in fired.collect()) == _rising_loop(rows, 5000)
+
+
+@pytest.mark.parametrize("size,slide", [(5, 2), (3, 7), (1, 1), (12, 5)])
+def test_sliding_count_windows_match_loop(spark, size, slide):
+    rnd = random.Random(size)
+    rows = [(seq, rnd.choice("aaab"), rnd.choice([None, 1, 2, 3])) for seq in range(200)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, vc int")
+    expected, seen = [], defaultdict(list)
+    for seq, key, v in rows:
+        seen[key].append(v)
+        if len(seen[key]) % slide == 0:
+            last = seen[key][-size:]
+            present = [x for x in last if x is not None]
+            expected.append((key, seq, len(last), sum(present) if present else None))
+    got = windows.count_windows_sliding(df, ["id"], "seq", size, slide, "vc", rows_per_bucket=10)
+    assert sorted((r.id, r.seq, r.rows, r.vc_sum) for r in got.collect()) == sorted(expected)
