@@ -10,8 +10,10 @@ group's subtree the nodes at the depth of a repeat are the repeated windows.
   that are an anchor once only lead to no repeat, and their suffixes go no further.
 * The suffixes of one anchor are a group.  They are read in the order of the corpus,
   so every window but the first of its kind is a repeat.
-* A group that is too large is split further, by document; the first windows of its
-  parts meet in a second reading.  No task ever gathers a passage's copies.
+* A group that is too large is split further, by document.  What each part has first
+  meets the other parts' under a longer prefix, the whole window: there are never
+  more of one kind than parts.  So no task gathers a passage's copies, nor all that
+  follows a common phrase.
 """
 
 from __future__ import annotations
@@ -171,7 +173,9 @@ def remove_repeats(docs: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -> Dat
     parts = counts.where(F.col("n") > group_suffixes).select("anchor", F.ceil(F.col("n") / group_suffixes).alias("parts"))
     part_key = F.when(F.col("parts").isNull(), F.col("anchor")).otherwise(F.xxhash64("anchor", F.pmod("doc", "parts")))
     stretches = _read_groups(suffixes.join(parts, "anchor", "left").withColumn("part_key", part_key))
-    firsts = stretches.where("not repeats and part_key != anchor").withColumn("part_key", F.col("anchor"))
+    firsts = (stretches.where("not repeats and part_key != anchor").withColumn("at", F.explode(F.expr("sequence(0, n - 1)")))
+              .withColumn("start", F.col("start") + F.col("at")).withColumn("windows", F.expr("substring(windows, 8 * at + 1, 8)"))
+              .withColumn("part_key", F.xxhash64("anchor", "windows")))
     repeats = stretches.where("repeats").union(_read_groups(firsts).where("repeats"))
     repeats = repeats.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("__repeats"))
 

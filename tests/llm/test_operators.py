@@ -82,7 +82,8 @@ def test_packing_is_gapless_and_returns_every_token(docs, rows, tokenizer):
     assert held == Counter({(k // 64, k % 64): 1 for k in range(total)})
 
 
-def test_benchmark_windows_are_found_with_their_places(spark, docs, rows):
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 200])
+def test_benchmark_windows_are_found_with_their_places(spark, docs, rows, block_bytes):
     texts = dict((i, t) for i, t, *_ in rows)
     items = [("b", texts[0]), ("a", "A, b... C d"), ("c", texts[10].upper()), (None, "one"), ("d", None), ("e", "?!"), ("a", "zz")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
@@ -91,7 +92,8 @@ def test_benchmark_windows_are_found_with_their_places(spark, docs, rows):
     for item, text in items:
         w = word.findall((text or "").translate(LOWER))
         windows += [(item, w[i:i + 10]) for i in range(max(1, len(w) - 9))] if w else []
-    found = by_id(decontamination.find_contamination(docs, benchmark))
+    assert len(list(decontamination.benchmark_blocks(benchmark, block_bytes))) > (1 if block_bytes == 200 else 0)
+    found = by_id(decontamination.find_contamination(docs, benchmark, block_bytes=block_bytes))
     for i, text in texts.items():
         w, hit, ids = word.findall((text or "").translate(LOWER)), set(), set()
         for item, run in windows:
@@ -103,11 +105,9 @@ def test_benchmark_windows_are_found_with_their_places(spark, docs, rows):
         inside = [x for s in found[i]["spans"] for x in word.findall(text[s["start"]:s["end"]].translate(LOWER))]
         assert inside == [w[k] for k in sorted(hit)]
     assert sum(r["n_hit"] > 0 for r in found.values()) > 3
-    kept = decontamination.drop_contaminated(docs, benchmark)
+    kept = decontamination.drop_contaminated(docs, benchmark, block_bytes=block_bytes)
     assert kept.columns == docs.columns and set(by_id(kept)) == {i for i, r in found.items() if not r["n_hit"]}
     assert by_id(decontamination.find_contamination(docs, benchmark.limit(0)))[0]["n_hit"] == 0
-    with pytest.raises(ValueError):
-        decontamination.benchmark_hits(F.col("text"), benchmark, max_bytes=10)
 
 
 @pytest.mark.parametrize("tile_weight", [1 << 21, 4000])
