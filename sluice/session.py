@@ -11,9 +11,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Keeps the state of streams.  Jobs with several states or timers per key need this one.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 #: Settings every job relies on: UTC clock arithmetic and adaptive execution,
 #: which coalesces small shuffle partitions, splits skewed join partitions and
 #: turns joins against small (measured) sides into broadcast joins at run time.
@@ -24,8 +30,7 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_STORE_CONF: STATE_STORE,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -50,6 +55,21 @@ def build_session(app_name: str = "sluice", master: str | None = None,
     return spark
 
 
+@contextmanager
+def keyed_state_store(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside keep their state in RocksDB, whatever the session is set to.
+    A stream takes over the settings when it starts, so the session gets its own back."""
+    before = spark.conf.get(STATE_STORE_CONF, None)
+    spark.conf.set(STATE_STORE_CONF, STATE_STORE)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_CONF)
+        else:
+            spark.conf.set(STATE_STORE_CONF, before)
+
+
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared checkpoint folder, made the context's checkpoint folder.
 

@@ -6,8 +6,6 @@ Readers always name their columns so the scan reads only what a job uses.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 #: Declared schemas of the raw event tables, as DDL.
@@ -39,16 +37,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isFile()
+
+
 def read_table_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read Parquet files of table ``name`` as a stream: ``path`` is a landing
-    folder, or a single local file (read through its folder with a file-name
+    folder, or a single file (read through its folder with a file-name
     filter, since a stream source watches folders)."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
-        folder, file_name = os.path.split(local)
+    if _is_file(spark, path):
+        folder, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)

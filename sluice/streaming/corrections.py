@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from pyspark.sql.types import _parse_datatype_string
 
+from sluice.session import keyed_state_store
 from sluice.streaming.sinks import latest_by_key, start_upserts
 
 Rows = list[list]
@@ -170,7 +171,8 @@ def start_corrected(rows: DataFrame, key: str, pattern: Pattern, sink: str, chec
     schema = _parse_datatype_string(f"{pattern.result}, reported boolean, withdrawn boolean")
     found = rows.select(key, *[c for c in pattern.columns if c != key]).groupBy(key).transformWithState(
         Corrections(pattern), schema, "Update", "EventTime")
-    return start_upserts(found, pattern.names[:pattern.keys], sink, checkpoint, available_now)
+    with keyed_state_store(rows.sparkSession):
+        return start_upserts(found, pattern.names[:pattern.keys], sink, checkpoint, available_now)
 
 
 def results(spark: SparkSession, pattern: Pattern, sink: str, ended: bool = False) -> DataFrame:

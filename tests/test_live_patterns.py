@@ -1,12 +1,17 @@
 """Live patterns against their batch jobs, with rows that land in any order, and
 their reports while the streams run."""
 
+import datetime
+import glob
+import os
+
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Row, functions as F
 
 from sluice.plans import orders, sensors
-from sluice.sources.tables import SCHEMAS, read_table, read_table_stream
-from sluice.streaming import live_patterns as live
+from sluice.session import STATE_STORE_CONF
+from sluice.sources.tables import SCHEMAS, read_table, read_table_stream, table_path
+from sluice.streaming import deliveries, live_patterns as live
 from sluice.streaming.corrections import Corrections
 from tests.sql_check import canonical
 
@@ -118,3 +123,47 @@ def test_replaying_a_stretch_equals_replaying_all(pattern, values):
                 held[tuple(row)[:pattern.keys]] = None if row["withdrawn"] else tuple(row)[:-2]
         whole = {result for _, result in pattern.replay([list(r) for r in sorted(rows, key=lambda r: r[:pattern.order])], True, True)}
         assert {r for r in held.values() if r} == whole
+
+
+#: Made-up rows of each table, and what the live jobs give for them.
+TABLES = {
+    "login_events": [(1, 5, None, "fail", 7), (2, 5, None, "fail", 8), (3, 5, None, "success", 8)],
+    "order_events": [(1, 7, "create", None, 100), (2, 7, "pay", "t1", 200), (3, 8, "create", None, 300)],
+    "receipts": [(1, "t1", "card", 205), (2, "t2", "card", 206)],
+    "sensor_readings": [(1, "s", 1000, 4, None), (2, "s", 3000, 5, None)],
+    "topic_messages": [("sensor_json", 0, n, None, None, bytearray(b'{"id": "s", "vc": 3}')) for n in (1, 1, 2)],
+}
+LIVE_JOBS = {
+    "login_fail_streaks": (live.login_fail_streaks_stream, [(5, 1, 2, 7, 8, 2)]),
+    "order_pay_timeout": (live.order_pay_timeout_stream, [(7, 1, 100, 200, "matched"), (8, 3, 300, None, "timeout")]),
+    "order_receipt_match": (live.order_receipt_match_stream, [("t1", 7, 2, 1, 200, 205, "card")]),
+    "rising_alert": (live.rising_alert_stream, [("s", datetime.datetime(1970, 1, 1, 0, 0, 6), 1)]),
+    "topic_sensor_count_sum": (deliveries.topic_sensor_count_sum_stream, [("s", 2, 6)]),
+}
+
+
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_live_jobs_run_in_a_session_with_the_default_state_store(spark, scratch_dir, name):
+    job, expected = LIVE_JOBS[name]
+    for table, rows in TABLES.items():
+        spark.createDataFrame(rows, SCHEMAS[table]).write.parquet(table_path(scratch_dir, table))
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    own = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, default)
+    try:
+        found = canonical(job(spark, scratch_dir).collect())
+        assert spark.conf.get(STATE_STORE_CONF) == default
+    finally:
+        spark.conf.set(STATE_STORE_CONF, own)
+    assert found == canonical([Row(*r) for r in expected])
+
+
+def test_a_table_in_one_file_of_another_store_is_read_as_a_stream(spark, scratch_dir):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./in", f"file://{scratch_dir}")
+    spark.createDataFrame(TABLES["receipts"], SCHEMAS["receipts"]).coalesce(1).write.parquet(f"{scratch_dir}/receipts")
+    file = glob.glob(f"{scratch_dir}/receipts/*.parquet")[0]
+    found = []
+    stream = read_table_stream(spark, f"viewfs://store/in/receipts/{os.path.basename(file)}", "receipts")
+    stream.writeStream.foreachBatch(lambda batch, n: found.extend(batch.collect())).option(
+        "checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert sorted(tuple(r) for r in found) == TABLES["receipts"]
