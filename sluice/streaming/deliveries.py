@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
-from sluice.session import work_dir
+from sluice.session import keyed_state_store, work_dir
 from sluice.sources.tables import read_table_stream, table_path
 from sluice.sources.topics import json_sensor_readings
 from sluice.streaming.relay import relay_stream
@@ -70,7 +70,8 @@ def start_topic_totals(messages: DataFrame, sink: str, checkpoint: str, availabl
     def added(batch: DataFrame) -> DataFrame:
         return batch.groupBy("id").agg(F.count("*").alias("cnt"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
 
-    return start_batches(once, added, ["id"], summed, sink, checkpoint, available_now)
+    with keyed_state_store(messages.sparkSession):
+        return start_batches(once, added, ["id"], summed, sink, checkpoint, available_now)
 
 
 def topic_totals(spark: SparkSession, sink: str) -> DataFrame:
@@ -100,4 +101,5 @@ def start_relay(spark: SparkSession, messages: DataFrame, output: str, checkpoin
         named.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     writer = relayed.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")).start()
+    with keyed_state_store(spark):
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")).start()

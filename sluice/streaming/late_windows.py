@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
+from sluice.session import keyed_state_store
 from sluice.sources.lines import parse_sensor_lines, read_landed_lines
 from sluice.streaming.corrections import with_clock
 from sluice.streaming.sinks import latest_by_key, start_upserts
@@ -83,7 +84,8 @@ def start_late_window_counts(spark: SparkSession, landing: str, sink: str, check
                                                     "id string, window_end bigint, cnt bigint", "Update", "EventTime")
     spans = counts.select("id", F.timestamp_millis(F.col("window_end") - size_ms).alias("window_start"),
                           F.timestamp_millis("window_end").alias("window_end"), "cnt")
-    return start_upserts(spans, ["id", "window_start"], sink, checkpoint, available_now)
+    with keyed_state_store(spark):
+        return start_upserts(spans, ["id", "window_start"], sink, checkpoint, available_now)
 
 
 def current_window_counts(spark: SparkSession, sink: str) -> DataFrame:

@@ -22,9 +22,9 @@ COMPACT_EVERY = 50
 CHECKPOINT_INTERVAL = "5 seconds"
 
 
-def batch_writer(path: str, keys: list[str], compact_every: int = COMPACT_EVERY, fold=None):
+def batch_writer(path: str, keys: list[str], fold, compact_every: int = COMPACT_EVERY):
     """A ``foreachBatch`` function writing the changed rows of batch ``n``.  ``fold`` makes
-    one row per key of the rows of several batches; by default the newest one stays.
+    one row per key of the rows of several batches (:func:`newest`, :func:`summed`).
 
     A snapshot is complete before the next batch is written, so readers trust
     those that a batch follows.
@@ -33,7 +33,7 @@ def batch_writer(path: str, keys: list[str], compact_every: int = COMPACT_EVERY,
         if batch_id and batch_id % compact_every == 0:
             rows = _written(batch.sparkSession, path)
             if rows is not None:
-                (fold or newest)(rows.where(F.col("batch_id") < batch_id), keys).write.mode("overwrite").parquet(
+                fold(rows.where(F.col("batch_id") < batch_id), keys).write.mode("overwrite").parquet(
                     f"{path}/snapshots/upto={batch_id - 1}")
         batch.write.mode("overwrite").parquet(f"{path}/changes/batch_id={batch_id}")
     return write
@@ -44,7 +44,7 @@ def start_upserts(changed: DataFrame, keys: list[str], sink: str, checkpoint: st
     """Write a streaming aggregate's changed rows to ``sink``.  ``available_now``
     processes what has landed and stops; otherwise a micro-batch runs every
     ``interval``."""
-    writer = (changed.writeStream.outputMode("update").foreachBatch(batch_writer(sink, keys))
+    writer = (changed.writeStream.outputMode("update").foreachBatch(batch_writer(sink, keys, newest))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
@@ -54,7 +54,7 @@ def start_batches(rows: DataFrame, change, keys: list[str], fold, sink: str, che
                   available_now: bool = False, interval: str = CHECKPOINT_INTERVAL) -> StreamingQuery:
     """Write what each micro-batch of ``rows`` adds (``change`` of the batch) to ``sink``, for
     :func:`folded` to put together."""
-    put = batch_writer(sink, keys, fold=fold)
+    put = batch_writer(sink, keys, fold)
     writer = (rows.writeStream.outputMode("update").foreachBatch(lambda batch, n: put(change(batch), n))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
