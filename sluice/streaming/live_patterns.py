@@ -28,7 +28,7 @@ def _timeouts(rows: Rows, begins: bool, ends: bool) -> Iterator[tuple[int, tuple
             yield after[0] * 1000, (seq, order, time, after[0], "matched")
 
 
-ORDER_TIMEOUTS = Pattern(("event_time", "seq", "event_type", "order_id"), 2,
+ORDER_TIMEOUTS = Pattern("order_id", ("event_time", "seq", "event_type", "order_id"), 2,
                          "create_seq bigint, order_id bigint, create_time bigint, pay_time bigint, status string", 1,
                          lambda before, row: True, _timeouts, slot=86_400)
 
@@ -45,7 +45,7 @@ def _matches(rows: Rows, begins: bool, ends: bool) -> Iterator[tuple[int, tuple]
 
 
 #: After two rows of one side, the second one waits.
-PAYMENT_MATCHES = Pattern(("event_time", "side", "seq", "tx_id", "order_id", "pay_channel"), 3,
+PAYMENT_MATCHES = Pattern("tx_id", ("event_time", "side", "seq", "tx_id", "order_id", "pay_channel"), 3,
                           "pay_seq bigint, tx_id string, order_id bigint, receipt_seq bigint, pay_time bigint, "
                           "receipt_time bigint, pay_channel string", 1,
                           lambda before, row: before[1] == row[1], _matches, slot=86_400)
@@ -58,7 +58,7 @@ def _reports(rows: Rows, begins: bool, ends: bool) -> Iterator[tuple[int, tuple]
 
 
 #: The side that came first is kept for good, so every row depends on the first one.
-RETAINED_MATCHES = Pattern(PAYMENT_MATCHES.columns, 3, "side int, seq bigint, tx_id string, event_time bigint", 2,
+RETAINED_MATCHES = Pattern(PAYMENT_MATCHES.key, PAYMENT_MATCHES.columns, 3, "side int, seq bigint, tx_id string, event_time bigint", 2,
                            lambda before, row: False, _reports, slot=86_400)
 
 
@@ -75,7 +75,7 @@ def _streaks(rows: Rows, begins: bool, ends: bool) -> Iterator[tuple[int, tuple]
 
 
 #: No streak reaches over another login or over too long a pause.
-LOGIN_STREAKS = Pattern(("event_time", "seq", "event_type", "user_id"), 2,
+LOGIN_STREAKS = Pattern("user_id", ("event_time", "seq", "event_type", "user_id"), 2,
                         "first_seq bigint, last_seq bigint, user_id bigint, first_time bigint, last_time bigint, fails bigint", 2,
                         lambda before, row: row[2] != "fail" or row[0] - before[0] >= LOGIN_WINDOW_SECONDS, _streaks, slot=600)
 
@@ -96,7 +96,7 @@ def _rises(rows: Rows, begins: bool, ends: bool) -> Iterator[tuple[int, tuple]]:
 
 
 #: A reading that does not rise cancels any deadline.
-RISING_ALERTS = Pattern(("ts", "seq", "vc", "id"), 2, "set_seq bigint, id string, deadline bigint", 1,
+RISING_ALERTS = Pattern("id", ("ts", "seq", "vc", "id"), 2, "set_seq bigint, id string, deadline bigint", 1,
                         lambda before, row: row[2] <= before[2], _rises, slot=600_000)
 
 
@@ -104,7 +104,7 @@ def start_order_timeouts(events: DataFrame, sink: str, checkpoint: str, availabl
                          disorder: str = "20 seconds"):
     """Keep matched and timed-out orders in ``sink`` from a stream of order events."""
     timed = with_clock(events, F.timestamp_seconds("event_time"), disorder)
-    return start_corrected(timed, "order_id", ORDER_TIMEOUTS, sink, checkpoint, available_now)
+    return start_corrected(timed, ORDER_TIMEOUTS, sink, checkpoint, available_now)
 
 
 def order_timeouts(spark: SparkSession, sink: str, ended: bool = False) -> DataFrame:
@@ -128,7 +128,7 @@ def start_payment_matches(events: DataFrame, receipts: DataFrame, sink: str, che
         "event_time", F.lit(0).alias("side"), "seq", "tx_id", "order_id", F.lit(None).cast("string").alias("pay_channel"))
     paid = with_clock(receipts.where(has_tx()), time, disorder).select(
         "event_time", F.lit(1).alias("side"), "seq", "tx_id", F.lit(None).cast("long").alias("order_id"), "pay_channel")
-    return start_corrected(pays.union(paid), "tx_id", pattern, sink, checkpoint, available_now)
+    return start_corrected(pays.union(paid), pattern, sink, checkpoint, available_now)
 
 
 def payment_matches(spark: SparkSession, sink: str) -> DataFrame:
@@ -153,7 +153,7 @@ def start_login_streaks(logins: DataFrame, sink: str, checkpoint: str, available
                         disorder: str = "20 seconds"):
     """Keep the streaks of failed logins in ``sink`` from a stream of logins."""
     timed = with_clock(logins, F.timestamp_seconds("event_time"), disorder)
-    return start_corrected(timed, "user_id", LOGIN_STREAKS, sink, checkpoint, available_now)
+    return start_corrected(timed, LOGIN_STREAKS, sink, checkpoint, available_now)
 
 
 def login_streaks(spark: SparkSession, sink: str) -> DataFrame:
@@ -173,7 +173,7 @@ def start_rising_alerts(readings: DataFrame, sink: str, checkpoint: str, availab
                         disorder: str = "1 minute"):
     """Keep the alerts of rising levels in ``sink`` from a stream of readings."""
     timed = with_clock(readings.where("vc is not null"), F.timestamp_millis("ts"), disorder)
-    return start_corrected(timed, "id", RISING_ALERTS, sink, checkpoint, available_now)
+    return start_corrected(timed, RISING_ALERTS, sink, checkpoint, available_now)
 
 
 def rising_alerts(spark: SparkSession, sink: str, ended: bool = False) -> DataFrame:
